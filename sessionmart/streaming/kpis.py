@@ -1,0 +1,97 @@
+"""Keep KPIs as live tables, working out again only the part that a batch can have changed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sessionmart.clock import Clock
+from sessionmart.models import gold, kpis
+from sessionmart.operators.lookup import lookup
+from sessionmart.plans.warehouse import Warehouse
+from sessionmart.session import in_parallel, materialize
+from sessionmart.sources.bronze import Bronze
+from sessionmart.sources.feeds import RECORDINGS, SUBSCRIPTIONS, USERS
+from sessionmart.streaming.runner import CATCH_UP, Pace
+
+LIVE_MONTHLY_ACTIVITY = "live_monthly_activity"
+LIVE_MRR_SUMMARY = "live_mrr_summary"
+
+
+def stream_monthly_activity(
+    warehouse: Warehouse, bronze: Bronze, calendar: DataFrame, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep `stg_recordings` and a table equal to `kpi_monthly_recording_activity` current. The calendar is static."""
+
+    def apply(batch: DataFrame, clock: Clock) -> None:
+        warehouse.silver("stg_recordings").absorb(batch, clock)
+        update_monthly_activity(warehouse, calendar, clock)
+
+    return pace.start(pace.read(bronze, RECORDINGS), warehouse.root, LIVE_MONTHLY_ACTIVITY, apply)
+
+
+def stream_mrr_summary(warehouse: Warehouse, bronze: Bronze, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `stg_users`, `stg_subscriptions` and a table equal to `kpi_mrr_summary` current.
+
+    The two feeds advance independently but run in one query, so the summary has a single writer.
+    """
+
+    def apply(batch: DataFrame, clock: Clock) -> None:
+        def absorb(name: str) -> None:
+            silver = warehouse.silver(name)
+            feed = silver.model.feed
+            silver.absorb(batch.where(F.col("table_name") == feed.table).select(*feed.schema.names), clock)
+
+        in_parallel(warehouse.spark, absorb, ["stg_users", "stg_subscriptions"])
+        update_mrr_summary(warehouse, clock)
+
+    return pace.start(pace.read_together(bronze, [USERS, SUBSCRIPTIONS]), warehouse.root, LIVE_MRR_SUMMARY, apply)
+
+
+def update_monthly_activity(warehouse: Warehouse, calendar: DataFrame, clock: Clock) -> None:
+    """Recompute the months that changed recordings left or entered; distinct counts and medians cannot be patched."""
+    recordings, activity = warehouse.silver("stg_recordings"), warehouse.table(LIVE_MONTHLY_ACTIVITY)
+    followed = activity.revision().notes.get("stg_recordings")
+    notes = {"stg_recordings": recordings.table.revision().number}
+    fact = gold.fact_recording(recordings.read(), clock)
+    if not followed:
+        activity.replace(kpis.monthly_recording_activity(fact, calendar), notes)
+        return
+    keys, rows = recordings.changes_since(followed)
+    days = recordings.read(followed).join(keys, "recording_sk", "left_semi").unionByName(rows).select("date_key")
+    months = materialize(calendar.join(days.distinct(), "date_key").select("year_month").distinct())
+    recomputed = kpis.monthly_recording_activity(fact, calendar.join(months, "year_month", "left_semi"))
+    activity.replace_keys(months, recomputed, notes)
+
+
+def update_mrr_summary(warehouse: Warehouse, clock: Clock) -> None:
+    """Take what the affected users used to bring out of the summary, and put in what they bring now."""
+    users, subscriptions = warehouse.silver("stg_users"), warehouse.silver("stg_subscriptions")
+    summary = warehouse.table(LIVE_MRR_SUMMARY)
+    then = summary.revision().notes
+    now = {silver.model.name: silver.table.revision().number for silver in (users, subscriptions)}
+    if not then:
+        summary.replace(kpis.mrr_summary(gold.dim_user(users.read(), subscriptions.read(), clock)), now)
+        return
+
+    changed_users, _ = users.changes_since(then["stg_users"])
+    changed_keys, changed_terms = subscriptions.changes_since(then["stg_subscriptions"])
+    former_terms = subscriptions.read(then["stg_subscriptions"]).join(changed_keys, "subscription_sk", "left_semi")
+    affected = materialize(former_terms.unionByName(changed_terms).select("user_sk").union(changed_users).distinct())
+
+    def contributions(revisions: dict[str, int], sign: int) -> DataFrame:
+        accounts, terms = (
+            lookup(silver.read(revisions[silver.model.name]), affected, ["user_sk"], "left_semi")
+            for silver in (users, subscriptions)
+        )
+        payers = kpis.paying_users(gold.dim_user(accounts, terms, clock))
+        return payers.selectExpr(*kpis.REVENUE_SEGMENT, f"{sign}", f"{sign} * current_mrr_usd")
+
+    segments = (
+        summary.read()
+        .select(*kpis.REVENUE_SEGMENT, "paying_users", "total_mrr_usd")
+        .union(contributions(then, -1))
+        .union(contributions(now, 1))
+        .groupBy(*kpis.REVENUE_SEGMENT)
+        .agg(F.sum("paying_users").alias("payers"), F.sum("total_mrr_usd").alias("revenue"))
+    )
+    summary.replace(kpis.revenue_figures(segments.where("payers > 0")), now)
