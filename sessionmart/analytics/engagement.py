@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionmart.clock import Clock
 from sessionmart.functions.dates import days_since, month_label, month_number, within_last_days
 from sessionmart.functions.numbers import amount, or_zero, rounded_ratio, total
+from sessionmart.models.kpis import CHURN_WINDOW_DAYS, cancellations
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.ranking import with_ranks
 from sessionmart.session import materialize
@@ -74,23 +75,33 @@ def engagement_tiers(
 
 
 def pre_churn_tiers(
-    cancellations: DataFrame, users: DataFrame, fact: DataFrame, cuts: TierCuts = DEFAULT_CUTS, days: int = RECENT_DAYS
+    subscriptions: DataFrame,
+    users: DataFrame,
+    fact: DataFrame,
+    clock: Clock,
+    cuts: TierCuts = DEFAULT_CUTS,
+    days: int = RECENT_DAYS,
 ) -> DataFrame:
-    """For each cancellation by a known user, their tier over the `days` days up to it.
+    """For each recent cancellation by a known user, their tier over the `days` days up to it.
 
     Both sides are reduced to one row per user and day first, and meet on that day, so a user with very many sessions
     or cancellations causes no more pairs than any other.
     """
     churn = ["user_sk", "churn_date"]
-    churn_days = cancellations.select(*churn).distinct().join(users, "user_sk", "left_semi")
-    daily = fact.groupBy(F.col("host_user_sk").alias("user_sk"), F.expr("date(started_at) AS day")).count()
+    cancelled = cancellations(subscriptions, clock)
+    churn_days = cancelled.select(*churn).distinct().join(users, "user_sk", "left_semi")
+    daily = (
+        fact.where(days_since("started_at", clock.today) <= CHURN_WINDOW_DAYS + days)
+        .groupBy(F.col("host_user_sk").alias("user_sk"), F.expr("date(started_at) AS day"))
+        .count()
+    )
     before_churn = (
         churn_days.selectExpr(*churn, f"explode(sequence(date_sub(churn_date, {days}), churn_date)) AS day")
         .join(daily, ["user_sk", "day"], "left")
         .groupBy(*churn)
         .agg(or_zero(F.sum("count")).alias("sessions_before_churn"))
     )
-    return lookup(cancellations, before_churn, churn, "inner").select(
+    return lookup(cancelled, before_churn, churn, "inner").select(
         "subscription_sk",
         *churn,
         "lost_mrr_usd",

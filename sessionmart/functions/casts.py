@@ -24,7 +24,7 @@ SCIENTIFIC_NUMBER = rf"^{_NUMERAL}[eE][+-]?\d++\z"
 
 def safe_timestamp(text: ColumnOrName) -> Column:
     """A zone-less timestamp, cut to microseconds."""
-    return F.regexp_substr(F.trim(text), F.lit(ISO_TIME)).try_cast("timestamp_ntz")
+    return F.regexp_extract(F.trim(text), ISO_TIME, 0).try_cast("timestamp_ntz")
 
 
 def safe_date(text: ColumnOrName) -> Column:

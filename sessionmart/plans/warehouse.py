@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionmart.clock import Clock
 from sessionmart.models import gold
 from sessionmart.models.silver import SILVER_MODELS
-from sessionmart.plans.lineage import EVERYTHING, MODELS, SILVER, TABLES, VIEWS, Relations, layer_of
+from sessionmart.plans.lineage import EVERYTHING, MODELS, SILVER, VIEWS, Relations, layer_of
 from sessionmart.plans.silver_table import DEFAULT_LOOKBACK, SilverTable
 from sessionmart.session import in_parallel, scratch_folder
 from sessionmart.sources.bronze import Bronze
+from sessionmart.sources.folders import Folder
 from sessionmart.sources.table import Table
 
 # The tables of one step do not read each other, so they are written side by side.
@@ -77,18 +78,23 @@ class Warehouse:
         return relations
 
     def stored(self) -> list[str]:
-        """The tables that have been written."""
-        return [name for name in TABLES if self.table(name).exists()]
+        """The tables that have been written, histories and logs included."""
+        names = [name for layer in ("silver", "gold") for name in Folder(self.spark, f"{self.root}/{layer}").names()]
+        return [name for name in names if self.table(name).exists()]
 
     def merge_fact(self, clock: Clock, full: bool = False) -> None:
-        """Apply to the fact what changed in `stg_recordings` since the fact last followed it."""
+        """Apply to the fact what changed in `stg_recordings` since the fact last followed it.
+
+        A fact that is missing, or whose model has changed its columns, is rebuilt.
+        """
         recordings, fact = self.silver("stg_recordings"), self.table("fact_recording")
-        followed = fact.revision().notes.get("stg_recordings", 0)
+        last = fact.revision()
         notes = {"stg_recordings": recordings.table.revision().number}
-        if full or not followed:
-            fact.replace(gold.fact_recording(recordings.read(), clock), notes)
-        elif followed != notes["stg_recordings"]:
-            keys, rows = recordings.changes_since(followed)
+        whole = gold.fact_recording(recordings.read(), clock)
+        if full or not last.has_layout(whole.schema):
+            fact.replace(whole, notes)
+        elif last.notes != notes:
+            keys, rows = recordings.changes_since(last.notes["stg_recordings"])
             fact.replace_keys(keys, gold.fact_recording(rows, clock), notes)
 
     def _update(self, name: str, bronze: Bronze, clock: Clock, retract: bool, full: bool) -> None:

@@ -6,7 +6,6 @@ from sessionmart.analytics import attendance, engagement, network, revenue, usag
 from sessionmart.analytics.engagement import DEFAULT_CUTS, RECENT_DAYS, TierCuts
 from sessionmart.clock import REPORTING_CLOCK, Clock
 from sessionmart.models.history import plan_versions
-from sessionmart.models.kpis import cancellations
 from sessionmart.models.versions import newest_versions
 from sessionmart.queries.inputs import derived
 from sessionmart.sources.feeds import RECORDINGS
@@ -41,8 +40,8 @@ def pre_churn_tiers(
 ) -> DataFrame:
     """How engaged each recently churned user was in the 30 days up to the cancellation."""
     tables = derived(spark, source, clock)
-    cancelled = cancellations(tables["stg_subscriptions"], clock)
-    return engagement.pre_churn_tiers(cancelled, tables["stg_users"], tables["fact_recording"], cuts)
+    subscriptions, users, fact = (tables[name] for name in ("stg_subscriptions", "stg_users", "fact_recording"))
+    return engagement.pre_churn_tiers(subscriptions, users, fact, clock, cuts)
 
 
 def signup_cohort_retention(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Bronze:
     """The tables `raw_<feed>.parquet` under `root`, each a file or a folder. They are only ever read.
 
     If a folder is partitioned by `load_date`, the day of `_loaded_at`, incremental runs skip the old days unopened.
-    Rows that this library landed itself are read with them if `landing` is given.
+    Rows that this library landed itself are read with them if `landing` is given; the tables may then be missing.
     """
 
     spark: SparkSession
@@ -51,17 +52,21 @@ class Bronze:
 
     def read(self, feed: Feed, since: date | None = None) -> DataFrame:
         """The feed's rows in its declared schema; with `since`, only those loaded then or later."""
-        rows = self.spark.read.schema(feed.schema).parquet(self.path(feed.table))
-        if LOAD_DATE in rows.columns:
-            rows = rows.where(F.col(LOAD_DATE) >= time_literal(since or date.min).cast("date")).drop(LOAD_DATE)
+        parts = [self._read_given(feed, since)] if self._is_given(feed) else []
         if self.landing:
-            rows = rows.unionByName(self.landing.rows(feed, since))
+            parts.append(self.landing.rows(feed, since))
+        rows = reduce(DataFrame.unionByName, parts)
         if since:
             rows = rows.where(F.col("_loaded_at") >= time_literal(since))
         if self.loaded_before:
             rows = rows.where(F.col("_loaded_at") < time_literal(self.loaded_before))
         return rows
 
+    def watched_paths(self, feed: Feed) -> list[str]:
+        """Where new Parquet files of the feed appear, for a stream to watch."""
+        given = [self.path(feed.table)] if self._is_given(feed) else []
+        return [*given, self.landing.file_pattern(feed)] if self.landing else given
+
     def calendar(self) -> DataFrame:
         """The calendar seed as text, from `raw_calendar.csv` or else from its Parquet copy."""
         if Folder(self.spark, self.root).has(f"{CALENDAR}.csv"):
@@ -71,3 +76,13 @@ class Bronze:
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
+
+    def _is_given(self, feed: Feed) -> bool:
+        return self.landing is None or Folder(self.spark, self.root).has(f"{feed.table}.parquet")
+
+    def _read_given(self, feed: Feed, since: date | None) -> DataFrame:
+        rows = self.spark.read.schema(feed.schema).parquet(self.path(feed.table))
+        partitioned_by = rows.columns[len(feed.schema) :]
+        if since and LOAD_DATE in partitioned_by:
+            rows = rows.where(F.col(LOAD_DATE) >= time_literal(since).cast("date"))
+        return rows.drop(*partitioned_by) if partitioned_by else rows

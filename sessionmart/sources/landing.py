@@ -70,6 +70,10 @@ class Landing:
     def table(self, feed: Feed) -> Table:
         return Table(self.spark, f"{self.root}/{feed.table}")
 
+    def file_pattern(self, feed: Feed) -> str:
+        """A glob for the folders of landed rows. Through it, a stream may see a row twice, which changes no table."""
+        return self.table(feed).partition_pattern(f"{_LOADED_ON}*")
+
     def _read(self, feed: Feed, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         table = self.table(feed)
         if table.exists():

@@ -47,6 +47,9 @@ class Revision:
     def is_partitioned(self) -> bool:
         return bool(self.folders) and _UNPARTITIONED not in self.folders
 
+    def has_layout(self, schema: StructType) -> bool:
+        return self.schema is not None and same_layout(StructType.fromJson(self.schema), schema)
+
 
 class Table:
     """A stored table with one writer at a time and any number of readers.
@@ -75,6 +78,10 @@ class Table:
         """The rows of a revision, optionally of some partitions only. Later writes do not affect the result."""
         return self._read(self.revision(revision), partitions)
 
+    def partition_pattern(self, names: str) -> str:
+        """A glob for every folder ever written, whether or not it is in use, of the partitions that match `names`."""
+        return f"{self.path}/*/{_PART}={names}"
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows` the whole table."""
         last = self.revision()
@@ -112,6 +119,14 @@ class Table:
             rows = rows.unionByName(lookup(stored, keys, keys.columns, "left_anti"))
         self._write(last, rows, self._partitioning(last), kept={}, notes=notes)
 
+    def compact(self) -> None:
+        """Gather each partition that several appends have added to into one folder. No row changes."""
+        for name in [name for name, folders in self.revision().folders.items() if len(folders) > 1]:
+            last = self.revision()
+            kept = {other: folders for other, folders in last.folders.items() if other != name}
+            partition = F.lit(name) if last.is_partitioned else None
+            self._write(last, self._read(last, name.__eq__), partition, kept, notes=None)
+
     def unused_folders(self, keep_revisions: int) -> list[str]:
         """The folders that none of the last few revisions reads. Ask only while nothing is writing the table."""
         if keep_revisions < 1:
@@ -153,8 +168,7 @@ class Table:
         return self._month() if size >= limit else None
 
     def _can_rewrite_months(self, last: Revision, rows: DataFrame) -> bool:
-        by_month = self._month_of is not None and last.is_partitioned
-        return by_month and same_layout(StructType.fromJson(last.schema), rows.schema)
+        return self._month_of is not None and last.is_partitioned and last.has_layout(rows.schema)
 
     def _rewrite_months(
         self, last: Revision, keys: DataFrame, rows: DataFrame, combine: Combine, notes: Notes | None

@@ -32,8 +32,9 @@ class Pace:
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch) if self.bytes_per_batch else reader
 
     def read(self, bronze: Bronze, feed: Feed) -> DataFrame:
-        """A feed's bronze folder as a stream, in its declared schema."""
-        return self.reader(bronze.spark).schema(feed.schema).parquet(bronze.path(feed.table))
+        """A feed's bronze files as a stream, in its declared schema."""
+        streams = [self.reader(bronze.spark).schema(feed.schema).parquet(path) for path in bronze.watched_paths(feed)]
+        return reduce(DataFrame.union, streams)
 
     def read_together(self, bronze: Bronze, feeds: Sequence[Feed]) -> DataFrame:
         """Several feeds as one stream, told apart by `table_name`."""
