@@ -84,6 +84,8 @@ def collaboration_groups(participants: DataFrame, fact: DataFrame) -> DataFrame:
         members.join(components, "user_sk", "left").withColumn("component", F.coalesce("component", "user_sk"))
     )
     groups = labelled.groupBy("component").agg(
-        F.min("user_sk").alias("group_id"), F.count("*").alias("group_size"), F.sum("anchored").alias("group_recordings")
+        F.min("user_sk").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("anchored").alias("group_recordings"),
     )
     return lookup(labelled, groups, ["component"]).select("user_sk", "group_id", "group_size", "group_recordings")

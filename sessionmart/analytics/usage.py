@@ -13,7 +13,7 @@ from sessionmart.models.silver import stg_recordings
 from sessionmart.operators.history import with_state_at
 from sessionmart.operators.lookup import lookup
 
-# 2^14 registers make a distinct count's standard error 0.8%; a quantile sketch of this size is off by about 0.15% in rank.
+# At these sizes a distinct count has a standard error of 0.8%, and a quantile is off by about 0.15% in rank.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 2000
 
@@ -68,21 +68,15 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
     A recording runs from its start up to, but not at, its end. Starts and ends are added up within each second, and
     then over the day's seconds, so no task sorts a whole day's sessions.
     """
-    spans = (
-        fact.selectExpr(
-            "started_at",
-            "ended_at",
-            f"""explode(IF(
-                ended_at > started_at AND ended_at - started_at <= INTERVAL {rules.MAX_DURATION_SECONDS} SECONDS,
-                array_distinct(array(date(started_at), date(ended_at - INTERVAL 1 MICROSECOND))),
-                NULL
-            )) AS activity_date""",
-        )
-        .selectExpr(
-            "activity_date",
-            "greatest(started_at, CAST(activity_date AS timestamp_ntz)) AS begins",
-            "IF(date(ended_at) = activity_date, ended_at, NULL) AS ends",
-        )
+    days_running = f"""IF(
+        ended_at > started_at AND ended_at - started_at <= INTERVAL {rules.MAX_DURATION_SECONDS} SECONDS,
+        array_distinct(array(date(started_at), date(ended_at - INTERVAL 1 MICROSECOND))),
+        NULL
+    )"""
+    spans = fact.selectExpr("started_at", "ended_at", f"explode({days_running}) AS activity_date").selectExpr(
+        "activity_date",
+        "greatest(started_at, CAST(activity_date AS timestamp_ntz)) AS begins",
+        "IF(date(ended_at) = activity_date, ended_at, NULL) AS ends",
     )
     instants = (
         spans.selectExpr("activity_date", "stack(2, begins, 1, ends, -1) AS (instant, step)")

@@ -59,8 +59,9 @@ def detect_time(text: ColumnOrName) -> Column:
     def choose(matches: Column) -> Column:
         valid = F.filter(matches, lambda reading: reading["time"].isNotNull())
         best = F.get(valid, 0)
+        impossible = F.when(F.size(matches) > 0, "impossible_date")
         return F.struct(
-            F.coalesce(best["format"], F.when(F.size(matches) > 0, "impossible_date"), failure).alias("detected_format"),
+            F.coalesce(best["format"], impossible, failure).alias("detected_format"),
             best["time"].alias("recovered_at"),
             (F.size(F.array_distinct(valid["time"])) > 1).alias("is_ambiguous"),
         )

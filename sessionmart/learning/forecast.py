@@ -24,8 +24,8 @@ def forecast_mrr(
 ) -> DataFrame:
     """Month-end revenue for the next `months` months, this one first, per subscription plan and user country.
 
-    `terms` are rows of `paid_terms`. `current_mrr_usd` is the revenue at the end of last month. The interval is meant to
-    hold the outcome with probability `coverage`; nothing is forecast below zero.
+    `terms` are rows of `paid_terms`. `current_mrr_usd` is the revenue at the end of last month. The interval is meant
+    to hold the outcome with probability `coverage`; nothing is forecast below zero.
     """
     this_month = month_number_of(clock.today)
     located = lookup(terms, users.select("user_sk", "country_code"), ["user_sk"])

@@ -12,7 +12,9 @@ def storage_rates(fact: DataFrame) -> DataFrame:
     """Per recording type, the exact median of megabytes per participant-minute. Wrong head counts do not sway it."""
     sized = _usable(fact).where(F.col("storage_mb").between(0, MAX_STORAGE_MB))
     return middle_values(sized, ["recording_type"], F.try_divide("storage_mb", "participant_minutes")).selectExpr(
-        "recording_type", "value_count AS training_rows", "(lower_middle + upper_middle) / 2 AS mb_per_participant_minute"
+        "recording_type",
+        "value_count AS training_rows",
+        "(lower_middle + upper_middle) / 2 AS mb_per_participant_minute",
     )
 
 

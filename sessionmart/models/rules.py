@@ -42,7 +42,8 @@ def plan_tier(plan_type: ColumnOrName) -> Column:
 def duration_bucket(seconds: ColumnOrName) -> Column:
     """`long`, `medium` or `short`. Missing and negative durations are short."""
     seconds = as_column(seconds)
-    return F.when(seconds >= LONG_FROM_SECONDS, "long").when(seconds >= MEDIUM_FROM_SECONDS, "medium").otherwise("short")
+    bucket = F.when(seconds >= LONG_FROM_SECONDS, "long").when(seconds >= MEDIUM_FROM_SECONDS, "medium")
+    return bucket.otherwise("short")
 
 
 def resolve_duration(reported_text: ColumnOrName, start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
-from sessionmart.functions.casts import safe_date, safe_decimal, safe_integer, safe_timestamp
+from sessionmart.functions.casts import safe_decimal, safe_integer
 from sessionmart.functions.dates import date_key, seconds_between, time_literal
 from sessionmart.functions.keys import optional_key, surrogate_key
 from sessionmart.functions.text import blank_to_null, label_or, title_case
 from sessionmart.models import rules
-from sessionmart.models.versions import BUSINESS_TIME, newest_versions
+from sessionmart.models.versions import BUSINESS_TIME, newest_versions, parsed
 from sessionmart.sources.feeds import PARTICIPANTS, RECORDINGS, STUDIOS, SUBSCRIPTIONS, USERS, Feed
 
 Columns = dict[str, Column]
@@ -66,7 +66,7 @@ def _user_columns() -> Columns:
         "plan_type": label_or("plan_type", rules.UNKNOWN),
         "plan_status": label_or("plan_status", rules.UNKNOWN),
         "country_code": F.upper(blank_to_null("country_code")),
-        "created_at": safe_timestamp("created_at"),
+        "created_at": F.col(parsed("created_at")),
         "updated_at": F.col(BUSINESS_TIME),
     }
 
@@ -78,13 +78,13 @@ def _studio_columns() -> Columns:
         "user_sk": surrogate_key("user_id"),
         "studio_name": blank_to_null("studio_name"),
         "plan_type": label_or("plan_type", rules.UNKNOWN),
-        "created_at": safe_timestamp("created_at"),
+        "created_at": F.col(parsed("created_at")),
         "updated_at": F.col(BUSINESS_TIME),
     }
 
 
 def _recording_columns() -> Columns:
-    started_at = safe_timestamp("started_at")
+    started_at = F.col(parsed("started_at"))
     seconds = rules.resolve_duration("duration_seconds", started_at, BUSINESS_TIME)
     return {
         "recording_sk": surrogate_key("raw_id"),
@@ -105,7 +105,7 @@ def _recording_columns() -> Columns:
 
 
 def _participant_columns() -> Columns:
-    joined_at, left_at = safe_timestamp("joined_at"), safe_timestamp("left_at")
+    joined_at, left_at = F.col(parsed("joined_at")), F.col(parsed("left_at"))
     return {
         "participant_sk": surrogate_key("raw_id"),
         "participant_nk": F.col("raw_id"),
@@ -129,7 +129,7 @@ def _subscription_columns() -> Columns:
         "billing_cycle": billing_cycle,
         "mrr_usd": price,
         "mrr_usd_normalised": rules.monthly_revenue(price, billing_cycle),
-        "start_date": safe_date("start_date"),
+        "start_date": F.col(parsed("start_date")).cast("date"),
         "end_date": F.col(BUSINESS_TIME).cast("date"),
         "cancellation_reason": blank_to_null("cancellation_reason"),
         # Final for rows without a readable end date; `_subscription_state` decides the others.

@@ -4,7 +4,7 @@ Versions order by business time, then load time, then file name and the raw text
 losing throughout. The order is total, so the outcome is the same however the rows are split into batches.
 """
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,26 @@ def tie_breakers(feed: Feed) -> list[str]:
     return ["_filename", *(name for name in feed.columns if name != "raw_id")]
 
 
+def parsed(time_column: str) -> str:
+    """The column in which `newest_versions` gives a raw time or date, other than the business time, as a timestamp."""
+    return f"_parsed_{time_column}"
+
+
 def newest_versions(raw: DataFrame, feed: Feed, **aggregates: Column) -> DataFrame:
-    """The newest raw row of each id, with its `BUSINESS_TIME`. Ids compare exactly, and rows without one are dropped."""
+    """The newest raw row of each id, with its `BUSINESS_TIME` and its other times `parsed`.
+
+    Ids compare exactly, and rows without one are dropped. The times are read inside the aggregate, because Spark would
+    copy a later projection's parsing into every filter and join condition that uses it.
+    """
+    times = {
+        parsed(name): partial(_time_of, name)
+        for name in (*feed.time_columns, *feed.date_columns)
+        if name != feed.versioned_by
+    }
     versions = raw.where("raw_id IS NOT NULL").withColumn(BUSINESS_TIME, business_time(feed))
-    return latest_per_key(versions, ["raw_id"], [BUSINESS_TIME, "_loaded_at", *tie_breakers(feed)], **aggregates)
+    order = [BUSINESS_TIME, "_loaded_at", *tie_breakers(feed)]
+    return latest_per_key(versions, ["raw_id"], order, **times, **aggregates)
+
+
+def _time_of(name: str, version: Column) -> Column:
+    return safe_timestamp(version[name])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionmart.operators.lookup import lookup
 from sessionmart.session import scratch_table
 
+_PASSES_PER_ORDER = 4
 # Enough for any depth that fits 32 bits.
 _MOST_DOUBLINGS = 32
 
@@ -18,14 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That node itself has no row, so treat a missing node as its own component.
 
-    Every pass merges each node into the first of its neighbours and itself, in a hash order that changes from pass to
-    pass. That removes a constant share of the nodes whatever the graph's shape, long chains included (Boegeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    Every pass merges each node into the first of its neighbours and itself, in a hash order. A pass in a fresh order
+    removes a constant share of the nodes whatever the graph's shape, long chains included (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Keeping an order for a few passes also collapses hubs at once.
     """
     merges = []
     links = scratch_table(_distinct_links(edges), "links")
     while not links.isEmpty():
-        merges.append(scratch_table(_choose_leaders(links, seed=len(merges)), "leaders"))
+        merges.append(scratch_table(_choose_leaders(links, seed=len(merges) // _PASSES_PER_ORDER), "leaders"))
         for end in ("a", "b"):
             leaders = merges[-1].withColumnRenamed("node", end)
             links = lookup(links, leaders, [end]).withColumn(end, F.col("component")).drop("component")

@@ -1,23 +1,24 @@
 """Reduce the versions of a record to the newest one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Extra = Column | Callable[[Column], Column]
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Extra) -> DataFrame:
     """The greatest row of each key by the `order` columns, with nulls losing.
 
-    The remaining columns settle ties in table order, so the winner never depends on how rows are partitioned.
-    `aggregates` are computed over all rows of the key and added under their names.
+    The remaining columns settle ties in table order, so the winner never depends on how rows are partitioned. Each of
+    `extras` adds a column: either an aggregate over all rows of the key, or a function of the winner as a struct.
 
     This is an aggregate rather than a window: each task reduces a key to one row before the shuffle, however many
     versions it has.
     """
-    ranking = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"), *extras)
-    return winners.selectExpr(
-        *(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns), *aggregates
-    )
+    columns = rows.columns
+    winner = F.max(F.struct(*order, *(name for name in columns if name not in {*keys, *order})))
+    added = [(extra if isinstance(extra, Column) else extra(winner)).alias(name) for name, extra in extras.items()]
+    winners = rows.groupBy(*keys).agg(winner.alias("_winner"), *added)
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in columns), *extras)

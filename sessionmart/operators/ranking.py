@@ -29,18 +29,21 @@ def magnitude_band(value: ColumnOrName) -> Column:
 def with_ranks(rows: DataFrame, metrics: Mapping[str, ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
     """Add a column per entry of `metrics`: 1 plus the number of rows with a strictly greater value.
 
-    Metrics are numbers and must not be null. Rows are ranked over the whole table, or among those that agree in the
-    `within` columns, where null is a value like any other.
+    Metrics are numbers that are never null and have an exact common type; all are tallied in one pass. Rows are ranked
+    over the whole table, or among those that agree in the `within` columns, where null is a value like any other.
     """
+    values = F.array(*metrics.values())
+    keys = [*within, "_metric"]
+    tally = rows.select(*within, F.posexplode(values).alias("_metric", "_value")).groupBy(*keys, "_value").count()
+    ranks = with_preceding(
+        tally, "_ahead", F.sum, "count", keys=keys, order=[F.desc("_value")], slices=-magnitude_band("_value")
+    ).select(F.struct(*keys, "_value").alias("_entry"), F.expr("coalesce(_ahead, 0) + 1 AS _rank"))
+
     ranked = rows
-    for name, metric in metrics.items():
-        entry = F.struct(*within, as_column(metric).alias("_value"))
-        tally = rows.groupBy(*within, as_column(metric).alias("_value")).agg(F.count("*").alias("_rows"))
-        ranks = with_preceding(
-            tally, "_ahead", F.sum, "_rows", keys=within, order=[F.desc("_value")], slices=-magnitude_band("_value")
-        ).select(F.struct(*within, "_value").alias("_entry"), (or_zero("_ahead") + 1).alias(name))
-        ranked = lookup(ranked.withColumn("_entry", entry), ranks, ["_entry"]).drop("_entry")
-    return ranked
+    for position, name in enumerate(metrics):
+        entry = F.struct(*within, F.lit(position).alias("_metric"), values[position].alias("_value"))
+        ranked = lookup(ranked.withColumn("_entry", entry), ranks, ["_entry"]).withColumnRenamed("_rank", name)
+    return ranked.drop("_entry")
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:

@@ -17,7 +17,7 @@ _KPI_LINKS = {
 
 
 def reconcile_kpis(tables: Tables) -> DataFrame:
-    """Per KPI view: the sessions it shows, and the sessions and storage that it loses to unknown dates, hosts or studios.
+    """Per KPI view: the sessions it shows, and the sessions and storage lost to unknown dates, hosts or studios.
 
     The two are measured independently, so their sum equalling the fact's row count is a real test of the view.
     """

@@ -13,7 +13,7 @@ from sessionmart.functions.keys import optional_key, surrogate_key
 from sessionmart.functions.numbers import or_zero
 from sessionmart.models import calendar, gold
 from sessionmart.models.silver import stg_users
-from sessionmart.models.versions import BUSINESS_TIME, newest_versions
+from sessionmart.models.versions import newest_versions
 from sessionmart.operators.merge import newer_than
 from sessionmart.operators.ranking import with_ranks
 from sessionmart.quality import profiling
@@ -72,7 +72,7 @@ def participant_keys(spark: SparkSession, source: str) -> DataFrame:
 def newest_recording_versions(spark: SparkSession, source: str) -> DataFrame:
     """The winning raw version of every recording, of any status, and how many versions it has."""
     raw = Bronze(spark, source).read(RECORDINGS)
-    return newest_versions(raw, RECORDINGS, version_count=F.count("*")).drop(BUSINESS_TIME)
+    return newest_versions(raw, RECORDINGS, version_count=F.count("*")).select(*raw.columns, "version_count")
 
 
 def unread_recordings(

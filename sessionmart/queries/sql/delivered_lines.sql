@@ -1,8 +1,9 @@
 -- The record lines of each file's first delivery, with the fields of the good ones.
 WITH layouts (feed, width, members) AS (
     VALUES ('studios', 6, NULL), ('recordings', 11, NULL), ('subscriptions', 8, NULL),
-        ('users', NULL,
-            ['raw_id', 'email', 'display_name', 'plan_type', 'plan_status', 'country_code', 'created_at', 'updated_at']),
+        ('users', NULL, [
+            'raw_id', 'email', 'display_name', 'plan_type', 'plan_status', 'country_code', 'created_at', 'updated_at'
+        ]),
         ('participants', NULL, ['raw_id', 'recording_id', 'user_id', 'guest_email', 'role', 'joined_at', 'left_at'])
 ), lines AS (
     SELECT DISTINCT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS tokens

@@ -21,7 +21,8 @@ DAYS = (
     "2026-06-01 2026-06-30 2026-07-01 2026-07-02 2026-07-31 2026-08-01"
 ).split()
 TIMES = ["", "T00:00", "T00:30:00Z", " 10:00:00", "T10:00:00.9", "T10:00:01.1+02:00", "T23:59:59.999999999"]
-ODD_TIMES = [None, "", "n/a", "2026", "2026-02-30", "1750000000", "06/07/2026", "2026-06-01T24:00", " 1969-12-31 23:59 "]
+UNREADABLE_TIMES = ["", "n/a", "2026", "2026-02-30", "1750000000", "06/07/2026", "2026-06-01T24:00"]
+ODD_TIMES = [None, *UNREADABLE_TIMES, " 1969-12-31 23:59 "]
 NUMBERS = ["1", "2", "3", "59", "60", "99.99", "100", "500", "599", "600", "3600", "86400"]
 ODD_NUMBERS = [None, "", "0", "-1", "-2.5", ".05", "5.", "+7", " 12.5 ", "1.2E3", "501", "86401", "NaN", "1,5"]
 HUGE_NUMBERS = ["99999999.99", "99999999.995", "9223372036854775807", "9223372036854775808"]

@@ -36,8 +36,9 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     assert run("stream", "load_gaps", *source, *warehouse) == 0
 
     capsys.readouterr()
-    assert run("sql", "SELECT (SELECT count(*) FROM user_snapshots) + arr_usd_estimate FROM kpi_mrr_summary", *warehouse) == 0
-    assert "121.00" in capsys.readouterr().out
+    question = "SELECT email || ' ' || arr_usd_estimate FROM kpi_mrr_summary JOIN user_snapshots USING (plan_type)"
+    assert run("sql", question, *warehouse) == 0
+    assert "u@example.test 120.00" in capsys.readouterr().out
 
     deliver({"participants/2.jsonl": '{"raw_id":"q","role":"viewer"}'})
     assert run("run", "--select", "silver", *source, *warehouse) == 0

@@ -39,7 +39,8 @@ def is_close_count(estimate: int, exact: int) -> bool:
 
 
 def test_monthly_sketches_are_close_to_the_exact_figures(spark, source):
-    exact = {(row["year_month"], row["recording_type"]): row for row in stated(source, "kpi_monthly_recording_activity")}
+    activity = stated(source, "kpi_monthly_recording_activity")
+    exact = {(row["year_month"], row["recording_type"]): row for row in activity}
     durations = defaultdict(list)
     for row in stated(source, "fact_recording"):
         if row["started_at"] and row["duration_minutes"] is not None:

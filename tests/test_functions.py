@@ -70,8 +70,9 @@ def test_whole_numbers_round_away_from_zero_and_never_overflow(any_mode):
         "9223372036854775807.4": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    unreadable = [None, "", ".", "e3", "1e", "NaN", "1,000", "95s", "1d", "\t1", "٣", "9223372036854775807.5", "1e999999999"]
-    assert_maps(any_mode, casts.safe_integer("v"), readable | dict.fromkeys(unreadable))
+    unreadable = [None, "", ".", "e3", "1e", "NaN", "1,000", "95s", "1d", "\t1", "٣"]
+    too_large = ["9223372036854775807.5", "1e999999999"]
+    assert_maps(any_mode, casts.safe_integer("v"), readable | dict.fromkeys(unreadable + too_large))
 
 
 def test_amounts_must_fit_after_rounding(any_mode):
@@ -160,7 +161,8 @@ def test_ratios_equal_exact_fractions(spark, pairs):
 def test_row_rules_at_their_limits(spark):
     buckets = {None: "short", -1: "short", 599: "short", 600: "medium", 3599: "medium", 3600: "long"}
     assert_maps(spark, rules.duration_bucket("v"), buckets, "v bigint")
-    assert_maps(spark, rules.plan_tier("v"), {"enterprise": "Tier 1", "standard": "Tier 4", " pro": "Free", None: "Free"})
+    tiers = {"enterprise": "Tier 1", "standard": "Tier 4", " pro": "Free", None: "Free"}
+    assert_maps(spark, rules.plan_tier("v"), tiers)
 
 
 def test_csv_lines_must_be_well_formed(spark):

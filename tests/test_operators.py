@@ -28,8 +28,9 @@ def scattered_moments(draw: random.Random, count: int) -> list[datetime]:
 
 
 def test_latest_row_is_whole_and_ignores_partitioning(spark):
-    rows = [("a", 1, "z", "old"), ("a", 2, None, "null loses"), ("a", 2, "", "b"), ("a", 2, "", "a"), ("a", None, "z", "z")]
-    table = literal_table(spark, [*rows, rows[2], (None, None, None, None)], "id string, at int, x string, y string")
+    rows = [("a", 1, "z", "old"), ("a", 2, None, "null loses"), ("a", 2, "", "b"), ("a", 2, "", "a")]
+    rows += [rows[2], ("a", None, "z", "z"), (None, None, None, None)]
+    table = literal_table(spark, rows, "id string, at int, x string, y string")
     for partitions in (1, 5):
         latest = latest_per_key(table.repartition(partitions), ["id"], ["at"], versions=F.count("*"))
         assert rows_of(latest) == bag(("a", 2, "", "b", 6), (None, None, None, None, 1))
@@ -42,7 +43,8 @@ def test_lookup_lets_a_hot_key_be_split_even_between_two_aggregations(spark, how
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    numbers = session.range(0, 30_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     sizes = rows.groupBy("key").count()
 
     def regrouped(joined):
@@ -75,7 +77,8 @@ def test_running_aggregates_carry_across_slices(spark):
 def test_ranks_count_the_strictly_greater_rows(spark):
     draw = random.Random(2)
     bases = [0, 0, 0, -5, 7, 5000, 10**30, -(10**30)]
-    rows = [(draw.choice(["a", "b", None]), Decimal(f"{draw.choice(bases)}.{draw.randrange(4):02d}")) for _ in range(300)]
+    scores = [Decimal(f"{draw.choice(bases)}.{draw.randrange(4):02d}") for _ in range(300)]
+    rows = [(draw.choice(["a", "b", None]), score) for score in scores]
     table = literal_table(spark, rows, "team string, score decimal(38,2)")
     ranked = with_ranks(with_ranks(table, {"overall": "score"}), {"in_team": "score"}, within=["team"])
     assert rows_of(ranked) == Counter(
@@ -111,7 +114,8 @@ def test_sync_columns_adds_drops_and_retypes_in_any_letter_case(spark):
 
 
 def test_newer_than_with_and_without_lookback(spark):
-    source = literal_table(spark, [(hour, START + timedelta(hours=hour)) for hour in range(4)], "n int, at timestamp_ntz")
+    hourly = [(hour, START + timedelta(hours=hour)) for hour in range(4)]
+    source = literal_table(spark, hourly, "n int, at timestamp_ntz")
 
     def read(target, lookback=None):
         return rows_of(merge.newer_than(source, target, "at", lookback), "n", "past_mark")
@@ -126,7 +130,7 @@ def test_snapshot_opens_a_row_only_for_a_strictly_later_time(spark):
         return history.as_open_rows(literal_table(spark, rows, "id string, plan string, at timestamp_ntz"), "at")
 
     later = START + timedelta(days=1)
-    first = snapshot(("moved", "free", START), ("tied", "free", START), ("undated", "free", None), ("gone", "free", START))
+    first = snapshot(*((name, "free", START) for name in ("moved", "tied", "gone")), ("undated", "free", None))
     second = snapshot(("moved", "pro", later), ("tied", "pro", START), ("undated", "pro", later), ("new", "pro", later))
     once = history.apply_snapshot(first, second, ["id"])
     assert rows_of(once, "id", "plan", "valid_from", "valid_to") == bag(

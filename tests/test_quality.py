@@ -27,7 +27,8 @@ FAILURES = {
 
 
 def test_counted_failures_equal_listed_violations(spark):
-    children = [("it's", 0), ("it's", 5), ("a\\b", 1), ("x", 6), ("x", None), ("x", 1), ("null", -1), (None, 1), (None, 1)]
+    children = [("it's", 0), ("it's", 5), ("a\\b", 1), ("x", 6), ("x", None), ("x", 1)]
+    children += [("null", -1), (None, 1), (None, 1)]
     tables = {
         "child": literal_table(spark, children, "label string, size int"),
         "parent": literal_table(spark, [("it's",), ("it's",), ("a\\b",), ("unused",), (None,)], "label string"),

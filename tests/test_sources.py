@@ -115,4 +115,5 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 
 def test_a_clock_is_in_utc():
-    assert Clock.at(datetime.fromisoformat("2026-07-01T01:00+02:00")) == Clock(date(2026, 6, 30), datetime(2026, 6, 30, 23))
+    clock = Clock.at(datetime.fromisoformat("2026-07-01T01:00+02:00"))
+    assert clock == Clock(date(2026, 6, 30), datetime(2026, 6, 30, 23))

@@ -46,7 +46,7 @@ def shuffled_batches(rows: list[dict]) -> list[list[dict]]:
     ],
     ids=["users", "fact", "history", "activity", "revenue"],
 )
-def test_a_restarted_stream_equals_the_batch_result(either_spark, messy_source, tmp_path, start, feeds, table, stated_as):
+def test_a_restarted_stream_equals_the_batch(either_spark, messy_source, tmp_path, start, feeds, table, stated_as):
     warehouse, rows = Warehouse(either_spark), messy_feeds.generate()
     for batches in zip(*(shuffled_batches(rows[feed.name]) for feed in feeds), strict=True):
         for feed, batch in zip(feeds, batches, strict=True):

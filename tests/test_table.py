@@ -77,8 +77,9 @@ def test_a_merge_rewrites_only_the_months_it_touches(partitioning_spark, tmp_pat
     assert sorted(after) == ["2026-01", "2026-03", "2026-04"]
     assert after["2026-01"] == before["2026-01"]
     assert table.unused_folders(keep_revisions=2) == []
-    assert table.unused_folders(keep_revisions=1) == [f"{tmp_path}/{before[month][0]}" for month in ("2026-02", "2026-03")]
-    assert all(Path(folder).exists() for folder in table.unused_folders(keep_revisions=1))
+    unused = table.unused_folders(keep_revisions=1)
+    assert unused == [f"{tmp_path}/{before[month][0]}" for month in ("2026-02", "2026-03")]
+    assert all(Path(folder).exists() for folder in unused)
 
 
 def test_a_table_is_partitioned_once_it_has_grown(partitioning_spark, tmp_path):

@@ -79,11 +79,13 @@ def test_a_run_reads_only_the_lookback_and_what_came_after(spark, tmp_path):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     first = Clock.on(date(2026, 6, 10))
     warehouse.run(bronze, first, ["stg_users"])
-    slow_rows = [version("known", "2026-06-10", email="b"), version("slow", "2026-06-09"), version("lost", "2026-06-08")]
-    append_feed(tmp_path, USERS, slow_rows)
+    within_lookback = [version("known", "2026-06-10", email="b"), version("slow", "2026-06-09")]
+    append_feed(tmp_path, USERS, [*within_lookback, version("too slow", "2026-06-08")])
     users = warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])["stg_users"]
     assert rows_of(users, "user_nk", "email", "silver_loaded_at") == bag(
-        ("known", "b", REPORTING_CLOCK.run_time), ("slow", None, REPORTING_CLOCK.run_time), ("still", None, first.run_time)
+        ("known", "b", REPORTING_CLOCK.run_time),
+        ("slow", None, REPORTING_CLOCK.run_time),
+        ("still", None, first.run_time),
     )
 
 

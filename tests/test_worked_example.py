@@ -84,7 +84,8 @@ def shown(built, name: str, columns: str):
 
 
 def test_dimensions(built):
-    assert shown(built, "dim_user", "user_nk email display_name plan_type plan_tier country_code current_mrr_usd") == bag(
+    columns = "user_nk email display_name plan_type plan_tier country_code current_mrr_usd"
+    assert shown(built, "dim_user", columns) == bag(
         ("u1", "ann@example.com", "Ann-Marie Lee", "pro", "Tier 3", "US", D("8.33")),
         ("u2", "bo@example.com", None, "business", "Tier 2", None, 0),
         ("u3", "cy@example.com", "Cy", "unknown", "Free", "DE", None),
@@ -102,7 +103,8 @@ def test_fact_and_bridge(built):
         ("r4", None, "short", 10, 20191231),
         ("r7", -60, "short", 1, 20240620),
     )
-    assert shown(built, "stg_participants", "participant_nk guest_email participant_role session_duration_seconds") == bag(
+    columns = "participant_nk guest_email participant_role session_duration_seconds"
+    assert shown(built, "stg_participants", columns) == bag(
         ("p1", None, "host", 3600), ("p2", "g@example.com", "guest", 1800), ("p3", None, "viewer", None)
     )
 
@@ -133,8 +135,8 @@ def test_revenue_and_churn(built):
 
 
 def test_leaderboard(built):
-    columns = "studio_nk total_sessions total_minutes avg_session_minutes total_storage_gb rank_by_sessions rank_by_storage"
-    assert shown(built, "kpi_studio_leaderboard", columns) == bag(
+    columns = "studio_nk total_sessions total_minutes avg_session_minutes total_storage_gb"
+    assert shown(built, "kpi_studio_leaderboard", f"{columns} rank_by_sessions rank_by_storage") == bag(
         ("s1", 2, 70, 35, D("1.5"), 1, 1), ("s2", 2, D("9.98"), 10, D("0.01"), 1, 2), ("s3", 0, 0, None, 0, 3, 3)
     )
 
@@ -143,9 +145,9 @@ def test_thirteen_of_the_checks_fail(built):
     results = built.checks.rows
     assert not built.checks.passed
     assert results.select("table_name", "column_name", "check_name").distinct().count() == 91
-    session_faults = [("duration_seconds", "not_null"), ("duration_seconds", "between"), ("participant_count", "between")]
+    faults = [("duration_seconds", "not_null"), ("duration_seconds", "between"), ("participant_count", "between")]
     assert rows_of(results.where("status = 'fail'").drop("status")) == bag(
-        *((table, *fault, 1) for table in ("stg_recordings", "fact_recording") for fault in session_faults),
+        *((table, *fault, 1) for table in ("stg_recordings", "fact_recording") for fault in faults),
         ("stg_studios", "user_sk", "relationships", 1),
         ("stg_participants", "participant_role", "accepted_values", 1),
         ("stg_subscriptions", "mrr_usd_normalised", "no_zero_paid_mrr", 1),
