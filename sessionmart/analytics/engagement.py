@@ -1,12 +1,13 @@
 """How active hosts and studios have been lately, and how well each sign-up cohort holds."""
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
-from sessionmart.functions.dates import days_since, month_label, month_number, within_last_days
+from sessionmart.functions.dates import date_key_of, days_since, month_label, month_number, within_last_days
 from sessionmart.functions.numbers import amount, or_zero, rounded_ratio, total
 from sessionmart.models.kpis import CHURN_WINDOW_DAYS, cancellations
 from sessionmart.operators.lookup import lookup
@@ -67,8 +68,8 @@ def engagement_tiers(
     users: DataFrame, fact: DataFrame, clock: Clock, cuts: TierCuts = DEFAULT_CUTS, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Every user of `dim_user` labelled by the sessions they hosted recently."""
-    activity = recent_activity(fact.withColumnRenamed("host_user_sk", "user_sk"), "user_sk", clock, days)
-    sessions = or_zero(f"sessions_{days}d")
+    activity = _started_recently(fact, clock, days).groupBy(F.col("host_user_sk").alias("user_sk")).count()
+    sessions = or_zero("count")
     return users.join(activity, "user_sk", "left").select(
         "user_sk", "plan_tier", sessions.alias(f"sessions_{days}d"), cuts.tier(sessions).alias("engagement_tier")
     )
@@ -91,7 +92,7 @@ def pre_churn_tiers(
     cancelled = cancellations(subscriptions, clock)
     churn_days = cancelled.select(*churn).distinct().join(users, "user_sk", "left_semi")
     daily = (
-        fact.where(days_since("started_at", clock.today) <= CHURN_WINDOW_DAYS + days)
+        _started_recently(fact, clock, CHURN_WINDOW_DAYS + days)
         .groupBy(F.col("host_user_sk").alias("user_sk"), F.expr("date(started_at) AS day"))
         .count()
     )
@@ -131,3 +132,9 @@ def cohort_retention(users: DataFrame, fact: DataFrame, clock: Clock) -> DataFra
         "active_users",
         rounded_ratio("active_users", "cohort_users", 4).cast("decimal(5,4)").alias("retention"),
     )
+
+
+def _started_recently(fact: DataFrame, clock: Clock, days: int) -> DataFrame:
+    """Filters on `date_key`, whose Parquet statistics let a scan of the stored fact skip the other months."""
+    first_day = clock.today - timedelta(days=days)
+    return fact.where(F.col("date_key").between(date_key_of(first_day), date_key_of(clock.today)))

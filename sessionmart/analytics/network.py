@@ -51,13 +51,10 @@ def referral_chains(users: DataFrame, conversions: DataFrame) -> DataFrame:
 
     A referrer counts as the parent only if they signed up earlier, so chains cannot loop.
     """
-    signups = users.select("user_sk", "created_at")
-    referred = signups.join(conversions.select("user_sk", "referrer_user_sk"), "user_sk", "left")
-    parents = materialize(
-        lookup(referred, signups.toDF("referrer_user_sk", "referrer_since"), ["referrer_user_sk"]).selectExpr(
-            "user_sk AS node", "IF(referrer_since < created_at, referrer_user_sk, NULL) AS parent"
-        )
-    )
+    signups = users.selectExpr("user_sk AS node", "created_at")
+    referred = conversions.selectExpr("user_sk AS node", "referrer_user_sk AS parent").join(signups, "node")
+    links = lookup(referred, signups.toDF("parent", "parent_since"), ["parent"]).where("parent_since < created_at")
+    parents = materialize(signups.select("node").join(links.select("node", "parent"), "node", "left"))
     children = parents.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
     return (
         parents.join(describe_forest(parents), "node")

@@ -1,13 +1,14 @@
 """Recurring revenue over time, and the customers worth winning back."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
-from sessionmart.functions.dates import date_literal, month_label, month_number, month_number_of
-from sessionmart.functions.numbers import amount, or_zero, total
+from sessionmart.functions.dates import date_literal, month_label, month_number, month_number_of, year_month
+from sessionmart.functions.numbers import amount, or_zero, rounded_ratio, total
+from sessionmart.models.rules import PLAN_TIERS
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.ranking import with_ranks
 from sessionmart.session import materialize
@@ -96,6 +97,62 @@ def monthly_movements(terms: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
+def revenue_retention(terms: DataFrame, clock: Clock, days: int = 365) -> DataFrame:
+    """What the users who paid `days` days ago pay today, per plan that then brought most of their revenue.
+
+    Net retention includes their upgrades and can exceed 1; gross retention counts no user above what they paid then.
+    """
+    then = covers(clock.today - timedelta(days=days))
+    payers = (
+        terms.groupBy("user_sk", "plan_type")
+        .agg(
+            F.sum(F.when(then, F.col("mrr_usd"))).alias("before"),
+            F.sum(F.when(covers(clock.today), F.col("mrr_usd")).otherwise(0)).alias("after"),
+        )
+        .groupBy("user_sk")
+        .agg(
+            F.expr("max(struct(before, plan_type)).plan_type AS plan_type"),
+            F.expr("CAST(sum(before) AS decimal(20,2)) AS before"),
+            F.expr("CAST(sum(after) AS decimal(20,2)) AS after"),
+        )
+        .where("before IS NOT NULL")
+    )
+    plans = payers.groupBy("plan_type").agg(
+        F.expr("count(*) AS starting_users"),
+        F.expr("count_if(after > 0) AS retained_users"),
+        F.expr("sum(before) AS starting"),
+        F.expr("sum(after) AS net"),
+        F.expr("sum(least(before, after)) AS gross"),
+    )
+
+    def share(kept: str) -> Column:
+        in_cents = (F.expr(f"bigint({name} * 100)") for name in (kept, "starting"))
+        return rounded_ratio(*in_cents, places=4).alias(f"{kept}_retention")
+
+    return plans.select(
+        "plan_type",
+        "starting_users",
+        "retained_users",
+        amount("starting").alias("starting_mrr_usd"),
+        amount("net").alias("current_mrr_usd"),
+        share("net"),
+        share("gross"),
+    )
+
+
+def plan_transitions(history: DataFrame) -> DataFrame:
+    """Per month, the moves from one plan to another in `plan_history`, each an upgrade, a downgrade or unranked."""
+    ladder = F.lit(["free", *reversed(PLAN_TIERS)])
+    before, after = (F.nullifzero(F.array_position(ladder, F.col(plan))) for plan in ("from_plan", "to_plan"))
+    direction = F.when(after > before, "upgrade").when(after < before, "downgrade").otherwise("unranked")
+    return (
+        history.where("previous_plan_type != plan_type")
+        .withColumnsRenamed({"previous_plan_type": "from_plan", "plan_type": "to_plan"})
+        .groupBy(year_month("valid_from").alias("year_month"), "from_plan", "to_plan", direction.alias("direction"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("user_sk").alias("users"))
+    )
+
+
 def winback_candidates(churned: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Users of `kpi_churned_users` who gave up revenue and hold nothing else, ranked by that revenue per country."""
     lapsed = (

@@ -59,6 +59,11 @@ def date_key(moment: ColumnOrName) -> Column:
     return F.year(moment) * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)
 
 
+def date_key_of(day: date) -> int:
+    """`date_key` of a Python date."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def month_number(moment: ColumnOrName) -> Column:
     """Months since the start of year 0, so that months can be subtracted and enumerated."""
     return F.year(moment) * 12 + F.month(moment) - 1

@@ -37,7 +37,7 @@ def _days_between(bounds: DataFrame) -> DataFrame:
     days = (
         bounds.where("first_day <= last_day")
         .selectExpr("*", "explode(sequence(year(first_day), year(last_day))) AS year")
-        .repartition("year")
+        .repartition(bounds.sparkSession.sparkContext.defaultParallelism, "year")
         .selectExpr(
             "explode(sequence(greatest(first_day, make_date(year, 1, 1)), least(last_day, make_date(year, 12, 31))))"
         )

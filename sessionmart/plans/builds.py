@@ -1,19 +1,21 @@
 """Runs that end in a verdict: build then check, or check as a gate between one table and the next."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
+from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
-from sessionmart.functions.numbers import amount, total
+from sessionmart.functions.numbers import total
 from sessionmart.plans.lineage import EVERYTHING, SILVER, VIEWS, Relations, layer_of, upstream_of
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.quality.report import Report, run_checks
 from sessionmart.quality.suite import checks_of
+from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.seeds import literal_table
 
@@ -37,21 +39,36 @@ _GATES = (
     ("kpi_monthly_recording_activity", "kpi_user_engagement", "kpi_studio_leaderboard"),
     ("kpi_churned_users",),
 )
+_INVENTORY = "table_name string, layer string, kind string, row_count bigint, control_total decimal(38,2)"
 _GATE_REPORT = (
     "table_name string, status string, row_count bigint, checks_run bigint, failed_checks bigint, blocked_by string"
 )
 
 
-def inventory(relations: Mapping[str, DataFrame], names: Collection[str] = EVERYTHING) -> DataFrame:
-    """Per relation: its layer, whether it is a table or a view, its row count and its control total."""
+class Measurement(NamedTuple):
+    """What a reader of a relation gets, in brief."""
 
-    def describe(name: str) -> DataFrame:
-        control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else amount(F.lit(None))
-        labels = [F.lit(label) for label in (name, layer_of(name), "view" if name in VIEWS else "table")]
-        return relations[name].select(*labels, F.count("*"), control)
+    table_name: str
+    layer: str
+    kind: str
+    row_count: int
+    control_total: Decimal | None
 
-    described = reduce(DataFrame.union, map(describe, names))
-    return described.toDF("table_name", "layer", "kind", "row_count", "control_total")
+
+def measure(spark: SparkSession, relations: Relations, names: Collection[str] = EVERYTHING) -> list[Measurement]:
+    """Count and total the named relations, side by side."""
+
+    def measure_one(name: str) -> Measurement:
+        control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+        ((row_count, control_total),) = relations[name].select(F.count("*"), control).collect()
+        return Measurement(name, layer_of(name), "view" if name in VIEWS else "table", row_count, control_total)
+
+    return in_parallel(spark, measure_one, names)
+
+
+def inventory(spark: SparkSession, relations: Relations, names: Collection[str] = EVERYTHING) -> DataFrame:
+    """One `Measurement` row per relation."""
+    return literal_table(spark, measure(spark, relations, names), _INVENTORY)
 
 
 @dataclass(frozen=True)
@@ -63,8 +80,10 @@ class Build:
 
     def summary(self) -> DataFrame:
         """The `inventory`, with each relation's number of failed checks."""
-        failed = self.checks.rows.groupBy("table_name").agg(F.expr("count_if(status = 'fail') AS failed_checks"))
-        return inventory(self.relations).join(failed, "table_name", "left").fillna(0, "failed_checks")
+        spark = self.checks.rows.sparkSession
+        failed = Counter(result.table_name for result in self.checks.rows.collect() if result.failures)
+        rows = [(*measured, failed[measured.table_name]) for measured in measure(spark, self.relations)]
+        return literal_table(spark, rows, f"{_INVENTORY}, failed_checks bigint")
 
 
 def build(warehouse: Warehouse, bronze: Bronze, clock: Clock, *, retract: bool = False, full: bool = False) -> Build:
@@ -97,6 +116,6 @@ def gated_build(warehouse: Warehouse, bronze: Bronze, clock: Clock) -> Report:
         ran = Counter(result.table_name for result in results)
         failures = Counter(result.table_name for result in results if result.failures)
         failed.update(failures)
-        for name, row_count in inventory(relations, ready).select("table_name", "row_count").collect():
+        for name, _layer, _kind, row_count, _total in measure(warehouse.spark, relations, ready):
             outcomes.append((name, "failed" if name in failed else "ok", row_count, ran[name], failures[name], None))
     return Report(literal_table(warehouse.spark, outcomes, _GATE_REPORT), passed=not failed)

@@ -50,7 +50,8 @@ class SilverTable:
 
     def rebuild(self, bronze: Bronze, clock: Clock) -> None:
         """Make the table anew from all of bronze."""
-        self.table.replace(self._candidates(bronze.read(self.model.feed), clock, whole_loads=True))
+        feed = self.model.feed
+        self.table.replace(self._candidates(bronze.read(feed), clock, whole_loads=True), input_bytes=bronze.size(feed))
 
     def load(self, bronze: Bronze, clock: Clock, retract: bool, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
         """Merge the bronze rows loaded since the last run, and bring date-dependent columns up to `clock`.

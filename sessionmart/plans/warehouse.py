@@ -1,6 +1,6 @@
 """The stored warehouse and the runs that keep it current."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,12 @@ from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.folders import Folder
 from sessionmart.sources.table import Table
 
-# The tables of one step do not read each other, so they are written side by side.
-_WRITE_STEPS = ((*SILVER, "dim_date"), ("dim_user", "fact_recording"), ("dim_studio",))
+# The order of writing. Branches run side by side, as do the tables of one step of a branch.
+_BRANCHES = (
+    (["stg_users", "stg_subscriptions", "stg_studios"], ["dim_user"], ["dim_studio"]),
+    (["stg_recordings"], ["fact_recording"]),
+    (["stg_participants", "dim_date"],),
+)
 
 # Corrections mostly concern recent loads and sessions, so merges leave the older months of these tables alone.
 _MONTH_OF = {**dict.fromkeys(SILVER, "bronze_loaded_at"), "fact_recording": "started_at"}
@@ -65,16 +69,19 @@ class Warehouse:
         """
         if unknown := sorted(set(select) - set(MODELS)):
             raise ValueError(f"Unknown relations: {', '.join(unknown)}.")
-        for step in _WRITE_STEPS:
-            names = [name for name in step if name in select]
-            in_parallel(self.spark, lambda name: self._update(name, bronze, clock, retract, full), names)
+
+        def write(branch: Sequence[list[str]]) -> None:
+            for step in branch:
+                names = [name for name in step if name in select]
+                in_parallel(self.spark, lambda name: self._update(name, bronze, clock, retract, full), names)
+
+        in_parallel(self.spark, write, _BRANCHES)
         return self.publish(clock, [name for name in VIEWS if name in select])
 
     def publish(self, clock: Clock, names: Collection[str] = VIEWS) -> Relations:
         """Make relations available to `spark.sql` under their names, as views that store no rows."""
         relations = self.relations(clock)
-        for name in names:
-            relations[name].createOrReplaceTempView(name)
+        in_parallel(self.spark, lambda name: relations[name].createOrReplaceTempView(name), names)
         return relations
 
     def stored(self) -> list[str]:
@@ -92,7 +99,7 @@ class Warehouse:
         notes = {"stg_recordings": recordings.table.revision().number}
         whole = gold.fact_recording(recordings.read(), clock)
         if full or not last.has_layout(whole.schema):
-            fact.replace(whole, notes)
+            fact.replace(whole, notes, input_bytes=recordings.table.size())
         elif last.notes != notes:
             keys, rows = recordings.changes_since(last.notes["stg_recordings"])
             fact.replace_keys(keys, gold.fact_recording(rows, clock), notes)

@@ -72,7 +72,8 @@ def load_gaps(loads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def late_arrivals(bronze: Bronze, feeds: Sequence[Feed], late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Per feed and load month: how long versions took to arrive, and how many were outdated when they did.
 
-    A version is outdated if an earlier load had already brought a later version of its id.
+    A version is outdated if an earlier load had already brought a later version of its id. Versions without an id
+    or a readable business time are left out.
     """
     feed_versions = [
         bronze.read(feed).select(
@@ -81,7 +82,7 @@ def late_arrivals(bronze: Bronze, feeds: Sequence[Feed], late_after_seconds: int
         for feed in feeds
     ]
     load = ["table_name", "raw_id", "_loaded_at"]
-    versions = reduce(DataFrame.union, feed_versions).dropna()
+    versions = reduce(DataFrame.union, feed_versions).where("raw_id IS NOT NULL")
     loads = versions.groupBy(*load).agg(F.max("happened_at").alias("newest"))
     known = with_earlier(loads, "newest_before", F.max, "newest", keys=["table_name", "raw_id"], time="_loaded_at")
     return (
@@ -89,11 +90,12 @@ def late_arrivals(bronze: Bronze, feeds: Sequence[Feed], late_after_seconds: int
         .withColumn("lag", seconds_between("happened_at", "_loaded_at"))
         .groupBy("table_name", year_month("_loaded_at").alias("load_month"))
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("happened_at").alias("row_count"),
             F.count_if(F.col("lag") > late_after_seconds).alias("late_rows"),
             F.max("lag").alias("max_lag_seconds"),
             F.expr("count_if(newest_before > happened_at) AS outdated_rows"),
         )
+        .where("row_count > 0")
     )
 
 

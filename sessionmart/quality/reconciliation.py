@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.functions.numbers import or_zero, total
+from sessionmart.models.gold import latest_active_subscription
 from sessionmart.quality.checks import Tables
 
 # Per view: its session count, and the fact column, dimension and dimension key through which it can lose recordings.
@@ -42,6 +43,31 @@ def _reconcile_kpi(tables: Tables, view: str, sessions: str, link: str, dimensio
     )
 
 
+def reconcile_revenue(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
+    """Every active subscription and its revenue under one `treatment`; those `counted` add up to `kpi_mrr_summary`.
+
+    The summary sees only each user's latest subscription, and only if the user is known and active and it has a price.
+    """
+    treatment = """
+        CASE
+            WHEN plan_status IS NULL THEN 'unknown_user'
+            WHEN plan_status != 'active' THEN 'account_not_active'
+            WHEN mrr_usd_normalised > 0 THEN 'counted'
+            ELSE 'no_positive_price'
+        END
+    """
+    shares = f"{treatment}, 1L, CAST(mrr_usd_normalised AS decimal(38,2)), 'not_latest', others, other_mrr_usd"
+    return (
+        latest_active_subscription(subscriptions)
+        .join(users.select("user_sk", "plan_status"), "user_sk", "left")
+        .withColumn("others", F.col("active_subscriptions") - 1)
+        .selectExpr(f"stack(2, {shares}) AS (treatment, subscriptions, mrr_usd)")
+        .where("subscriptions > 0")
+        .groupBy("treatment")
+        .agg(F.sum("subscriptions").alias("subscriptions"), total("mrr_usd").alias("mrr_usd"))
+    )
+
+
 def reconcile_attendance(fact: DataFrame, participants: DataFrame) -> DataFrame:
     """Per recording known to either table, its reported head count beside the rows of the participant bridge."""
     bridge = participants.groupBy("recording_sk").agg(

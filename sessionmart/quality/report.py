@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.quality.checks import AcceptedValues, Check, Relationship, RowCheck, Tables, Unique
 from sessionmart.quality.suite import ALL_CHECKS, ROW_KEYS
+from sessionmart.session import in_parallel
 from sessionmart.sources.seeds import literal_table
 
 _RESULT = "table_name string, column_name string, check_name string, failures bigint, status string"
@@ -25,13 +26,14 @@ class Report:
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check] = ALL_CHECKS) -> Report:
     """One row per check with its number of failures, passing checks included. No table is changed."""
-    tallies = {tally.check: tally for tally in tally_evidence(tables, checks).collect()} if checks else {}
-    failures = [tallies[number][check.counts] if number in tallies else 0 for number, check in enumerate(checks)]
+    failures: dict[Check, int] = {}
+    for counted in in_parallel(spark, partial(_count_failures, tables), _sharing_tables(checks)):
+        failures |= counted
     results = [
-        (check.table, check.column, check.name, count, "fail" if count else "pass")
-        for check, count in zip(checks, failures, strict=True)
+        (check.table, check.column, check.name, failures.get(check, 0), "fail" if failures.get(check) else "pass")
+        for check in checks
     ]
-    return Report(literal_table(spark, results, _RESULT), passed=not any(failures))
+    return Report(literal_table(spark, results, _RESULT), passed=not any(failures.values()))
 
 
 def tally_evidence(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -92,6 +94,21 @@ def orphaned_rows(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
     return reduce(DataFrame.union, orphans)
 
 
+def _sharing_tables(checks: Sequence[Check]) -> list[list[Check]]:
+    """Divide checks into as many groups as is possible without two groups reading the same table."""
+    groups: dict[frozenset[str], list[Check]] = {}
+    for check in checks:
+        linked = [names for names in groups if not names.isdisjoint(check.tables)]
+        members = [member for names in linked for member in groups.pop(names)]
+        groups[frozenset(check.tables).union(*linked)] = [*members, check]
+    return list(groups.values())
+
+
+def _count_failures(tables: Tables, checks: Sequence[Check]) -> dict[Check, int]:
+    tallies = {checks[tally.check]: tally for tally in tally_evidence(tables, checks).collect()}
+    return {check: tally[check.counts] for check, tally in tallies.items()}
+
+
 def _stack(tables: Tables, entries: dict[str, list[str]], columns: str) -> DataFrame:
     """Turn each row of each table into one row per entry; an entry is a SQL list of values for `columns`."""
     stacked = [

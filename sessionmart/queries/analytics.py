@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionmart.analytics import attendance, engagement, network, revenue, usage
 from sessionmart.analytics.engagement import DEFAULT_CUTS, RECENT_DAYS, TierCuts
 from sessionmart.clock import REPORTING_CLOCK, Clock
-from sessionmart.models.history import plan_versions
+from sessionmart.models.history import plan_history, plan_versions
 from sessionmart.models.versions import newest_versions
 from sessionmart.queries.inputs import derived
 from sessionmart.sources.feeds import RECORDINGS
@@ -56,6 +56,17 @@ def mrr_monthly_movements(spark: SparkSession, source: str, clock: Clock = REPOR
     return revenue.monthly_movements(revenue.paid_terms(tables["stg_subscriptions"], tables["stg_users"]), clock)
 
 
+def revenue_retention(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+    """Net and gross retention of the revenue that each plan's users brought a year ago."""
+    tables = derived(spark, source, clock)
+    return revenue.revenue_retention(revenue.paid_terms(tables["stg_subscriptions"], tables["stg_users"]), clock)
+
+
+def plan_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Upgrades and downgrades between plans, month by month."""
+    return revenue.plan_transitions(plan_history(plan_versions(derived(spark, source)["raw_users"])))
+
+
 def winback_candidates(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
     """A ranked campaign list of users who recently cancelled a paid subscription and hold no other."""
     tables = derived(spark, source, clock)

@@ -1,6 +1,7 @@
 """Land the files that wait in `landing_lines.parquet`."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,18 @@ def land_json_participants(
     return _land(spark, source, location, clock, [PARTICIPANTS]).rows(PARTICIPANTS)
 
 
+def rejected_lines(
+    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+) -> DataFrame:
+    """Land all feeds and list every line that was turned away, whole, so that the sender can be asked for it again."""
+    landing = _land(spark, source, location, clock, FEEDS)
+    rejects = [
+        landing.rejected(feed).selectExpr(f"'{feed.name}' AS feed", "_filename", "line_no", "rejected_text")
+        for feed in FEEDS
+    ]
+    return reduce(DataFrame.union, rejects).toDF("feed", "object_key", "line_no", "line_text")
+
+
 def land_and_refresh(
     spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
 ) -> DataFrame:

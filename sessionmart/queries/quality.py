@@ -121,11 +121,18 @@ def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
 def kpi_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The sessions and storage that each KPI view loses on the way from the fact."""
     tables = derived(spark, source)
-    unused = ["recording_sk", "recording_nk", "session_title", "status", "duration_seconds", "duration_bucket"]
-    tables["fact_recording"] = materialize(tables["fact_recording"].drop(*unused))
+    links = ["studio_sk", "host_user_sk", "date_key", "recording_type"]
+    measures = ["duration_minutes", "participant_count", "storage_mb", "started_at"]
+    tables["fact_recording"] = materialize(tables["fact_recording"].select(*links, *measures))
     return reconciliation.reconcile_kpis(tables)
 
 
+def mrr_reconciliation(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+    """How much of the active subscriptions' revenue the MRR summary shows, and why it leaves out the rest."""
+    tables = derived(spark, source, clock)
+    return reconciliation.reconcile_revenue(tables["stg_subscriptions"], tables["stg_users"])
+
+
 def attendance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each recording's reported head count against the participant bridge."""
     tables = derived(spark, source)

@@ -48,7 +48,7 @@ def warehouse_incremental_run(
     """Replay the day-to-day run, which never deletes, and measure every relation after each run."""
     warehouse = Warehouse(spark)
     measured = [
-        builds.inventory(warehouse.run(bronze, run_clock)).selectExpr(
+        builds.inventory(spark, warehouse.run(bronze, run_clock)).selectExpr(
             f"{number} AS run_no", "table_name", "row_count", "control_total"
         )
         for number, (bronze, run_clock) in enumerate(_runs(Bronze(spark, source), earlier_runs, clock), start=1)
@@ -87,7 +87,7 @@ def gold_layer_run(
     """Run only gold, on a later day, from silver as it was stored. One row per gold relation."""
     warehouse, bronze = Warehouse(spark), Bronze(spark, source)
     warehouse.run(bronze, clock, set(with_upstream(GOLD)) - set(GOLD))
-    return builds.inventory(warehouse.run(bronze, Clock.on(gold_day), GOLD), GOLD).drop("layer")
+    return builds.inventory(spark, warehouse.run(bronze, Clock.on(gold_day), GOLD), GOLD).drop("layer")
 
 
 def user_dimension_rebuild(

@@ -13,6 +13,8 @@ WITH layouts (feed, width, members) AS (
 SELECT
     feed,
     object_key,
+    line_no,
+    line_text,
     CASE
         WHEN len(tokens) = width AND array_to_string(tokens, ',') = line_text
             THEN [if(token LIKE '"%', replace(token[2:-2], '""', '"'), nullif(token, '')) FOR token IN tokens]

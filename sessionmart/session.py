@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,12 +45,18 @@ def scratch_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="sessionmart-")
+        root = _local_scratch().name
     if current is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="sessionmart-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared scratch space."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -62,6 +62,11 @@ class Bronze:
             rows = rows.where(F.col("_loaded_at") < time_literal(self.loaded_before))
         return rows
 
+    def size(self, feed: Feed) -> int:
+        """Bytes that the feed takes up."""
+        given = Folder(self.spark, self.path(feed.table)).size() if self._is_given(feed) else 0
+        return given + (self.landing.table(feed).size() if self.landing else 0)
+
     def watched_paths(self, feed: Feed) -> list[str]:
         """Where new Parquet files of the feed appear, for a stream to watch."""
         given = [self.path(feed.table)] if self._is_given(feed) else []

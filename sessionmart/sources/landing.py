@@ -1,6 +1,6 @@
 """Append delivered files to bronze as unchanged text, once per file."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import cache, reduce
 
@@ -41,15 +41,16 @@ class Landing:
     def rows(self, feed: Feed, since: date | None = None) -> DataFrame:
         """The feed's bronze rows; with `since`, those loaded from that day on."""
         first = _partition_of(since or date.min)
-        return self._read(feed, lambda name: name.startswith(_LOADED_ON) and name >= first).select(*feed.schema.names)
+        days = [name for name in self.table(feed).revision().folders if name.startswith(_LOADED_ON) and name >= first]
+        return self._read(feed, days).select(*feed.schema.names)
 
     def rejected(self, feed: Feed) -> DataFrame:
         """The lines that could not be read, with their file and position."""
-        return self._read(feed, _REJECTED.__eq__).select("_filename", "line_no", "rejected_text", "_loaded_at")
+        return self._read(feed, [_REJECTED]).select("_filename", "line_no", "rejected_text", "_loaded_at")
 
     def deliveries(self, feed: Feed) -> DataFrame:
         """Every arrival of every file, the ignored ones included."""
-        return self._read(feed, _DELIVERIES.__eq__).select(*_DELIVERY)
+        return self._read(feed, [_DELIVERIES]).select(*_DELIVERY)
 
     def report(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Per file: its rows in bronze, its rejected lines and how often it was delivered again."""
@@ -68,13 +69,14 @@ class Landing:
         )
 
     def table(self, feed: Feed) -> Table:
+        """The stored table behind a feed, for upkeep such as `Table.compact`."""
         return Table(self.spark, f"{self.root}/{feed.table}")
 
     def file_pattern(self, feed: Feed) -> str:
         """A glob for the folders of landed rows. Through it, a stream may see a row twice, which changes no table."""
         return self.table(feed).partition_pattern(f"{_LOADED_ON}*")
 
-    def _read(self, feed: Feed, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+    def _read(self, feed: Feed, partitions: Sequence[str] | None = None) -> DataFrame:
         table = self.table(feed)
         if table.exists():
             return table.read(partitions=partitions)
@@ -97,8 +99,7 @@ class Landing:
         if feed.file_format == "csv":
             records = records.where("line_no != 1")
         entries = (
-            lookup(records, first_arrivals, _DELIVERY, "left_semi")
-            .distinct()
+            lookup(records.distinct(), first_arrivals, _DELIVERY, "left_semi")
             .withColumn("fields", _fields(feed))
             .selectExpr(
                 *(f"fields[{position}] AS {name}" for position, name in enumerate(feed.columns)),

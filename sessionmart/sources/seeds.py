@@ -1,13 +1,14 @@
 """Small static tables: lookup CSV files with declared types, and rows that are stated in code."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionmart.functions.casts import safe_boolean, safe_date, safe_integer, safe_timestamp
+from sessionmart.functions.casts import safe_boolean, safe_date, safe_decimal, safe_integer, safe_timestamp
 
 _READERS = {
     "string": F.col,
@@ -29,7 +30,15 @@ def with_declared_types(text: DataFrame, column_types: Mapping[str, str]) -> Dat
     found = {name.lower(): name for name in text.columns}
     if missing := [name for name in column_types if name.lower() not in found]:
         raise ValueError(f"The seed lacks the columns {', '.join(missing)}.")
-    return text.select(*(_READERS[kind](f"`{found[name.lower()]}`").alias(name) for name, kind in column_types.items()))
+    return text.select(*(_read_as(f"`{found[name.lower()]}`", kind).alias(name) for name, kind in column_types.items()))
+
+
+def _read_as(text: str, kind: str) -> Column:
+    if decimal := re.fullmatch(r"decimal\((\d+), *(\d+)\)", kind):
+        return safe_decimal(text, int(decimal[1]), int(decimal[2]))
+    if kind not in _READERS:
+        raise ValueError(f"A seed column cannot have the type {kind}.")
+    return _READERS[kind](text)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from sessionmart.operators.merge import same_layout, sync_columns, upsert
 from sessionmart.session import materialize
 from sessionmart.sources.folders import Folder
 
-# A table that has reached this size is partitioned by month from its next write on.
+# A table is partitioned by month once it, or the input it is made from, has reached this size.
 PARTITION_BYTES_SETTING = "spark.sessionmart.table.partitionFromBytes"
 DEFAULT_PARTITION_BYTES = 8 * 1024**3
 
@@ -74,7 +74,7 @@ class Table:
     def exists(self) -> bool:
         return self._log.has(_log_name(1))
 
-    def read(self, revision: int | None = None, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+    def read(self, revision: int | None = None, partitions: Container[str] | None = None) -> DataFrame:
         """The rows of a revision, optionally of some partitions only. Later writes do not affect the result."""
         return self._read(self.revision(revision), partitions)
 
@@ -82,15 +82,18 @@ class Table:
         """A glob for every folder ever written, whether or not it is in use, of the partitions that match `names`."""
         return f"{self.path}/*/{_PART}={names}"
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make `rows` the whole table."""
-        last = self.revision()
-        self._write(last, rows, self._partitioning(last), kept={}, notes=notes)
+    def size(self) -> int:
+        """Bytes in the newest revision."""
+        return self._size(self.revision())
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None, input_bytes: int = 0) -> None:
+        """Make `rows` the whole table. `input_bytes`, the size of what they come from, helps to choose the layout."""
+        self._write_whole(self.revision(), rows, notes, input_bytes)
 
     def append(self, rows: DataFrame, partition: Column | None = None, notes: Notes | None = None) -> None:
         """Add rows, each to the partition that the expression names."""
         last = self.revision()
-        self._write(last, rows, partition, kept=last.folders, notes=notes)
+        self._write(last, rows if partition is None else rows.withColumn(_PART, partition), last.folders, notes)
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], combine: Combine = upsert, notes: Notes | None = None
@@ -106,7 +109,7 @@ class Table:
             return
         if last.number:
             batch = combine(sync_columns(self._read(last), batch.schema), batch, keys)
-        self._write(last, batch, self._partitioning(last), kept={}, notes=notes)
+        self._write_whole(last, batch, notes)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """As one change, drop the stored rows that match a row of `keys`, which are distinct, and add `rows`."""
@@ -117,15 +120,15 @@ class Table:
         if last.number:
             stored = sync_columns(self._read(last), rows.schema)
             rows = rows.unionByName(lookup(stored, keys, keys.columns, "left_anti"))
-        self._write(last, rows, self._partitioning(last), kept={}, notes=notes)
+        self._write_whole(last, rows, notes)
 
     def compact(self) -> None:
         """Gather each partition that several appends have added to into one folder. No row changes."""
         for name in [name for name, folders in self.revision().folders.items() if len(folders) > 1]:
             last = self.revision()
             kept = {other: folders for other, folders in last.folders.items() if other != name}
-            partition = F.lit(name) if last.is_partitioned else None
-            self._write(last, self._read(last, name.__eq__), partition, kept, notes=None)
+            rows = self._read(last, {name})
+            self._write(last, rows.withColumn(_PART, F.lit(name)) if last.is_partitioned else rows, kept, notes=None)
 
     def unused_folders(self, keep_revisions: int) -> list[str]:
         """The folders that none of the last few revisions reads. Ask only while nothing is writing the table."""
@@ -144,13 +147,13 @@ class Table:
             beyond *= 2
         return bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda n: not self._log.has(_log_name(n))) - 1
 
-    def _read(self, revision: Revision, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+    def _read(self, revision: Revision, partitions: Container[str] | None = None) -> DataFrame:
         if not revision.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         paths = [
             f"{self.path}/{folder}"
             for partition, folders in revision.folders.items()
-            if partitions is None or partitions(partition)
+            if partitions is None or partition in partitions
             for folder in folders
         ]
         return self.spark.read.schema(StructType.fromJson(revision.schema)).parquet(*paths)
@@ -158,14 +161,19 @@ class Table:
     def _month(self) -> Column:
         return F.coalesce(year_month(self._month_of), F.lit("undated"))
 
-    def _partitioning(self, last: Revision) -> Column | None:
-        if self._month_of is None:
-            return None
-        if last.is_partitioned:
-            return self._month()
-        size = sum(Folder(self.spark, f"{self.path}/{name}").size() for name in last.folders.get(_UNPARTITIONED, []))
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a quiet month into few files and spreads a busy one over many tasks."""
+        return rows.withColumn(_PART, self._month()).hint("rebalance", _PART)
+
+    def _size(self, revision: Revision) -> int:
+        names = [name for folders in revision.folders.values() for name in folders]
+        return sum(Folder(self.spark, f"{self.path}/{name}").size() for name in names)
+
+    def _write_whole(self, last: Revision, rows: DataFrame, notes: Notes | None, input_bytes: int = 0) -> None:
         limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
-        return self._month() if size >= limit else None
+        if self._month_of and (last.is_partitioned or max(input_bytes, self._size(last)) >= limit):
+            rows = self._by_month(rows)
+        self._write(last, rows, kept={}, notes=notes)
 
     def _can_rewrite_months(self, last: Revision, rows: DataFrame) -> bool:
         return self._month_of is not None and last.is_partitioned and last.has_layout(rows.schema)
@@ -177,27 +185,25 @@ class Table:
         names = keys.columns
         holding = lookup(self._read(last), keys, names, "left_semi").select(self._month())
         touched = {month for (month,) in holding.union(rows.select(self._month())).distinct().collect()}
-        stored = self._read(last, touched.__contains__)
+        stored = self._read(last, touched)
         combined = combine(lookup(stored, keys, names, "left_semi").select(*rows.columns), rows, names)
         rewritten = combined.unionByName(lookup(stored, keys, names, "left_anti"))
         kept = {month: folders for month, folders in last.folders.items() if month not in touched}
-        self._write(last, rewritten, self._month(), kept, notes)
+        self._write(last, self._by_month(rewritten), kept, notes)
 
-    def _write(
-        self, last: Revision, rows: DataFrame, partition: Column | None, kept: dict[str, list[str]], notes: Notes | None
-    ) -> None:
+    def _write(self, last: Revision, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
+        """Write the rows, by partition if they name one, and make them and the `kept` folders the next revision."""
         number = last.number + 1
         write = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        if partition is None:
+        if _PART in rows.columns:
+            rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
+            added = self._partition_folders(write)
+        else:
             rows.write.parquet(f"{self.path}/{write}")
             added = {_UNPARTITIONED: write}
-        else:
-            # Rebalancing gathers small partitions into few files and spreads large ones over many tasks.
-            balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-            balanced.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
-            added = self._partition_folders(write)
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}
-        revision = Revision(number, rows.schema.jsonValue(), folders, {**last.notes, **(notes or {})})
+        schema = StructType([column for column in rows.schema if column.name != _PART])
+        revision = Revision(number, schema.jsonValue(), folders, {**last.notes, **(notes or {})})
         self._log.create_text(_log_name(number), json.dumps(asdict(revision)))
 
     def _partition_folders(self, write: str) -> dict[str, str]:

@@ -4,6 +4,7 @@ import json
 
 from sessionmart.cli import main
 
+# A made-up account and its files.
 USER = {"raw_id": "u", "email": "u@example.test", "plan_status": "active", "created_at": "2026-01-01"}
 FILES = {
     "users/1.jsonl": json.dumps(USER),

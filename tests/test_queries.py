@@ -39,6 +39,7 @@ STATED_QUERIES = {
     landing.bronze_landing: "bronze_landing",
     landing.land_csv_recordings: "land_csv_recordings",
     landing.land_json_participants: "land_json_participants",
+    landing.rejected_lines: "rejected_lines",
     quality.quality_report: "quality_report",
     quality.checks_silver_accounts: "checks_silver_accounts",
     quality.checks_silver_sessions: "checks_silver_sessions",
@@ -57,6 +58,7 @@ STATED_QUERIES = {
     quality.source_freshness: "source_freshness",
     quality.late_arrival_report: "late_arrival_report",
     quality.kpi_reconciliation: "kpi_reconciliation",
+    quality.mrr_reconciliation: "mrr_reconciliation",
     quality.attendance_reconciliation: "attendance_reconciliation",
     inspection.user_spellings: "clean_text",
     inspection.typed_recordings: "safe_casts",
@@ -73,6 +75,8 @@ STATED_QUERIES = {
     analytics.pre_churn_tiers: "pre_churn_tiers",
     analytics.signup_cohort_retention: "signup_cohort_retention",
     analytics.mrr_monthly_movements: "mrr_monthly_movements",
+    analytics.revenue_retention: "revenue_retention",
+    analytics.plan_transitions: "plan_transitions",
     analytics.winback_candidates: "winback_candidates",
     analytics.usage_cube: "usage_cube",
     analytics.usage_by_plan_at_time: "usage_by_plan_at_time",

@@ -94,6 +94,7 @@ def test_seed_types_are_declared_not_guessed(spark, tmp_path):
     text = read_seed(spark, str(tmp_path / "seed.csv"))
     typed = with_declared_types(text, {"key": "int", "flag": "boolean", "day": "date", "month": "string"})
     assert rows_of(typed) == bag((7, True, date(2024, 1, 31), "2024-01"), (None, None, None, "007"))
+    assert rows_of(with_declared_types(text, {"key": "decimal(5,1)"})) == bag((7,), (None,))
     with pytest.raises(ValueError, match="year"):
         with_declared_types(text, {"year": "int"})
 

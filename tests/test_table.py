@@ -91,6 +91,12 @@ def test_a_table_is_partitioned_once_it_has_grown(partitioning_spark, tmp_path):
     assert sorted(table.revision().folders) == ["2026-01", "2026-02"]
 
 
+def test_a_table_made_from_large_input_is_partitioned_from_the_start(spark, tmp_path):
+    table = Table(spark, str(tmp_path), month_of="at")
+    table.replace(rows(spark, (1, 1, "a"), (2, None, "b")), input_bytes=10**12)
+    assert sorted(table.revision().folders) == ["2026-01", "undated"]
+
+
 def test_a_merge_brings_every_month_to_the_new_layout(either_spark, tmp_path):
     spark, table = either_spark, Table(either_spark, str(tmp_path), month_of="at")
     table.replace(rows(spark, (1, 1, "a"), (2, 2, "b")).selectExpr("id AS ID", "date(at) AS at", "value AS legacy"))

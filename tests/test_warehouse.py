@@ -17,6 +17,7 @@ from sessionmart.sources.feeds import RECORDINGS, USERS
 from tests.support import append_feed, assert_matches_sql, assert_same_rows, bag, rows_of, version, write_source
 
 FACT_AND_SILVER = with_upstream(["fact_recording"])
+# One made-up row per feed; together they pass every check.
 SOUND_FEEDS = {
     "users": version("u", email="u@example.test", plan_type="pro", plan_status="active", created_at="2026-01-01"),
     "studios": version("s", user_id="u"),
