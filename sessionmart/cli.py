@@ -1,6 +1,7 @@
 """The command line. A command exits with 1 if checks fail or a source is in error, so it can gate a scheduler."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -15,23 +16,20 @@ from sessionmart.plans.warehouse import Warehouse
 from sessionmart.quality.freshness import check_freshness
 from sessionmart.quality.report import Report, run_checks
 from sessionmart.quality.suite import checks_of
+from sessionmart.queries.catalogue import catalogue
 from sessionmart.session import build_session
 from sessionmart.sources.bronze import CALENDAR, Bronze
-from sessionmart.sources.deliveries import read_delivery_folder, read_line_table
+from sessionmart.sources.deliveries import read_line_table
 from sessionmart.sources.landing import Landing
-from sessionmart.streaming import kpis, monitoring, tables
 from sessionmart.streaming.landing import land_delivery_folder, land_line_table
+from sessionmart.streaming.monitoring import LOAD_GAP_LOG, stream_load_gaps
 from sessionmart.streaming.runner import Pace
+from sessionmart.streaming.tables import LIVE_TABLES, stream_plan_history, stream_tables
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _LAYERS = {"silver": SILVER, "gold": GOLD}
-_STREAMS = {
-    "fact_recording": tables.stream_fact,
-    history.PLAN_HISTORY: tables.stream_plan_history,
-    kpis.LIVE_MRR_SUMMARY: kpis.stream_mrr_summary,
-    monitoring.LOAD_GAP_LOG: monitoring.stream_load_gaps,
-}
+_OTHER_STREAMS = {history.PLAN_HISTORY: stream_plan_history, LOAD_GAP_LOG: stream_load_gaps}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -97,28 +95,44 @@ def _calendar(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append delivered files to bronze, each once."""
-    landing = Landing(spark, options.landing)
-    if options.every:
-        watch = land_delivery_folder if options.files else land_line_table
-        watch(landing, options.files or options.lines, Pace(options.every, clock=options.at)).awaitTermination()
+    landing, pace = Landing(spark, options.landing), Pace(options.every, clock=options.at)
+    if options.files:
+        land_delivery_folder(landing, options.files, pace).awaitTermination()
+    elif options.every:
+        land_line_table(landing, options.lines, pace).awaitTermination()
     else:
-        lines = read_delivery_folder(spark, options.files) if options.files else read_line_table(spark, options.lines)
-        landing.land(lines, _clock(options))
-        _show(landing.report(), options)
+        landing.land(read_line_table(spark, options.lines), _clock(options))
+    _show(landing.report(), options)
     return True
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Keep a table current from bronze as files arrive."""
+    """Keep tables current from bronze as files arrive."""
     warehouse, bronze = Warehouse(spark, options.warehouse), _bronze(spark, options)
     pace = Pace(options.every, options.bytes_per_batch, options.at)
-    if options.table in SILVER:
-        query = tables.stream_silver(warehouse, bronze, options.table, pace)
-    elif options.table == kpis.LIVE_MONTHLY_ACTIVITY:
-        query = kpis.stream_monthly_activity(warehouse, bronze, calendar.dim_date(bronze.calendar()), pace)
+    running = [start(warehouse, bronze, pace) for name, start in _OTHER_STREAMS.items() if name in options.tables]
+    if live := [name for name in options.tables if name in LIVE_TABLES]:
+        running.append(stream_tables(warehouse, bronze, live, pace))
+    # Waiting on each in turn raises the failure of any of them, even while the others run on.
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
+    return True
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a ready-made query over the raw tables; without a name, list them all."""
+    available = catalogue()
+    if options.name not in available:
+        for name, query in available.items():
+            print(f"{name:45}{query.__doc__.splitlines()[0]}")
+        return options.name is None
+    query = available[options.name]
+    arguments = {"clock": _clock(options)} if "clock" in inspect.signature(query).parameters else {}
+    result = query(spark, options.source, **arguments)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        query = _STREAMS[options.table](warehouse, bronze, pace)
-    query.awaitTermination()
+        _show(result, options)
     return True
 
 
@@ -193,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     delivered.add_argument("--files", help="folder with a subfolder of files for each feed")
     delivered.add_argument("--lines", help="Parquet table of delivered lines")
     stream = add("stream", _stream, source, warehouse, paced)
-    stream.add_argument("table", choices=[*SILVER, kpis.LIVE_MONTHLY_ACTIVITY, *_STREAMS])
+    stream.add_argument("tables", nargs="+", choices=[*LIVE_TABLES, *_OTHER_STREAMS], metavar="TABLE")
     stream.add_argument("--bytes-per-batch", type=int)
+    query = add("query", _query)
+    query.add_argument("name", nargs="?", help="such as analytics.usage_cube")
+    query.add_argument("--source", default=".", help="folder of the raw tables and the calendar seed")
+    query.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser

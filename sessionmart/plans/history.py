@@ -18,8 +18,8 @@ def snapshot_users(warehouse: Warehouse) -> DataFrame:
     Only the users who changed since the last snapshot are read, so repeating it changes nothing.
     """
     users, history = warehouse.silver("stg_users"), warehouse.table(USER_SNAPSHOTS, month_of="valid_from")
-    notes = {"stg_users": users.table.revision().number}
-    _, changed = users.changes_since(history.revision().notes.get("stg_users", 0))
+    notes = warehouse.revisions("stg_users")
+    changed = users.changes_since(history.revision().notes.get("stg_users", 0)).after
     history.merge(as_open_rows(changed.drop("silver_loaded_at"), "updated_at"), ["user_sk"], apply_snapshot, notes)
     return history.read()
 

@@ -10,6 +10,7 @@ Beside its visible columns, each stored row has three of its own:
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from sessionmart.functions.dates import time_literal
 from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
-from sessionmart.operators.merge import high_water_mark, same_layout
+from sessionmart.operators.merge import high_water_mark, same_layout, sync_columns
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.table import Table
 
@@ -29,6 +30,14 @@ DEFAULT_LOOKBACK = timedelta(hours=24)
 _BOOKKEEPING = ("_version", "_state", "_revision")
 
 
+class Changes(NamedTuple):
+    """The `keys` that changed, and their visible rows `before` and `after`."""
+
+    keys: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
 class SilverTable:
     """One silver model in storage. Fill it either with `load` or with `absorb`, not with both."""
 
@@ -39,10 +48,14 @@ class SilverTable:
     def read(self, revision: int | None = None) -> DataFrame:
         return _visible(self.table.read(revision))
 
-    def changes_since(self, revision: int) -> tuple[DataFrame, DataFrame]:
-        """The keys that were inserted, updated or withdrawn after a revision, and the rows they have now."""
-        changed = self.table.read().where(f"_revision > {revision}")
-        return changed.select(self.model.key), _visible(changed)
+    def changes_since(self, revision: int) -> Changes:
+        """What was inserted, updated or withdrawn after a revision. Months not rewritten since are not read."""
+        then, now = self.table.revision(revision), self.table.revision()
+        rewritten = {name for name in then.folders | now.folders if then.folders.get(name) != now.folders.get(name)}
+        changed = self.table.read(now.number, rewritten).where(f"_revision > {revision}")
+        keys, after = changed.select(self.model.key), _visible(changed)
+        earlier = _visible(self.table.read(revision, rewritten)) if revision else after.where("false")
+        return Changes(keys, sync_columns(earlier, after.schema).join(keys, self.model.key, "left_semi"), after)
 
     def stale_rows(self) -> DataFrame:
         """The rows that are still shown although a rebuild would drop them."""
@@ -106,7 +119,8 @@ class SilverTable:
         keys = [self.model.key]
         if (outdated := self._outdated(clock, retract)) is not None:
             # A fresh candidate wins over the stored row of the same version.
-            contenders = candidates.selectExpr("*", "true AS _fresh").union(outdated.selectExpr("*", "false"))
+            stored = sync_columns(outdated, candidates.schema).selectExpr("*", "false AS _fresh")
+            contenders = candidates.selectExpr("*", "true AS _fresh").union(stored)
             candidates = latest_per_key(contenders, keys, ["_version", "_fresh"]).drop("_fresh")
         self.table.merge(
             candidates,

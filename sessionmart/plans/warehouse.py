@@ -39,6 +39,7 @@ class Warehouse:
         self.lookback = lookback
 
     def table(self, name: str, month_of: str | None = None) -> Table:
+        """The stored table of a relation, or of a history or log kept beside them."""
         return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", month_of or _MONTH_OF.get(name))
 
     def silver(self, name: str) -> SilverTable:
@@ -48,6 +49,10 @@ class Warehouse:
         """The current rows of a stored table."""
         return self.silver(name).read() if name in SILVER else self.table(name).read()
 
+    def revisions(self, *names: str) -> dict[str, int]:
+        """The tables' current revision numbers, for a table that follows them to note how far it has come."""
+        return {name: self.table(name).revision().number for name in names}
+
     def relations(self, clock: Clock) -> Relations:
         """The stored tables, and the KPI views over them as of `clock`."""
         return Relations(lambda name: None if name in VIEWS else self.read(name), clock)
@@ -96,13 +101,13 @@ class Warehouse:
         """
         recordings, fact = self.silver("stg_recordings"), self.table("fact_recording")
         last = fact.revision()
-        notes = {"stg_recordings": recordings.table.revision().number}
+        notes = self.revisions("stg_recordings")
         whole = gold.fact_recording(recordings.read(), clock)
         if full or not last.has_layout(whole.schema):
             fact.replace(whole, notes, input_bytes=recordings.table.size())
         elif last.notes != notes:
-            keys, rows = recordings.changes_since(last.notes["stg_recordings"])
-            fact.replace_keys(keys, gold.fact_recording(rows, clock), notes)
+            changes = recordings.changes_since(last.notes["stg_recordings"])
+            fact.replace_keys(changes.keys, gold.fact_recording(changes.after, clock), notes)
 
     def _update(self, name: str, bronze: Bronze, clock: Clock, retract: bool, full: bool) -> None:
         if name in SILVER and full:

@@ -76,7 +76,7 @@ def silver_layer_run(
     """Run only silver over the tables of an earlier run, and count what each of the five merges changed."""
     warehouse, bronze = Warehouse(spark), Bronze(spark, source)
     warehouse.run(bronze.before(earlier_run), Clock.on(earlier_run), SILVER)
-    before = {name: warehouse.table(name).revision().number for name in SILVER}
+    before = warehouse.revisions(*SILVER)
     warehouse.run(bronze, clock, SILVER)
     return reduce(DataFrame.union, (warehouse.silver(name).merge_report(before[name]) for name in SILVER))
 

@@ -71,8 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as Parquet in the scratch space and read them back.
 
-    Loops use this rather than `materialize`: a checkpoint inherits its plan's size estimate, which multiplies with
-    every pass, whereas files have a true size for Spark to choose joins by.
+    Unlike `materialize`, this gives Spark the true size to choose joins by. A checkpoint inherits its plan's estimate,
+    which ignores filters and multiplies with every pass of a loop.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from sessionmart.functions.dates import year_month
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.merge import same_layout, sync_columns, upsert
-from sessionmart.session import materialize
+from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
 
 # A table is partitioned by month once it, or the input it is made from, has reached this size.
@@ -104,7 +104,7 @@ class Table:
         """
         last = self.revision()
         if self._can_rewrite_months(last, batch):
-            batch = materialize(batch)
+            batch = scratch_table(batch, "batch")
             self._rewrite_months(last, batch.select(*keys), batch, combine, notes)
             return
         if last.number:
@@ -115,7 +115,8 @@ class Table:
         """As one change, drop the stored rows that match a row of `keys`, which are distinct, and add `rows`."""
         last = self.revision()
         if self._can_rewrite_months(last, rows):
-            self._rewrite_months(last, keys, materialize(rows), lambda _stored, new, _keys: new, notes)
+            keys, rows = scratch_table(keys, "keys"), scratch_table(rows, "batch")
+            self._rewrite_months(last, keys, rows, lambda _stored, new, _keys: new, notes)
             return
         if last.number:
             stored = sync_columns(self._read(last), rows.schema)
@@ -181,7 +182,10 @@ class Table:
     def _rewrite_months(
         self, last: Revision, keys: DataFrame, rows: DataFrame, combine: Combine, notes: Notes | None
     ) -> None:
-        """Rewrite the months that hold one of the keys or receive a row; the others keep their files."""
+        """Rewrite the months that hold one of the keys or receive a row; the others keep their files.
+
+        `keys` and `rows` should be stored, so that Spark knows their size and need not shuffle the table to join a few.
+        """
         names = keys.columns
         holding = lookup(self._read(last), keys, names, "left_semi").select(self._month())
         touched = {month for (month,) in holding.union(rows.select(self._month())).distinct().collect()}

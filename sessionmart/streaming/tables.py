@@ -1,34 +1,68 @@
-"""Keep silver tables, the fact and the plan history current from streams of raw versions."""
+"""Keep silver tables, and what follows from them, current from streams of raw versions."""
+
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmart.clock import Clock
 from sessionmart.models.history import PLAN_VERSION_KEY, plan_history, plan_versions, settle_versions
 from sessionmart.operators.lookup import lookup
+from sessionmart.plans import live_kpis
 from sessionmart.plans.history import PLAN_HISTORY
+from sessionmart.plans.lineage import SILVER
+from sessionmart.plans.silver_table import SilverTable
 from sessionmart.plans.warehouse import Warehouse
+from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze
-from sessionmart.sources.feeds import RECORDINGS, USERS
+from sessionmart.sources.feeds import USERS
 from sessionmart.streaming.runner import CATCH_UP, Pace
 
 PLAN_VERSIONS = "user_plan_versions"
 
 
-def stream_silver(warehouse: Warehouse, bronze: Bronze, name: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep one silver table equal to its model over all rows seen, in whatever order they come."""
-    silver = warehouse.silver(name)
-    return pace.start(pace.read(bronze, silver.model.feed), warehouse.root, name, silver.absorb)
+class Follower(NamedTuple):
+    """A table that `update` brings level with some silver tables."""
+
+    inputs: tuple[str, ...]
+    update: Callable[[Warehouse, Clock], None]
+
+
+FOLLOWERS = {
+    "fact_recording": Follower(("stg_recordings",), Warehouse.merge_fact),
+    live_kpis.LIVE_MONTHLY_ACTIVITY: Follower(("stg_recordings",), live_kpis.update_monthly_activity),
+    live_kpis.LIVE_MRR_SUMMARY: Follower(("stg_users", "stg_subscriptions"), live_kpis.update_mrr_summary),
+}
+LIVE_TABLES = (*SILVER, *FOLLOWERS)
 
 
-def stream_fact(warehouse: Warehouse, bronze: Bronze, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `stg_recordings` and the fact current, retracting sessions that turn out not to be completed."""
+def stream_tables(
+    warehouse: Warehouse, bronze: Bronze, names: Collection[str], pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep any of `LIVE_TABLES` equal to a rebuild over all rows seen, in whatever order those come.
+
+    The silver tables that they need are kept too, and recordings that turn out not to be completed are retracted. The
+    feeds advance independently but run in one query, so every table has a single writer.
+    """
+    if unknown := sorted(set(names) - set(LIVE_TABLES)):
+        raise ValueError(f"These cannot be kept by this stream: {', '.join(unknown)}.")
+    followers = [follower for name, follower in FOLLOWERS.items() if name in names]
+    needed = set(names).union(*(follower.inputs for follower in followers))
+    silver_tables = [warehouse.silver(name) for name in SILVER if name in needed]
+    feeds = [silver.model.feed for silver in silver_tables]
 
     def apply(batch: DataFrame, clock: Clock) -> None:
-        warehouse.silver("stg_recordings").absorb(batch, clock)
-        warehouse.merge_fact(clock)
+        def absorb(silver: SilverTable) -> None:
+            feed = silver.model.feed
+            silver.absorb(batch.where(F.col("table_name") == feed.table).select(*feed.schema.names), clock)
+
+        in_parallel(warehouse.spark, absorb, silver_tables)
+        in_parallel(warehouse.spark, lambda follower: follower.update(warehouse, clock), followers)
 
-    return pace.start(pace.read(bronze, RECORDINGS), warehouse.root, "fact_recording", apply)
+    job = "-".join(feed.name for feed in feeds)
+    return pace.start(pace.read_together(bronze, feeds), warehouse.root, job, apply)
 
 
 def stream_plan_history(warehouse: Warehouse, bronze: Bronze, pace: Pace = CATCH_UP) -> StreamingQuery:

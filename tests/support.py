@@ -103,7 +103,9 @@ def _bag(table: pa.Table) -> Counter:
 def _append(folder: Path | str, name: str, table: pa.Table) -> None:
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, target / ".unfinished")
+    (target / ".unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def _calendar_row(day: date) -> dict[str, str]:

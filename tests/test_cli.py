@@ -3,6 +3,8 @@
 import json
 
 from sessionmart.cli import main
+from sessionmart.queries.specs import statement
+from tests.support import assert_matches_sql
 
 # A made-up account and its files.
 USER = {"raw_id": "u", "email": "u@example.test", "plan_status": "active", "created_at": "2026-01-01"}
@@ -34,7 +36,7 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     assert run("freshness", *source, at="2026-07-03") == 1
     assert run("build", *source, *warehouse) == 0
     assert run("snapshot", *warehouse) == 0
-    assert run("stream", "load_gaps", *source, *warehouse) == 0
+    assert run("stream", "load_gaps", "stg_users", *source, "--warehouse", f"{tmp_path}/live") == 0
 
     capsys.readouterr()
     question = "SELECT email || ' ' || arr_usd_estimate FROM kpi_mrr_summary JOIN user_snapshots USING (plan_type)"
@@ -46,3 +48,13 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     assert run("check", "--select", "stg_users", *warehouse) == 0
     assert run("check", "--select", "stg_participants", *warehouse) == 1
     assert run("gate", *source, *warehouse) == 1
+
+
+def test_ready_made_queries_are_listed_and_run(spark, messy_source, tmp_path, capsys):
+    assert main(["query"]) == 0
+    assert "analytics.usage_cube" in capsys.readouterr().out
+    assert main(["query", "no.such_query"]) == 1
+
+    output = str(tmp_path / "summary")
+    assert main(["query", "kpis.mrr_summary", "--source", messy_source, "--at", "2026-07-01", "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), messy_source, statement("kpi_mrr_summary"))

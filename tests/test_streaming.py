@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from sessionmart import Bronze, Landing, Warehouse
 from sessionmart.clock import REPORTING_CLOCK
-from sessionmart.models.calendar import generate_calendar
 from sessionmart.plans.history import PLAN_HISTORY
+from sessionmart.plans.live_kpis import LIVE_MONTHLY_ACTIVITY, LIVE_MRR_SUMMARY
 from sessionmart.queries.specs import statement
 from sessionmart.sources.feeds import FEEDS, RECORDINGS, SUBSCRIPTIONS, USERS
-from sessionmart.streaming import kpis, monitoring, tables
+from sessionmart.sources.table import Table
+from sessionmart.streaming import monitoring, tables
 from sessionmart.streaming.landing import land_delivery_folder, land_line_table
 from sessionmart.streaming.runner import Pace
 from tests import messy_feeds
@@ -20,12 +21,8 @@ from tests.support import append_feed, append_lines, assert_matches_sql, bag, ro
 PACE = Pace(clock=REPORTING_CLOCK)
 
 
-def stream_users(warehouse, bronze, pace):
-    return tables.stream_silver(warehouse, bronze, "stg_users", pace)
-
-
-def stream_activity(warehouse, bronze, pace):
-    return kpis.stream_monthly_activity(warehouse, bronze, generate_calendar(warehouse.spark), pace)
+def catch_up(warehouse: Warehouse, bronze: Bronze, *names: str) -> None:
+    tables.stream_tables(warehouse, bronze, names, PACE).awaitTermination()
 
 
 def shuffled_batches(rows: list[dict]) -> list[list[dict]]:
@@ -35,40 +32,54 @@ def shuffled_batches(rows: list[dict]) -> list[list[dict]]:
     return [shuffled[:half], shuffled[half : half + 3], shuffled[half + 3 :] + shuffled[:half]]
 
 
-@pytest.mark.parametrize(
-    ("start", "feeds", "table", "stated_as"),
-    [
-        (stream_users, [USERS], "stg_users", "stg_users"),
-        (tables.stream_fact, [RECORDINGS], "fact_recording", "fact_recording"),
-        (tables.stream_plan_history, [USERS], PLAN_HISTORY, "user_plan_history"),
-        (stream_activity, [RECORDINGS], kpis.LIVE_MONTHLY_ACTIVITY, "kpi_monthly_recording_activity"),
-        (kpis.stream_mrr_summary, [USERS, SUBSCRIPTIONS], kpis.LIVE_MRR_SUMMARY, "kpi_mrr_summary"),
-    ],
-    ids=["users", "fact", "history", "activity", "revenue"],
-)
-def test_a_restarted_stream_equals_the_batch(either_spark, messy_source, tmp_path, start, feeds, table, stated_as):
-    warehouse, rows = Warehouse(either_spark), messy_feeds.generate()
-    for batches in zip(*(shuffled_batches(rows[feed.name]) for feed in feeds), strict=True):
-        for feed, batch in zip(feeds, batches, strict=True):
+def test_restarted_streams_equal_the_batch_results(either_spark, messy_source, tmp_path):
+    spark, rows = either_spark, messy_feeds.generate()
+    warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
+    warehouse.run(Bronze(spark, messy_source), REPORTING_CLOCK, ["dim_date"])
+    for batches in zip(*(shuffled_batches(rows[feed.name]) for feed in FEEDS), strict=True):
+        for feed, batch in zip(FEEDS, batches, strict=True):
             append_feed(tmp_path, feed, batch)
-        start(warehouse, Bronze(either_spark, str(tmp_path)), PACE).awaitTermination()
-    assert_matches_sql(warehouse.read(table), messy_source, statement(stated_as))
+        history = tables.stream_plan_history(warehouse, bronze, PACE)
+        catch_up(warehouse, bronze, *tables.LIVE_TABLES)
+        history.awaitTermination()
+
+    stated_as = {
+        PLAN_HISTORY: "user_plan_history",
+        LIVE_MONTHLY_ACTIVITY: "kpi_monthly_recording_activity",
+        LIVE_MRR_SUMMARY: "kpi_mrr_summary",
+    }
+    for name in (*tables.LIVE_TABLES, PLAN_HISTORY):
+        assert_matches_sql(warehouse.read(name), messy_source, statement(stated_as.get(name, name)))
+
+
+def test_a_correction_moves_a_session_and_an_emptied_month_disappears(spark, empty_source, tmp_path):
+    warehouse = Warehouse(spark)
+    warehouse.run(Bronze(spark, empty_source), REPORTING_CLOCK, ["dim_date"])
+
+    def months_after(file: str, started_at: str):
+        append_feed(tmp_path, RECORDINGS, [version("r", file=file, started_at=started_at, status="completed")])
+        catch_up(warehouse, Bronze(spark, str(tmp_path)), LIVE_MONTHLY_ACTIVITY)
+        return rows_of(warehouse.read(LIVE_MONTHLY_ACTIVITY), "year_month", "total_sessions")
+
+    assert months_after("b", "2021-01-05") == bag(("2021-01", 1))
+    assert months_after("a", "2022-01-05") == bag(("2021-01", 1))
+    assert months_after("c", "2026-06-05") == bag(("2026-06", 1))
 
 
 def test_a_crash_between_silver_and_the_fact_loses_nothing(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     append_feed(tmp_path, RECORDINGS, [version("a", status="completed")])
-    tables.stream_fact(warehouse, bronze, PACE).awaitTermination()
+    catch_up(warehouse, bronze, "fact_recording")
     append_feed(tmp_path, RECORDINGS, [version("a", file="b", status="failed"), version("b", status="completed")])
 
-    def crash(_clock):
+    def crash(*_arguments):
         raise ConnectionError
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(warehouse, "merge_fact", crash)
-        tables.stream_fact(warehouse, bronze, PACE).awaitTermination()
+        broken.setattr(Table, "replace_keys", crash)
+        catch_up(warehouse, bronze, "fact_recording")
     assert rows_of(warehouse.read("fact_recording"), "recording_nk") == bag(("a",))
-    tables.stream_fact(warehouse, bronze, PACE).awaitTermination()
+    catch_up(warehouse, bronze, "fact_recording")
     assert rows_of(warehouse.read("fact_recording"), "recording_nk") == bag(("b",))
 
 
@@ -76,11 +87,12 @@ def test_live_revenue_follows_either_feed_while_the_stream_runs(spark, tmp_path)
     warehouse = Warehouse(spark)
     append_feed(tmp_path, USERS, [])
     append_feed(tmp_path, SUBSCRIPTIONS, [version("b", user_id="ann", mrr_usd="10")])
-    query = kpis.stream_mrr_summary(warehouse, Bronze(spark, str(tmp_path)), Pace("0 seconds", clock=REPORTING_CLOCK))
+    continuously = Pace("0 seconds", clock=REPORTING_CLOCK)
+    query = tables.stream_tables(warehouse, Bronze(spark, str(tmp_path)), [LIVE_MRR_SUMMARY], continuously)
 
     def revenue():
         query.processAllAvailable()
-        return rows_of(warehouse.read(kpis.LIVE_MRR_SUMMARY), "country_code", "total_mrr_usd")
+        return rows_of(warehouse.read(LIVE_MRR_SUMMARY), "country_code", "total_mrr_usd")
 
     try:
         assert revenue() == bag()
@@ -117,6 +129,6 @@ def test_files_flow_from_the_delivery_folder_to_silver(spark, tmp_path):
     for name, raw_id in [("1.jsonl", "first"), ("1.jsonl", "sent again"), ("2.jsonl", "second")]:
         (tmp_path / "inbox/users" / name).write_text(f'{{"raw_id":"{raw_id}"}}\nnot a record\n')
         land_delivery_folder(landing, str(tmp_path / "inbox"), PACE).awaitTermination()
-        stream_users(warehouse, Bronze(spark, str(tmp_path), landing), PACE).awaitTermination()
+        catch_up(warehouse, Bronze(spark, str(tmp_path), landing), "stg_users")
     assert rows_of(warehouse.read("stg_users"), "user_nk") == bag(("first",), ("second",))
     assert rows_of(landing.rejected(USERS), "_filename", "line_no") == bag(("users/1.jsonl", 2), ("users/2.jsonl", 2))
