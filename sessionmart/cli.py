@@ -127,7 +127,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
             print(f"{name:45}{query.__doc__.splitlines()[0]}")
         return options.name is None
     query = available[options.name]
-    arguments = {"clock": _clock(options)} if "clock" in inspect.signature(query).parameters else {}
+    offered = {"clock": _clock(options), "location": options.location}
+    arguments = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(spark, options.source, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -212,5 +213,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", nargs="?", help="such as analytics.usage_cube")
     query.add_argument("--source", default=".", help="folder of the raw tables and the calendar seed")
+    query.add_argument("--location", help="where a query that stores tables keeps them, if not in scratch space")
     query.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser

@@ -7,11 +7,15 @@ from sessionmart.models.rules import MAX_DURATION_SECONDS, MAX_PARTICIPANTS, MAX
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.ranking import middle_values
 
+# Rates rarely repeat and crowd around the median, so they need narrower bands than durations do.
+_RATE_FINENESS = 2**15
+
 
 def storage_rates(fact: DataFrame) -> DataFrame:
     """Per recording type, the exact median of megabytes per participant-minute. Wrong head counts do not sway it."""
     sized = _usable(fact).where(F.col("storage_mb").between(0, MAX_STORAGE_MB))
-    return middle_values(sized, ["recording_type"], F.try_divide("storage_mb", "participant_minutes")).selectExpr(
+    rate = F.try_divide("storage_mb", "participant_minutes")
+    return middle_values(sized, ["recording_type"], rate, _RATE_FINENESS).selectExpr(
         "recording_type",
         "value_count AS training_rows",
         "(lower_middle + upper_middle) / 2 AS mb_per_participant_minute",

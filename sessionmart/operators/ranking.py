@@ -16,14 +16,14 @@ from sessionmart.operators.running import with_preceding
 BANDS_PER_LOG_UNIT = 1024
 
 
-def magnitude_band(value: ColumnOrName) -> Column:
-    """An order-preserving band number; a band is about 0.1% of its values wide.
+def magnitude_band(value: ColumnOrName, fineness: int = BANDS_PER_LOG_UNIT) -> Column:
+    """An order-preserving band number; a band is about one part in `fineness` of its values wide.
 
-    It needs no look at the data, and all 38-digit decimals fall into fewer than 180,000 bands, which bounds any window
-    over one row per band.
+    It needs no look at the data, and by default all 38-digit decimals fall into fewer than 180,000 bands, which bounds
+    any window over one row per band.
     """
     number = as_column(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * fineness)
 
 
 def with_ranks(rows: DataFrame, metrics: Mapping[str, ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +46,9 @@ def with_ranks(rows: DataFrame, metrics: Mapping[str, ColumnOrName], within: Seq
     return ranked.drop("_entry")
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
+def middle_values(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, fineness: int = BANDS_PER_LOG_UNIT
+) -> DataFrame:
     """Per group: `value_count`, and the `lower_middle` and `upper_middle` values whose mean is the exact median.
 
     Keys must not be null. Null values are skipped, and a group with no other gives no row. Band totals show which
@@ -55,7 +57,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
     tally = (
         rows.groupBy(*keys, as_column(value).alias("_value"))
         .agg(F.count(value).alias("_rows"))
-        .withColumn("_band", or_zero(magnitude_band("_value")))
+        .withColumn("_band", or_zero(magnitude_band("_value", fineness)))
     )
     group = Window.partitionBy(*keys)
     middle_bands = (

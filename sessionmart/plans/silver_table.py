@@ -28,6 +28,8 @@ from sessionmart.sources.table import Table
 DEFAULT_LOOKBACK = timedelta(hours=24)
 
 _BOOKKEEPING = ("_version", "_state", "_revision")
+_STREAMED = "streamed"
+_MAY_BE_STALE = "may_hold_stale_rows"
 
 
 class Changes(NamedTuple):
@@ -39,13 +41,14 @@ class Changes(NamedTuple):
 
 
 class SilverTable:
-    """One silver model in storage. Fill it either with `load` or with `absorb`, not with both."""
+    """One silver model in storage, filled by batch runs with `load` or by a stream with `absorb`."""
 
     def __init__(self, table: Table, model: SilverModel):
         self.table = table
         self.model = model
 
     def read(self, revision: int | None = None) -> DataFrame:
+        """The rows and columns that readers see."""
         return _visible(self.table.read(revision))
 
     def changes_since(self, revision: int) -> Changes:
@@ -64,15 +67,17 @@ class SilverTable:
     def rebuild(self, bronze: Bronze, clock: Clock) -> None:
         """Make the table anew from all of bronze."""
         feed = self.model.feed
-        self.table.replace(self._candidates(bronze.read(feed), clock, whole_loads=True), input_bytes=bronze.size(feed))
+        rows = self._candidates(bronze.read(feed), clock, whole_loads=True)
+        self.table.replace(rows, {_STREAMED: False, _MAY_BE_STALE: False}, input_bytes=bronze.size(feed))
 
     def load(self, bronze: Bronze, clock: Clock, retract: bool, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
         """Merge the bronze rows loaded since the last run, and bring date-dependent columns up to `clock`.
 
-        How far bronze was read is the newest load time stored, so it cannot drift apart from the rows. A table that is
-        missing, or whose model has changed its columns, is rebuilt so that old rows get the new columns too.
+        How far bronze was read is the newest load time stored, so it cannot drift apart from the rows. The table is
+        rebuilt if it is missing, if its model has other columns now, or if a stream, which keeps no order, wrote last.
         """
-        if not self.table.exists():
+        last = self.table.revision()
+        if not last.number or last.notes[_STREAMED]:
             self.rebuild(bronze, clock)
             return
         stored = self.table.read()
@@ -81,13 +86,13 @@ class SilverTable:
         raw = bronze.read(self.model.feed, since=mark - lookback if mark else None)
         candidates = self._candidates(raw, clock, whole_loads=True)
         if same_layout(stored.schema, candidates.schema):
-            self._merge(candidates, clock, retract)
+            self._merge(candidates, clock, retract, streamed=False)
         else:
             self.rebuild(bronze, clock)
 
     def absorb(self, raw: DataFrame, clock: Clock) -> None:
         """Merge any raw rows, such as a micro-batch, withdrawing the ids that no longer qualify."""
-        self._merge(self._candidates(raw, clock, whole_loads=False), clock, retract=True)
+        self._merge(self._candidates(raw, clock, whole_loads=False), clock, retract=True, streamed=True)
 
     def merge_report(self, since_revision: int) -> DataFrame:
         """One row that counts what became of the table's keys after a revision."""
@@ -115,7 +120,7 @@ class SilverTable:
         ]
         return model.clean(newest_versions(raw, model.feed), clock, [F.expr(column) for column in bookkeeping])
 
-    def _merge(self, candidates: DataFrame, clock: Clock, retract: bool) -> None:
+    def _merge(self, candidates: DataFrame, clock: Clock, retract: bool, streamed: bool) -> None:
         keys = [self.model.key]
         if (outdated := self._outdated(clock, retract)) is not None:
             # A fresh candidate wins over the stored row of the same version.
@@ -126,14 +131,14 @@ class SilverTable:
             candidates,
             keys,
             lambda stored, batch, on: _keep_newest(stored, batch, on, retract),
-            notes={"may_hold_stale_rows": bool(self.model.admits) and not retract},
+            notes={_STREAMED: streamed, _MAY_BE_STALE: bool(self.model.admits) and not retract},
         )
 
     def _outdated(self, clock: Clock, retract: bool) -> DataFrame | None:
         """Candidates for the stored rows that must change although no new version of them has come."""
         last = self.table.revision()
         changes = self.model.as_of(clock.today) if self.model.as_of else {}
-        if retract and last.notes.get("may_hold_stale_rows"):
+        if retract and last.notes.get(_MAY_BE_STALE):
             changes["_state"] = F.expr("IF(_state = 'stale', 'withdrawn', _state)")
         if not last.number or not changes:
             return None

@@ -25,8 +25,8 @@ def failure_reasons(tables: Tables, name: str, checks: Sequence[Check]) -> DataF
             rows = check.flag_orphans(rows, tables, conditions[reason])
     reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in sorted(conditions.items()))
     failed = " + ".join(f"IF({condition}, 1, 0)" for condition in conditions.values())
-    judged = rows.selectExpr(ROW_KEYS[name], f"{failed} AS failed_checks", f"concat_ws(',', {reasons}) AS reasons")
-    return judged.where("failed_checks > 0")
+    marked = rows.selectExpr(ROW_KEYS[name], f"{failed} AS failed_checks", f"concat_ws(',', {reasons}) AS reasons")
+    return marked.where("failed_checks > 0")
 
 
 def quarantine_rows(tables: Tables, name: str, trusted: Table, quarantine: Table) -> None:

@@ -17,28 +17,28 @@ WAITING_LINES = "landing_lines.parquet"
 
 
 def bronze_landing(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """Land the files of all five feeds, and report per file what was landed, rejected and ignored."""
     return _land(spark, source, location, clock, FEEDS).report()
 
 
 def land_csv_recordings(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """The bronze rows that the waiting CSV files of recordings give."""
     return _land(spark, source, location, clock, [RECORDINGS]).rows(RECORDINGS)
 
 
 def land_json_participants(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """The bronze rows that the waiting JSON-lines files of participants give."""
     return _land(spark, source, location, clock, [PARTICIPANTS]).rows(PARTICIPANTS)
 
 
 def rejected_lines(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """Land all feeds and list every line that was turned away, whole, so that the sender can be asked for it again."""
     landing = _land(spark, source, location, clock, FEEDS)
@@ -50,7 +50,7 @@ def rejected_lines(
 
 
 def land_and_refresh(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """Take the waiting files all the way to the studio leaderboard, building the warehouse first if there is none."""
     warehouse = Warehouse(spark, location)

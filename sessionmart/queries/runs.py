@@ -29,14 +29,14 @@ _DIM_USER_AND_INPUTS = with_upstream(["dim_user"])
 
 
 def warehouse_build(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """Build all tables, publish the views and run every check. One row per relation describes the result."""
     return builds.build(Warehouse(spark, location), Bronze(spark, source), clock).summary()
 
 
 def warehouse_gated_build(
-    spark: SparkSession, source: str, location: str | None = None, clock: Clock = REPORTING_CLOCK
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
 ) -> DataFrame:
     """Build as a release gate, skipping all that lies downstream of a failed check. One row per relation."""
     return builds.gated_build(Warehouse(spark, location), Bronze(spark, source), clock).rows

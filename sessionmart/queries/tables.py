@@ -16,44 +16,60 @@ def build_table(
     return built(spark, source, [name], clock, location)[name]
 
 
-def stg_users(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def stg_users(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """One clean, typed row per user."""
-    return build_table(spark, source, "stg_users", clock)
+    return build_table(spark, source, "stg_users", clock, location)
 
 
-def stg_studios(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def stg_studios(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """One clean, typed row per studio."""
-    return build_table(spark, source, "stg_studios", clock)
+    return build_table(spark, source, "stg_studios", clock, location)
 
 
-def stg_recordings(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def stg_recordings(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """One typed row per completed recording, with its duration and date key."""
-    return build_table(spark, source, "stg_recordings", clock)
+    return build_table(spark, source, "stg_recordings", clock, location)
 
 
-def stg_participants(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def stg_participants(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """Who joined which recording; anonymous guests have no user key."""
-    return build_table(spark, source, "stg_participants", clock)
+    return build_table(spark, source, "stg_participants", clock, location)
 
 
-def stg_subscriptions(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def stg_subscriptions(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """One typed row per subscription, with its monthly revenue and whether it is active."""
-    return build_table(spark, source, "stg_subscriptions", clock)
+    return build_table(spark, source, "stg_subscriptions", clock, location)
 
 
-def dim_user(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def dim_user(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """Every user with a plan tier and their latest active subscription."""
-    return build_table(spark, source, "dim_user", clock)
+    return build_table(spark, source, "dim_user", clock, location)
 
 
-def dim_studio(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def dim_studio(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """Every studio with its owner's email, name, tier and country."""
-    return build_table(spark, source, "dim_studio", clock)
+    return build_table(spark, source, "dim_studio", clock, location)
 
 
-def fact_recording(spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK) -> DataFrame:
+def fact_recording(
+    spark: SparkSession, source: str, clock: Clock = REPORTING_CLOCK, location: str | None = None
+) -> DataFrame:
     """Keys, measures and a duration bucket for each completed recording."""
-    return build_table(spark, source, "fact_recording", clock)
+    return build_table(spark, source, "fact_recording", clock, location)
 
 
 def user_history_backfill(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:

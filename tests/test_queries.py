@@ -118,5 +118,5 @@ def test_land_and_refresh_equals_a_leaderboard_over_old_and_landed_rows(spark, m
     combined = write_source(tmp_path / "combined", **feeds)
 
     for _ in range(2):
-        leaderboard = landing.land_and_refresh(spark, messy_source, str(tmp_path / "warehouse"))
+        leaderboard = landing.land_and_refresh(spark, messy_source, location=str(tmp_path / "warehouse"))
         assert_matches_sql(leaderboard, combined, statement("kpi_studio_leaderboard"))

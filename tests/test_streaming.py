@@ -83,6 +83,15 @@ def test_a_crash_between_silver_and_the_fact_loses_nothing(spark, tmp_path, monk
     assert rows_of(warehouse.read("fact_recording"), "recording_nk") == bag(("b",))
 
 
+def test_a_batch_run_can_take_over_from_a_stream_that_left_old_rows_unread(spark, tmp_path):
+    warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
+    append_feed(tmp_path, USERS, [version("recent", "2026-06-30")])
+    catch_up(warehouse, bronze, "stg_users")
+    append_feed(tmp_path, USERS, [version("old", "2025-01-01")])
+    users = warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])["stg_users"]
+    assert rows_of(users, "user_nk") == bag(("recent",), ("old",))
+
+
 def test_live_revenue_follows_either_feed_while_the_stream_runs(spark, tmp_path):
     warehouse = Warehouse(spark)
     append_feed(tmp_path, USERS, [])
