@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmart.clock import REPORTING_CLOCK, Clock
+from sessionmart.plans.lineage import TABLES
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.session import scratch_folder
 from sessionmart.sources.bronze import Bronze
@@ -55,7 +56,7 @@ def land_and_refresh(
     """Take the waiting files all the way to the studio leaderboard, building the warehouse first if there is none."""
     warehouse = Warehouse(spark, location)
     if not warehouse.stored():
-        warehouse.run(Bronze(spark, source), clock)
+        warehouse.run(Bronze(spark, source), clock, TABLES)
     landing = _land(spark, source, f"{warehouse.root}/bronze", clock, FEEDS)
     return warehouse.run(Bronze(spark, source, landing), clock, retract=True)["kpi_studio_leaderboard"]
 

@@ -115,6 +115,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    root = scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [root] and Path(root).is_dir()
+
+
 def test_a_clock_is_in_utc():
     clock = Clock.at(datetime.fromisoformat("2026-07-01T01:00+02:00"))
     assert clock == Clock(date(2026, 6, 30), datetime(2026, 6, 30, 23))
