@@ -25,6 +25,7 @@ class TierCuts(NamedTuple):
     casual: int = 1
 
     def tier(self, sessions: Column) -> Column:
+        """The label for a count of recent sessions."""
         return (
             F.when(sessions >= self.power, "Power User")
             .when(sessions >= self.active, "Active")

@@ -33,6 +33,7 @@ _OTHER_STREAMS = {history.PLAN_HISTORY: stream_plan_history, LOAD_GAP_LOG: strea
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     return 0 if options.command(spark, options) else 1

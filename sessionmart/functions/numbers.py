@@ -16,6 +16,7 @@ def amount(value: ColumnOrName, places: int = 2) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """0 in place of null, for counts and sums after an outer join."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -41,4 +42,5 @@ def rounded_ratio(numerator: ColumnOrName, count: ColumnOrName, places: int) ->
 
 
 def gigabytes(megabytes: ColumnOrName) -> Column:
+    """Megabytes as gigabytes, rounded to two places."""
     return amount(as_column(megabytes) / MEGABYTES_PER_GIGABYTE)

@@ -14,9 +14,11 @@ from sessionmart.session import materialize
 
 SCORES = ["recent_score", "sessions_score", "minutes_score"]
 
+# The summary that suggests the first centres. It decides no host's segment; the passes over all hosts do.
 _CELLS_PER_UNIT = 4
 _STARTING_CELLS = 4096
 _STARTS = 8
+
 _MOST_PASSES = 30
 # Refining ends when a pass would take less than this off the mean squared distance of a host to its centre.
 _TOLERANCE = 1e-3

@@ -35,6 +35,7 @@ MAX_STORAGE_MB = 1_000_000
 
 
 def plan_tier(plan_type: ColumnOrName) -> Column:
+    """The tier of a plan that is spelt exactly as listed; anything else is free."""
     tiers = F.create_map(*(F.lit(text) for pair in PLAN_TIERS.items() for text in pair))
     return F.coalesce(F.try_element_at(tiers, plan_type), F.lit(FREE_TIER))
 

@@ -46,6 +46,7 @@ TABLES = tuple(name for name in MODELS if name not in VIEWS)
 
 
 def layer_of(name: str) -> str:
+    """`silver` for the five cleaned feeds, `gold` for everything made from them."""
     return "silver" if name in SILVER else "gold"
 
 

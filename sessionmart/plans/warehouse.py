@@ -43,6 +43,7 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", month_of or _MONTH_OF.get(name))
 
     def silver(self, name: str) -> SilverTable:
+        """A silver table with the operations that merge into it and tell what changed."""
         return SilverTable(self.table(name), SILVER_MODELS[name])
 
     def read(self, name: str) -> DataFrame:

@@ -80,6 +80,7 @@ class Bronze:
         return self.spark.read.schema(schema).parquet(self.path(CALENDAR))
 
     def path(self, table: str) -> str:
+        """Where a raw table is expected under `root`."""
         return f"{self.root}/{table}.parquet"
 
     def _is_given(self, feed: Feed) -> bool:

@@ -188,6 +188,7 @@ class Table:
         """
         names = keys.columns
         holding = lookup(self._read(last), keys, names, "left_semi").select(self._month())
+        # One row per month, however many rows change.
         touched = {month for (month,) in holding.union(rows.select(self._month())).distinct().collect()}
         stored = self._read(last, touched)
         combined = combine(lookup(stored, keys, names, "left_semi").select(*rows.columns), rows, names)

@@ -44,7 +44,8 @@ def stream_tables(
     """Keep any of `LIVE_TABLES` equal to a rebuild over all rows seen, in whatever order those come.
 
     The silver tables that they need are kept too, and recordings that turn out not to be completed are retracted. The
-    feeds advance independently but run in one query, so every table has a single writer.
+    feeds advance independently but run in one query, so every table has a single writer. Tables change only when a
+    batch arrives, so that is also when subscriptions expire.
     """
     if unknown := sorted(set(names) - set(LIVE_TABLES)):
         raise ValueError(f"These cannot be kept by this stream: {', '.join(unknown)}.")
