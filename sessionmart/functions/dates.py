@@ -29,6 +29,11 @@ def second_number(moment: ColumnOrName) -> Column:
     return (as_column(moment) - time_literal(date.min)).cast("bigint")
 
 
+def microsecond_number(moment: ColumnOrName) -> Column:
+    """Microseconds since the start of year 1."""
+    return (exact_seconds_between(time_literal(date.min), moment) * 1_000_000).cast("bigint")
+
+
 def hour_number(moment: ColumnOrName) -> Column:
     """Whole hours since the start of year 1."""
     return F.floor(second_number(moment) / SECONDS_PER_HOUR)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmart.functions.dates import hour_number
-from sessionmart.operators.running import with_earlier, with_later, with_preceding
+from sessionmart.operators.running import time_slices, with_earlier, with_later, with_preceding
 
 
 def as_open_rows(current: DataFrame, updated_at: str) -> DataFrame:
@@ -66,6 +65,6 @@ def with_state_at(events: DataFrame, versions: DataFrame, key: str, event_time:
         "_version",
         keys=[key],
         order=[event_time, F.isnull("_version")],
-        slices=hour_number(event_time),
+        slices=time_slices(event_time),
     )
     return timeline.where("_version IS NULL").select(*events.columns, *(f"_in_force.{name}" for name in attributes))

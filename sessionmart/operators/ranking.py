@@ -36,7 +36,7 @@ def with_ranks(rows: DataFrame, metrics: Mapping[str, ColumnOrName], within: Seq
     keys = [*within, "_metric"]
     tally = rows.select(*within, F.posexplode(values).alias("_metric", "_value")).groupBy(*keys, "_value").count()
     ranks = with_preceding(
-        tally, "_ahead", F.sum, "count", keys=keys, order=[F.desc("_value")], slices=-magnitude_band("_value")
+        tally, "_ahead", F.sum, "count", keys=keys, order=[F.desc("_value")], slices=[-magnitude_band("_value")]
     ).select(F.struct(*keys, "_value").alias("_entry"), F.expr("coalesce(_ahead, 0) + 1 AS _rank"))
 
     ranked = rows

@@ -1,8 +1,8 @@
 """Running aggregates that never bring all rows of a key to one task.
 
 A window partitioned by key alone sorts a hot key in a single task. Here each key's rows are cut into slices along
-their order. Windows run within a slice, and a second, much smaller window over one summary row per slice gives every
-slice the value to start from.
+their order. Windows run within a slice, and a running aggregate over one summary row per slice gives every slice the
+value to start from. The summaries can in turn be cut into coarser slices.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.columns import ColumnOrName
-from sessionmart.functions.dates import hour_number
+from sessionmart.functions.dates import microsecond_number
 
 Aggregate = Callable[[str], Column]
 
+_BEFORE = (Window.unboundedPreceding, -1)
+# Slices of about 72 minutes and of 16 milliseconds: at most 262,144 summaries or 16,384 instants meet in a window.
+_TIME_SLICE_BITS = (32, 14)
+
 
 def with_preceding(
     rows: DataFrame,
@@ -24,41 +28,48 @@ def with_preceding(
     *,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    slices: Column,
+    slices: Sequence[Column],
 ) -> DataFrame:
     """Add `name`: the aggregate of `column` over the key's rows before this one in `order`, null if there are none.
 
-    `aggregate` must be able to combine its own results, as `sum`, `min` and `max` do. `slices` numbers the slice of a
-    row and must never decrease along `order`. Rows that tie in `order` share a slice, so group them beforehand.
+    `aggregate` must be able to combine its own results, as `sum`, `min` and `max` do. `slices` number a row's slice at
+    each level, from coarse to fine, and must never decrease along `order`. Rows that tie in `order` share a slice, so
+    group them beforehand.
     """
-    before = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_is_carry"), *order).rowsBetween(*before)
-
-    sliced = rows.withColumn("_slice", slices)
-    carries = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(aggregate(column).alias(column))
-        .withColumns({column: aggregate(column).over(earlier_slices), "_is_carry": F.lit(True)})
-        .where(F.isnotnull(column))
-    )
+    if not slices:
+        whole_key = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
+        return rows.withColumn(name, aggregate(column).over(whole_key))
+    levels = {f"_slice_{level}": number for level, number in enumerate(slices)}
+    *coarser, finest = map(F.col, levels)
+    sliced = rows.withColumns(levels)
+    summaries = sliced.groupBy(*keys, *levels).agg(aggregate(column).alias(column))
+    carries = with_preceding(summaries, "_carry", aggregate, column, keys=keys, order=[finest], slices=coarser)
+    carries = carries.where("_carry IS NOT NULL").select(*keys, finest, F.col("_carry").alias(column))
+
+    earlier_rows = Window.partitionBy(*keys, finest).orderBy(F.desc("_is_carry"), *order).rowsBetween(*_BEFORE)
     return (
-        sliced.unionByName(carries, allowMissingColumns=True)
+        sliced.unionByName(carries.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True)
         .withColumn(name, aggregate(column).over(earlier_rows))
         .where("_is_carry IS NULL")
-        .drop("_slice", "_is_carry")
+        .drop(*levels, "_is_carry")
     )
 
 
+def time_slices(time: ColumnOrName) -> list[Column]:
+    """Slices for rows in order of time, fine enough to spread even a bulk import under one key."""
+    return [F.shiftright(microsecond_number(time), bits) for bits in _TIME_SLICE_BITS]
+
+
 def with_earlier(
     rows: DataFrame, name: str, aggregate: Aggregate, column: str, *, keys: Sequence[str], time: str
 ) -> DataFrame:
     """Add the aggregate over the key's strictly earlier rows, given one row per key and time."""
-    return with_preceding(rows, name, aggregate, column, keys=keys, order=[time], slices=hour_number(time))
+    return with_preceding(rows, name, aggregate, column, keys=keys, order=[time], slices=time_slices(time))
 
 
 def with_later(
     rows: DataFrame, name: str, aggregate: Aggregate, column: str, *, keys: Sequence[str], time: str
 ) -> DataFrame:
     """Add the aggregate over the key's strictly later rows, given one row per key and time."""
-    return with_preceding(rows, name, aggregate, column, keys=keys, order=[F.desc(time)], slices=-hour_number(time))
+    slices = [-number for number in time_slices(time)]
+    return with_preceding(rows, name, aggregate, column, keys=keys, order=[F.desc(time)], slices=slices)
