@@ -17,6 +17,10 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString().rstrip("/")
 
+    def uri(self) -> str:
+        """The address with its special characters escaped, for libraries other than Hadoop."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
@@ -38,11 +42,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Fails if the name is taken."""
         draft = self._path_of(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path_of(self._path, name)):
