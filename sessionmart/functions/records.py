@@ -4,25 +4,34 @@ Spark's CSV and JSON readers repair what they can: they close open quotes and ig
 must hold only what was really sent, so damaged lines have to be recognised instead.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionmart.functions.arrays import bind, scan
 from sessionmart.functions.columns import ColumnOrName, as_column
 
-# An RFC 4180 field: quoted, with inner quotes doubled, or free of quotes and commas.
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# An RFC 4180 field: quoted, with inner quotes doubled, or free of quotes, commas and line ends.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
-# A member whose number Spark would respell, such as 1.50 or 1e3; and the text up to and including the next number.
-_RESPELT_NUMBER = r'"\s*:\s*(?:-0|-?\d+[.eE])'
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A line without numbers and nested values; the text up to and including the next number; a string, bracket or the rest.
+_PLAIN_OBJECT = rf'\A\s*+\{{(?:{_STRING}|[^"\d\[{{]++)*+\z'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+){_NUMBER}'
+_TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
+_ESCAPES = {"\\": r"\\", '"': r"\"", "\t": r"\t", "\r": r"\r", "\n": r"\n"}
 
 
 def csv_fields(line: ColumnOrName, field_count: int) -> Column:
-    """The fields of a well-formed record of that length. An empty field is null unless it is quoted."""
+    """The fields of a well-formed record of that length. An empty field is null unless it is quoted.
+
+    The line comes without its end, so a carriage return outside quotes makes it bad, even as its last character.
+    """
 
     def unquote(field: Column) -> Column:
         inner = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -37,27 +46,52 @@ def csv_fields(line: ColumnOrName, field_count: int) -> Column:
 def json_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
     """The named members of a line that is exactly one JSON object.
 
-    Strings are unescaped, numbers and booleans keep their spelling, and nested values become compact JSON.
+    Strings are unescaped, and any other value keeps its text as sent. Spark's parser would respell numbers and nested
+    values, and refuses very long numbers. So it checks a copy in which all numbers are 0, and reads one in which those
+    values are strings.
     """
     line = as_column(line)
-    members = _object_members(line, names)
-    with_quoted_numbers = _object_members(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), names)
-    as_spelt = F.zip_with(
-        members, with_quoted_numbers, lambda value, spelt: F.when(value.rlike(r"^[\[{]"), value).otherwise(spelt)
-    )
-    return F.when(line.rlike(_RESPELT_NUMBER), as_spelt).otherwise(members)
+    is_valid = _object_members(F.regexp_replace(line, _NEXT_NUMBER, "$1 0 "), names).isNotNull()
+    return _object_members(F.when(line.rlike(_PLAIN_OBJECT), line).when(is_valid, _with_values_quoted(line)), names)
+
+
+def _with_values_quoted(valid_object: Column) -> Column:
+    """The object with each of its own numbers, arrays and objects turned into a string of its text."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+    def rewrite(token: Column, depth_after: Column) -> Column:
+        escaped = token
+        for character, escape in _ESCAPES.items():
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        return (
+            F.when((depth_after == 2) & (step(token) == 1), F.concat(F.lit('"'), token))
+            .when((depth_after == 1) & (step(token) == -1), F.concat(token, F.lit('"')))
+            .when(depth_after >= 2, escaped)
+            .when(token.startswith('"'), token)
+            .otherwise(F.regexp_replace(token, _NUMBER, '"$0"'))
+        )
+
+    def rewritten(tokens: Column) -> Column:
+        return F.array_join(F.zip_with(tokens, scan(F.transform(tokens, step), operator.add), rewrite), "")
+
+    return bind(F.regexp_extract_all(valid_object, F.lit(_TOKEN), 0), rewritten)
 
 
 def _object_members(line: Column, names: Sequence[str]) -> Column:
     """Parse `[<line>, <end mark>]`: the mark comes second only if the line held one value and nothing more."""
-    mark = F.xxhash64(line).cast("string")
     layout = ", ".join(f"`{name}`: string" for name in [*names, _END_MARK])
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
 
-    def members(values: Column) -> Column:
-        record = F.get(values, 0)
-        is_whole = record.isNotNull() & (F.get(values, 1)[_END_MARK] == mark)
-        return F.when(is_whole, F.array(*(record[name] for name in names)))
+    def parse(text: Column) -> Column:
+        mark = F.xxhash64(text).cast("string")
+        wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+
+        def members(values: Column) -> Column:
+            record = F.get(values, 0)
+            is_whole = record.isNotNull() & (F.get(values, 1)[_END_MARK] == mark)
+            return F.when(is_whole, F.array(*(record[name] for name in names)))
+
+        return bind(F.from_json(wrapped, f"array<struct<{layout}>>", _STRICT_JSON), members)
 
-    # Passing the result through a lambda parses the line once rather than once per member.
-    return F.transform(F.array(F.from_json(wrapped, f"array<struct<{layout}>>", _STRICT_JSON)), members)[0]
+    return bind(line, parse)

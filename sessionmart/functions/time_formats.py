@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionmart.functions.arrays import bind
 from sessionmart.functions.columns import ColumnOrName
 
-MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+MONTHS = "january february march april may june july august september october november december".split()
+MONTH_ABBREVIATIONS = [name[:3] for name in MONTHS]
+WEEKDAY_ABBREVIATIONS = "mon tue wed thu fri sat sun".split()
 
 # A whole number counts since 1970 in the unit that its length suggests: name, fewest and most digits, units per second.
 # Shorter numbers are more likely a year or a typing error than a time in the early 1970s.
@@ -17,13 +20,14 @@ EPOCH_UNITS = (
 )
 
 # Ways to write a day, in lower case and in order of preference: a slashed date is read month first where it can be.
-_NAMED_MONTH = "(?<month>" + MONTH_ABBREVIATIONS.replace(",", "|") + ")[a-z]*"
+_NAMED_MONTH = f"(?<month>{'|'.join([*MONTHS, *MONTH_ABBREVIATIONS, 'sept'])})"
+_WEEKDAY = f"(?:(?:{'|'.join(WEEKDAY_ABBREVIATIONS)}), )?"
 DAY_FORMATS = {
     "year_month_day": r"(?<year>\d{4})[-/.](?<month>\d\d?)[-/.](?<day>\d\d?)",
     "compact_date": r"(?<year>\d{4})(?<month>\d\d)(?<day>\d\d)",
     "month_day_year": r"(?<month>\d\d?)/(?<day>\d\d?)/(?<year>\d{4})",
     "day_month_year": r"(?<day>\d\d?)[/.](?<month>\d\d?)[/.](?<year>\d{4})",
-    "day_month_name": rf"(?:[a-z]{{3}}, )?(?<day>\d\d?)[- ]{_NAMED_MONTH}[- ](?<year>\d{{4}})",
+    "day_month_name": rf"{_WEEKDAY}(?<day>\d\d?)[- ]{_NAMED_MONTH}[- ](?<year>\d{{4}})",
     "month_name_day": rf"{_NAMED_MONTH} (?<day>\d\d?),? (?<year>\d{{4}})",
 }
 # A time of day may follow any of them. As in silver, a zone is dropped and not applied.
@@ -31,6 +35,11 @@ _TIME_OF_DAY = (
     r"(?:[t ] *(?<hour>\d\d?):(?<minute>\d\d)(?::(?<second>[0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?"
     r"(?: ?(?<half>[ap])m)?(?: ?(?:z|utc|gmt|[+-]\d\d(?::?\d\d)?))?)?"
 )
+# Digits alone are also an epoch number, which stays as a second reading. Only these years make the first one likely.
+_COMPACT_DATE_TIME = (
+    r"(?<year>(?:19|20)\d\d)(?<month>\d\d)(?<day>\d\d)t?(?<hour>\d\d)(?<minute>\d\d)(?<second>[0-5]\d)?(?<half>)z?"
+)
+LAYOUTS = {name: day + _TIME_OF_DAY for name, day in DAY_FORMATS.items()} | {"compact_date_time": _COMPACT_DATE_TIME}
 _PARTS = "${year},${month},${day},0${hour},0${minute},0${second},${half}"
 
 
@@ -46,8 +55,8 @@ def detect_time(text: ColumnOrName) -> Column:
     ]
     patterns = F.array(
         *(
-            F.struct(F.lit(name).alias("name"), F.lit(rf"^{day}{_TIME_OF_DAY}\z").alias("pattern"))
-            for name, day in DAY_FORMATS.items()
+            F.struct(F.lit(name).alias("name"), F.lit(rf"^{layout}\z").alias("pattern"))
+            for name, layout in LAYOUTS.items()
         )
     )
     written = F.transform(
@@ -66,7 +75,7 @@ def detect_time(text: ColumnOrName) -> Column:
             (F.size(F.array_distinct(valid["time"])) > 1).alias("is_ambiguous"),
         )
 
-    return F.transform(F.array(F.concat(F.array_compact(F.array(*readings)), written)), choose)[0]
+    return bind(F.concat(written, F.array_compact(F.array(*readings))), choose)
 
 
 def _reading(name: Column | str, time: Column) -> Column:
@@ -82,7 +91,8 @@ def _from_parts(listed: Column) -> Column:
     """The time for text laid out as `_PARTS`, or null if there is no such time."""
     parts = F.split(listed, ",")
     year, day, hour, minute = (parts[position].cast("int") for position in (0, 2, 3, 4))
-    month = F.coalesce(parts[1].try_cast("int"), F.find_in_set(parts[1], F.lit(MONTH_ABBREVIATIONS)))
+    named_month = F.find_in_set(F.substring(parts[1], 1, 3), F.lit(",".join(MONTH_ABBREVIATIONS)))
+    month = F.coalesce(parts[1].try_cast("int"), named_month)
     on_twelve_hour_clock = F.when(hour.between(1, 12), hour % 12 + F.when(parts[6] == "p", 12).otherwise(0))
     hour = F.when(parts[6] == "", hour).otherwise(on_twelve_hour_clock)
     return F.when(year > 0, F.try_make_timestamp_ntz(year, month, day, hour, minute, parts[5].cast("decimal(8,6)")))

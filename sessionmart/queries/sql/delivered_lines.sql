@@ -6,7 +6,7 @@ WITH layouts (feed, width, members) AS (
         ]),
         ('participants', NULL, ['raw_id', 'recording_id', 'user_id', 'guest_email', 'role', 'joined_at', 'left_at'])
 ), lines AS (
-    SELECT DISTINCT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS tokens
+    SELECT DISTINCT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1) AS tokens
     FROM landing_lines
     QUALIFY delivered_at = min(delivered_at) OVER (PARTITION BY feed, object_key)
 )

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from sessionmart.functions.casts import safe_boolean, safe_date, safe_decimal, safe_integer, safe_timestamp
 
+# By default Spark reads a quoted empty field as null too; a marker that no file holds keeps the two apart.
+_NO_VALUE = "\uffff"
+
 _READERS = {
     "string": F.col,
     "int": lambda text: safe_integer(text).try_cast("int"),
@@ -21,8 +24,11 @@ _READERS = {
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header, as text. Types are declared with `with_declared_types`, never guessed."""
-    return spark.read.csv(path, header=True, escape='"')
+    """A CSV file with a header, as unchanged text. Types are declared with `with_declared_types`, never guessed.
+
+    An empty field is null unless it is quoted, and a quoted field may hold line breaks.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue=_NO_VALUE)
 
 
 def with_declared_types(text: DataFrame, column_types: Mapping[str, str]) -> DataFrame:

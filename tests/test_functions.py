@@ -171,6 +171,8 @@ def test_csv_lines_must_be_well_formed(spark):
         'a,"b,""c""",\\': ["a", 'b,"c"', "\\"],
         ',"", ': [None, "", " "],
         ",,": [None, None, None],
+        'a,"b\rb",c': ["a", "b\rb", "c"],
+        **dict.fromkeys(["a,b\rb,c", "a,b,c\r", 'a,b,"c"\r', "a,b\nb,c"]),
         f'a,"{"x" * 30_000 + chr(34) * 20_000}",c': ["a", "x" * 30_000 + '"' * 10_000, "c"],
         **dict.fromkeys(["a,b", "a,b,c,", 'a,"b,c', 'a,b"b,c', 'a,"b" ,c', 'a, "b",c']),
     }
@@ -194,11 +196,14 @@ def test_json_lines_must_be_exactly_one_object(any_mode):
         '{"a":1.50,"b":-1e3}': ["1.50", "-1e3"],
         '{"a":"1\\": 2.0","b":0.10,"c":[7]}': ['1": 2.0', "0.10"],
         '{"a":"first","a":"last","b":"x","b":null}': ["last", None],
+        '{"a":[1e3, "x"],"b":{"a": 1.50, "b": [1, 2]}}': ['[1e3, "x"]', '{"a": 1.50, "b": [1, 2]}'],
+        '{"a": [\t"]\\"\\u00e9", {} ] , "b" : -0 }': ['[\t"]\\"\\u00e9", {} ]', "-0"],
+        f'{{"a":{"7" * 1200},"unknown":[{"9" * 1200}],"b":"[1, 2]"}}': ["7" * 1200, "[1, 2]"],
         '{"A":"other case"}': [None, None],
         "{}": [None, None],
     }
     bad = ["null", "5", '"a"', " ", '[{"a":"x"}]', '{"a":"x"', '{"a":"x"} x', "{}{}", "{},{}", "{}]", "{'a':1}"]
-    also_bad = ['{"a":NaN}', '{"a":01.5}', '{"a":1.}', '{"a":"x",}']
+    also_bad = ['{"a":NaN}', '{"a":01.5}', '{"a":1.}', '{"a":"x",}', '{"a":[1,]}', '{"a":[1}}', '{"a":-}', "{1:2}"]
     assert_maps(any_mode, records.json_fields("v", ["a", "b"]), good | dict.fromkeys(bad + also_bad))
 
 
@@ -223,6 +228,12 @@ def test_other_time_formats_are_detected(any_mode):
         "March 4, 2025": ("month_name_day", datetime(2025, 3, 4), False),
         "2025-02-30T10:00:00Z": ("impossible_date", None, False),
         "0000-00-00 00:00:00": ("impossible_date", None, False),
+        "20240115103000": ("compact_date_time", datetime(2024, 1, 15, 10, 30), True),
+        "202401151030": ("compact_date_time", datetime(2024, 1, 15, 10, 30), True),
+        "20240115T103005Z": ("compact_date_time", datetime(2024, 1, 15, 10, 30, 5), False),
+        "202413151030": ("epoch_milliseconds", datetime(1976, 5, 31, 17, 52, 31, 30000), False),
+        "marzipan 5, 2024": ("unrecognised", None, False),
+        "5 Sept 2024": ("day_month_name", datetime(2024, 9, 5), False),
         "2025": ("year_only", None, False),
         " ": ("blank", None, False),
         "2025-03-04 pending": ("unrecognised", None, False),
