@@ -1,4 +1,8 @@
-"""Engagement segments learnt from hosts' usage by k-means, as an alternative to fixed tier cuts."""
+"""Engagement segments learnt from hosts' usage by k-means, as an alternative to fixed tier cuts.
+
+Several starts are seeded and refined side by side, so each step is one pass over all hosts. The passes return a few
+rows per start, and none depends on how the hosts are partitioned.
+"""
 
 from dataclasses import dataclass
 
@@ -14,14 +18,11 @@ from sessionmart.session import materialize
 
 SCORES = ["recent_score", "sessions_score", "minutes_score"]
 
-# The summary that suggests the first centres. It decides no host's segment; the passes over all hosts do.
-_CELLS_PER_UNIT = 4
-_STARTING_CELLS = 4096
-_STARTS = 8
-
-_MOST_PASSES = 30
-# Refining ends when a pass would take less than this off the mean squared distance of a host to its centre.
-_TOLERANCE = 1e-3
+_STARTS = 6
+# A start is settled once moving its centres would take less than this share off the squared distances.
+_TOLERANCE = 0.005
+# Sums over decimals do not depend on the order of the rows.
+_EXACT = "decimal(28,18)"
 
 
 def usage_scores(users: DataFrame, fact: DataFrame, clock: Clock) -> DataFrame:
@@ -38,92 +39,79 @@ def usage_scores(users: DataFrame, fact: DataFrame, clock: Clock) -> DataFrame:
 def with_segments(scores: DataFrame, segments: int = 4) -> DataFrame:
     """Add `segment`, numbered from 1 by ascending mean `sessions_score`. No segment is empty.
 
-    A coarse summary of the hosts suggests where to start; Lloyd's passes over all hosts then move the centres.
+    Lloyd's passes go on until every start has settled, which must happen since each pass lowers the squared distances
+    by a fixed share. A start also stops short of a pass that would empty a segment. The tightest result wins.
     """
     scores = materialize(scores)
-    starts = _starting_centres(scores, segments)
-    if not len(starts):
+    starts = _seed(scores, segments)
+    if not starts.size:
         return scores.withColumn("segment", F.lit(1))
-    split = _split(scores, starts)
-    for _ in range(_MOST_PASSES):
-        if split.slack < _TOLERANCE:
-            break
-        refined = _split(scores, split.means)
-        if len(refined.means) < len(split.means):
-            break
-        split = refined
-    numbers = split.means[:, SCORES.index("sessions_score")].argsort().argsort() + 1
-    return scores.withColumn("segment", F.get(F.lit(numbers.tolist()), _nearest(split.centres)))
+    splits = _split(scores, list(starts))
+    moving = range(_STARTS)
+    while moving := [start for start in moving if not splits[start].is_settled]:
+        refined = dict(zip(moving, _split(scores, [splits[start].means for start in moving]), strict=True))
+        moving = [start for start in moving if len(refined[start].means) == len(splits[start].means)]
+        for start in moving:
+            splits[start] = refined[start]
+    best = min(splits, key=lambda split: split.squares)
+    numbers = best.means[:, SCORES.index("sessions_score")].argsort().argsort() + 1
+    return scores.withColumn("segment", F.get(F.lit(numbers.tolist()), F.expr(_nearest(best.centres))["number"]))
 
 
 @dataclass(frozen=True)
 class _Split:
-    """The hosts divided among `centres`, with the size and mean of each share that is not empty."""
+    """The hosts divided among `centres`: the size and mean of each share that is not empty, and all squared distances."""
 
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
+    squares: float
 
     @property
-    def slack(self) -> float:
-        return float(np.average(((self.means - self.centres) ** 2).sum(axis=1), weights=self.sizes))
+    def is_settled(self) -> bool:
+        gain = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
+        return not self.squares or gain <= _TOLERANCE * self.squares
+
 
+def _nearest(centres: np.ndarray) -> str:
+    """SQL for the squared `distance` to the nearest centre, and its `number`."""
 
-def _nearest(centres: np.ndarray) -> Column:
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(SCORES, centre, strict=True))
 
     options = [f"struct({distance(centre)} AS distance, {n} AS number)" for n, centre in enumerate(centres.tolist())]
-    return F.expr(f"array_min(array({', '.join(options)})).number")
-
+    return f"array_min(array({', '.join(options)}))"
 
-def _split(scores: DataFrame, centres: np.ndarray) -> _Split:
-    """Means are taken over decimals, whose sums do not depend on the order of the rows."""
-    means = [F.avg(F.col(name).cast("decimal(16,12)")) for name in SCORES]
-    shares = np.array(sorted(scores.groupBy(_nearest(centres)).agg(F.count("*"), *means).collect()), dtype=float)
-    return _Split(centres, shares[:, 1], shares[:, 2:])
 
+def _seed(scores: DataFrame, count: int) -> np.ndarray:
+    """For each start, the scores of up to `count` hosts that all differ.
 
-def _starting_centres(scores: DataFrame, count: int) -> np.ndarray:
-    """Up to `count` distinct hosts' scores. Each is nearest to itself, so none of them starts an empty segment."""
-    points, weights = _fullest_cells(scores, [F.floor(F.col(name) * _CELLS_PER_UNIT) for name in SCORES])
-    if len(points) < count:
-        points, weights = _fullest_cells(scores, [F.col(name) for name in SCORES])
-    if len(points) <= count:
-        return points
-    random = np.random.default_rng(0)
-    trials = [_settle(points, weights, _spread_out(points, weights, count, random)) for _ in range(_STARTS)]
-    return min(trials, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _fullest_cells(scores: DataFrame, cell: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """One host's scores from each of the fullest cells, and the number of hosts that it stands for."""
-    cells = scores.groupBy(*cell).agg(F.count("*").alias("hosts"), F.min(F.struct(*SCORES)).alias("point"))
-    fullest = cells.orderBy(F.desc("hosts"), "point").select("hosts", "point.*").limit(_STARTING_CELLS)
-    table = np.array(fullest.collect(), dtype=float).reshape(-1, len(SCORES) + 1)
-    return table[:, 1:], table[:, 0]
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+    Each further centre is drawn with odds that grow with its squared distance from the earlier ones (k-means++), by
+    taking the host with the greatest distance over an exponential draw. The first start simply takes the farthest host,
+    so that even a very small, remote group gets its chance.
+    """
 
+    def draw(start: int, centres: np.ndarray) -> Column:
+        distance = F.expr(_nearest(centres))["distance"] if len(centres) else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(start), F.lit(len(centres)), "*"), 12) + 0.5) / 2.0**52
+        odds = distance / -F.log(uniform) if start else distance
+        return F.max(F.when(distance > 0, F.array(odds, *SCORES)))
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ draw: each further centre is likelier the farther it is from those drawn before."""
-    chosen, odds = [], weights
+    starts = np.zeros((_STARTS, 0, len(SCORES)))
     for _ in range(count):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over the summary, each centre moving to the one of its own points that is nearest their mean."""
-    for _ in range(_MOST_PASSES):
-        owners = _distances(points, centres).argmin(axis=1)
-        shares = [(points[owners == number], weights[owners == number]) for number in range(len(centres))]
-        moved = np.array([own[_distances(own, np.average(own, 0, weight)).argmin()] for own, weight in shares])
-        if np.array_equal(moved, centres):
+        drawn = scores.agg(*(draw(start, centres) for start, centres in enumerate(starts))).first()
+        if None in tuple(drawn):
             break
-        centres = moved
-    return centres
+        starts = np.concatenate([starts, np.array(drawn)[:, None, 1:]], axis=1)
+    return starts
+
+
+def _split(scores: DataFrame, starts: list[np.ndarray]) -> list[_Split]:
+    placed = scores.selectExpr(*SCORES, f"posexplode(array({', '.join(map(_nearest, starts))})) AS (start, nearest)")
+    sums = [F.sum(F.col(name).cast(_EXACT)) for name in ("nearest.distance", *SCORES)]
+    shares = np.array(sorted(placed.groupBy("start", "nearest.number").agg(F.count("*"), *sums).collect()), dtype=float)
+    splits = []
+    for start, centres in enumerate(starts):
+        _, _, sizes, squares, *totals = shares[shares[:, 0] == start].T
+        splits.append(_Split(centres, sizes, (totals / sizes).T, squares.sum()))
+    return splits

@@ -153,6 +153,15 @@ def test_nearly_equal_hosts_still_fill_as_many_segments_as_they_can(spark, disti
     assert {row[-1] for row in placed} == set(range(1, min(distinct_points, 4) + 1))
 
 
+def test_a_small_far_group_gets_a_segment_whatever_the_partitioning(spark):
+    crowd = [(x / 4, y / 4, z / 4) for x in range(17) for y in range(17) for z in range(17)] * 2
+    far = [(60.0, 60.0 + step, 60.0) for step in range(3)]
+    scores = literal_table(spark, crowd + far, ", ".join(f"{name} double" for name in segments.SCORES))
+    first, second = (rows_of(segments.with_segments(scores.repartition(parts))) for parts in (1, 7))
+    assert first == second
+    assert sorted(row[:3] for row in first if row[3] == 4) == far
+
+
 def test_steady_growth_is_forecast_exactly(spark):
     starts = [date(2025 + month // 12, month % 12 + 1, 5) for month in range(24)]
     terms = literal_table(spark, [("u", "pro", "monthly", Decimal(10), start, None) for start in starts], TERMS)
