@@ -25,16 +25,13 @@ def with_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def monthly_recording_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Sessions, hosts, studios, durations and storage per month and recording type.
-
-    All figures are exact. A participant total that absurd head counts push beyond 64 bits is null.
-    """
+    """Sessions, hosts, studios, durations and storage per month and recording type. All figures are exact."""
     sessions = with_month(fact, calendar).withColumn("segment", F.struct(*MONTH_COLUMNS, "recording_type"))
     totals = sessions.groupBy("segment").agg(
         F.count("*").alias("total_sessions"),
         F.count_distinct("host_user_sk").alias("unique_hosts"),
         F.count_distinct("studio_sk").alias("active_studios"),
-        wide_sum("participant_count").try_cast("bigint").alias("total_participants"),
+        amount(wide_sum("participant_count"), 0).alias("total_participants"),
         F.sum("duration_minutes").alias("minutes"),
         F.sum("storage_mb").alias("megabytes"),
     )

@@ -4,7 +4,7 @@ WITH months AS (
         count(*) AS total_sessions,
         count(DISTINCT host_user_sk) AS unique_hosts,
         count(DISTINCT studio_sk) AS active_studios,
-        try_cast(sum(participant_count) AS BIGINT) AS total_participants,
+        sum(participant_count)::DECIMAL(38, 0) AS total_participants,
         sum(duration_minutes) AS minutes,
         count(duration_minutes) AS timed,
         quantile_disc(duration_minutes, 0.5) - quantile_disc(-duration_minutes, 0.5) AS middle_two,
