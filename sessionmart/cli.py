@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from sessionmart.clock import Clock
 from sessionmart.models import calendar
 from sessionmart.plans import builds, history
 from sessionmart.plans.lineage import EVERYTHING, GOLD, SILVER, VIEWS, with_upstream
-from sessionmart.plans.silver_table import DEFAULT_LOOKBACK
+from sessionmart.plans.upkeep import tidy_up
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.quality.freshness import check_freshness
 from sessionmart.quality.report import Report, run_checks
@@ -77,6 +77,13 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Compact stored tables, and print the folders that nothing reads any more."""
+    for path in tidy_up(Warehouse(spark, options.warehouse), options.select):
+        print(path)
+    return True
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Answer SQL against the stored tables and the KPI views."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -147,8 +154,7 @@ def _bronze(spark: SparkSession, options: argparse.Namespace) -> Bronze:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> tuple[Warehouse, Bronze, Clock]:
-    warehouse = Warehouse(spark, options.warehouse, timedelta(hours=options.lookback_hours))
-    return warehouse, _bronze(spark, options), _clock(options)
+    return Warehouse(spark, options.warehouse), _bronze(spark, options), _clock(options)
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -165,19 +171,13 @@ def _moment(text: str) -> Clock:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, source, warehouse, lookback, mode, paced = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    common, source, warehouse, mode, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--at", type=_moment, help="run as of this ISO-8601 moment instead of now")
     common.add_argument("--show", type=int, default=100, help="rows to print")
     source.add_argument("--source", required=True, help="folder of the raw tables and the calendar seed")
     source.add_argument("--landing", help="folder that `land` has filled, to be read as bronze too")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    lookback.add_argument(
-        "--lookback-hours",
-        type=float,
-        default=DEFAULT_LOOKBACK / timedelta(hours=1),
-        help="how long after its load time a row may still appear in bronze",
-    )
     mode.add_argument("--retract", action="store_true", help="remove recordings that are no longer completed")
     mode.add_argument("--full", action="store_true", help="rebuild merged tables from scratch")
     paced.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
@@ -190,15 +190,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("build", _build, source, warehouse, lookback, mode)
-    add("gate", _gate, source, warehouse, lookback)
-    run = add("run", _run, source, warehouse, lookback, mode)
+    add("build", _build, source, warehouse, mode)
+    add("gate", _gate, source, warehouse)
+    run = add("run", _run, source, warehouse, mode)
     run.add_argument("--select", nargs="+", choices=[*_LAYERS, *EVERYTHING], default=EVERYTHING, metavar="NAME")
     run.add_argument("--upstream", action="store_true", help="also run what the selection is made from")
     check = add("check", _check, warehouse)
     check.add_argument("--select", nargs="+", choices=EVERYTHING, default=EVERYTHING, metavar="NAME")
     add("freshness", _freshness, source)
     add("snapshot", _snapshot, warehouse)
+    add("upkeep", _upkeep, warehouse).add_argument("--select", nargs="+", metavar="NAME")
     add("sql", _sql, warehouse).add_argument("text")
     seed = add("calendar", _calendar, source)
     seed.add_argument("--first-day", type=date.fromisoformat, default=calendar.FIRST_DAY)

@@ -4,7 +4,9 @@
 changes, so these functions do without them.
 """
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +61,15 @@ def within_last_days(moment: ColumnOrName, today: date, days: int) -> Column:
     return days_since(moment, today).between(0, days)
 
 
+def on_days(moment: str, days: Iterable[date]) -> Column:
+    """Whether a time column lies on one of some days, as ranges of consecutive days that reach the file scan."""
+    spans = []
+    for _, run in groupby(enumerate(sorted(set(days))), key=lambda entry: entry[1].toordinal() - entry[0]):
+        span = [day for _, day in run]
+        spans.append(f"`{moment}` BETWEEN TIMESTAMP_NTZ'{span[0]}' AND TIMESTAMP_NTZ'{span[-1]} 23:59:59.999999'")
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def date_key(moment: ColumnOrName) -> Column:
     """The day as the number yyyymmdd."""
     return F.year(moment) * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)

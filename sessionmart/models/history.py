@@ -1,5 +1,7 @@
 """Users' plan history, recovered from all raw versions rather than from snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,19 @@ _PLAN = ["plan_type", "plan_status"]
 
 
 def plan_versions(raw_users: DataFrame) -> DataFrame:
-    """The plan and status that each user took on at each readable update time."""
+    """The plan and status that each user took on at each readable update time. Ties are settled as in silver."""
     versions = raw_users.where("raw_id IS NOT NULL").select(
         *(stg_users.columns[name] for name in ["user_sk", *_PLAN]),
         business_time(USERS).alias("updated_at"),
         F.struct("_loaded_at", *tie_breakers(USERS)).alias("precedence"),
     )
-    return settle_versions(versions.where("updated_at IS NOT NULL"))
+    return latest_per_key(versions.where("updated_at IS NOT NULL"), PLAN_VERSION_KEY, ["precedence"])
 
 
-def settle_versions(versions: DataFrame) -> DataFrame:
-    """Of a user's versions with the same update time, keep the one that the silver table would prefer."""
-    return latest_per_key(versions, PLAN_VERSION_KEY, ["precedence"])
+def preferred_versions(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrived versions that are new, or take precedence over the stored one of their user and update time."""
+    rivals = stored.select(*keys, F.col("precedence").alias("rival"))
+    return arrived.join(rivals, list(keys), "left").where("rival IS NULL OR precedence > rival").select(*arrived.columns)
 
 
 def plan_history(versions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.operators.merge import upsert
 from sessionmart.operators.running import time_slices, with_earlier, with_later, with_preceding
 
 
@@ -13,21 +14,24 @@ def as_open_rows(current: DataFrame, updated_at: str) -> DataFrame:
     return current.withColumns({"valid_from": F.col(updated_at), "valid_to": F.lit(None).cast("timestamp_ntz")})
 
 
-def apply_snapshot(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Extend `history` by a snapshot made with `as_open_rows`.
+def snapshot_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a snapshot made with `as_open_rows` opens or closes. Key and `valid_from` identify a row.
 
     A new key opens a row. A strictly later `valid_from` closes the key's open row and opens another. Nothing else has
     any effect: closed rows never change, and keys missing from the snapshot stay open.
     """
-    row = F.struct(*history.columns)
+    row = F.struct(*snapshot.columns)
     stored = history.where("valid_to IS NULL").select(*keys, row.alias("stored"))
-    seen = snapshot.select(*keys, row.alias("seen"))
     closed = F.col("stored").withField("valid_to", F.col("seen.valid_from"))
-    outcome = F.when(F.expr("seen.valid_from > stored.valid_from"), F.array(closed, "seen")).otherwise(
-        F.array(F.coalesce("stored", "seen"))
+    outcome = F.when(F.isnull("stored"), F.array("seen")).when(
+        F.expr("seen.valid_from > stored.valid_from"), F.array(closed, "seen")
     )
-    touched = stored.join(seen, list(keys), "full").select(F.inline(outcome))
-    return history.where("valid_to IS NOT NULL").unionByName(touched)
+    return snapshot.select(*keys, row.alias("seen")).join(stored, list(keys), "left").select(F.inline(outcome))
+
+
+def apply_snapshot(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole of `history` after a snapshot."""
+    return upsert(history, snapshot_changes(history, snapshot, keys), [*keys, "valid_from"])
 
 
 def periods(versions: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:

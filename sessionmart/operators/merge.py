@@ -1,15 +1,22 @@
-"""Building blocks of incremental loads: high-water marks, keyed upserts, layout changes and what a load changed."""
+"""Building blocks of incremental loads: high-water marks, upserts, change sets, layouts and what a load changed."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from sessionmart.functions.columns import ColumnOrName
 from sessionmart.functions.dates import time_literal
 
+# A change set's entries carry its number, whether they are rows, and whether they end the older rows of their key.
+CHANGE_FIELDS = [
+    StructField("_change", IntegerType()),
+    StructField("_is_row", BooleanType()),
+    StructField("_replaces", BooleanType()),
+]
+
 
 def high_water_mark(target: DataFrame, loaded_at: ColumnOrName) -> datetime | None:
     """The newest load time in `target`, or None if it is empty."""
@@ -30,8 +37,34 @@ def newer_than(source: DataFrame, target: DataFrame, loaded_at: str, lookback: t
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace matched rows whole, insert the others and delete nothing. Keys are unique and not null on both sides."""
-    return batch.unionByName(target.join(batch, list(keys), "left_anti"))
+    """Replace matched rows whole, insert the others and delete nothing. The batch has each key once; null is a key."""
+    return apply_changes(target, change_set(1, batch), keys)
+
+
+def changed_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the batch that are new, or differ from the stored row with their key."""
+    old = stored.select(*keys, F.struct(*batch.columns).alias("_stored"))
+    is_same = F.col("_stored").eqNullSafe(F.struct(*batch.columns))
+    return batch.join(old, list(keys), "left").where(~is_same).select(*batch.columns)
+
+
+def change_set(number: int, rows: DataFrame, replaced_keys: DataFrame | None = None) -> DataFrame:
+    """Entries that add `rows` and end all older rows with one of `replaced_keys`, by default the keys of `rows`."""
+
+    def marked(entries: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
+        return entries.selectExpr("*", f"{number} AS _change", f"{is_row} AS _is_row", f"{replaces} AS _replaces")
+
+    if replaced_keys is None:
+        return marked(rows, True, True)
+    return marked(rows, True, False).unionByName(marked(replaced_keys, False, True), allowMissingColumns=True)
+
+
+def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `base` and of any number of change sets that no later set has replaced. It takes one join, on keys."""
+    rows = base.selectExpr("*", "0 AS _change").union(changes.where("_is_row").select(*base.columns, "_change"))
+    ends = changes.where("_replaces").selectExpr(*(f"`{key}` AS `_ended_{key}`" for key in keys), "_change AS _ended_in")
+    is_ended = " AND ".join([*(f"`{key}` <=> `_ended_{key}`" for key in keys), "_ended_in > _change"])
+    return rows.join(ends, F.expr(is_ended), "left_anti").drop("_change")
 
 
 def same_layout(first: StructType, second: StructType) -> bool:
@@ -66,3 +99,17 @@ def with_change(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
     outcome = F.when(F.isnull("_before"), "new").when(values == F.col("_before"), "same").otherwise("changed")
     paired = after.join(before.select(key, values.alias("_before")), key, "left")
     return paired.select(*after.columns, outcome.alias("outcome"))
+
+
+def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Identical rows pair off one to one."""
+    stacked = before.selectExpr("*", "false AS _is_after").unionByName(after.selectExpr("*", "true AS _is_after"))
+    tallies = stacked.groupBy(*before.columns).agg(
+        F.expr("count_if(NOT _is_after) AS _before"), F.expr("count_if(_is_after) AS _after")
+    )
+    return tallies.selectExpr(
+        "coalesce(sum(_before), 0) AS rows_before",
+        "coalesce(sum(_after), 0) AS rows_after",
+        "coalesce(sum(greatest(_after - _before, 0)), 0) AS rows_added",
+        "coalesce(sum(greatest(_before - _after, 0)), 0) AS rows_removed",
+    )

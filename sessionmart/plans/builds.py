@@ -1,7 +1,7 @@
 """Runs that end in a verdict: build then check, or check as a gate between one table and the next."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
 from sessionmart.functions.numbers import total
+from sessionmart.operators.merge import count_differences
 from sessionmart.plans.lineage import EVERYTHING, SILVER, VIEWS, Relations, layer_of, upstream_of
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.quality.report import Report, run_checks
@@ -20,6 +21,7 @@ from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.seeds import literal_table
 
 CHECK_RESULTS = "check_results"
+AUDIT_COLUMNS = ("silver_loaded_at", "gold_loaded_at", "dwh_updated_at")
 
 # The column whose sum lets two copies of a relation be compared at a glance.
 CONTROL_COLUMNS = {
@@ -40,6 +42,7 @@ _GATES = (
     ("kpi_churned_users",),
 )
 _INVENTORY = "table_name string, layer string, kind string, row_count bigint, control_total decimal(38,2)"
+_COMPARISON = "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint"
 _GATE_REPORT = (
     "table_name string, status string, row_count bigint, checks_run bigint, failed_checks bigint, blocked_by string"
 )
@@ -71,6 +74,15 @@ def inventory(spark: SparkSession, relations: Relations, names: Collection[str]
     return literal_table(spark, measure(spark, relations, names), _INVENTORY)
 
 
+def compare(spark: SparkSession, before: Mapping[str, DataFrame], after: Relations) -> DataFrame:
+    """For each relation of `before`, how many rows it had and has, and how many came and went, audit times aside."""
+
+    def compare_one(name: str) -> tuple:
+        return name, *count_differences(before[name].drop(*AUDIT_COLUMNS), after[name].drop(*AUDIT_COLUMNS)).first()
+
+    return literal_table(spark, in_parallel(spark, compare_one, before), _COMPARISON)
+
+
 @dataclass(frozen=True)
 class Build:
     """A finished build: what readers of the warehouse now get, and how it did in the checks."""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from sessionmart.models.history import plan_history, plan_versions
-from sessionmart.operators.history import apply_snapshot, as_open_rows
+from sessionmart.operators.history import as_open_rows, snapshot_changes
+from sessionmart.operators.lookup import lookup
 from sessionmart.plans.warehouse import Warehouse
+from sessionmart.session import scratch_table
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.feeds import USERS
 
@@ -17,10 +19,16 @@ def snapshot_users(warehouse: Warehouse) -> DataFrame:
 
     Only the users who changed since the last snapshot are read, so repeating it changes nothing.
     """
-    users, history = warehouse.silver("stg_users"), warehouse.table(USER_SNAPSHOTS, month_of="valid_from")
-    notes = warehouse.revisions("stg_users")
+    users, history = warehouse.silver("stg_users"), warehouse.table(USER_SNAPSHOTS)
+    notes = warehouse.versions("stg_users")
     changed = users.changes_since(history.revision().notes.get("stg_users", 0)).after
-    history.merge(as_open_rows(changed.drop("silver_loaded_at"), "updated_at"), ["user_sk"], apply_snapshot, notes)
+    rows = as_open_rows(changed.drop("silver_loaded_at"), "updated_at")
+    if history.adopt_layout(rows.schema).number:
+        seen = scratch_table(rows, "snapshot")
+        known = lookup(history.read(), seen.select("user_sk"), ["user_sk"], "left_semi")
+        rows = snapshot_changes(known, seen, ["user_sk"])
+    history.upsert(rows, ["user_sk", "valid_from"], notes)
+    warehouse.refresh_views()
     return history.read()
 
 
@@ -28,4 +36,5 @@ def backfill_plan_history(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
     """Write every user's plan history from all of bronze, including the changes that no snapshot saw."""
     history = warehouse.table(PLAN_HISTORY)
     history.replace(plan_history(plan_versions(bronze.read(USERS))))
+    warehouse.refresh_views()
     return history.read()

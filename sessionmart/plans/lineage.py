@@ -56,6 +56,11 @@ def upstream_of(name: str) -> set[str]:
     return inputs.union(*map(upstream_of, inputs))
 
 
+def tables_behind(name: str) -> set[str]:
+    """The stored tables that a reader of `name` scans: the inputs of a view, or else the table itself."""
+    return set().union(*map(tables_behind, MODELS[name].inputs)) if name in VIEWS else {name}
+
+
 def with_upstream(names: Iterable[str]) -> tuple[str, ...]:
     """The named relations and all that they are made from, in build order."""
     wanted = {needed for name in names for needed in {name, *upstream_of(name)}}

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
 from sessionmart.models import gold, kpis
-from sessionmart.operators.lookup import lookup
+from sessionmart.plans.live_dimensions import ACCOUNT_TABLES, affected_users, user_rows
 from sessionmart.plans.warehouse import Warehouse
-from sessionmart.session import scratch_table
 from sessionmart.sources.seeds import literal_table
+from sessionmart.sources.table import Notes
 
 LIVE_MONTHLY_ACTIVITY = "live_monthly_activity"
 LIVE_MRR_SUMMARY = "live_mrr_summary"
@@ -21,17 +21,22 @@ def update_monthly_activity(warehouse: Warehouse, clock: Clock) -> None:
     recomputed. All months are if the calendar was loaded anew.
     """
     recordings, activity = warehouse.silver("stg_recordings"), warehouse.table(LIVE_MONTHLY_ACTIVITY)
-    then, now = activity.revision().notes, warehouse.revisions("stg_recordings", "dim_date")
+    then, now = activity.revision().notes, warehouse.versions("stg_recordings", "dim_date")
+    if then == now:
+        return
     fact, calendar = gold.fact_recording(recordings.read(), clock), warehouse.read("dim_date")
     if then.get("dim_date") != now["dim_date"]:
         activity.replace(kpis.monthly_recording_activity(fact, calendar), now)
         return
 
     changes = recordings.changes_since(then["stg_recordings"])
-    # At most the calendar's months.
-    months = kpis.with_month(changes.before.union(changes.after), calendar).select("year_month").distinct().collect()
-    their_days = calendar.where(F.col("year_month").isin([month for (month,) in months]))
-    recomputed = kpis.monthly_recording_activity(fact, their_days)
+    touched = kpis.with_month(changes.before.union(changes.after), calendar).select("year_month").distinct()
+    spans = calendar.groupBy("year_month").agg(F.min("date_key"), F.max("date_key"))
+    # At most the calendar's months. As literal ranges they reach the scan, and the files are sorted by `date_key`.
+    months = spans.join(touched, "year_month").collect()
+    their_days = " OR ".join(f"date_key BETWEEN {first} AND {last}" for _, first, last in months) or "false"
+    names = [name for name, _, _ in months]
+    recomputed = kpis.monthly_recording_activity(fact.where(their_days), calendar.where(F.col("year_month").isin(names)))
     activity.replace_keys(literal_table(warehouse.spark, months, "year_month string"), recomputed, now)
 
 
@@ -40,23 +45,17 @@ def update_mrr_summary(warehouse: Warehouse, clock: Clock) -> None:
 
     What the affected users used to bring is taken out of the summary, and what they bring now is put in.
     """
-    users, subscriptions = warehouse.silver("stg_users"), warehouse.silver("stg_subscriptions")
     summary = warehouse.table(LIVE_MRR_SUMMARY)
-    then, now = summary.revision().notes, warehouse.revisions("stg_users", "stg_subscriptions")
+    then, now = summary.revision().notes, warehouse.versions(*ACCOUNT_TABLES)
+    if then == now:
+        return
     if not then:
-        summary.replace(kpis.mrr_summary(gold.dim_user(users.read(), subscriptions.read(), clock)), now)
+        summary.replace(kpis.mrr_summary(warehouse.relations(clock).derive("dim_user")), now)
         return
+    affected = affected_users(warehouse, then)
 
-    changed_terms = subscriptions.changes_since(then["stg_subscriptions"])
-    their_owners = changed_terms.before.union(changed_terms.after).select("user_sk")
-    affected = scratch_table(their_owners.union(users.changes_since(then["stg_users"]).keys).distinct(), "users")
-
-    def contributions(revisions: dict[str, int], sign: int) -> DataFrame:
-        accounts, terms = (
-            lookup(silver.read(revisions[silver.model.name]), affected, ["user_sk"], "left_semi")
-            for silver in (users, subscriptions)
-        )
-        payers = kpis.paying_users(gold.dim_user(accounts, terms, clock))
+    def contributions(versions: Notes, sign: int) -> DataFrame:
+        payers = kpis.paying_users(user_rows(warehouse, affected, versions, clock))
         return payers.selectExpr(*kpis.REVENUE_SEGMENT, f"{sign}", f"{sign} * current_mrr_usd")
 
     segments = (

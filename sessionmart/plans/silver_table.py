@@ -9,10 +9,9 @@ Beside its visible columns, each stored row has three of its own:
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.clock import Clock
@@ -20,15 +19,13 @@ from sessionmart.functions.dates import time_literal
 from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
-from sessionmart.operators.merge import high_water_mark, same_layout, sync_columns
+from sessionmart.operators.merge import sync_columns
 from sessionmart.sources.bronze import Bronze
-from sessionmart.sources.table import Table
-
-# How long after its `_loaded_at` a row may become visible in bronze and still be picked up.
-DEFAULT_LOOKBACK = timedelta(hours=24)
+from sessionmart.sources.table import Notes, Table
 
 _BOOKKEEPING = ("_version", "_state", "_revision")
-_STREAMED = "streamed"
+_ROWS_READ = "rows_read_per_load_day"
+_AS_OF = "as_of"
 _MAY_BE_STALE = "may_hold_stale_rows"
 
 
@@ -47,17 +44,15 @@ class SilverTable:
         self.table = table
         self.model = model
 
-    def read(self, revision: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows and columns that readers see."""
-        return _visible(self.table.read(revision))
+        return _visible(self.table.read(version))
 
-    def changes_since(self, revision: int) -> Changes:
-        """What was inserted, updated or withdrawn after a revision. Months not rewritten since are not read."""
-        then, now = self.table.revision(revision), self.table.revision()
-        rewritten = {name for name in then.folders | now.folders if then.folders.get(name) != now.folders.get(name)}
-        changed = self.table.read(now.number, rewritten).where(f"_revision > {revision}")
+    def changes_since(self, version: int) -> Changes:
+        """What was inserted, updated or withdrawn after a version. File statistics rule out the older files."""
+        changed = self.table.read().where(f"_revision > {version}")
         keys, after = changed.select(self.model.key), _visible(changed)
-        earlier = _visible(self.table.read(revision, rewritten)) if revision else after.where("false")
+        earlier = self.read(version) if version else after.where("false")
         return Changes(keys, sync_columns(earlier, after.schema).join(keys, self.model.key, "left_semi"), after)
 
     def stale_rows(self) -> DataFrame:
@@ -67,46 +62,43 @@ class SilverTable:
     def rebuild(self, bronze: Bronze, clock: Clock) -> None:
         """Make the table anew from all of bronze."""
         feed = self.model.feed
+        notes = {_ROWS_READ: bronze.rows_per_day(feed), _AS_OF: str(clock.today), _MAY_BE_STALE: False}
         rows = self._candidates(bronze.read(feed), clock, whole_loads=True)
-        self.table.replace(rows, {_STREAMED: False, _MAY_BE_STALE: False}, input_bytes=bronze.size(feed))
+        self.table.replace(rows.withColumn("_revision", F.lit(self.table.revision().number + 1)), notes)
 
-    def load(self, bronze: Bronze, clock: Clock, retract: bool, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
-        """Merge the bronze rows loaded since the last run, and bring date-dependent columns up to `clock`.
+    def load(self, bronze: Bronze, clock: Clock, retract: bool) -> None:
+        """Merge the bronze rows that are new since the last run, and bring date-dependent columns up to `clock`.
 
-        How far bronze was read is the newest load time stored, so it cannot drift apart from the rows. The table is
-        rebuilt if it is missing, if its model has other columns now, or if a stream, which keeps no order, wrote last.
+        The table notes how many rows it has read of each load day. Bronze only grows, so a day is read again exactly if
+        its count has changed, however long ago it was. Rows are counted before they are read, so none slips between.
         """
         last = self.table.revision()
-        if not last.number or last.notes[_STREAMED]:
+        if not last.number:
             self.rebuild(bronze, clock)
             return
-        stored = self.table.read()
-        # A load stamped in the future must not move the mark past loads that are yet to come.
-        mark = high_water_mark(stored, F.expr("least(_version.loaded_at, silver_loaded_at)"))
-        raw = bronze.read(self.model.feed, since=mark - lookback if mark else None)
-        candidates = self._candidates(raw, clock, whole_loads=True)
-        if same_layout(stored.schema, candidates.schema):
-            self._merge(candidates, clock, retract, streamed=False)
-        else:
-            self.rebuild(bronze, clock)
+        read, present = last.notes.get(_ROWS_READ, {}), bronze.rows_per_day(self.model.feed)
+        days = [day for day, rows in present.items() if rows != read.get(day)]
+        candidates = self._candidates(bronze.read(self.model.feed, days), clock, whole_loads=True)
+        self._merge(candidates, bool(days), clock, retract, {_ROWS_READ: present})
 
     def absorb(self, raw: DataFrame, clock: Clock) -> None:
         """Merge any raw rows, such as a micro-batch, withdrawing the ids that no longer qualify."""
-        self._merge(self._candidates(raw, clock, whole_loads=False), clock, retract=True, streamed=True)
+        has_news = not (self.table.exists() and raw.isEmpty())
+        self._merge(self._candidates(raw, clock, whole_loads=False), has_news, clock, retract=True, notes={})
 
-    def merge_report(self, since_revision: int) -> DataFrame:
-        """One row that counts what became of the table's keys after a revision."""
+    def merge_report(self, since_version: int) -> DataFrame:
+        """One row that counts what became of the table's keys after a version."""
         return self.table.read().selectExpr(
             f"'{self.model.name}' AS table_name",
-            f"count_if(_state = 'inserted' AND _revision > {since_revision}) AS inserted",
-            f"count_if(_state = 'updated' AND _revision > {since_revision}) AS updated",
-            f"count_if(_state IN ('inserted', 'updated') AND _revision <= {since_revision}) AS unchanged",
+            f"count_if(_state = 'inserted' AND _revision > {since_version}) AS inserted",
+            f"count_if(_state = 'updated' AND _revision > {since_version}) AS updated",
+            f"count_if(_state IN ('inserted', 'updated') AND _revision <= {since_version}) AS unchanged",
             "count_if(_state = 'stale') AS kept",
             "count_if(_state != 'withdrawn') AS row_count",
         )
 
     def _candidates(self, raw: DataFrame, clock: Clock, whole_loads: bool) -> DataFrame:
-        """The newest version of each id in `raw`, as it would be stored in an empty table.
+        """The newest version of each id in `raw`, as it would be stored in an empty table but for its `_revision`.
 
         If `raw` has every row of each load time it touches, a stored version that ties with a candidate was among the
         candidate's rivals and need not be compared again. Otherwise the raw text is kept to settle ties across batches.
@@ -116,63 +108,67 @@ class SilverTable:
         bookkeeping = [
             f"struct({BUSINESS_TIME} AS business_time, _loaded_at AS loaded_at, {text} AS raw_text) AS _version",
             f"IF({model.admits or 'true'}, 'inserted', 'withdrawn') AS _state",
-            f"{self.table.revision().number + 1} AS _revision",
+            "0 AS _revision",
         ]
         return model.clean(newest_versions(raw, model.feed), clock, [F.expr(column) for column in bookkeeping])
 
-    def _merge(self, candidates: DataFrame, clock: Clock, retract: bool, streamed: bool) -> None:
-        keys = [self.model.key]
-        if (outdated := self._outdated(clock, retract)) is not None:
-            # A fresh candidate wins over the stored row of the same version.
-            stored = sync_columns(outdated, candidates.schema).selectExpr("*", "false AS _fresh")
-            contenders = candidates.selectExpr("*", "true AS _fresh").union(stored)
-            candidates = latest_per_key(contenders, keys, ["_version", "_fresh"]).drop("_fresh")
-        self.table.merge(
-            candidates,
-            keys,
-            lambda stored, batch, on: _keep_newest(stored, batch, on, retract),
-            notes={_STREAMED: streamed, _MAY_BE_STALE: bool(self.model.admits) and not retract},
-        )
-
-    def _outdated(self, clock: Clock, retract: bool) -> DataFrame | None:
-        """Candidates for the stored rows that must change although no new version of them has come."""
-        last = self.table.revision()
-        changes = self.model.as_of(clock.today) if self.model.as_of else {}
-        if retract and last.notes.get(_MAY_BE_STALE):
+    def _merge(self, candidates: DataFrame, has_news: bool, clock: Clock, retract: bool, notes: Notes) -> None:
+        last = self.table.adopt_layout(candidates.schema)
+        upkeep = self._due_changes(last.notes, clock, retract)
+        if not has_news and not upkeep:
+            return
+        revision = {"_revision": F.lit(last.number + 1)}
+
+        def decide(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+            news = _newer_rows(stored, batch, keys, retract)
+            if not upkeep:
+                return news
+            differs = F.struct(*upkeep) != F.struct(*(value.alias(name) for name, value in upkeep.items()))
+            outdated = self.table.read().where(differs).selectExpr("*", "false AS _is_news")
+            rows = latest_per_key(outdated.unionByName(news.selectExpr("*", "true AS _is_news")), keys, ["_is_news"])
+            stamps = revision | {"silver_loaded_at": time_literal(clock.run_time)}
+            stamps = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in stamps.items()}
+            return rows.drop("_is_news").withColumns(upkeep | stamps)
+
+        notes = {**notes, _AS_OF: str(clock.today), _MAY_BE_STALE: bool(self.model.admits) and not retract}
+        self.table.merge(candidates.withColumns(revision), [self.model.key], decide, notes)
+
+    def _due_changes(self, notes: Notes, clock: Clock, retract: bool) -> dict[str, Column]:
+        """New values for the columns in which stored rows may be outdated although no new version of them has come."""
+        is_new_day = self.model.as_of and notes.get(_AS_OF) != str(clock.today)
+        changes = self.model.as_of(clock.today) if is_new_day else {}
+        if retract and notes.get(_MAY_BE_STALE):
             changes["_state"] = F.expr("IF(_state = 'stale', 'withdrawn', _state)")
-        if not last.number or not changes:
-            return None
-        differs = F.struct(*changes) != F.struct(*(value.alias(name) for name, value in changes.items()))
-        stamps = {"silver_loaded_at": time_literal(clock.run_time), "_revision": F.lit(last.number + 1)}
-        return self.table.read().where(differs).withColumns(changes | stamps)
+        return changes
 
 
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_state != 'withdrawn'").drop(*_BOOKKEEPING)
 
 
-def _keep_newest(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], retract: bool) -> DataFrame:
-    """Decide per key between the stored row and the candidate. A candidate that changes nothing leaves no trace."""
+def _newer_rows(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], retract: bool) -> DataFrame:
+    """The rows to store for the candidates that change a key's values, state or version. The others leave no trace."""
     values = [name for name in candidates.columns if name not in {*keys, *_BOOKKEEPING}]
     unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in values if name != "silver_loaded_at")
+    same_times = " AND ".join(f"old._version.{time} <=> new._version.{time}" for time in ("business_time", "loaded_at"))
     action = f"""
         CASE
             WHEN old._state IS NULL THEN new._state
-            WHEN new._state IS NULL OR new._version < old._version THEN NULL
+            WHEN new._version < old._version AND NOT ({same_times} AND new._version.raw_text IS NULL) THEN NULL
             WHEN new._state = 'withdrawn' AND old._state = 'withdrawn' THEN NULL
-            WHEN new._state = 'withdrawn' THEN IF({retract}, 'withdrawn', 'stale')
+            WHEN new._state = 'withdrawn' THEN nullif(IF({retract}, 'withdrawn', 'stale'), old._state)
             WHEN old._state = 'withdrawn' THEN 'inserted'
             WHEN old._state = 'stale' OR NOT ({unchanged}) THEN 'updated'
         END
     """
-    pairs = stored.selectExpr(*keys, "struct(*) AS old").join(
-        candidates.selectExpr(*keys, "struct(*) AS new"), list(keys), "full"
+    pairs = candidates.selectExpr(*keys, "struct(*) AS new").join(
+        stored.selectExpr(*keys, "struct(*) AS old"), list(keys), "left"
     )
     decided = pairs.selectExpr("*", f"{action} AS action", "action != 'stale' AS take_new")
-    return decided.selectExpr(
+    return decided.where("action IS NOT NULL OR new._version > old._version").selectExpr(
         *keys,
         *(f"IF(take_new, new.{name}, old.{name}) AS {name}" for name in values),
-        "greatest(old._version, new._version) AS _version",
+        "new._version AS _version",
         "coalesce(action, old._state) AS _state",
         "IF(take_new, new._revision, old._revision) AS _revision",
     )

@@ -1,15 +1,16 @@
 """The stored warehouse and the runs that keep it current."""
 
-from collections.abc import Collection, Sequence
-from datetime import timedelta
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmart.clock import Clock
 from sessionmart.models import gold
 from sessionmart.models.silver import SILVER_MODELS
-from sessionmart.plans.lineage import EVERYTHING, MODELS, SILVER, VIEWS, Relations, layer_of
-from sessionmart.plans.silver_table import DEFAULT_LOOKBACK, SilverTable
+from sessionmart.plans import views
+from sessionmart.plans.lineage import EVERYTHING, MODELS, SILVER, VIEWS, Relations, layer_of, tables_behind
+from sessionmart.plans.silver_table import SilverTable
 from sessionmart.session import in_parallel, scratch_folder
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.folders import Folder
@@ -22,8 +23,8 @@ _BRANCHES = (
     (["stg_participants", "dim_date"],),
 )
 
-# Corrections mostly concern recent loads and sessions, so merges leave the older months of these tables alone.
-_MONTH_OF = {**dict.fromkeys(SILVER, "bronze_loaded_at"), "fact_recording": "started_at"}
+# Recordings are mostly asked for by the day of the session.
+_SORT_BY = {"stg_recordings": "date_key", "fact_recording": "date_key"}
 
 
 class Warehouse:
@@ -33,14 +34,13 @@ class Warehouse:
     therefore simply be started again.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, lookback: timedelta = DEFAULT_LOOKBACK):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
-        self.lookback = lookback
 
-    def table(self, name: str, month_of: str | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The stored table of a relation, or of a history or log kept beside them."""
-        return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", month_of or _MONTH_OF.get(name))
+        return Table(self.spark, f"{self.root}/{layer_of(name)}/{name}", _SORT_BY.get(name))
 
     def silver(self, name: str) -> SilverTable:
         """A silver table with the operations that merge into it and tell what changed."""
@@ -50,9 +50,9 @@ class Warehouse:
         """The current rows of a stored table."""
         return self.silver(name).read() if name in SILVER else self.table(name).read()
 
-    def revisions(self, *names: str) -> dict[str, int]:
-        """The tables' current revision numbers, for a table that follows them to note how far it has come."""
-        return {name: self.table(name).revision().number for name in names}
+    def versions(self, *names: str) -> dict[str, int]:
+        """The tables' current versions, for a table that follows them to note how far it has come."""
+        return {name: self.table(name).revision().version for name in names}
 
     def relations(self, clock: Clock) -> Relations:
         """The stored tables, and the KPI views over them as of `clock`."""
@@ -71,7 +71,8 @@ class Warehouse:
 
         Silver and the fact are merged, dimensions are rebuilt and views are published. By default a merge never
         deletes, so a recording stays even if its newest version is no longer completed. With `retract` it is removed,
-        and the warehouse always equals a rebuild. `full` rebuilds the merged tables from scratch.
+        and the warehouse always equals a rebuild. `full` rebuilds the merged tables from scratch. Views that were
+        published earlier follow the tables, selected or not.
         """
         if unknown := sorted(set(select) - set(MODELS)):
             raise ValueError(f"Unknown relations: {', '.join(unknown)}.")
@@ -81,43 +82,78 @@ class Warehouse:
                 names = [name for name in step if name in select]
                 in_parallel(self.spark, lambda name: self._update(name, bronze, clock, retract, full), names)
 
-        in_parallel(self.spark, write, _BRANCHES)
-        return self.publish(clock, [name for name in VIEWS if name in select])
+        try:
+            in_parallel(self.spark, write, _BRANCHES)
+            return self.publish(clock, [name for name in VIEWS if name in select])
+        finally:
+            self.refresh_views(clock)
 
-    def publish(self, clock: Clock, names: Collection[str] = VIEWS) -> Relations:
-        """Make relations available to `spark.sql` under their names, as views that store no rows."""
-        relations = self.relations(clock)
-        in_parallel(self.spark, lambda name: relations[name].createOrReplaceTempView(name), names)
+    def publish(self, clock: Clock, names: Collection[str] = VIEWS, shared: bool = False) -> Relations:
+        """Make relations available to `spark.sql` under their names, as views that store no rows.
+
+        `shared` views are open to every session of the application, as `global_temp.<name>`. Either kind follows the
+        runs, streams and upkeep of this application from then on.
+        """
+        tables = {table for name in names for table in tables_behind(name)}
+        revisions, relations = self._revisions(tables), self.relations(clock)
+
+        def define(name: str) -> None:
+            read = {table: revisions[table] for table in tables_behind(name)}
+            views.define(self.spark, views.View(name, shared, self.root, clock, read), relations[name])
+
+        in_parallel(self.spark, define, names)
         return relations
 
+    def refresh_views(self, clock: Clock | None = None) -> None:
+        """Publish again every view whose tables have been written since, or whose day is not that of `clock`."""
+        outdated = defaultdict(list)
+        for session, view in views.published(self.spark, self.root):
+            as_of = clock or view.clock
+            if as_of.today != view.clock.today or self._revisions(view.revisions) != view.revisions:
+                outdated[session, as_of, view.shared].append(view.name)
+        for (session, as_of, shared), names in outdated.items():
+            Warehouse(session, self.root).publish(as_of, names, shared)
+
     def stored(self) -> list[str]:
         """The tables that have been written, histories and logs included."""
         names = [name for layer in ("silver", "gold") for name in Folder(self.spark, f"{self.root}/{layer}").names()]
         return [name for name in names if self.table(name).exists()]
 
     def merge_fact(self, clock: Clock, full: bool = False) -> None:
-        """Apply to the fact what changed in `stg_recordings` since the fact last followed it.
+        """Apply to the fact what changed in `stg_recordings` since the fact last followed it, or create it.
 
-        A fact that is missing, or whose model has changed its columns, is rebuilt.
+        If its model has other columns now, the stored rows take them on as they are.
         """
         recordings, fact = self.silver("stg_recordings"), self.table("fact_recording")
-        last = fact.revision()
-        notes = self.revisions("stg_recordings")
-        whole = gold.fact_recording(recordings.read(), clock)
-        if full or not last.has_layout(whole.schema):
-            fact.replace(whole, notes, input_bytes=recordings.table.size())
-        elif last.notes != notes:
-            changes = recordings.changes_since(last.notes["stg_recordings"])
-            fact.replace_keys(changes.keys, gold.fact_recording(changes.after, clock), notes)
+        then, now = fact.revision().notes, self.versions("stg_recordings")
+        if full or not then:
+            fact.replace(gold.fact_recording(recordings.read(), clock), now)
+            return
+        changes = recordings.changes_since(then["stg_recordings"])
+        rows = gold.fact_recording(changes.after, clock)
+        if then == now:
+            fact.adopt_layout(rows.schema)
+        else:
+            fact.replace_keys(changes.keys, rows, now)
+
+    def rebuild_dimension(self, name: str, clock: Clock) -> None:
+        """Overwrite `dim_user` or `dim_studio` from the stored tables, noting which versions of silver it shows."""
+        notes = {}
+        for source in MODELS[name].inputs:
+            notes |= self.versions(source) if source in SILVER else self.table(source).revision().notes
+        self.table(name).replace(self.relations(clock).derive(name), notes)
 
     def _update(self, name: str, bronze: Bronze, clock: Clock, retract: bool, full: bool) -> None:
         if name in SILVER and full:
             self.silver(name).rebuild(bronze, clock)
         elif name in SILVER:
-            self.silver(name).load(bronze, clock, retract, self.lookback)
+            self.silver(name).load(bronze, clock, retract)
         elif name == "fact_recording":
             self.merge_fact(clock, full)
         elif name == "dim_date":
             self.table(name).replace(Relations.from_bronze(bronze, clock)[name])
         else:
-            self.table(name).replace(self.relations(clock).derive(name))
+            self.rebuild_dimension(name, clock)
+
+    def _revisions(self, tables: Iterable[str]) -> dict[str, int]:
+        return {name: self.table(name).revision().number for name in tables}

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.clock import REPORTING_CLOCK, Clock
+from sessionmart.functions.dates import time_literal
 from sessionmart.models.silver import stg_participants
 from sessionmart.operators.merge import with_change, with_presence
 from sessionmart.plans import builds
 from sessionmart.plans.history import snapshot_users
-from sessionmart.plans.lineage import GOLD, SILVER, with_upstream
+from sessionmart.plans.lineage import GOLD, SILVER, VIEWS, with_upstream
+from sessionmart.plans.upkeep import tidy_up
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.session import materialize
 from sessionmart.sources.bronze import Bronze
@@ -70,13 +72,37 @@ def warehouse_refresh(
     return builds.build(Warehouse(spark, warehouse.root), bronze, clock, retract=True).relations["kpi_user_engagement"]
 
 
+def warehouse_upkeep(
+    spark: SparkSession,
+    source: str,
+    earlier_runs: Sequence[date] = (date(2026, 5, 1), LAST_MONTH),
+    clock: Clock = REPORTING_CLOCK,
+) -> DataFrame:
+    """Replay some refreshes, tidy up and refresh again. Every relation is measured before, after and at the end."""
+    warehouse, bronze = Warehouse(spark), Bronze(spark, source)
+
+    def measured(stage: str) -> DataFrame:
+        relations = warehouse.relations(clock)
+        relations.update({name: spark.table(name) for name in VIEWS})
+        figures = builds.inventory(spark, relations)
+        return figures.select(F.lit(stage).alias("stage"), "table_name", "row_count", "control_total")
+
+    for day in earlier_runs:
+        warehouse.run(bronze.before(day), Clock.on(day), retract=True)
+    before = measured("before")
+    tidy_up(warehouse)
+    after = measured("after")
+    warehouse.run(bronze, clock, retract=True)
+    return before.union(after).union(measured("refreshed"))
+
+
 def silver_layer_run(
     spark: SparkSession, source: str, earlier_run: date = LAST_MONTH, clock: Clock = REPORTING_CLOCK
 ) -> DataFrame:
     """Run only silver over the tables of an earlier run, and count what each of the five merges changed."""
     warehouse, bronze = Warehouse(spark), Bronze(spark, source)
     warehouse.run(bronze.before(earlier_run), Clock.on(earlier_run), SILVER)
-    before = warehouse.revisions(*SILVER)
+    before = warehouse.versions(*SILVER)
     warehouse.run(bronze, clock, SILVER)
     return reduce(DataFrame.union, (warehouse.silver(name).merge_report(before[name]) for name in SILVER))
 
@@ -118,10 +144,11 @@ def participant_merge(
     spark: SparkSession, source: str, batch_from: date = NEW_YEAR, clock: Clock = REPORTING_CLOCK
 ) -> DataFrame:
     """Upsert the participants loaded from a day on into a table of the earlier ones, and tell what became of each."""
-    bronze, bridge = Bronze(spark, source), Warehouse(spark).table("participant_bridge", month_of="bronze_loaded_at")
+    bronze, bridge = Bronze(spark, source), Warehouse(spark).table("participant_bridge")
     bridge.merge(stg_participants(bronze.before(batch_from).read(PARTICIPANTS), clock), ["participant_sk"])
     before = bridge.read()
-    batch = materialize(stg_participants(bronze.read(PARTICIPANTS, since=batch_from), clock))
+    later = bronze.read(PARTICIPANTS).where(F.col("_loaded_at") >= time_literal(batch_from))
+    batch = materialize(stg_participants(later, clock))
     bridge.merge(batch, ["participant_sk"])
     return (
         with_presence(bridge.read(), "participant_sk", was_stored=before, was_merged=batch)

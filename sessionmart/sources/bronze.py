@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -9,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.functions.dates import time_literal
+from sessionmart.functions.dates import on_days, time_literal
 from sessionmart.sources.feeds import Feed
 from sessionmart.sources.folders import Folder
 from sessionmart.sources.landing import Landing
@@ -37,7 +38,7 @@ CALENDAR_TYPES = {
 class Bronze:
     """The tables `raw_<feed>.parquet` under `root`, each a file or a folder. They are only ever read.
 
-    If a folder is partitioned by `load_date`, the day of `_loaded_at`, incremental runs skip the old days unopened.
+    If a folder is partitioned by `load_date`, the day of `_loaded_at`, reading some days leaves the others unopened.
     Rows that this library landed itself are read with them if `landing` is given; the tables may then be missing.
     """
 
@@ -50,22 +51,22 @@ class Bronze:
         """Bronze as it stood just before a day or moment, for backfills and replays."""
         return replace(self, loaded_before=moment)
 
-    def read(self, feed: Feed, since: date | None = None) -> DataFrame:
-        """The feed's rows in its declared schema; with `since`, only those loaded then or later."""
-        parts = [self._read_given(feed, since)] if self._is_given(feed) else []
+    def read(self, feed: Feed, days: Collection[str] | None = None) -> DataFrame:
+        """The feed's rows in its declared schema; with `days`, only those loaded on these ISO dates."""
+        parts = [self._read_given(feed, days)] if self._is_given(feed) else []
         if self.landing:
-            parts.append(self.landing.rows(feed, since))
+            parts.append(self.landing.rows(feed, days))
         rows = reduce(DataFrame.unionByName, parts)
-        if since:
-            rows = rows.where(F.col("_loaded_at") >= time_literal(since))
+        if days is not None:
+            rows = rows.where(on_days("_loaded_at", map(date.fromisoformat, days)))
         if self.loaded_before:
             rows = rows.where(F.col("_loaded_at") < time_literal(self.loaded_before))
         return rows
 
-    def size(self, feed: Feed) -> int:
-        """Bytes that the feed takes up."""
-        given = Folder(self.spark, self.path(feed.table)).size() if self._is_given(feed) else 0
-        return given + (self.landing.table(feed).size() if self.landing else 0)
+    def rows_per_day(self, feed: Feed) -> dict[str, int]:
+        """How many rows were loaded on each day, by ISO date. Only the column of load times is read."""
+        days = self.read(feed).groupBy(F.col("_loaded_at").cast("date")).count()
+        return {day.isoformat(): rows for day, rows in sorted(days.collect())}
 
     def watched_paths(self, feed: Feed) -> list[str]:
         """Where new Parquet files of the feed appear, for a stream to watch."""
@@ -86,9 +87,9 @@ class Bronze:
     def _is_given(self, feed: Feed) -> bool:
         return self.landing is None or Folder(self.spark, self.root).has(f"{feed.table}.parquet")
 
-    def _read_given(self, feed: Feed, since: date | None) -> DataFrame:
+    def _read_given(self, feed: Feed, days: Collection[str] | None) -> DataFrame:
         rows = self.spark.read.schema(feed.schema).parquet(self.path(feed.table))
         partitioned_by = rows.columns[len(feed.schema) :]
-        if since and LOAD_DATE in partitioned_by:
-            rows = rows.where(F.col(LOAD_DATE) >= time_literal(since).cast("date"))
+        if days is not None and LOAD_DATE in partitioned_by:
+            rows = rows.where(F.col(LOAD_DATE).cast("string").isin(list(days)))
         return rows.drop(*partitioned_by) if partitioned_by else rows

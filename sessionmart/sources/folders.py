@@ -34,6 +34,10 @@ class Folder:
         """Bytes in the folder and below it."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for a folder that this process has made."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
         try:

@@ -1,6 +1,6 @@
 """Append delivered files to bronze as unchanged text, once per file."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 from functools import cache, reduce
 
@@ -11,7 +11,7 @@ from sessionmart.clock import Clock
 from sessionmart.functions.dates import time_literal
 from sessionmart.functions.records import csv_fields, json_fields
 from sessionmart.operators.lookup import lookup
-from sessionmart.session import in_parallel
+from sessionmart.session import in_parallel, scratch_table
 from sessionmart.sources.feeds import FEEDS, Feed
 from sessionmart.sources.seeds import literal_table
 from sessionmart.sources.table import Table
@@ -36,13 +36,17 @@ class Landing:
 
     def land(self, lines: DataFrame, clock: Clock, feeds: Sequence[Feed] = FEEDS) -> None:
         """Land the first delivery of every file in `lines` whose name is new. A bad line never stops its file."""
-        in_parallel(self.spark, lambda feed: self._land_feed(feed, lines, clock), feeds)
-
-    def rows(self, feed: Feed, since: date | None = None) -> DataFrame:
-        """The feed's bronze rows; with `since`, those loaded from that day on."""
-        first = _partition_of(since or date.min)
-        days = [name for name in self.table(feed).revision().folders if name.startswith(_LOADED_ON) and name >= first]
-        return self._read(feed, days).select(*feed.schema.names)
+        wanted = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
+        wanted = wanted.withColumnRenamed("object_key", "_filename")
+        # Stored, the list of files has a known size, so lines are filtered by it without a shuffle while it is small.
+        arrivals = scratch_table(wanted.select("feed", *_DELIVERY).distinct(), "arrivals")
+        in_parallel(self.spark, lambda feed: self._land_feed(feed, wanted, arrivals, clock), feeds)
+
+    def rows(self, feed: Feed, days: Container[str] | None = None) -> DataFrame:
+        """The feed's bronze rows; with `days`, those loaded on these ISO dates."""
+        loaded = [name for name in self.table(feed).revision().folders if name.startswith(_LOADED_ON)]
+        wanted = [name for name in loaded if days is None or name.removeprefix(_LOADED_ON) in days]
+        return self._read(feed, wanted).select(*feed.schema.names)
 
     def rejected(self, feed: Feed) -> DataFrame:
         """The lines that could not be read, with their file and position."""
@@ -83,11 +87,9 @@ class Landing:
         schema = feed.schema.add("delivered_at", "timestamp_ntz").add("line_no", "long").add("rejected_text", "string")
         return literal_table(self.spark, [], schema)
 
-    def _land_feed(self, feed: Feed, all_lines: DataFrame, clock: Clock) -> None:
-        lines = all_lines.where(F.col("feed") == feed.name).selectExpr(
-            "object_key AS _filename", "delivered_at", "line_no", "line_text"
-        )
-        arrivals = lines.select(*_DELIVERY).distinct()
+    def _land_feed(self, feed: Feed, all_lines: DataFrame, all_arrivals: DataFrame, clock: Clock) -> None:
+        lines = all_lines.where(F.col("feed") == feed.name).select(*_DELIVERY, "line_no", "line_text")
+        arrivals = all_arrivals.where(F.col("feed") == feed.name).select(*_DELIVERY)
         first_arrivals = arrivals.groupBy("_filename").agg(F.min("delivered_at").alias("delivered_at"))
         table = self.table(feed)
         if table.exists():
@@ -99,7 +101,8 @@ class Landing:
         if feed.file_format == "csv":
             records = records.where("line_no != 1")
         entries = (
-            lookup(records.distinct(), first_arrivals, _DELIVERY, "left_semi")
+            lookup(records, first_arrivals, _DELIVERY, "left_semi")
+            .distinct()
             .withColumn("fields", _fields(feed))
             .selectExpr(
                 *(f"fields[{position}] AS {name}" for position, name in enumerate(feed.columns)),

@@ -1,8 +1,8 @@
 """Parquet tables that can be changed while they are being read.
 
 Overwriting a Parquet folder in place shows readers a half-written table, and loses it if the job fails. So every write
-goes to a new folder and then records, in one small file, which folders make up the new revision. Nothing is deleted
-here; `Table.unused_folders` tells a retention job what may go.
+goes to a new folder and then records, in one small file, which folders make up the new revision. A merge writes only
+the rows that change, as a change set that readers apply. `Table.compact` folds those in when asked to.
 """
 
 from __future__ import annotations
@@ -10,136 +10,170 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Callable, Container, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionmart.functions.dates import year_month
 from sessionmart.operators.lookup import lookup
-from sessionmart.operators.merge import same_layout, sync_columns, upsert
+from sessionmart.operators.merge import CHANGE_FIELDS, apply_changes, change_set, changed_rows, same_layout, sync_columns
 from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
 
-# A table is partitioned by month once it, or the input it is made from, has reached this size.
-PARTITION_BYTES_SETTING = "spark.sessionmart.table.partitionFromBytes"
-DEFAULT_PARTITION_BYTES = 8 * 1024**3
+COMPACTED_FILE_BYTES = 128 * 1024**2
 
 _PART = "_part"
 _UNPARTITIONED = ""
 
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-Notes = Mapping[str, int | str]
+# The folders that this process has written, by their unique names. No others are ever removed.
+_own_writes: set[str] = set()
+
+Decide = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Revision:
-    """One state of a table. Number 0 is a table that was never written."""
+    """One state of a table. Number 0 is a table that was never written.
+
+    `version` is the number of the revision in which the rows last changed; new notes and compaction leave it alone.
+    `changes` are the folders of the change sets, which replace rows by `keys`.
+    """
 
     number: int = 0
+    version: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, int | str] = field(default_factory=dict)
+    changes: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    is_compact: bool = False
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def is_partitioned(self) -> bool:
-        return bool(self.folders) and _UNPARTITIONED not in self.folders
-
-    def has_layout(self, schema: StructType) -> bool:
-        return self.schema is not None and same_layout(StructType.fromJson(self.schema), schema)
+    def all_folders(self) -> list[str]:
+        return [folder for folders in self.folders.values() for folder in folders] + self.changes
 
 
 class Table:
-    """A stored table with one writer at a time and any number of readers.
+    """A stored table with one writer at a time and any number of readers. It is kept either by merges or by appends.
 
-    `month_of` names a time column. Once the table is large it is partitioned by that column's month, and a merge
-    rewrites only the months it touches. Each write can carry `notes`, such as how far its input was read; they become
-    visible together with its rows, which makes a repeated job harmless.
+    Files are sorted by `sort_by`, so that filters on it skip most of them. Each write can carry `notes`, such as how far
+    its input was read; they become visible together with its rows, which makes a repeated job harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month_of: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
         self.spark = spark
         self.path = path
-        self._month_of = month_of
+        self._sort_by = sort_by
         self._log = Folder(spark, f"{path}/_revisions")
 
     def revision(self, number: int | None = None) -> Revision:
         """The given revision, or the newest."""
         if number is None:
             number = self._newest_number()
-        return Revision(**json.loads(self._log.read_text(_log_name(number)))) if number else Revision()
+        if not number:
+            return Revision()
+        return Revision(**{"version": number, **json.loads(self._log.read_text(_log_name(number)))})
 
     def exists(self) -> bool:
         return self._log.has(_log_name(1))
 
-    def read(self, revision: int | None = None, partitions: Container[str] | None = None) -> DataFrame:
-        """The rows of a revision, optionally of some partitions only. Later writes do not affect the result."""
-        return self._read(self.revision(revision), partitions)
+    def read(self, version: int | None = None, partitions: Container[str] | None = None) -> DataFrame:
+        """The rows of a version, optionally of some partitions only. Later writes do not affect the result."""
+        return self._read(self.revision() if version is None else self._last_with(version), partitions)
 
     def partition_pattern(self, names: str) -> str:
         """A glob for every folder ever written, whether or not it is in use, of the partitions that match `names`."""
         return f"{self.path}/*/{_PART}={names}"
 
-    def size(self) -> int:
-        """Bytes in the newest revision."""
-        return self._size(self.revision())
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None, input_bytes: int = 0) -> None:
-        """Make `rows` the whole table. `input_bytes`, the size of what they come from, helps to choose the layout."""
-        self._write_whole(self.revision(), rows, notes, input_bytes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._add_rows(self.revision(), rows, {}, notes)
 
     def append(self, rows: DataFrame, partition: Column | None = None, notes: Notes | None = None) -> None:
         """Add rows, each to the partition that the expression names."""
         last = self.revision()
-        self._write(last, rows if partition is None else rows.withColumn(_PART, partition), last.folders, notes)
+        if last.changes:
+            raise ValueError(f"The table at {self.path} is kept by merges.")
+        self._add_rows(last, rows if partition is None else rows.withColumn(_PART, partition), last.folders, notes)
+
+    def adopt_layout(self, layout: StructType) -> Revision:
+        """Add, drop and retype columns to match `layout`, keeping every row. Returns the newest revision."""
+        last = self.revision()
+        if not last.number or same_layout(StructType.fromJson(last.schema), layout):
+            return last
+        self._add_rows(last, sync_columns(self._read(last), layout), {}, notes=None)
+        return self.revision()
 
     def merge(
-        self, batch: DataFrame, keys: Sequence[str], combine: Combine = upsert, notes: Notes | None = None
+        self, batch: DataFrame, keys: Sequence[str], decide: Decide = changed_rows, notes: Notes | None = None
     ) -> None:
-        """Store `combine(stored, batch, keys)`, which must leave alone the rows whose key is not in the batch.
+        """Upsert the rows that `decide` makes of the stored rows with the batch's keys and of the batch.
 
         The batch has one row per key. It creates a missing table, and an existing one takes on its layout.
         """
-        last = self.revision()
-        if self._can_rewrite_months(last, batch):
-            batch = scratch_table(batch, "batch")
-            self._rewrite_months(last, batch.select(*keys), batch, combine, notes)
+        last = self.adopt_layout(batch.schema)
+        if not last.number:
+            self._add_rows(last, batch, {}, notes)
             return
+        # Once the batch is stored Spark knows its size, and need not shuffle the table to join a small one.
+        batch = scratch_table(batch, "batch")
+        matched = lookup(self._read(last), batch.select(*keys), keys, "left_semi").select(*batch.columns)
+        self._add_changes(last, change_set(last.number + 1, decide(matched, batch, keys)), keys, notes)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+        """Put each row in place of the stored one with its key, if any, without looking at the table."""
+        last = self.adopt_layout(rows.schema)
         if last.number:
-            batch = combine(sync_columns(self._read(last), batch.schema), batch, keys)
-        self._write_whole(last, batch, notes)
+            self._add_changes(last, change_set(last.number + 1, rows), keys, notes)
+        else:
+            self._add_rows(last, rows, {}, notes)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """As one change, drop the stored rows that match a row of `keys`, which are distinct, and add `rows`."""
-        last = self.revision()
-        if self._can_rewrite_months(last, rows):
-            keys, rows = scratch_table(keys, "keys"), scratch_table(rows, "batch")
-            self._rewrite_months(last, keys, rows, lambda _stored, new, _keys: new, notes)
-            return
+        last = self.adopt_layout(rows.schema)
         if last.number:
-            stored = sync_columns(self._read(last), rows.schema)
-            rows = rows.unionByName(lookup(stored, keys, keys.columns, "left_anti"))
-        self._write_whole(last, rows, notes)
+            self._add_changes(last, change_set(last.number + 1, rows, keys), keys.columns, notes)
+        else:
+            self._add_rows(last, rows, {}, notes)
 
     def compact(self) -> None:
-        """Gather each partition that several appends have added to into one folder. No row changes."""
-        for name in [name for name, folders in self.revision().folders.items() if len(folders) > 1]:
+        """Fold in the change sets and combine small files, or those of each partition that was appended to again.
+
+        No row and no note changes, and doing it twice writes nothing more.
+        """
+        for name in self.revision().folders:
             last = self.revision()
-            kept = {other: folders for other, folders in last.folders.items() if other != name}
+            folders = last.folders[name] + last.changes
+            if last.is_compact or (name != _UNPARTITIONED and len(folders) == 1):
+                continue
+            files = 1 + sum(self._folder(folder).size() for folder in folders) // COMPACTED_FILE_BYTES
             rows = self._read(last, {name})
-            self._write(last, rows.withColumn(_PART, F.lit(name)) if last.is_partitioned else rows, kept, notes=None)
-
-    def unused_folders(self, keep_revisions: int) -> list[str]:
-        """The folders that none of the last few revisions reads. Ask only while nothing is writing the table."""
-        if keep_revisions < 1:
-            raise ValueError("At least the newest revision must be kept.")
-        recent = [self.revision(number) for number in range(self._newest_number(), 0, -1)[:keep_revisions]]
-        used = {folder for revision in recent for folders in revision.folders.values() for folder in folders}
+            rows = rows.repartitionByRange(files, self._sort_by, *last.keys) if self._sort_by else rows.coalesce(files)
+            added = self._write(last, rows if name == _UNPARTITIONED else rows.withColumn(_PART, F.lit(name)))
+            gathered = last.folders | {name: [added[name]]}
+            self._commit(last, None, folders=gathered, changes=[], is_compact=name == _UNPARTITIONED)
+
+    def unused_folders(self, keep_versions: Collection[int] = ()) -> list[str]:
+        """The folders that neither the newest version nor the given ones read. Ask only while nothing is writing."""
+        kept = [self.revision(), *map(self._last_with, keep_versions)]
+        used = {folder for revision in kept for folder in revision.all_folders}
         writes = [name for name in Folder(self.spark, self.path).names() if not name.startswith(("_", "."))]
         written = [folder for write in writes for folder in self._partition_folders(write).values() or [write]]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        return [folder for folder in written if folder not in used]
+
+    def free_space(self, keep_versions: Collection[int] = ()) -> list[str]:
+        """Remove the unused folders that this process wrote. Returns the paths of the others, for a retention job."""
+        left = []
+        for folder in self.unused_folders(keep_versions):
+            if folder.partition("/")[0] in _own_writes:
+                self._folder(folder).remove()
+            else:
+                left.append(f"{self.path}/{folder}")
+        return left
 
     def _newest_number(self) -> int:
         """Revisions are numbered without gaps, so bisection finds the last without listing a long-running stream's."""
@@ -148,71 +182,63 @@ class Table:
             beyond *= 2
         return bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda n: not self._log.has(_log_name(n))) - 1
 
+    def _last_with(self, version: int) -> Revision:
+        """The last revision that holds a version's rows; it has their most compact files."""
+        numbers = range(self._newest_number() + 1)
+        return self.revision(bisect(numbers, version, lo=version, key=lambda n: self.revision(n).version) - 1)
+
     def _read(self, revision: Revision, partitions: Container[str] | None = None) -> DataFrame:
         if not revision.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in revision.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(revision.schema)).parquet(*paths)
-
-    def _month(self) -> Column:
-        return F.coalesce(year_month(self._month_of), F.lit("undated"))
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a quiet month into few files and spreads a busy one over many tasks."""
-        return rows.withColumn(_PART, self._month()).hint("rebalance", _PART)
-
-    def _size(self, revision: Revision) -> int:
-        names = [name for folders in revision.folders.values() for name in folders]
-        return sum(Folder(self.spark, f"{self.path}/{name}").size() for name in names)
-
-    def _write_whole(self, last: Revision, rows: DataFrame, notes: Notes | None, input_bytes: int = 0) -> None:
-        limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
-        if self._month_of and (last.is_partitioned or max(input_bytes, self._size(last)) >= limit):
-            rows = self._by_month(rows)
-        self._write(last, rows, kept={}, notes=notes)
-
-    def _can_rewrite_months(self, last: Revision, rows: DataFrame) -> bool:
-        return self._month_of is not None and last.is_partitioned and last.has_layout(rows.schema)
-
-    def _rewrite_months(
-        self, last: Revision, keys: DataFrame, rows: DataFrame, combine: Combine, notes: Notes | None
-    ) -> None:
-        """Rewrite the months that hold one of the keys or receive a row; the others keep their files.
-
-        `keys` and `rows` should be stored, so that Spark knows their size and need not shuffle the table to join a few.
-        """
-        names = keys.columns
-        holding = lookup(self._read(last), keys, names, "left_semi").select(self._month())
-        # One row per month, however many rows change.
-        touched = {month for (month,) in holding.union(rows.select(self._month())).distinct().collect()}
-        stored = self._read(last, touched)
-        combined = combine(lookup(stored, keys, names, "left_semi").select(*rows.columns), rows, names)
-        rewritten = combined.unionByName(lookup(stored, keys, names, "left_anti"))
-        kept = {month: folders for month, folders in last.folders.items() if month not in touched}
-        self._write(last, self._by_month(rewritten), kept, notes)
-
-    def _write(self, last: Revision, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
-        """Write the rows, by partition if they name one, and make them and the `kept` folders the next revision."""
-        number = last.number + 1
-        write = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        if _PART in rows.columns:
-            rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
-            added = self._partition_folders(write)
-        else:
-            rows.write.parquet(f"{self.path}/{write}")
-            added = {_UNPARTITIONED: write}
-        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}
-        schema = StructType([column for column in rows.schema if column.name != _PART])
-        revision = Revision(number, schema.jsonValue(), folders, {**last.notes, **(notes or {})})
-        self._log.create_text(_log_name(number), json.dumps(asdict(revision)))
+        schema = StructType.fromJson(revision.schema)
+        wanted = [folders for name, folders in revision.folders.items() if partitions is None or name in partitions]
+        rows = self._scan([folder for folders in wanted for folder in folders], schema)
+        if not revision.changes:
+            return rows
+        return apply_changes(rows, self._scan(revision.changes, StructType([*schema, *CHANGE_FIELDS])), revision.keys)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _add_rows(self, last: Revision, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
+        """Make the rows and the `kept` folders the next revision."""
+        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in self._write(last, rows).items()}
+        schema = StructType([column for column in rows.schema if column.name != _PART]).jsonValue()
+        self._commit(last, notes, version=last.number + 1, schema=schema, folders=folders, changes=[], is_compact=False)
+
+    def _add_changes(self, last: Revision, changes: DataFrame, keys: Sequence[str], notes: Notes | None) -> None:
+        """Add a change set. An empty one leaves nothing behind but the notes."""
+        if last.changes and last.keys != list(keys):
+            raise ValueError(f"The table at {self.path} has changes by {', '.join(last.keys)}; compact it first.")
+        folder = self._write(last, changes)[_UNPARTITIONED]
+        if not self._scan([folder], StructType(CHANGE_FIELDS)).isEmpty():
+            added = [*last.changes, folder]
+            self._commit(last, notes, version=last.number + 1, changes=added, keys=list(keys), is_compact=False)
+            return
+        self._folder(folder).remove()
+        if last.notes | dict(notes or {}) != last.notes:
+            self._commit(last, notes)
+
+    def _write(self, last: Revision, rows: DataFrame) -> dict[str, str]:
+        """Write the rows to a new folder, by partition if they name one. Returns each partition's folder."""
+        write = f"{last.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        _own_writes.add(write)
+        writer = (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write
+        if _PART not in rows.columns:
+            writer.parquet(f"{self.path}/{write}")
+            return {_UNPARTITIONED: write}
+        writer.partitionBy(_PART).parquet(f"{self.path}/{write}")
+        return self._partition_folders(write)
+
+    def _commit(self, last: Revision, notes: Notes | None, **changed: Any) -> None:
+        revision = replace(last, number=last.number + 1, notes=last.notes | dict(notes or {}), **changed)
+        self._log.create_text(_log_name(revision.number), json.dumps(asdict(revision)))
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
+        names = self._folder(write).names()
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")}
 
 

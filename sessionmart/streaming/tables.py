@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmart.clock import Clock
-from sessionmart.models.history import PLAN_VERSION_KEY, plan_history, plan_versions, settle_versions
+from sessionmart.models.history import PLAN_VERSION_KEY, plan_history, plan_versions, preferred_versions
 from sessionmart.operators.lookup import lookup
-from sessionmart.plans import live_kpis
+from sessionmart.plans import live_dimensions, live_kpis
 from sessionmart.plans.history import PLAN_HISTORY
 from sessionmart.plans.lineage import SILVER
 from sessionmart.plans.silver_table import SilverTable
 from sessionmart.plans.warehouse import Warehouse
-from sessionmart.session import in_parallel
+from sessionmart.session import in_parallel, scratch_table
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.feeds import USERS
 from sessionmart.streaming.runner import CATCH_UP, Pace
@@ -24,16 +24,18 @@ PLAN_VERSIONS = "user_plan_versions"
 
 
 class Follower(NamedTuple):
-    """A table that `update` brings level with some silver tables."""
+    """A table that `update` brings level with its inputs: silver tables, or followers that read only silver."""
 
     inputs: tuple[str, ...]
     update: Callable[[Warehouse, Clock], None]
 
 
 FOLLOWERS = {
+    "dim_user": Follower(live_dimensions.ACCOUNT_TABLES, live_dimensions.update_users),
+    "dim_studio": Follower(("stg_studios", "dim_user"), live_dimensions.update_studios),
     "fact_recording": Follower(("stg_recordings",), Warehouse.merge_fact),
     live_kpis.LIVE_MONTHLY_ACTIVITY: Follower(("stg_recordings",), live_kpis.update_monthly_activity),
-    live_kpis.LIVE_MRR_SUMMARY: Follower(("stg_users", "stg_subscriptions"), live_kpis.update_mrr_summary),
+    live_kpis.LIVE_MRR_SUMMARY: Follower(live_dimensions.ACCOUNT_TABLES, live_kpis.update_mrr_summary),
 }
 LIVE_TABLES = (*SILVER, *FOLLOWERS)
 
@@ -43,25 +45,34 @@ def stream_tables(
 ) -> StreamingQuery:
     """Keep any of `LIVE_TABLES` equal to a rebuild over all rows seen, in whatever order those come.
 
-    The silver tables that they need are kept too, and recordings that turn out not to be completed are retracted. The
-    feeds advance independently but run in one query, so every table has a single writer. Tables change only when a
-    batch arrives, so that is also when subscriptions expire.
+    The tables that they need are kept too, and recordings that turn out not to be completed are retracted. The feeds
+    advance independently but run in one query, so every table has a single writer. Tables are brought level with
+    stored silver at the start. After that they change, and published views with them, only when a batch arrives, so
+    that is also when subscriptions expire.
     """
     if unknown := sorted(set(names) - set(LIVE_TABLES)):
         raise ValueError(f"These cannot be kept by this stream: {', '.join(unknown)}.")
-    followers = [follower for name, follower in FOLLOWERS.items() if name in names]
-    needed = set(names).union(*(follower.inputs for follower in followers))
+    needed = _with_inputs(names)
+    followers = [follower for name, follower in FOLLOWERS.items() if name in needed]
+    first = [follower for follower in followers if set(follower.inputs) <= set(SILVER)]
     silver_tables = [warehouse.silver(name) for name in SILVER if name in needed]
     feeds = [silver.model.feed for silver in silver_tables]
 
+    def follow(clock: Clock) -> None:
+        for step in (first, [follower for follower in followers if follower not in first]):
+            in_parallel(warehouse.spark, lambda follower: follower.update(warehouse, clock), step)
+        warehouse.refresh_views(clock)
+
     def apply(batch: DataFrame, clock: Clock) -> None:
         def absorb(silver: SilverTable) -> None:
             feed = silver.model.feed
             silver.absorb(batch.where(F.col("table_name") == feed.table).select(*feed.schema.names), clock)
 
         in_parallel(warehouse.spark, absorb, silver_tables)
-        in_parallel(warehouse.spark, lambda follower: follower.update(warehouse, clock), followers)
+        follow(clock)
 
+    if all(silver.table.exists() for silver in silver_tables):
+        follow(pace.clock or Clock.now())
     job = "-".join(feed.name for feed in feeds)
     return pace.start(pace.read_together(bronze, feeds), warehouse.root, job, apply)
 
@@ -72,13 +83,17 @@ def stream_plan_history(warehouse: Warehouse, bronze: Bronze, pace: Pace = CATCH
     A late version can split, shift or join closed periods, so every version is kept, and the periods of the users in a
     batch are worked out again from theirs.
     """
-    versions = warehouse.table(PLAN_VERSIONS, month_of="updated_at")
-    history = warehouse.table(PLAN_HISTORY, month_of="valid_from")
+    versions, history = warehouse.table(PLAN_VERSIONS), warehouse.table(PLAN_HISTORY)
 
     def apply(batch: DataFrame, _clock: Clock) -> None:
-        arrived = plan_versions(batch)
-        versions.merge(arrived, PLAN_VERSION_KEY, lambda stored, new, _keys: settle_versions(stored.unionByName(new)))
+        arrived = scratch_table(plan_versions(batch), "versions")
+        versions.merge(arrived, PLAN_VERSION_KEY, preferred_versions)
         users = arrived.select("user_sk").distinct()
         history.replace_keys(users, plan_history(lookup(versions.read(), users, ["user_sk"], "left_semi")))
+        warehouse.refresh_views()
 
     return pace.start(pace.read(bronze, USERS), warehouse.root, PLAN_HISTORY, apply)
+
+
+def _with_inputs(names: Collection[str]) -> set[str]:
+    return set(names).union(*(_with_inputs(FOLLOWERS[name].inputs) for name in names if name in FOLLOWERS))

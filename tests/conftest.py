@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from sessionmart import build_session
-from sessionmart.sources.table import PARTITION_BYTES_SETTING
 from tests import messy_feeds
 from tests.support import write_source
 
@@ -28,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,17 +40,3 @@ def messy_source(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def partitioning_spark(spark):
-    """A session in which even the smallest table is stored the way a large one is: partitioned by month."""
-    session = spark.newSession()
-    session.conf.set(PARTITION_BYTES_SETTING, "0")
-    return session
-
-
-@pytest.fixture(params=["spark", "partitioning_spark"], ids=["whole", "by_month"])
-def either_spark(request):
-    """Runs a test once for each way of storing tables."""
-    return request.getfixturevalue(request.param)

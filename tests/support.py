@@ -10,10 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from sessionmart.plans.builds import AUDIT_COLUMNS
 from sessionmart.sources.feeds import FEEDS, Feed
 
-AUDIT_COLUMNS = ("silver_loaded_at", "gold_loaded_at", "dwh_updated_at")
-
 _LINES = pa.schema(
     {
         "object_key": pa.string(),

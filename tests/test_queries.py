@@ -29,6 +29,7 @@ STATED_QUERIES = {
     runs.warehouse_gated_build: "warehouse_gated_build",
     runs.warehouse_incremental_run: "warehouse_incremental_run",
     runs.warehouse_refresh: "kpi_user_engagement",
+    runs.warehouse_upkeep: "warehouse_upkeep",
     runs.silver_layer_run: "silver_layer_run",
     runs.gold_layer_run: "gold_layer_run",
     runs.fact_incremental_merge: "fact_incremental_merge",

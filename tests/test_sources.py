@@ -73,7 +73,8 @@ def test_bronze_joins_given_and_landed_rows_and_cuts_by_load_time(spark, tmp_pat
     landing = Landing(spark, str(tmp_path / "bronze"))
     landing.land(lines_table(spark, tmp_path, delivery("users/a", ['{"raw_id":"landed"}'])), REPORTING_CLOCK, [USERS])
     bronze = Bronze(spark, source, landing)
-    assert rows_of(bronze.read(USERS, since=date(2026, 6, 1)), "raw_id") == bag(("new",), ("landed",))
+    assert bronze.rows_per_day(USERS) == {"2026-01-01": 1, "2026-06-01": 1, "2026-07-01": 1}
+    assert rows_of(bronze.read(USERS, ["2026-06-01", "2026-07-01"]), "raw_id") == bag(("new",), ("landed",))
     assert rows_of(bronze.before(date(2026, 6, 1)).read(USERS), "raw_id") == bag(("old",))
     assert rows_of(Bronze(spark, str(tmp_path / "none"), landing).read(USERS), "raw_id") == bag(("landed",))
 
@@ -85,7 +86,7 @@ def test_old_load_days_are_not_opened(spark, tmp_path):
     # A made-up broken file: reading it would fail the query.
     (folder / "load_date=2026-05-31").mkdir()
     (folder / "load_date=2026-05-31/part-0.parquet").write_text("not Parquet")
-    recent = Bronze(spark, str(tmp_path)).read(USERS, since=datetime(2026, 6, 1, 7))
+    recent = Bronze(spark, str(tmp_path)).read(USERS, ["2026-06-01"])
     assert rows_of(recent) == rows_of(raw)
 
 
@@ -99,6 +100,13 @@ def test_seed_types_are_declared_not_guessed(spark, tmp_path):
         with_declared_types(text, {"year": "int"})
 
 
+def test_seed_text_stays_unchanged(spark, tmp_path):
+    (tmp_path / "seed.csv").write_bytes(b'key,name\n1,""\n2,\n3,"two\nlines"\n4," a ""b"" "\n5,"c\r\nd"\n')
+    assert rows_of(read_seed(spark, str(tmp_path / "seed.csv"))) == bag(
+        ("1", ""), ("2", None), ("3", "two\nlines"), ("4", ' a "b" '), ("5", "c\r\nd")
+    )
+
+
 def test_loaded_and_generated_calendars_equal_the_seed(spark, data_dir):
     source = data_dir / "sf0.001"
     assert_matches_sql(dim_date(Bronze(spark, str(source)).calendar()), source, statement("dim_date"))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from sessionmart import Bronze, Landing, Warehouse
 from sessionmart.clock import REPORTING_CLOCK
 from sessionmart.plans.history import PLAN_HISTORY
-from sessionmart.plans.live_kpis import LIVE_MONTHLY_ACTIVITY, LIVE_MRR_SUMMARY
+from sessionmart.plans.live_kpis import LIVE_MONTHLY_ACTIVITY, LIVE_MRR_SUMMARY, update_monthly_activity
 from sessionmart.queries.specs import statement
 from sessionmart.sources.feeds import FEEDS, RECORDINGS, SUBSCRIPTIONS, USERS
 from sessionmart.sources.table import Table
@@ -16,7 +16,7 @@ from sessionmart.streaming import monitoring, tables
 from sessionmart.streaming.landing import land_delivery_folder, land_line_table
 from sessionmart.streaming.runner import Pace
 from tests import messy_feeds
-from tests.support import append_feed, append_lines, assert_matches_sql, bag, rows_of, version
+from tests.support import append_feed, append_lines, assert_matches_sql, bag, final_plan, rows_of, version
 
 PACE = Pace(clock=REPORTING_CLOCK)
 
@@ -32,8 +32,8 @@ def shuffled_batches(rows: list[dict]) -> list[list[dict]]:
     return [shuffled[:half], shuffled[half : half + 3], shuffled[half + 3 :] + shuffled[:half]]
 
 
-def test_restarted_streams_equal_the_batch_results(either_spark, messy_source, tmp_path):
-    spark, rows = either_spark, messy_feeds.generate()
+def test_restarted_streams_equal_the_batch_results(spark, messy_source, tmp_path):
+    rows = messy_feeds.generate()
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     warehouse.run(Bronze(spark, messy_source), REPORTING_CLOCK, ["dim_date"])
     for batches in zip(*(shuffled_batches(rows[feed.name]) for feed in FEEDS), strict=True):
@@ -92,6 +92,39 @@ def test_a_batch_run_can_take_over_from_a_stream_that_left_old_rows_unread(spark
     assert rows_of(users, "user_nk") == bag(("recent",), ("old",))
 
 
+def test_a_batch_run_and_a_stream_settle_ties_with_each_other(spark, tmp_path):
+    warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
+    for streamed, file, winner in [(True, "b", "b"), (False, "d", "d"), (True, "c", "d"), (False, "a", "d")]:
+        append_feed(tmp_path, USERS, [version("u", file=file, email=file)])
+        if streamed:
+            catch_up(warehouse, bronze, "stg_users")
+        else:
+            warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])
+        assert rows_of(warehouse.read("stg_users"), "email") == bag((winner,))
+
+
+def test_a_follower_added_later_is_built_without_a_new_file(spark, tmp_path):
+    warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
+    append_feed(tmp_path, RECORDINGS, [version("a", status="completed")])
+    catch_up(warehouse, bronze, "stg_recordings")
+    catch_up(warehouse, bronze, "fact_recording")
+    assert rows_of(warehouse.read("fact_recording"), "recording_nk") == bag(("a",))
+
+
+def test_live_activity_scans_only_the_days_of_changed_months(spark, empty_source, tmp_path, monkeypatch):
+    warehouse, bronze, plans = Warehouse(spark.newSession()), Bronze(spark, str(tmp_path)), []
+    warehouse.spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    warehouse.run(Bronze(spark, empty_source), REPORTING_CLOCK, ["dim_date"])
+    monkeypatch.setattr(Table, "replace_keys", lambda _table, _keys, rows, _notes: plans.append(final_plan(rows)))
+    for day in ("2021-01-05", "2026-06-05"):
+        append_feed(tmp_path, RECORDINGS, [version(day, started_at=day, status="completed")])
+        Warehouse(spark, warehouse.root).run(bronze, REPORTING_CLOCK, ["stg_recordings"])
+        update_monthly_activity(warehouse, REPORTING_CLOCK)
+    (plan,) = plans
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "recording_type" in line]
+    assert scans and all("GreaterThanOrEqual(date_key,20260601), LessThanOrEqual(date_key,20260630)" in s for s in scans)
+
+
 def test_live_revenue_follows_either_feed_while_the_stream_runs(spark, tmp_path):
     warehouse = Warehouse(spark)
     append_feed(tmp_path, USERS, [])

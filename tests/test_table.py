@@ -1,7 +1,7 @@
-"""Stored tables change in one step, and large ones only where they must."""
+"""Stored tables change in one step, and write only what changes."""
 
+import random
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.operators.merge import upsert
 from sessionmart.sources.seeds import literal_table
-from sessionmart.sources.table import PARTITION_BYTES_SETTING, Table
+from sessionmart.sources.table import Table
 from tests.support import bag, rows_of
 
 
@@ -34,12 +34,12 @@ def test_readers_keep_their_revision(spark, tmp_path):
         readers.append(table.read())
         assert table.revision().number == number
     assert [reader.first().id for reader in readers] == [1, 2, 3, 4, 5, 6]
-    assert table.read(revision=3).first().id == 3
+    assert table.read(version=3).first().id == 3
 
 
-def test_a_failed_write_leaves_the_old_rows_and_notes(either_spark, tmp_path):
-    table = Table(either_spark, str(tmp_path), month_of="at")
-    table.replace(rows(either_spark, (1, 1, "old")), {"read_up_to": 1})
+def test_a_failed_write_leaves_the_old_rows_and_notes(spark, tmp_path):
+    table = Table(spark, str(tmp_path), sort_by="at")
+    table.replace(rows(spark, (1, 1, "old")), {"read_up_to": 1})
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.raise_error("lost").cast("string")), {"read_up_to": 2})
     assert rows_of(table.read(), "id", "value") == bag((1, "old"))
@@ -59,8 +59,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert rows_of(table.read(), "value") == bag(("faster",))
 
 
-def test_merge_and_delete(either_spark, tmp_path):
-    spark, table = either_spark, Table(either_spark, str(tmp_path), month_of="at")
+def test_merge_and_delete(spark, tmp_path):
+    table = Table(spark, str(tmp_path), sort_by="at")
     table.merge(rows(spark), ["id"])
     table.merge(rows(spark, (1, 1, "a"), (2, 2, "b"), (3, None, "c")), ["id"])
     table.merge(rows(spark, (2, 3, "moved"), (4, 3, "d")), ["id"])
@@ -68,37 +68,47 @@ def test_merge_and_delete(either_spark, tmp_path):
     assert rows_of(table.read(), "id", "value") == bag((1, "a"), (2, "moved"), (4, "again"))
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(partitioning_spark, tmp_path):
-    spark, table = partitioning_spark, Table(partitioning_spark, str(tmp_path), month_of="at")
-    table.replace(rows(spark, (1, 1, "a"), (2, 2, "b"), (3, 3, "c"), (4, 3, "d")))
-    before = table.revision().folders
-    table.merge(rows(spark, (2, 4, "moved"), (3, 3, "changed")), ["id"])
-    after = table.revision().folders
-    assert sorted(after) == ["2026-01", "2026-03", "2026-04"]
-    assert after["2026-01"] == before["2026-01"]
-    assert table.unused_folders(keep_revisions=2) == []
-    unused = table.unused_folders(keep_revisions=1)
-    assert unused == [f"{tmp_path}/{before[month][0]}" for month in ("2026-02", "2026-03")]
-    assert all(Path(folder).exists() for folder in unused)
-
-
-def test_a_table_is_partitioned_once_it_has_grown(partitioning_spark, tmp_path):
-    spark, table = partitioning_spark, Table(partitioning_spark, str(tmp_path), month_of="at")
-    spark.conf.set(PARTITION_BYTES_SETTING, "100")
-    table.merge(rows(spark, (1, 1, "a")), ["id"])
-    assert not table.revision().is_partitioned
-    table.merge(rows(spark, (2, 2, "b")), ["id"])
-    assert sorted(table.revision().folders) == ["2026-01", "2026-02"]
-
-
-def test_a_table_made_from_large_input_is_partitioned_from_the_start(spark, tmp_path):
-    table = Table(spark, str(tmp_path), month_of="at")
-    table.replace(rows(spark, (1, 1, "a"), (2, None, "b")), input_bytes=10**12)
-    assert sorted(table.revision().folders) == ["2026-01", "undated"]
+def test_a_merge_writes_only_the_rows_that_change(spark, tmp_path):
+    table = Table(spark, str(tmp_path), sort_by="at")
+    table.replace(rows(spark, (1, 1, "a"), (2, 2, "b"), (3, None, "c"), (4, 3, "d")))
+    before, batch = table.revision(), rows(spark, (2, 4, "moved"), (3, None, "c"), (5, 1, "new"))
+    table.merge(batch, ["id"])
+    merged, files = table.revision(), sorted(tmp_path.rglob("*"))
+    assert merged.folders == before.folders
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{merged.changes[0]}"), "id") == bag((2,), (5,))
+    table.merge(batch, ["id"])
+    assert sorted(tmp_path.rglob("*")) == files
+    table.merge(batch, ["id"], notes={"read_up_to": 2})
+    assert (table.revision().version, table.revision().notes) == (merged.version, {"read_up_to": 2})
+
+
+def test_any_series_of_changes_equals_a_dictionary(spark, tmp_path):
+    draw, table, expected = random.Random(0), Table(spark, str(tmp_path), sort_by="at"), {}
+    for step in range(7):
+        keys = draw.sample([None, *range(6)], 4)
+        expected |= {key: [(key, month, str(step)) for month in range(1, draw.randint(1, 3))] for key in keys}
+        replaced = literal_table(spark, [(key,) for key in keys], "id int")
+        table.replace_keys(replaced, rows(spark, *(row for key in keys for row in expected[key])))
+        if step == 3:
+            table.compact()
+        assert rows_of(table.read()) == rows_of(rows(spark, *(row for own in expected.values() for row in own)))
+
+
+def test_space_is_freed_only_of_own_folders_that_no_kept_version_reads(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for value in ("first", "second"):
+        table.replace(rows(spark, (1, 1, value)))
+    table.merge(rows(spark, (1, 1, "third")), ["id"])
+    table.compact()
+    (tmp_path / "00000009-from-another-run").mkdir()
+    assert table.free_space(keep_versions=[1]) == [f"{tmp_path}/00000009-from-another-run"]
+    assert sorted(folder.name[:8] for folder in tmp_path.glob("0*")) == ["00000001", "00000004", "00000009"]
+    table.merge(rows(spark, (1, 1, "fourth")), ["id"])
+    assert [table.read(version).first().value for version in (1, 3, None)] == ["first", "third", "fourth"]
 
 
-def test_a_merge_brings_every_month_to_the_new_layout(either_spark, tmp_path):
-    spark, table = either_spark, Table(either_spark, str(tmp_path), month_of="at")
+def test_a_merge_brings_every_row_to_the_new_layout(spark, tmp_path):
+    table = Table(spark, str(tmp_path), sort_by="at")
     table.replace(rows(spark, (1, 1, "a"), (2, 2, "b")).selectExpr("id AS ID", "date(at) AS at", "value AS legacy"))
     table.merge(rows(spark, (2, 2, "new")), ["id"])
     assert rows_of(table.read()) == bag((1, datetime(2026, 1, 1), None), (2, datetime(2026, 2, 1), "new"))

@@ -1,19 +1,24 @@
 """Incremental runs, restarts and the gated build."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sessionmart import Bronze, Clock, Warehouse, gated_build
 from sessionmart.clock import REPORTING_CLOCK
-from sessionmart.models.silver import stg_users
+from sessionmart.models import gold
+from sessionmart.models.silver import SILVER_MODELS, stg_recordings
 from sessionmart.plans.lineage import EVERYTHING, SILVER, VIEWS, Relations, with_upstream
-from sessionmart.plans.silver_table import SilverTable
+from sessionmart.plans.upkeep import tidy_up
 from sessionmart.queries.specs import statement
 from sessionmart.session import in_parallel
 from sessionmart.sources.feeds import RECORDINGS, USERS
+from sessionmart.sources.folders import Folder
+from sessionmart.streaming.runner import Pace
+from sessionmart.streaming.tables import stream_tables
 from tests.support import append_feed, assert_matches_sql, assert_same_rows, bag, rows_of, version, write_source
 
 FACT_AND_SILVER = with_upstream(["fact_recording"])
@@ -39,13 +44,13 @@ def session_event(status: str, ended: str, loaded: str, **values: str) -> dict:
     return version("r", f"2026-06-{loaded}", ended_at=f"2026-06-01T{ended}", status=status, **values)
 
 
-def test_refreshes_in_steps_equal_one_rebuild(either_spark, messy_source):
-    warehouse, bronze = Warehouse(either_spark, lookback=timedelta(0)), Bronze(either_spark, messy_source)
+def test_refreshes_in_steps_equal_one_rebuild(spark, messy_source):
+    warehouse, bronze = Warehouse(spark), Bronze(spark, messy_source)
     warehouse.run(bronze.before(date(2026, 1, 1)), Clock.on(date(2026, 1, 1)))
     warehouse.run(bronze.before(date(2026, 6, 1)), Clock.on(date(2026, 6, 1)), SILVER)
     refreshed = warehouse.run(bronze, REPORTING_CLOCK, retract=True)
     rebuilt = Relations.from_bronze(bronze, REPORTING_CLOCK)
-    in_parallel(either_spark, lambda name: assert_same_rows(refreshed[name], rebuilt[name]), EVERYTHING)
+    in_parallel(spark, lambda name: assert_same_rows(refreshed[name], rebuilt[name]), EVERYTHING)
 
 
 @pytest.mark.parametrize(("retract", "while_failed"), [(True, []), (False, [("first",)])])
@@ -75,21 +80,40 @@ def test_stale_rows_go_when_asked_even_long_after(spark, tmp_path, mode):
     assert rows_of(cleaned["fact_recording"], "recording_nk") == bag(("later",))
 
 
-def test_a_run_reads_only_the_lookback_and_what_came_after(spark, tmp_path):
+def test_a_row_is_picked_up_however_long_after_its_load_time(spark, tmp_path):
     append_feed(tmp_path, USERS, [version("known", "2026-06-10", email="a"), version("still", "2026-06-10")])
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     first = Clock.on(date(2026, 6, 10))
     warehouse.run(bronze, first, ["stg_users"])
-    within_lookback = [version("known", "2026-06-10", email="b"), version("slow", "2026-06-09")]
-    append_feed(tmp_path, USERS, [*within_lookback, version("too slow", "2026-06-08")])
+    late = [version("slow", "2026-06-09T23:59:59.999999"), version("months late", "2025-11-08")]
+    append_feed(tmp_path, USERS, [version("known", "2026-06-10", email="b"), *late])
     users = warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])["stg_users"]
     assert rows_of(users, "user_nk", "email", "silver_loaded_at") == bag(
         ("known", "b", REPORTING_CLOCK.run_time),
         ("slow", None, REPORTING_CLOCK.run_time),
+        ("months late", None, REPORTING_CLOCK.run_time),
         ("still", None, first.run_time),
     )
 
 
+def test_a_run_writes_as_many_rows_as_it_changes(spark, tmp_path):
+    append_feed(tmp_path, RECORDINGS, [version(f"r{number}", status="completed") for number in range(200)])
+    warehouse, bronze = Warehouse(spark, str(tmp_path / "warehouse")), Bronze(spark, str(tmp_path))
+
+    def rows_written_by_a_run() -> int:
+        before = set(tmp_path.glob("warehouse/**/*.parquet"))
+        warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER, retract=True)
+        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("warehouse/**/*.parquet")) - before)
+
+    assert [rows_written_by_a_run(), rows_written_by_a_run()] == [400, 0]
+    append_feed(tmp_path, RECORDINGS, [version("r7", status="completed"), version("r8", "2026-01-01", status="failed")])
+    assert rows_written_by_a_run() == 0
+    append_feed(tmp_path, RECORDINGS, [version("months late", "2025-01-01", status="completed")])
+    # One row in silver; in the fact, the row and the key that it replaces.
+    assert rows_written_by_a_run() == 3
+    assert warehouse.read("fact_recording").count() == 201
+
+
 def test_a_load_stamped_in_the_future_hides_no_later_load(spark, tmp_path):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     for row in (version("future", "2031-01-01"), version("present", "2026-07-01T13:00")):
@@ -98,14 +122,72 @@ def test_a_load_stamped_in_the_future_hides_no_later_load(spark, tmp_path):
     assert rows_of(warehouse.read("stg_users"), "user_nk") == bag(("future",), ("present",))
 
 
-def test_a_new_model_column_is_filled_for_old_rows(spark, tmp_path):
-    append_feed(tmp_path, USERS, [version("old", "2026-01-01", email="a@one.test"), version("new", email="b@two.test")])
+def test_changed_columns_keep_every_stored_row_until_a_full_run(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
-    warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])
-    wider = replace(stg_users, define=lambda: stg_users.define() | {"domain": F.substring_index("email", "@", -1)})
-    users = SilverTable(warehouse.table("stg_users"), wider)
-    users.load(bronze, REPORTING_CLOCK, retract=False)
-    assert rows_of(users.read(), "domain") == bag(("one.test",), ("two.test",))
+    events = [session_event("completed", "10:00", "01", participant_count="2"), session_event("failed", "12:00", "05")]
+    for event in events:
+        append_feed(tmp_path, RECORDINGS, [event, version("old", "2026-01-01", status="completed")])
+        warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER)
+
+    def define():
+        columns = stg_recordings.define()
+        del columns["session_title"]
+        return columns | {"participant_count": columns["participant_count"].cast("string"), "file": F.col("_filename")}
+
+    monkeypatch.setitem(SILVER_MODELS, "stg_recordings", replace(stg_recordings, define=define))
+    monkeypatch.setattr(gold, "fact_recording", lambda recordings, _clock: recordings)
+    append_feed(tmp_path, RECORDINGS, [version("new", "2026-06-20", status="completed", participant_count="3")])
+    merged = warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER)
+    for name in FACT_AND_SILVER:
+        assert "session_title" not in merged[name].columns
+        assert rows_of(merged[name], "recording_nk", "participant_count", "file") == bag(
+            ("r", "2", None), ("old", None, None), ("new", "3", "a")
+        )
+    rebuilt = warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER, full=True)
+    assert rows_of(rebuilt["fact_recording"], "recording_nk", "file") == bag(("old", "a"), ("new", "a"))
+
+
+def test_views_follow_partial_runs_streams_and_upkeep_in_every_session(spark, tmp_path):
+    session, recording = spark.newSession(), SOUND_FEEDS["recordings"]
+    warehouse, bronze = Warehouse(session), Bronze(session, write_source(tmp_path, recordings=[recording]))
+    view = "kpi_monthly_recording_activity"
+    warehouse.run(bronze, REPORTING_CLOCK, with_upstream([view]))
+    warehouse.publish(REPORTING_CLOCK, [view], shared=True)
+
+    def sessions_seen() -> list[int]:
+        readers = {session: view, spark.newSession(): f"global_temp.{view}"}
+        return [reader.sql(f"SELECT total_sessions FROM {name}").first()[0] for reader, name in readers.items()]
+
+    append_feed(tmp_path, RECORDINGS, [recording | {"raw_id": "second"}])
+    Warehouse(spark, warehouse.root).run(Bronze(spark, bronze.root), REPORTING_CLOCK, FACT_AND_SILVER)
+    assert sessions_seen() == [2, 2]
+    append_feed(tmp_path, RECORDINGS, [recording | {"raw_id": "third"}])
+    stream_tables(warehouse, bronze, ["fact_recording"], Pace(clock=REPORTING_CLOCK)).awaitTermination()
+    assert sessions_seen() == [3, 3]
+    assert tidy_up(warehouse) == []
+    assert sessions_seen() == [3, 3]
+
+
+def test_upkeep_changes_no_value_and_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    warehouse, bronze = Warehouse(spark, str(tmp_path / "warehouse")), Bronze(spark, str(tmp_path))
+    for day, event in enumerate([session_event("completed", "10:00", "01"), session_event("failed", "12:00", "05")], 1):
+        append_feed(tmp_path, RECORDINGS, [event, version(f"day {day}", status="completed")])
+        warehouse.run(bronze, Clock.on(date(2026, 7, day)), FACT_AND_SILVER, retract=True)
+    before = [rows_of(warehouse.read(name)) for name in FACT_AND_SILVER]
+
+    def lose_connection(*_arguments):
+        raise ConnectionError
+
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(Folder, "create_text", lose_connection)
+        tidy_up(warehouse)
+    tidy_up(warehouse)
+    files = sorted(tmp_path.glob("warehouse/**/*.parquet"))
+    tidy_up(warehouse)
+    assert len(files) == 2 and sorted(tmp_path.glob("warehouse/**/*.parquet")) == files
+    append_feed(tmp_path, RECORDINGS, [session_event("completed", "11:00", "15")])
+    warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER, retract=True)
+    assert [rows_of(warehouse.read(name)) for name in FACT_AND_SILVER] == before
 
 
 def test_a_selection_writes_nothing_else(spark, messy_source):
