@@ -4,15 +4,17 @@ Three patterns catch credentials of a known shape. Any other is betrayed by its
 long run of a character class, and stretches of high Shannon entropy are reported unless an allow-list excuses the run.
 """
 
+import operator
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.arrays import bind, scan
 from sessionmart.functions.columns import ColumnOrName, as_column
 
 # Credentials of a known shape: a value assigned to a telling name, a cloud access key, and a long hexadecimal string.
@@ -49,7 +51,7 @@ ALLOW_LIST = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(?i).*(0123456789|abcdefghij|example|placeholder|changeme).*",
     # Identifiers, slugs and paths: words and numbers, set apart by a change of case or a separator.
-    r"([A-Z]?[a-z]{3,20}+|[a-z]{1,2}(?=[/_-])|[A-Z]{2,20}+(?![a-z0-9])|[0-9]{1,8}+(?![A-Za-z])|[/_-])++",
+    r"([A-Za-z][a-z]{2,20}+|[a-z]{1,2}(?=[/_-])|[A-Z]{2,20}+(?![a-z0-9])|[0-9]{1,8}+(?![A-Za-z])|[/_-])++",
 )
 
 
@@ -103,11 +105,11 @@ def mask_secrets(
         return F.concat(F.array_join(F.transform(values, piece), ""), F.substr(content, F.array_max(covered) + 1))
 
     def masked(values: Column) -> Column:
-        changed = _bind(_scan(values.end, F.greatest), lambda covered: rebuild(values, covered))
+        changed = bind(scan(values.end, F.greatest), lambda covered: rebuild(values, covered))
         return F.when(F.size(values) > 0, changed).otherwise(content)
 
     spans = find_secrets(content, classes, allow)
-    return _bind(F.sort_array(F.transform(spans, lambda span: _named(start=span.value_start, end=span.end))), masked)
+    return bind(F.sort_array(F.transform(spans, lambda span: _named(start=span.value_start, end=span.end))), masked)
 
 
 def _assignments(text: Column) -> Column:
@@ -125,7 +127,7 @@ def _whole_matches(text: Column, pattern: str) -> Column:
 def _random_stretches(text: Column, characters: CharacterClass, allow: Sequence[str]) -> Column:
     def stretches(run: Column) -> Column:
         symbols = F.transform(F.split(run.value, ""), lambda letter: F.position(letter, F.lit(characters.alphabet)))
-        found = _bind(symbols, lambda numbers: _slide(numbers, characters))
+        found = bind(symbols, lambda numbers: _slide(numbers, characters))
         return F.transform(found, lambda stretch: _span(run.start + stretch.start, run.start + stretch.end))
 
     runs = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
@@ -179,27 +181,10 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)
-        ends = _scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
+        ends = scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
         return F.zip_with(values, ends, lambda value, end: _named(value=value, start=end - F.length(value), end=end))
 
-    return _bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
-
-
-def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element with all before it. Doubling the reach takes n log n steps; growing an array would take n²."""
-
-    def widen(partial: Column, doubling: Column) -> Column:
-        reach = F.pow(2, doubling).cast("int")
-        return F.transform(
-            partial, lambda own, index: F.when(index >= reach, combine(partial[index - reach], own)).otherwise(own)
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` mentions it. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), use)[0]
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _span(start: Column, end: Column, value_start: Column | None = None) -> Column:
