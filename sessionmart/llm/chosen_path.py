@@ -1,8 +1,11 @@
 """Finds the sets that may be similar, by the chosen-path join of Christiani, Pagh and Sivertsen (2018).
 
 A run starts with all sets in one bucket. A bucket samples positions of the sketch and passes each set on to the child
-bucket of its token there, so two sets stay together as long as they share the sampled tokens. Small buckets are searched
-by brute force. A crowd of near copies would never become small, so it leaves the recursion as a whole.
+bucket of its token there, so two sets stay together as long as they share the sampled tokens. Small buckets are
+searched by brute force. A crowd of near copies would never become small, so it leaves the recursion as a whole.
+
+Shuffles split a bucket until it fits a task, which takes the recursion from there. Both repeat their runs as often as
+the depth they reached requires, so a few deep buckets do not cost the whole corpus more runs.
 
 No pairs are listed. The result is a set of stars: groups, each named after a `head`, that contain the similar pairs.
 """
@@ -10,7 +13,7 @@ No pairs are listed. The result is a set of stars: groups, each named after a `h
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 from math import ceil, comb
 
 import numpy as np
@@ -18,53 +21,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionmart.llm.batches import bounds_of, owners_of, prepare_workers
+from sessionmart.llm.batches import bounds_of, owners_of, prepare_workers, run_starts
 from sessionmart.llm.words import SKETCH_SIZE
 from sessionmart.operators.lookup import lookup
 from sessionmart.session import scratch_table
 
-# A bucket is a crowd if some random members are, on average, this share of the threshold similar to its first member.
+# A bucket is a crowd if its members are, on average, this share of the threshold similar to the first of them.
 _CROWD_SLACK = 0.9
 _WITNESSES = 4
-# The first runs are enough for a recursion this deep; a deeper one brings on more.
-_EXPECTED_DEPTH = 4
+# A task repeats its part of the search until a pair at the threshold is found with this probability.
+_TASK_RECALL = 0.9
 
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """A search that finds a pair of exactly `threshold` similarity with probability `recall`; closer ones more surely."""
+    """A search that finds a pair of exactly `threshold` similarity with probability `recall`, and others more surely.
+
+    `task_limit` and `brute_force_limit` are the most sets in a bucket that one task takes, and that is not split.
+    """
 
     threshold: float = 0.8
     recall: float = 0.995
-    bucket_limit: int = 500
+    task_limit: int = 20_000
+    brute_force_limit: int = 250
     seed: int = 0
 
     def __post_init__(self):
-        if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit >= 2):
-            raise ValueError("Needs a threshold from 0.3 to 1, a recall between 0 and 1, and buckets of 2 or more.")
+        if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1 and self.task_limit >= self.brute_force_limit >= 2):
+            raise ValueError("Needs a threshold from 0.3 to 1, a recall between 0 and 1, and limits of 2 or more.")
 
     def stars(self, sets: DataFrame) -> DataFrame:
         """For stored rows `(set_id, sketch)`, a stored table `(head, set_id)`. A head belongs to its own star."""
         prepare_workers(sets.sparkSession)
-        leaves, crowds, runs, depth = [], [], 0, _EXPECTED_DEPTH
-        while runs < (needed := self.runs_needed(depth)):
+        fitting, crowds, runs, depth = [], [], 0, 1
+        while runs < (needed := self.runs_needed(depth, self.recall, _TASK_RECALL)):
             levels, found = self._descend(sets, range(runs, needed))
-            leaves, crowds, runs, depth = leaves + levels, crowds + found, needed, max(depth, len(levels))
-        buckets = reduce(DataFrame.unionByName, leaves).groupBy("path")
+            fitting, crowds, runs, depth = fitting + levels, crowds + found, needed, max(depth, len(levels))
+        buckets = reduce(DataFrame.unionByName, fitting).groupBy("path")
         members = buckets.agg(F.sort_array(F.collect_list(F.struct("set_id", "sketch"))).alias("members"))
-        searched = members.select("members").mapInArrow(self._brute_force, "head long, set_id long")
+        searched = members.mapInArrow(lambda batches: map(self._search, batches), "head long, set_id long")
         return scratch_table(reduce(DataFrame.unionByName, crowds, searched).distinct(), "stars")
 
-    def runs_needed(self, depth: int) -> int:
-        """How many runs reach the recall if no path is longer than `depth`."""
+    def runs_needed(self, depth: int, recall: float, recall_at_the_end: float = 1.0) -> int:
+        """How many runs reach a recall if no path is longer than `depth`."""
         agreeing = np.arange(self.least_agreement, SKETCH_SIZE + 1)
         whole, extra = divmod(1 / self.threshold, 1)
-        together = np.ones(len(agreeing))
+        found = np.full(len(agreeing), recall_at_the_end)
         for _ in range(depth):
-            by_one_child = together * agreeing / SKETCH_SIZE
-            together = 1 - (1 - by_one_child) ** whole * (1 - extra * by_one_child)
+            by_one_child = found * agreeing / SKETCH_SIZE
+            found = 1 - (1 - by_one_child) ** whole * (1 - extra * by_one_child)
         chances = self._agreement_chances()[agreeing]
-        return next(runs for runs in count(1) if chances @ (1 - (1 - together) ** runs) >= self.recall)
+        if chances.sum() <= recall:
+            raise ValueError(f"A search for a recall of {self.recall} dismisses too many sketches to reach {recall}.")
+        return next(runs for runs in count(1) if chances @ (1 - (1 - found) ** runs) >= recall)
 
     @property
     def least_agreement(self) -> int:
@@ -76,17 +85,17 @@ class ChosenPath:
         return np.array([comb(size, k) * same**k * (1 - same) ** (size - k) for k in range(size + 1)])
 
     def _descend(self, sets: DataFrame, runs: range) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Follow some runs side by side to their ends. Returns the small buckets of each level, and the crowds."""
+        """Follow some runs side by side. Returns each level's buckets that fit a task, and the crowds."""
         roots = sets.withColumn("path", F.explode(F.array(*(F.xxhash64(F.lit(self.seed), F.lit(n)) for n in runs))))
         # Most sets are alone after the first split, so only the others fetch their sketch.
         level = _shared_buckets(self._split(roots).drop("sketch")).join(sets, "set_id")
-        leaves, crowds = [], []
+        fitting, crowds = [], []
         while True:
             level = scratch_table(level, "buckets")
-            leaves.append(level.where(F.col("count") <= self.bucket_limit))
-            large = level.where(F.col("count") > self.bucket_limit)
+            fitting.append(level.where(F.col("count") <= self.task_limit))
+            large = level.where(F.col("count") > self.task_limit)
             if large.isEmpty():
-                return leaves, crowds
+                return fitting, crowds
             crowd, rest = self._take_out_crowds(large)
             crowds.append(crowd)
             level = _shared_buckets(self._split(rest))
@@ -121,23 +130,58 @@ class ChosenPath:
         stars = placed.where(F.isnotnull("head") & (distance <= 2 * reach)).select("head", "set_id")
         return stars, placed.where(F.isnull("head") | (distance > reach))
 
-    def _brute_force(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare all sketches of each small bucket. Those that agree, directly or through others, form a star."""
-        least = self.least_agreement
-        for batch in batches:
-            members = batch["members"].flatten()
-            ids = members.field("set_id").to_numpy()
-            tokens = members.field("sketch").flatten().to_numpy().reshape(-1, SKETCH_SIZE)
-            bounds = bounds_of(batch["members"].value_lengths().to_numpy())
-            ends = bounds[owners_of(bounds) + 1]
-            heads = rows = np.arange(len(ids))
-            for gap in range(1, np.diff(bounds).max(initial=0)):
-                rows = rows[rows + gap < ends[rows]]
-                apart = rows[heads[rows] != heads[rows + gap]]
-                similar = apart[(tokens[apart] == tokens[apart + gap]).sum(axis=1) >= least]
-                heads = merge_groups(heads, similar, similar + gap)
-            accompanied = np.bincount(heads)[heads] > 1
-            yield pa.record_batch({"head": ids[heads[accompanied]], "set_id": ids[accompanied]})
+    def _search(self, buckets: pa.RecordBatch) -> pa.RecordBatch:
+        """The stars of some buckets: sets whose sketches agree, directly or through others."""
+        members = buckets["members"].flatten()
+        ids = members.field("set_id").to_numpy()
+        tokens = members.field("sketch").flatten().to_numpy().reshape(-1, SKETCH_SIZE)
+        bounds = bounds_of(buckets["members"].value_lengths().to_numpy())
+        heads, small = np.arange(len(ids)), []
+        for path, (start, end) in zip(buckets["path"].to_pylist(), pairwise(bounds), strict=True):
+            for rows, is_crowd in self._leaves(tokens, np.arange(start, end), path):
+                if is_crowd:
+                    heads = merge_groups(heads, rows, np.full_like(rows, rows[0]))
+                else:
+                    small.append(rows)
+        heads = self._brute_force(tokens, small, heads) if small else heads
+        accompanied = np.bincount(heads)[heads] > 1
+        return pa.record_batch({"head": ids[heads[accompanied]], "set_id": ids[accompanied]})
+
+    def _leaves(self, tokens: np.ndarray, bucket: np.ndarray, path: int) -> Iterator[tuple[np.ndarray, bool]]:
+        """Go on with the recursion in memory. Gives the rows of each small bucket or crowd, and which of both it is."""
+        if len(bucket) <= self.brute_force_limit:
+            yield bucket, False
+            return
+        random, reach = np.random.default_rng(abs(path)), SKETCH_SIZE - self.least_agreement
+        runs, deepest = 0, 0
+        while runs < self.runs_needed(deepest, _TASK_RECALL):
+            runs, waiting = runs + 1, [(bucket, 0)]
+            while waiting:
+                rows, depth = waiting.pop()
+                deepest = max(deepest, depth)
+                if len(rows) <= self.brute_force_limit:
+                    yield rows, False
+                    continue
+                distances = (tokens[rows] != tokens[rows[0]]).sum(axis=1)
+                if 1 - distances.mean() / SKETCH_SIZE >= _CROWD_SLACK * self.threshold:
+                    yield rows[distances <= 2 * reach], True
+                    rows = rows[distances > reach]
+                for position in random.integers(SKETCH_SIZE, size=int(1 / self.threshold + random.random())):
+                    ordered = rows[np.argsort(tokens[rows, position], kind="stable")]
+                    cuts = pairwise([*run_starts(tokens[ordered, position]).tolist(), len(ordered)])
+                    waiting += [(ordered[start:end], depth + 1) for start, end in cuts if end - start > 1]
+
+    def _brute_force(self, tokens: np.ndarray, buckets: list[np.ndarray], heads: np.ndarray) -> np.ndarray:
+        """Compare every sketch with the one 1, 2, ... places on in its bucket, and merge the groups that agree."""
+        rows, bounds, least = np.concatenate(buckets), bounds_of(list(map(len, buckets))), self.least_agreement
+        ends, places = bounds[owners_of(bounds) + 1], np.arange(len(rows))
+        for gap in range(1, np.diff(bounds).max()):
+            places = places[places + gap < ends[places]]
+            pairs = rows[np.array([places, places + gap])]
+            first, second = pairs[:, heads[pairs[0]] != heads[pairs[1]]]
+            agree = (tokens[first] == tokens[second]).sum(axis=1) >= least
+            heads = merge_groups(heads, first[agree], second[agree])
+        return heads
 
 
 def merge_groups(heads: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
