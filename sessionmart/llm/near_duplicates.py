@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sessionmart.llm.batches import map_texts, spare_name
 from sessionmart.llm.chosen_path import ChosenPath
 from sessionmart.llm.overlaps import exact_links
+from sessionmart.llm.sieve import sift
 from sessionmart.llm.words import shingle_sets, sketches
 from sessionmart.operators.lookup import lookup
 from sessionmart.session import scratch_table
@@ -59,9 +60,16 @@ def drop_near_duplicates(
     Of several rows with the same key and text, any one stays.
     """
     name = spare_name(docs, "row")
-    later = _classified(docs, search, words, block_size, key, text).where("row != first")
-    dropped = scratch_table(later.select(F.col("row").alias(name)).distinct(), "dropped")
-    return docs.withColumn(name, _identity(key, text)).dropDuplicates([name]).join(dropped, name, "left_anti").drop(name)
+    surplus = (
+        _classified(docs, search, words, block_size, key, text)
+        .groupBy(F.col("row").alias(name), F.expr("row != first AS goes"))
+        .count()
+        .where("goes OR count > 1")
+    )
+    surplus = scratch_table(surplus, "surplus")
+    doubtful, unique = sift(docs.withColumn(name, _identity(key, text)), surplus, name)
+    kept = doubtful.dropDuplicates([name]).join(surplus.where("goes"), name, "left_anti")
+    return unique.drop(name).union(kept.drop(name))
 
 
 def _identity(key: str, text: str) -> Column:
@@ -84,11 +92,10 @@ def _classified(docs: DataFrame, search: ChosenPath, words: int, block_size: int
 
     stars = search.stars(sets.select("set_id", "sketch"))
     leaders = stars.groupBy("set_id").agg(F.min("head").alias("leader"))
-    wanted = scratch_table(leaders.join(sets, "set_id").select("set_id", "leader", "copies", "size", "row"), "wanted")
-    members = scratch_table(texts.join(wanted, "row").drop("row").dropDuplicates(["set_id"]), "members")
-    links = exact_links(members, stars, search.threshold, words, block_size)
+    members = scratch_table(leaders.join(sets, "set_id").select("set_id", "leader", "copies", "size", "row"), "members")
+    links = exact_links(members, stars, texts, search.threshold, words, block_size)
 
-    linked = scratch_table(links.join(wanted.select("set_id", "row"), "set_id"), "linked")
+    linked = scratch_table(links.join(members.select("set_id", "row"), "set_id"), "linked")
     classes = lookup(linked.drop("row"), linked.groupBy("component").agg(F.min("row").alias("first")), ["component"])
     verdicts = sets.join(classes, "set_id", "left").selectExpr(
         "digest", "coalesce(first, row) AS first", "copies - 1 + coalesce(linked_copies, 0) AS n_links"

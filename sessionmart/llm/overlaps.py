@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.llm.batches import as_lists, bounds_of, chunks, map_texts, owners_of, run_starts
 from sessionmart.llm.chosen_path import merge_groups
+from sessionmart.llm.sieve import sift
 from sessionmart.llm.words import scramble, shingle_sets
 from sessionmart.operators.graphs import connected_components
 from sessionmart.operators.lookup import lookup
@@ -26,15 +27,18 @@ _SHINGLES_PER_PLACE = 1000
 _COLUMNS_PER_STEP = 2048
 
 
-def exact_links(members: DataFrame, stars: DataFrame, threshold: float, words: int, block_size: int) -> DataFrame:
+def exact_links(
+    members: DataFrame, stars: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int
+) -> DataFrame:
     """Rows `(set_id, component, linked_copies)`: a set's connected group, and the copies of the sets it is linked to.
 
-    `members` is stored and has `(set_id, leader, copies, size, text)` for each set of `stars`, where the leader is the
-    lowest head of the set's stars. A set without links may be left out of the result.
+    `members` is stored and has `(set_id, leader, copies, size, row)` for each set of `stars`. The leader is the lowest
+    head of the set's stars, and `row` names its text in `texts`. A set without links may be left out of the result.
     """
-    placed = scratch_table(_place(members, threshold, words, block_size), "blocks")
+    cores = _cores(members, texts, threshold, words, block_size)
+    placed = scratch_table(_place(members, cores, block_size), "blocks")
     compared = (
-        _deal_to_tiles(members, placed, stars)
+        _deal_to_tiles(placed, stars, texts)
         .groupBy("tile")
         .applyInArrow(lambda tile: _compare(tile, threshold, words), "set_id long, root long, linked_copies long")
     )
@@ -53,12 +57,16 @@ def _places() -> Column:
     return F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1.0))
 
 
-def _place(members: DataFrame, threshold: float, words: int, block_size: int) -> DataFrame:
+def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = scratch_table(wanted, "wanted")
+    likely, _ = sift(texts, wanted, "row")
+    return likely.dropDuplicates(["row"]).join(wanted, "row")
+
+
+def _place(members: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
     """Give each set a `group`, which is the core or the rest of its leader's sets, and a `slot` among its blocks."""
-    cores = _cores(members, threshold, words, block_size).withColumn("is_core", F.lit(True))
     grouped = (
-        members.drop("text")
-        .join(cores, "set_id", "left")
+        members.join(cores.withColumn("is_core", F.lit(True)), "set_id", "left")
         .fillna({"is_core": False})
         .withColumn("group", F.expr("2 * leader + int(is_core)"))
     )
@@ -70,7 +78,7 @@ def _place(members: DataFrame, threshold: float, words: int, block_size: int) ->
     return lookup(grouped, groups, ["group"]).withColumn("slot", F.pmod(F.xxhash64("set_id"), "blocks"))
 
 
-def _cores(members: DataFrame, threshold: float, words: int, block_size: int) -> DataFrame:
+def _cores(members: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int) -> DataFrame:
     """The ids of the sets close to their group's centre: the shingles that two of three random members have."""
 
     def as_arrays(chunk: pa.Array) -> tuple:
@@ -79,8 +87,8 @@ def _cores(members: DataFrame, threshold: float, words: int, block_size: int) ->
 
     large = members.groupBy("leader").agg(F.sum(_places()).alias("places")).where(F.col("places") > block_size)
     shingles = map_texts(members.sparkSession, "text", as_arrays, {"shingles": pa.list_(pa.int64())})
-    crowded = lookup(members, large, ["leader"], "left_semi").withColumns(shingles).drop("text")
-    crowded = scratch_table(crowded, "crowded")
+    crowded = _with_text(lookup(members, large, ["leader"], "left_semi"), texts)
+    crowded = scratch_table(crowded.withColumns(shingles).drop("text"), "crowded")
     a, b, c = (F.min_by("shingles", F.xxhash64("set_id", F.lit(draw))) for draw in range(3))
     centre = F.array_union(F.array_intersect(a, F.array_union(b, c)), F.array_intersect(b, c))
     shared = F.size(F.array_intersect("shingles", "centre"))
@@ -91,19 +99,19 @@ def _cores(members: DataFrame, threshold: float, words: int, block_size: int) ->
     )
 
 
-def _deal_to_tiles(members: DataFrame, placed: DataFrame, stars: DataFrame) -> DataFrame:
+def _deal_to_tiles(placed: DataFrame, stars: DataFrame, texts: DataFrame) -> DataFrame:
     """A row per set and tile. `side` is -1 or 1 for the tile's first or second block, and 0 if those are the same."""
     seated = stars.join(placed, "set_id")
     company = seated.selectExpr("head", "group AS other_group", "blocks AS other_blocks").distinct()
     visits = (
         seated.join(company, "head")
         .where("group != other_group OR NOT is_core")
-        .select("set_id", "group", "slot", "other_group", "other_blocks")
+        .select("set_id", "row", "copies", "group", "slot", "other_group", "other_blocks")
         .distinct()
     )
     home, away = F.array("group", "slot"), F.array("other_group", "other_slot")
     return (
-        visits.join(members, "set_id")
+        _with_text(visits, texts)
         .withColumn("other_slot", F.expr("explode(sequence(0, other_blocks - 1))"))
         .select(
             F.concat(F.least(home, away), F.greatest(home, away)).alias("tile"),
