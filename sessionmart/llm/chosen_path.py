@@ -41,7 +41,7 @@ class ChosenPath:
     """
 
     threshold: float = 0.8
-    recall: float = 0.995
+    recall: float = 0.999
     task_limit: int = 20_000
     brute_force_limit: int = 250
     seed: int = 0
