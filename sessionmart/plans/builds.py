@@ -14,7 +14,7 @@ from sessionmart.functions.numbers import total
 from sessionmart.operators.merge import count_differences
 from sessionmart.plans.lineage import EVERYTHING, SILVER, VIEWS, Relations, layer_of, upstream_of
 from sessionmart.plans.warehouse import Warehouse
-from sessionmart.quality.report import Report, run_checks
+from sessionmart.quality.report import Report, Total, run_checks
 from sessionmart.quality.suite import checks_of
 from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze
@@ -64,7 +64,7 @@ def measure(spark: SparkSession, relations: Relations, names: Collection[str] =
     def measure_one(name: str) -> Measurement:
         control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
         ((row_count, control_total),) = relations[name].select(F.count("*"), control).collect()
-        return Measurement(name, layer_of(name), "view" if name in VIEWS else "table", row_count, control_total)
+        return _measurement(name, row_count, control_total)
 
     return in_parallel(spark, measure_one, names)
 
@@ -94,14 +94,15 @@ class Build:
         """The `inventory`, with each relation's number of failed checks."""
         spark = self.checks.rows.sparkSession
         failed = Counter(result.table_name for result in self.checks.rows.collect() if result.failures)
-        rows = [(*measured, failed[measured.table_name]) for measured in measure(spark, self.relations)]
+        rows = [(*_measurement(name, *totals), failed[name]) for name, totals in self.checks.totals.items()]
         return literal_table(spark, rows, f"{_INVENTORY}, failed_checks bigint")
 
 
 def build(warehouse: Warehouse, bronze: Bronze, clock: Clock, *, retract: bool = False, full: bool = False) -> Build:
     """Run the whole warehouse, then every check, and store their results. A failing check stops nothing."""
     relations = warehouse.run(bronze, clock, retract=retract, full=full)
-    checks = run_checks(warehouse.spark, relations)
+    totals = [Total(name, CONTROL_COLUMNS.get(name)) for name in EVERYTHING]
+    checks = run_checks(warehouse.spark, relations, totals=totals)
     warehouse.table(CHECK_RESULTS).replace(checks.rows.coalesce(1))
     return Build(relations, checks)
 
@@ -124,10 +125,15 @@ def gated_build(warehouse: Warehouse, bronze: Bronze, clock: Clock) -> Report:
         relations = warehouse.run(bronze, clock, ready)
         built.update(ready)
         checks = [check for check in checks_of(*ready) if built.issuperset(check.tables)]
-        results = run_checks(warehouse.spark, relations, checks).rows.collect()
+        report = run_checks(warehouse.spark, relations, checks, [Total(name) for name in ready])
+        results = report.rows.collect()
         ran = Counter(result.table_name for result in results)
         failures = Counter(result.table_name for result in results if result.failures)
         failed.update(failures)
-        for name, _layer, _kind, row_count, _total in measure(warehouse.spark, relations, ready):
+        for name, (row_count, _) in report.totals.items():
             outcomes.append((name, "failed" if name in failed else "ok", row_count, ran[name], failures[name], None))
     return Report(literal_table(warehouse.spark, outcomes, _GATE_REPORT), passed=not failed)
+
+
+def _measurement(name: str, row_count: int, control_total: Decimal | None) -> Measurement:
+    return Measurement(name, layer_of(name), "view" if name in VIEWS else "table", row_count, control_total)

@@ -1,11 +1,12 @@
 """Run many checks at once, reading each table a single time."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.quality.checks import AcceptedValues, Check, Relationship, RowCheck, Tables, Unique
@@ -16,28 +17,54 @@ from sessionmart.sources.seeds import literal_table
 _RESULT = "table_name string, column_name string, check_name string, failures bigint, status string"
 
 
+@dataclass(frozen=True)
+class Total:
+    """Asks the pass that checks a table to also count its rows, and to add up one of its decimal columns."""
+
+    table: str
+    column: str | None = None
+
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.table,)
+
+    def evidence(self) -> str:
+        return f"coalesce(string(`{self.column}`), '')" if self.column else "''"
+
+
 @dataclass(frozen=True)
 class Report:
-    """A small table of findings, and whether they allow the caller to go on."""
+    """A small table of findings, and whether they allow the caller to go on.
+
+    `totals` has the row count and the sum for each table that a `Total` asked about.
+    """
 
     rows: DataFrame
     passed: bool
+    totals: dict[str, tuple[int, Decimal | None]] = field(default_factory=dict)
 
 
-def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check] = ALL_CHECKS) -> Report:
+def run_checks(
+    spark: SparkSession, tables: Tables, checks: Sequence[Check] = ALL_CHECKS, totals: Sequence[Total] = ()
+) -> Report:
     """One row per check with its number of failures, passing checks included. No table is changed."""
-    failures: dict[Check, int] = {}
-    for counted in in_parallel(spark, partial(_count_failures, tables), _sharing_tables(checks)):
-        failures |= counted
+    tallies = defaultdict(Counter)
+    for tallied in in_parallel(spark, partial(_tally, tables), _sharing_tables([*checks, *totals])):
+        tallies.update(tallied)
+    failures = [tallies[check][check.counts] for check in checks]
     results = [
-        (check.table, check.column, check.name, failures.get(check, 0), "fail" if failures.get(check) else "pass")
-        for check in checks
+        (check.table, check.column, check.name, failed, "fail" if failed else "pass")
+        for check, failed in zip(checks, failures, strict=True)
     ]
-    return Report(literal_table(spark, results, _RESULT), passed=not any(failures.values()))
+    sums = {
+        total.table: (tallies[total]["rows"], Decimal(tallies[total]["total"] or 0) if total.column else None)
+        for total in totals
+    }
+    return Report(literal_table(spark, results, _RESULT), not any(failures), sums)
 
 
-def tally_evidence(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """At most one row per check, by its position: the `rows`, distinct `values` and `repeats` among its evidence.
+def tally_evidence(tables: Tables, checks: Sequence[Check | Total]) -> DataFrame:
+    """At most one row per check, by position: the `rows`, distinct `values`, `repeats` and `total` of its evidence.
 
     All evidence goes through one aggregation. Parent tables add their keys to it, which clears the matching child keys
     without a join, and each task sums up its own share first, so a hot key costs no more than any other.
@@ -47,6 +74,8 @@ def tally_evidence(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         entries[check.table].append(f"{number}, false, {check.evidence()}")
         if isinstance(check, Relationship):
             entries[check.parent].append(f"{number}, true, {check.parent_evidence()}")
+    summed = [number for number, check in enumerate(checks) if isinstance(check, Total)]
+    share_of_total = F.expr("CAST(times AS decimal(15, 0)) * try_cast(value AS decimal(22, 2))")
     return (
         _stack(tables, entries, "check, from_parent, value")
         .where("value IS NOT NULL")
@@ -54,7 +83,12 @@ def tally_evidence(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         .agg(F.expr("count(*) AS times"), F.expr("bool_or(from_parent) AS cleared"))
         .where("NOT cleared")
         .groupBy("check")
-        .agg(F.expr("sum(times) AS rows"), F.expr("count(*) AS values"), F.expr("count_if(times > 1) AS repeats"))
+        .agg(
+            F.expr("sum(times) AS rows"),
+            F.expr("count(*) AS values"),
+            F.expr("count_if(times > 1) AS repeats"),
+            F.sum(F.when(F.col("check").isin(summed), share_of_total)).alias("total"),
+        )
     )
 
 
@@ -94,9 +128,9 @@ def orphaned_rows(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
     return reduce(DataFrame.union, orphans)
 
 
-def _sharing_tables(checks: Sequence[Check]) -> list[list[Check]]:
+def _sharing_tables(checks: Sequence[Check | Total]) -> list[list[Check | Total]]:
     """Divide checks into as many groups as is possible without two groups reading the same table."""
-    groups: dict[frozenset[str], list[Check]] = {}
+    groups: dict[frozenset[str], list[Check | Total]] = {}
     for check in checks:
         linked = [names for names in groups if not names.isdisjoint(check.tables)]
         members = [member for names in linked for member in groups.pop(names)]
@@ -104,9 +138,8 @@ def _sharing_tables(checks: Sequence[Check]) -> list[list[Check]]:
     return list(groups.values())
 
 
-def _count_failures(tables: Tables, checks: Sequence[Check]) -> dict[Check, int]:
-    tallies = {checks[tally.check]: tally for tally in tally_evidence(tables, checks).collect()}
-    return {check: tally[check.counts] for check, tally in tallies.items()}
+def _tally(tables: Tables, checks: Sequence[Check | Total]) -> dict[Check | Total, Row]:
+    return {checks[tally.check]: tally for tally in tally_evidence(tables, checks).collect()}
 
 
 def _stack(tables: Tables, entries: dict[str, list[str]], columns: str) -> DataFrame:
