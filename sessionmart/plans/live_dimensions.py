@@ -36,7 +36,7 @@ def update_users(warehouse: Warehouse, clock: Clock) -> None:
 
 
 def update_studios(warehouse: Warehouse, clock: Clock) -> None:
-    """Keep `dim_studio` equal to a rebuild, given a current `dim_user`. An owner's details all stem from `stg_users`."""
+    """Keep `dim_studio` equal to a rebuild, given a current `dim_user`. Owners' details stem from `stg_users`."""
     table, now = warehouse.table("dim_studio"), warehouse.versions("stg_studios", "stg_users")
     then = table.revision().notes
     if not now.keys() <= then.keys():

@@ -35,8 +35,8 @@ def update_monthly_activity(warehouse: Warehouse, clock: Clock) -> None:
     # At most the calendar's months. As literal ranges they reach the scan, and the files are sorted by `date_key`.
     months = spans.join(touched, "year_month").collect()
     their_days = " OR ".join(f"date_key BETWEEN {first} AND {last}" for _, first, last in months) or "false"
-    names = [name for name, _, _ in months]
-    recomputed = kpis.monthly_recording_activity(fact.where(their_days), calendar.where(F.col("year_month").isin(names)))
+    their_calendar = calendar.where(F.col("year_month").isin([name for name, _, _ in months]))
+    recomputed = kpis.monthly_recording_activity(fact.where(their_days), their_calendar)
     activity.replace_keys(literal_table(warehouse.spark, months, "year_month string"), recomputed, now)
 
 

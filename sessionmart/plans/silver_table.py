@@ -20,7 +20,8 @@ from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.operators.merge import sync_columns
-from sessionmart.sources.bronze import Bronze
+from sessionmart.session import in_parallel
+from sessionmart.sources.bronze import Bronze, rows_per_day
 from sessionmart.sources.table import Notes, Table
 
 _BOOKKEEPING = ("_version", "_state", "_revision")
@@ -60,11 +61,16 @@ class SilverTable:
         return _visible(self.table.read().where("_state = 'stale'"))
 
     def rebuild(self, bronze: Bronze, clock: Clock) -> None:
-        """Make the table anew from all of bronze."""
-        feed = self.model.feed
-        notes = {_ROWS_READ: bronze.rows_per_day(feed), _AS_OF: str(clock.today), _MAY_BE_STALE: False}
-        rows = self._candidates(bronze.read(feed), clock, whole_loads=True)
-        self.table.replace(rows.withColumn("_revision", F.lit(self.table.revision().number + 1)), notes)
+        """Make the table anew from all of bronze, counting the same files meanwhile."""
+        raw = bronze.read(self.model.feed)
+
+        def write() -> None:
+            rows = self._candidates(raw, clock, whole_loads=True)
+            notes = {_ROWS_READ: {}, _AS_OF: str(clock.today), _MAY_BE_STALE: False}
+            self.table.replace(rows.withColumn("_revision", F.lit(self.table.revision().number + 1)), notes)
+
+        _, counts = in_parallel(raw.sparkSession, lambda job: job(), [write, lambda: rows_per_day(raw)])
+        self.table.note({_ROWS_READ: counts})
 
     def load(self, bronze: Bronze, clock: Clock, retract: bool) -> None:
         """Merge the bronze rows that are new since the last run, and bring date-dependent columns up to `clock`.
@@ -76,7 +82,7 @@ class SilverTable:
         if not last.number:
             self.rebuild(bronze, clock)
             return
-        read, present = last.notes.get(_ROWS_READ, {}), bronze.rows_per_day(self.model.feed)
+        read, present = last.notes.get(_ROWS_READ, {}), rows_per_day(bronze.read(self.model.feed))
         days = [day for day, rows in present.items() if rows != read.get(day)]
         candidates = self._candidates(bronze.read(self.model.feed, days), clock, whole_loads=True)
         self._merge(candidates, bool(days), clock, retract, {_ROWS_READ: present})
@@ -114,21 +120,21 @@ class SilverTable:
 
     def _merge(self, candidates: DataFrame, has_news: bool, clock: Clock, retract: bool, notes: Notes) -> None:
         last = self.table.adopt_layout(candidates.schema)
-        upkeep = self._due_changes(last.notes, clock, retract)
-        if not has_news and not upkeep:
+        due = self._due_changes(last.notes, clock, retract)
+        if not has_news and not due:
             return
         revision = {"_revision": F.lit(last.number + 1)}
 
         def decide(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
             news = _newer_rows(stored, batch, keys, retract)
-            if not upkeep:
+            if not due:
                 return news
-            differs = F.struct(*upkeep) != F.struct(*(value.alias(name) for name, value in upkeep.items()))
+            differs = F.struct(*due) != F.struct(*(value.alias(name) for name, value in due.items()))
             outdated = self.table.read().where(differs).selectExpr("*", "false AS _is_news")
             rows = latest_per_key(outdated.unionByName(news.selectExpr("*", "true AS _is_news")), keys, ["_is_news"])
             stamps = revision | {"silver_loaded_at": time_literal(clock.run_time)}
             stamps = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in stamps.items()}
-            return rows.drop("_is_news").withColumns(upkeep | stamps)
+            return rows.drop("_is_news").withColumns(due | stamps)
 
         notes = {**notes, _AS_OF: str(clock.today), _MAY_BE_STALE: bool(self.model.admits) and not retract}
         self.table.merge(candidates.withColumns(revision), [self.model.key], decide, notes)

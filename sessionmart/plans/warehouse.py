@@ -91,8 +91,8 @@ class Warehouse:
     def publish(self, clock: Clock, names: Collection[str] = VIEWS, shared: bool = False) -> Relations:
         """Make relations available to `spark.sql` under their names, as views that store no rows.
 
-        `shared` views are open to every session of the application, as `global_temp.<name>`. Either kind follows the
-        runs, streams and upkeep of this application from then on.
+        `shared` views are open to every session of the application, as `global_temp.<name>`, and replace those of any
+        other warehouse. Either kind follows the runs, streams and upkeep of this application from then on.
         """
         tables = {table for name in names for table in tables_behind(name)}
         revisions, relations = self._revisions(tables), self.relations(clock)

@@ -63,11 +63,6 @@ class Bronze:
             rows = rows.where(F.col("_loaded_at") < time_literal(self.loaded_before))
         return rows
 
-    def rows_per_day(self, feed: Feed) -> dict[str, int]:
-        """How many rows were loaded on each day, by ISO date. Only the column of load times is read."""
-        days = self.read(feed).groupBy(F.col("_loaded_at").cast("date")).count()
-        return {day.isoformat(): rows for day, rows in sorted(days.collect())}
-
     def watched_paths(self, feed: Feed) -> list[str]:
         """Where new Parquet files of the feed appear, for a stream to watch."""
         given = [self.path(feed.table)] if self._is_given(feed) else []
@@ -93,3 +88,9 @@ class Bronze:
         if days is not None and LOAD_DATE in partitioned_by:
             rows = rows.where(F.col(LOAD_DATE).cast("string").isin(list(days)))
         return rows.drop(*partitioned_by) if partitioned_by else rows
+
+
+def rows_per_day(raw: DataFrame) -> dict[str, int]:
+    """How many of a feed's rows were loaded on each day, by ISO date. Only the column of load times is read."""
+    days = raw.groupBy(F.col("_loaded_at").cast("date")).count()
+    return {day.isoformat(): rows for day, rows in sorted(days.collect())}

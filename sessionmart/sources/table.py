@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionmart.operators.lookup import lookup
-from sessionmart.operators.merge import CHANGE_FIELDS, apply_changes, change_set, changed_rows, same_layout, sync_columns
+from sessionmart.operators.merge import (
+    CHANGE_FIELDS,
+    apply_changes,
+    change_set,
+    changed_rows,
+    same_layout,
+    sync_columns,
+)
 from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
 
@@ -60,8 +67,8 @@ class Revision:
 class Table:
     """A stored table with one writer at a time and any number of readers. It is kept either by merges or by appends.
 
-    Files are sorted by `sort_by`, so that filters on it skip most of them. Each write can carry `notes`, such as how far
-    its input was read; they become visible together with its rows, which makes a repeated job harmless.
+    Files are sorted by `sort_by`, so that filters on it skip most of their pages. Each write can carry `notes`, such as
+    how far its input was read; they become visible together with its rows, which makes a repeated job harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
@@ -100,6 +107,12 @@ class Table:
             raise ValueError(f"The table at {self.path} is kept by merges.")
         self._add_rows(last, rows if partition is None else rows.withColumn(_PART, partition), last.folders, notes)
 
+    def note(self, notes: Notes) -> None:
+        """Change some notes and no row."""
+        last = self.revision()
+        if last.notes | dict(notes) != last.notes:
+            self._commit(last, notes)
+
     def adopt_layout(self, layout: StructType) -> Revision:
         """Add, drop and retype columns to match `layout`, keeping every row. Returns the newest revision."""
         last = self.revision()
@@ -216,8 +229,7 @@ class Table:
             self._commit(last, notes, version=last.number + 1, changes=added, keys=list(keys), is_compact=False)
             return
         self._folder(folder).remove()
-        if last.notes | dict(notes or {}) != last.notes:
-            self._commit(last, notes)
+        self.note(notes or {})
 
     def _write(self, last: Revision, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder, by partition if they name one. Returns each partition's folder."""

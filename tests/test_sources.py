@@ -11,6 +11,7 @@ from sessionmart.clock import REPORTING_CLOCK
 from sessionmart.models.calendar import dim_date, generate_calendar
 from sessionmart.queries.specs import statement
 from sessionmart.session import scratch_folder, scratch_root
+from sessionmart.sources.bronze import rows_per_day
 from sessionmart.sources.deliveries import read_delivery_folder, read_line_table
 from sessionmart.sources.feeds import STUDIOS, USERS
 from sessionmart.sources.folders import Folder
@@ -73,7 +74,7 @@ def test_bronze_joins_given_and_landed_rows_and_cuts_by_load_time(spark, tmp_pat
     landing = Landing(spark, str(tmp_path / "bronze"))
     landing.land(lines_table(spark, tmp_path, delivery("users/a", ['{"raw_id":"landed"}'])), REPORTING_CLOCK, [USERS])
     bronze = Bronze(spark, source, landing)
-    assert bronze.rows_per_day(USERS) == {"2026-01-01": 1, "2026-06-01": 1, "2026-07-01": 1}
+    assert rows_per_day(bronze.read(USERS)) == {"2026-01-01": 1, "2026-06-01": 1, "2026-07-01": 1}
     assert rows_of(bronze.read(USERS, ["2026-06-01", "2026-07-01"]), "raw_id") == bag(("new",), ("landed",))
     assert rows_of(bronze.before(date(2026, 6, 1)).read(USERS), "raw_id") == bag(("old",))
     assert rows_of(Bronze(spark, str(tmp_path / "none"), landing).read(USERS), "raw_id") == bag(("landed",))
