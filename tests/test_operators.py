@@ -74,6 +74,17 @@ def test_running_aggregates_carry_across_slices(spark):
     assert rows_of(with_later(table, "x", F.min, "value", keys=["key"], time="at")) == expected(min, datetime.__gt__)
 
 
+@pytest.mark.parametrize("microseconds_apart", [1, 10_000])
+def test_a_burst_of_one_key_within_an_hour_is_spread_over_tasks(spark, microseconds_apart):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    moment = f"TIMESTAMP_NTZ'{START}' + id * INTERVAL {microseconds_apart} MICROSECONDS AS at"
+    burst = session.range(300_000).selectExpr("id", "'hot' AS key", moment, "1L AS one")
+    counted = with_earlier(burst, "earlier", F.sum, "one", keys=["key"], time="at")
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("bool_and(coalesce(earlier, 0) = id)"))
+    assert all(rows < 100_000 and is_right for _, rows, is_right in tasks.collect())
+
+
 def test_ranks_count_the_strictly_greater_rows(spark):
     draw = random.Random(2)
     bases = [0, 0, 0, -5, 7, 5000, 10**30, -(10**30)]
