@@ -4,6 +4,8 @@ A stage takes the session, what the stage before it kept, and the folder of the
 the columns they were given, whatever those are. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sessionmart.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, read_table
 from sessionmart.llm.secret_scan import mask_secrets
 from sessionmart.llm.token_ids import vocabulary_path
 from sessionmart.llm.words import word_count
-from sessionmart.session import scratch_table
+from sessionmart.session import build_session, scratch_table
 
 
 def recognise_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
