@@ -152,7 +152,8 @@ def _slide(symbols: Column, characters: CharacterClass) -> Column:
         change = gains[state.counts[entering]] - gains[state.counts[leaving] - 1]
         mass = state.mass + F.when(entering == leaving, 0).otherwise(change)
         counts = F.transform(
-            state.counts, lambda count, symbol: count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+            state.counts,
+            lambda count, symbol: count + (symbol == entering).cast("int") - (symbol == leaving).cast("int"),
         )
         is_random, is_apart = (end >= width) & (mass <= most_mass), end - width > state.last.end
         extended = _named(start=F.when(is_apart, end - width).otherwise(state.last.start), end=end)
@@ -177,7 +178,7 @@ def _slide(symbols: Column, characters: CharacterClass) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All leftmost, non-overlapping matches as `(value, start, end)`. The lengths of matches and gaps give the places."""
+    """All leftmost, non-overlapping matches as `(value, start, end)`, placed by the lengths of matches and gaps."""
 
     def placed(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmart.llm.batches import as_lists, bounds_of, map_texts, owners_of, run_starts
+from sessionmart.llm.batches import as_lists, bounds_of, map_texts, owners_of
 from sessionmart.llm.training import labelled_texts, minimise, sigmoid
 from sessionmart.llm.words import NOT_SPACE, Words, byte_class
 
@@ -70,7 +70,8 @@ class Sentences:
         """Where some sentences start and end within their texts, in code points, from first word to last."""
         words = self.words
         origins = words.text_bounds[owners_of(self.bounds)[chosen]]
-        places = np.array([origins, words.starts[self.word_bounds[chosen]], words.ends[self.word_bounds[chosen + 1] - 1]])
+        firsts, lasts = self.word_bounds[chosen], self.word_bounds[chosen + 1] - 1
+        places = np.array([origins, words.starts[firsts], words.ends[lasts]])
         places -= np.searchsorted(np.flatnonzero(words.data >> 6 == 0b10), places)
         return places[1:] - places[0]
 
@@ -145,7 +146,8 @@ def _suspect_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
         found = Sentences(chunk)
         sentences, hashes = found.terms()
         order = np.argsort(sentences, kind="stable")
-        return ([np.unique(own) for own in np.split(hashes[order], np.searchsorted(sentences[order], found.bounds[1:-1]))],)
+        by_text = np.split(hashes[order], np.searchsorted(sentences[order], found.bounds[1:-1]))
+        return ([np.unique(own) for own in by_text],)
 
     usual = sample.agg(F.avg("label")).first()[0]
     if usual in (None, 0, 1):

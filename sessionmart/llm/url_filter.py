@@ -105,8 +105,8 @@ def with_url_verdict(
 ) -> DataFrame:
     """Add `host`, `path`, the longest `rule` that fits or null, the model's `block_score`, and the `verdict`.
 
-    The verdict is the rule's, or else `block` from a score of `threshold` on. Of two equally long rules, one that blocks
-    wins. A URL that is null or has no `://` has an empty host and path, and is left to the model.
+    The verdict is the rule's, or else `block` from a score of `threshold` on. Of two equally long rules, one that
+    blocks wins. A URL that is null or has no `://` has an empty host and path, and is left to the model.
     """
     host, path, score = F.col("host"), F.col("path"), F.col("block_score")
     rule = _best_rule(rules, host, path)

@@ -83,7 +83,8 @@ def test_odd_and_repeated_rows_come_back_unchanged(spark, codec, library):
 
 
 def test_unknown_ids_decode_to_null(spark, codec):
-    ids = literal_table(spark, list(enumerate([[64], [64, -1], [10**6], [None], [], None])), "doc_id long, ids array<int>")
+    lists = [[64], [64, -1], [10**6], [None], [], None]
+    ids = literal_table(spark, list(enumerate(lists)), "doc_id long, ids array<int>")
     assert [row["decoded"] for row in in_order(with_decoded(ids, codec))] == [b"a", None, None, None, b"", b""]
 
 

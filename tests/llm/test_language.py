@@ -18,7 +18,8 @@ LABELLED = "text string, lang string"
 def model(spark):
     draw = random.Random(6)
     rows = [(prose(draw, 60, lang), lang) for lang in SYLLABLES for _ in range(30)]
-    return fit_languages(literal_table(spark, [*rows, *rows[:9], (None, "en"), ("", "de"), ("unnamed", None)], LABELLED))
+    rows += [*rows[:9], (None, "en"), ("", "de"), ("unnamed", None)]
+    return fit_languages(literal_table(spark, rows, LABELLED))
 
 
 def test_related_languages_are_told_apart_within_their_family(spark, model):

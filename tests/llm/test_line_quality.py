@@ -55,7 +55,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     draw = np.random.default_rng(14)
     for length in list(range(1, 9)) * 10:
         moves, scores = draw.normal(size=(2, 2)), draw.normal(size=length)
-        totals = {path: scores @ path + sum(moves[step] for step in pairwise(path)) for path in product((0, 1), repeat=length)}
+        paths = product((0, 1), repeat=length)
+        totals = {path: scores @ path + sum(moves[step] for step in pairwise(path)) for path in paths}
         assert tuple(LineModel(np.zeros(0), moves).best_path(scores.tolist())) == max(totals, key=totals.get)
 
 
@@ -75,14 +76,16 @@ def test_boilerplate_is_located_and_its_share_decides(spark):
 
     article = "\n".join([menu(draw), "", paragraph(draw, 5), paragraph(draw, 5), "Share this page"])
     listing = "\n".join([paragraph(draw, 3), *(menu(draw) for _ in range(6))])
-    found = [(row["boilerplate_lines"], row["kept"]) for row in in_order(with_quality(texts_table(spark, [article, listing]), model))]
+    rows = in_order(with_quality(texts_table(spark, [article, listing]), model))
+    found = [(row["boilerplate_lines"], row["kept"]) for row in rows]
     assert found == [([0, 4], True), ([1, 2, 3, 4, 5, 6], False)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     docs, labels = (queries.read_table(spark, str(data_dir / "sf0.01"), name) for name in ("documents", "labels"))
     rows = with_quality(docs, fit_lines(docs, labels.where("doc_id % 2 = 0"))).join(labels, "doc_id")
-    assert rows.where("doc_id % 2 = 1 AND NOT base_failed").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.97
+    held_out = rows.where("doc_id % 2 = 1 AND NOT base_failed")
+    assert held_out.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.97
 
 
 def test_the_query_keeps_no_document_that_fails_the_rules(spark, data_dir):

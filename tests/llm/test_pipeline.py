@@ -14,7 +14,7 @@ from tests.llm.corpus import DOCUMENTS, in_order, prose, with_clashing_columns
 
 def test_every_stage_takes_effect(spark):
     draw, languages = random.Random(19), ["en", "de", "fr", "es"] * 10
-    rows = [(key, prose(draw, 100, lang), lang, "small" if key < 10 else None, None) for key, lang in enumerate(languages)]
+    rows = [(n, prose(draw, 100, lang), lang, "small" if n < 10 else None, None) for n, lang in enumerate(languages)]
     # The password is made up for the test.
     rows[0] = (0, f"{prose(draw, 99)} password=hunter2hunter2", None, "small", None)
     rejected = [(100, None, "en", "small", None), (101, "", "en", None, 0), (102, "1 2 3", None, None, 5)]

@@ -32,7 +32,8 @@ def test_the_offending_sentence_is_located_however_long_the_text(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    once, twice = (row["score"] for row in in_order(with_toxicity(texts_table(spark, ["blorp", "blorp. blorp"]), model)))
+    rows = in_order(with_toxicity(texts_table(spark, ["blorp", "blorp. blorp"]), model))
+    once, twice = (row["score"] for row in rows)
     assert 1 - twice == pytest.approx((1 - once) ** 2)
 
 
@@ -52,6 +53,8 @@ def test_a_model_without_examples_finds_nothing(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     source = str(data_dir / "sf0.1")
-    rows = queries.toxicity_scores(spark, source).where("held_out").join(queries.read_table(spark, source, "labels"), "doc_id")
-    precision, recall = rows.selectExpr("avg(IF(predicted = 1, toxic, NULL))", "avg(IF(toxic = 1, predicted, NULL))").first()
+    labels = queries.read_table(spark, source, "labels")
+    rows = queries.toxicity_scores(spark, source).where("held_out").join(labels, "doc_id")
+    rates = ["avg(IF(predicted = 1, toxic, NULL))", "avg(IF(toxic = 1, predicted, NULL))"]
+    precision, recall = rows.selectExpr(*rates).first()
     assert precision > 0.95 and recall > 0.85

@@ -15,7 +15,8 @@ PERMISSIVE = UrlModel([0.0], -1.0)
 
 
 def pages(spark, *urls: str | None):
-    return with_clashing_columns(literal_table(spark, [(url,) for url in urls], "url string"), "host", "rule", "verdict")
+    rows = literal_table(spark, [(url,) for url in urls], "url string")
+    return with_clashing_columns(rows, "host", "rule", "verdict")
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -51,7 +52,7 @@ def test_the_model_judges_unseen_hosts_by_their_spelling(spark):
         "http://{}news.test/{}": ALLOW,
         "http://{}.test/history-of-the-casino/{}": ALLOW,
     }
-    rows = [(shape.format(prose(draw, 1), prose(draw, 1)), verdict) for _ in range(80) for shape, verdict in shapes.items()]
+    rows = [(shape.format(*prose(draw, 2).split()), verdict) for _ in range(80) for shape, verdict in shapes.items()]
     model = fit_urls(literal_table(spark, [*rows[:200], (None, BLOCK), ("http://a.test/", None)], LABELLED))
     judged = with_url_verdict(pages(spark, *(url for url, _ in rows[200:])), model)
     assert rows_of(judged, "url", "verdict") == bag(*rows[200:])
