@@ -12,7 +12,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element with all before it. Doubling the reach takes n log n steps; growing an array would take n²."""
+    """Combine each element with all before it. Doubling the reach takes n log n steps; growing an array takes n²."""
 
     def widen(partial: Column, doubling: Column) -> Column:
         reach = F.pow(2, doubling).cast("int")

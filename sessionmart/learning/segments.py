@@ -60,7 +60,7 @@ def with_segments(scores: DataFrame, segments: int = 4) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Split:
-    """The hosts divided among `centres`: the size and mean of each share that is not empty, and all squared distances."""
+    """The hosts divided among `centres`: the size and mean of each non-empty share, and all squared distances."""
 
     centres: np.ndarray
     sizes: np.ndarray

@@ -28,7 +28,8 @@ def plan_versions(raw_users: DataFrame) -> DataFrame:
 def preferred_versions(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrived versions that are new, or take precedence over the stored one of their user and update time."""
     rivals = stored.select(*keys, F.col("precedence").alias("rival"))
-    return arrived.join(rivals, list(keys), "left").where("rival IS NULL OR precedence > rival").select(*arrived.columns)
+    paired = arrived.join(rivals, list(keys), "left")
+    return paired.where("rival IS NULL OR precedence > rival").select(*arrived.columns)
 
 
 def plan_history(versions: DataFrame) -> DataFrame:

@@ -60,9 +60,10 @@ def change_set(number: int, rows: DataFrame, replaced_keys: DataFrame | None = N
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `base` and of any number of change sets that no later set has replaced. It takes one join, on keys."""
+    """The rows of `base` and of any number of change sets that no later set has replaced, by one join on keys."""
     rows = base.selectExpr("*", "0 AS _change").union(changes.where("_is_row").select(*base.columns, "_change"))
-    ends = changes.where("_replaces").selectExpr(*(f"`{key}` AS `_ended_{key}`" for key in keys), "_change AS _ended_in")
+    ended_keys = [f"`{key}` AS `_ended_{key}`" for key in keys]
+    ends = changes.where("_replaces").selectExpr(*ended_keys, "_change AS _ended_in")
     is_ended = " AND ".join([*(f"`{key}` <=> `_ended_{key}`" for key in keys), "_ended_in > _change"])
     return rows.join(ends, F.expr(is_ended), "left_anti").drop("_change")
 

@@ -11,7 +11,8 @@ def tidy_up(warehouse: Warehouse, names: Collection[str] | None = None) -> list[
 
     Published views move to the compacted files first, and any version that another table has yet to follow on from is
     kept. Only folders written by this process are removed; the paths of other unused ones are returned for a retention
-    job. Run it while nothing else writes. If it is stopped, it can simply be started again.
+    job. Run it while nothing else writes, and do not use DataFrames that were read before it. If it is stopped, it can
+    simply be started again.
     """
     stored = warehouse.stored()
     names = stored if names is None else names

@@ -122,7 +122,8 @@ def test_live_activity_scans_only_the_days_of_changed_months(spark, empty_source
         update_monthly_activity(warehouse, REPORTING_CLOCK)
     (plan,) = plans
     scans = [line for line in plan.splitlines() if "FileScan" in line and "recording_type" in line]
-    assert scans and all("GreaterThanOrEqual(date_key,20260601), LessThanOrEqual(date_key,20260630)" in s for s in scans)
+    june = "GreaterThanOrEqual(date_key,20260601), LessThanOrEqual(date_key,20260630)"
+    assert scans and all(june in scan for scan in scans)
 
 
 def test_live_revenue_follows_either_feed_while_the_stream_runs(spark, tmp_path):
