@@ -29,6 +29,8 @@ from sessionmart.session import scratch_table
 # A bucket is a crowd if its members are, on average, this share of the threshold similar to the first of them.
 _CROWD_SLACK = 0.9
 _WITNESSES = 4
+# A crowd's radius is its members' mean distance from the first, in sketch positions, plus this many.
+_CROWD_MARGIN = 8
 # A task repeats its part of the search until a pair at the threshold is found with this probability.
 _TASK_RECALL = 0.9
 
@@ -114,8 +116,8 @@ class ChosenPath:
     def _take_out_crowds(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stars of the buckets that are crowds, and the rows that must be split further.
 
-        Sets within `reach` of a crowd's head stop here. By the triangle inequality all their partners lie within twice
-        that, so those join the star, and also go on to look for partners of their own.
+        Sets within a crowd's radius stop here. By the triangle inequality their partners lie at most `reach` beyond it,
+        so the sets out to there join the star, and also go on to look for partners of their own.
         """
         witnesses = [F.min_by("sketch", F.xxhash64("path", "set_id", F.lit(n))) for n in range(_WITNESSES)]
         summaries = large.groupBy("path").agg(
@@ -124,11 +126,12 @@ class ChosenPath:
             F.array(*witnesses).alias("witnesses"),
         )
         spread = sum(_distance(F.col("witnesses")[n], F.col("head_sketch")) for n in range(_WITNESSES)) / _WITNESSES
-        heads = summaries.where(1 - spread / SKETCH_SIZE >= _CROWD_SLACK * self.threshold).drop("witnesses")
-        placed = lookup(large, scratch_table(heads, "crowds"), ["path"])
-        distance, reach = _distance(F.col("sketch"), F.col("head_sketch")), SKETCH_SIZE - self.least_agreement
-        stars = placed.where(F.isnotnull("head") & (distance <= 2 * reach)).select("head", "set_id")
-        return stars, placed.where(F.isnull("head") | (distance > reach))
+        crowds = summaries.where(1 - spread / SKETCH_SIZE >= _CROWD_SLACK * self.threshold)
+        crowds = crowds.select("path", "head", "head_sketch", (spread + _CROWD_MARGIN).alias("radius"))
+        placed = lookup(large, scratch_table(crowds, "crowds"), ["path"])
+        beyond = _distance(F.col("sketch"), F.col("head_sketch")) - F.col("radius")
+        reach = SKETCH_SIZE - self.least_agreement
+        return placed.where(beyond <= reach).select("head", "set_id"), placed.where(F.isnull("head") | (beyond > 0))
 
     def _search(self, buckets: pa.RecordBatch) -> pa.RecordBatch:
         """The stars of some buckets: sets whose sketches agree, directly or through others."""
@@ -164,8 +167,9 @@ class ChosenPath:
                     continue
                 distances = (tokens[rows] != tokens[rows[0]]).sum(axis=1)
                 if 1 - distances.mean() / SKETCH_SIZE >= _CROWD_SLACK * self.threshold:
-                    yield rows[distances <= 2 * reach], True
-                    rows = rows[distances > reach]
+                    beyond = distances - (distances.mean() + _CROWD_MARGIN)
+                    yield rows[beyond <= reach], True
+                    rows = rows[beyond > 0]
                 for position in random.integers(SKETCH_SIZE, size=int(1 / self.threshold + random.random())):
                     ordered = rows[np.argsort(tokens[rows, position], kind="stable")]
                     cuts = pairwise([*run_starts(tokens[ordered, position]).tolist(), len(ordered)])

@@ -41,7 +41,7 @@ def similarity_classes(
     this one is linked to, copies included. A class is a group connected by links, named after its lowest key. Keys may
     repeat or be null, which sorts first; each row counts as a document of its own. Other columns are ignored.
 
-    `block_size` bounds the documents that one task compares, and has no effect on the result.
+    `block_size` bounds the documents that one task compares, and loses no link.
     """
     rows = _classified(docs, search, words, block_size, key, text)
     return rows.select(F.col("row.key").alias(key), F.col("first.key").alias("class_id"), "n_links")
