@@ -93,6 +93,6 @@ def _bucket_counts(texts: pa.Array) -> np.ndarray:
         at = np.lib.stride_tricks.sliding_window_view(span, WINDOW).T
         row_starts = rows[start : start + at.shape[1]].astype(np.uint32) * BUCKETS
         for (a, b, c), factor in zip(TRIPLETS, multipliers(len(TRIPLETS)).astype(np.uint32), strict=True):
-            buckets = (at[a] << 16 | at[b] << 8 | at[c]) * factor >> 24
+            buckets = ((at[a] << 16 | at[b] << 8 | at[c]) * factor) >> 24
             counts += np.bincount(row_starts + buckets, minlength=len(counts))
     return counts.reshape(-1, BUCKETS)[:-1]

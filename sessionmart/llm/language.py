@@ -158,7 +158,7 @@ def _predictions(spark: SparkSession, model: LanguageModel, text: str) -> dict[s
 
 
 def _features(texts: pa.Array) -> Features:
-    """Square roots of n-gram frequencies, so that each row has unit length and no repeated word dominates it."""
+    """Square roots of the frequencies of 2 to 4 bytes, so that rows have unit length and no repeated word dominates."""
     data, bounds = text_bytes(pc.utf8_lower(texts), ending=" " * (_LONGEST_NGRAM - 1))
     letters = _FOLDED.take(data)
     row_keys = owners_of(bounds).astype(np.uint32) << _FEATURE_BITS
@@ -166,10 +166,11 @@ def _features(texts: pa.Array) -> Features:
     # An n-gram ends at its byte, so it reaches back into the spaces that end the text before.
     for back, factor in enumerate(multipliers(_LONGEST_NGRAM).astype(np.uint32)):
         ngrams = ngrams << 8 | np.roll(letters, back)
-        keys.append(row_keys | ngrams * factor >> 32 - _FEATURE_BITS)
+        keys.append(row_keys | ((ngrams * factor) >> (32 - _FEATURE_BITS)))
     ordered = np.sort(np.concatenate(keys[1:]))
     starts = run_starts(ordered)
-    rows, columns = (ordered[starts] >> _FEATURE_BITS).astype(np.intp), ordered[starts] & (1 << _FEATURE_BITS) - 1
+    cells = ordered[starts]
+    rows, columns = (cells >> _FEATURE_BITS).astype(np.intp), cells & ((1 << _FEATURE_BITS) - 1)
     shares = np.diff(starts, append=len(ordered)) / ((_LONGEST_NGRAM - 1) * np.diff(bounds))[rows]
     return Features(rows, columns, np.sqrt(shares, dtype=np.float32))
 

@@ -39,7 +39,7 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
     planes = np.empty((first_planes[-1], _PLANE_BYTES), np.uint8)
     for bit in range(widths.max(initial=0)):
         wide = np.flatnonzero(widths > bit)
-        planes[first_planes[wide] + bit] = np.packbits(differences & 1 << bit != 0).reshape(-1, _PLANE_BYTES)[wide]
+        planes[first_planes[wide] + bit] = np.packbits(differences & (1 << bit) != 0).reshape(-1, _PLANE_BYTES)[wide]
 
     high_parts = (differences >> widths[:, None]).ravel()
     outliers = np.flatnonzero(high_parts != 0)

@@ -22,7 +22,7 @@ class RankQueue:
         self._buckets[rank] = (position, rest)
         if rest is None:
             self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+            self._branches[rank >> 12] |= 1 << ((rank >> 6) & 63)
             self._root |= 1 << (rank >> 12)
         elif rest[0] < position:
             self._unsorted.add(rank)
@@ -31,22 +31,22 @@ class RankQueue:
         """Take out `(rank, position)` until none is left. More may be pushed meanwhile."""
         buckets, leaves, branches = self._buckets, self._leaves, self._branches
         while root := self._root:
-            # `bits & -bits` keeps the first set bit, and `bits & bits - 1` clears it.
+            # `bits & -bits` keeps the first set bit, and `bits & (bits - 1)` clears it.
             branch = (root & -root).bit_length() - 1
             middle = branches[branch]
-            leaf = branch << 6 | (middle & -middle).bit_length() - 1
+            leaf = (branch << 6) + (middle & -middle).bit_length() - 1
             low = leaves[leaf]
-            rank = leaf << 6 | (low & -low).bit_length() - 1
+            rank = (leaf << 6) + (low & -low).bit_length() - 1
             if rank in self._unsorted:
                 self._sort(rank)
             position, rest = buckets[rank]
             buckets[rank] = rest
             if rest is None:
-                leaves[leaf] = low = low & low - 1
+                leaves[leaf] = low = low & (low - 1)
                 if not low:
-                    branches[branch] = middle = middle & middle - 1
+                    branches[branch] = middle = middle & (middle - 1)
                     if not middle:
-                        self._root = root & root - 1
+                        self._root = root & (root - 1)
             yield rank, position
 
     def _sort(self, rank: int) -> None:

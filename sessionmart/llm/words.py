@@ -31,9 +31,9 @@ NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map whole numbers one to one onto random-looking 64-bit ones, with the constants of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> 31
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)
 
 
 def multipliers(count: int) -> np.ndarray:
