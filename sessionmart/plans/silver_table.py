@@ -124,17 +124,11 @@ class SilverTable:
         if not has_news and not due:
             return
         revision = {"_revision": F.lit(last.number + 1)}
+        stamps = revision | {"silver_loaded_at": time_literal(clock.run_time)}
 
         def decide(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
             news = _newer_rows(stored, batch, keys, retract)
-            if not due:
-                return news
-            differs = F.struct(*due) != F.struct(*(value.alias(name) for name, value in due.items()))
-            outdated = self.table.read().where(differs).selectExpr("*", "false AS _is_news")
-            rows = latest_per_key(outdated.unionByName(news.selectExpr("*", "true AS _is_news")), keys, ["_is_news"])
-            stamps = revision | {"silver_loaded_at": time_literal(clock.run_time)}
-            stamps = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in stamps.items()}
-            return rows.drop("_is_news").withColumns(due | stamps)
+            return self._with_due_changes(news, due, stamps) if due else news
 
         notes = {**notes, _AS_OF: str(clock.today), _MAY_BE_STALE: bool(self.model.admits) and not retract}
         self.table.merge(candidates.withColumns(revision), [self.model.key], decide, notes)
@@ -147,6 +141,14 @@ class SilverTable:
             changes["_state"] = F.expr("IF(_state = 'stale', 'withdrawn', _state)")
         return changes
 
+    def _with_due_changes(self, news: DataFrame, due: dict[str, Column], stamps: dict[str, Column]) -> DataFrame:
+        """Add the outdated stored rows that `news` does not replace, and give every outdated row its `due` values."""
+        differs = F.struct(*due) != F.struct(*(value.alias(name) for name, value in due.items()))
+        outdated = self.table.read().where(differs).replace("inserted", "updated", "_state")
+        contenders = outdated.selectExpr("*", "false AS _is_news").unionByName(news.selectExpr("*", "true AS _is_news"))
+        stamped = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in stamps.items()}
+        return latest_per_key(contenders, [self.model.key], ["_is_news"]).drop("_is_news").withColumns(due | stamped)
+
 
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_state != 'withdrawn'").drop(*_BOOKKEEPING)
