@@ -34,12 +34,13 @@ def labelled_sample(rows: DataFrame, label: str, value: str, per_label: int) ->
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int, key: str, text: str) -> DataFrame:
     """A stored table `(example, label, text)` of at most `per_label` documents for each label in `labels`.
 
-    Only one of several near copies stays, or a model would take their chance wording for evidence.
+    Only one of several near copies stays, or a model would take their chance wording for evidence. Of texts that share
+    a key, the greatest counts.
     """
     chosen = labelled_sample(labels, label, key, per_label)
     texts = docs.select(F.col(key).alias("value"), F.col(text).alias("text")).dropna()
-    found = texts.join(F.broadcast(chosen), "value").select("label", "text").distinct()
-    sample = scratch_table(found.withColumn("example", F.xxhash64("label", "text")), "labelled")
+    found = texts.join(F.broadcast(chosen), "value").withColumn("example", F.xxhash64("label", "value"))
+    sample = scratch_table(found.groupBy("example", "label").agg(F.max("text").alias("text")), "labelled")
 
     def first_tokens(chunk: pa.Array) -> tuple:
         return (sketches(shingle_sets(chunk, _COPY_WORDS))[:, :_COPY_TOKENS].tolist(),)

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from sessionmart.llm import queries
+from sessionmart.llm import queries, sieve
 from sessionmart.llm.chosen_path import ChosenPath
 from sessionmart.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from sessionmart.sources.seeds import literal_table
@@ -84,6 +84,15 @@ def test_one_row_of_each_class_stays_whatever_the_keys(spark):
     assert rows_of(kept) == bag(*((*row, *["theirs"] * 4) for row in expected))
 
 
+@pytest.mark.parametrize("words", [4, sieve.SIEVE_WORDS])
+def test_the_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    rows, wanted = spark.range(2000), spark.range(0, 2000, 10)
+    passed, held_back = map(rows_of, sieve.sift(rows, wanted, "id"))
+    assert passed >= rows_of(wanted) and passed + held_back == rows_of(rows)
+    assert len(held_back) > 500
+
+
 def test_an_empty_table_has_no_classes(spark):
     classes = similarity_classes(texts_table(spark, []))
     assert classes.columns == ["doc_id", "class_id", "n_links"] and classes.isEmpty()
