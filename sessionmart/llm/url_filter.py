@@ -1,7 +1,7 @@
 """Allows or blocks URLs by rules and, where no rule fits, by a logistic regression on their spelling.
 
-Everything runs in the JVM: Spark's built-in functions hash the character n-grams of host and path, Spark ML fits the
-weights, and scoring is one expression over each row, without a shuffle.
+Spark's built-in functions do all the work. They hash the character n-grams of host and path, each step of training is
+one aggregation, and scoring is one expression over each row, without a shuffle.
 """
 
 import json
@@ -9,21 +9,21 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.arrays import bind
 from sessionmart.functions.columns import ColumnOrName
 from sessionmart.llm.training import labelled_sample
+from sessionmart.session import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 URLS_PER_VERDICT = 2000
 
 _FEATURES = 1 << 13
 _NGRAM_LENGTHS = (3, 4, 5)
-_RIDGE, _ITERATIONS = 0.01, 25
-_CERTAIN = 10.0
+# Feature vectors have about unit length, so the loss bends by at most a quarter, and a rate of 4 does not overshoot.
+_STEPS, _RATE, _RIDGE = 40, 4.0, 1e-4
 
 
 @dataclass(frozen=True)
@@ -48,19 +48,20 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
+    """A weight for each bucket that n-grams are hashed into."""
+
     weights: Sequence[float]
-    intercept: float
 
     def block_score(self, host: Column, path: Column) -> Column:
         """The probability that a URL should be blocked."""
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
-        # `hash` is the function by which `HashingTF` placed the terms during training.
-        logit = F.aggregate(
-            _terms(host, path),
-            F.lit(self.intercept),
-            lambda total, term: total + weights[F.pmod(F.hash(term), F.lit(len(self.weights)))],
-        )
-        return 1 / (1 + F.exp(-logit))
+        return bind(_features(host, path, len(self.weights)), self.probability)
+
+    def probability(self, features: Column) -> Column:
+        def total(weights: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda so_far, feature: so_far + weights[feature])
+
+        listed = F.from_json(F.lit(json.dumps([round(weight, 6) for weight in self.weights])), "array<double>")
+        return 1 / (1 + F.exp(-bind(listed, total) / F.sqrt(F.size(features))))
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -85,19 +86,23 @@ def fit_urls(
 ) -> UrlModel:
     """Learn from at most `per_verdict` allowed and as many blocked URLs; nulls and other verdicts are ignored.
 
-    With examples of one verdict only, the model always gives that one. With none, it allows everything.
+    The fit is Nesterov's accelerated gradient descent. With examples of one verdict only, the model always gives that
+    one. With none, it allows everything.
     """
     sample = labelled_sample(labelled.where(F.col(verdict).isin(ALLOW, BLOCK)), verdict, url, per_verdict)
-    verdicts = {label for (label,) in sample.select("label").distinct().collect()}
-    if len(verdicts) < 2:
-        return UrlModel([0.0], _CERTAIN if BLOCK in verdicts else -_CERTAIN)
-    examples = sample.select(
-        (F.col("label") == BLOCK).cast("double").alias("label"),
-        _terms(host_of("value"), path_of("value")).alias("terms"),
-    )
-    features = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="features").transform(examples)
-    fitted = LogisticRegression(regParam=_RIDGE, maxIter=_ITERATIONS, standardization=False).fit(features)
-    return UrlModel(fitted.coefficients.toArray().round(6).tolist(), round(fitted.intercept, 6))
+    features = _features(host_of("value"), path_of("value"), _FEATURES)
+    examples = sample.select((F.col("label") == BLOCK).cast("double").alias("blocked"), features.alias("features"))
+    # The sample is bounded, so one task can take each step without a shuffle.
+    examples = scratch_table(examples, "urls").coalesce(1)
+    count = examples.count()
+
+    weights = ahead = [0.0] * _FEATURES
+    for step in range(_STEPS if count else 0):
+        slopes = _loss_slopes(examples, UrlModel(ahead))
+        moved = [at - _RATE * (slopes.get(feature, 0) / count + _RIDGE * at) for feature, at in enumerate(ahead)]
+        ahead = [new + step / (step + 3) * (new - old) for new, old in zip(moved, weights, strict=True)]
+        weights = moved
+    return UrlModel(weights)
 
 
 def with_url_verdict(
@@ -105,7 +110,7 @@ def with_url_verdict(
 ) -> DataFrame:
     """Add `host`, `path`, the longest `rule` that fits or null, the model's `block_score`, and the `verdict`.
 
-    The verdict is the rule's, or else `block` from a score of `threshold` on. Of two equally long rules, one that
+    The verdict is the rule's, or else `block` for a score above `threshold`. Of two equally long rules, one that
     blocks wins. A URL that is null or has no `://` has an empty host and path, and is left to the model.
     """
     host, path, score = F.col("host"), F.col("path"), F.col("block_score")
@@ -113,7 +118,7 @@ def with_url_verdict(
     return (
         pages.withColumns({"host": host_of(url), "path": path_of(url)})
         .withColumns({"rule": rule["name"], "block_score": model.block_score(host, path)})
-        .withColumn("verdict", F.coalesce(rule["verdict"], F.when(score >= threshold, BLOCK).otherwise(ALLOW)))
+        .withColumn("verdict", F.coalesce(rule["verdict"], F.when(score > threshold, BLOCK).otherwise(ALLOW)))
     )
 
 
@@ -126,13 +131,21 @@ def _best_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*outcomes, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _terms(host: Column, path: Column) -> Column:
-    """Hashes of the n-grams of both parts, with marks for their ends. An n-gram of the host differs from the path's."""
+def _loss_slopes(examples: DataFrame, model: UrlModel) -> dict[int, float]:
+    """The slope of the examples' summed logistic loss, for each feature that occurs."""
+    error = (model.probability(F.col("features")) - F.col("blocked")) / F.sqrt(F.size("features"))
+    shares = examples.withColumn("error", error).select(F.explode("features").alias("feature"), "error")
+    return dict(shares.groupBy("feature").sum("error").collect())
+
+
+def _features(host: Column, path: Column, buckets: int) -> Column:
+    """The distinct buckets of both parts' n-grams, kept apart by part, and bucket 0, which serves as the intercept."""
 
-    def ngrams(field: str, value: Column, length: int) -> Column:
+    def ngrams(part: str, value: Column, length: int) -> Column:
         marked = F.concat(F.lit("^"), value, F.lit("$"))
         found = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-        return F.transform(found, lambda ngram: F.xxhash64(F.lit(field), ngram))
+        return F.transform(found, lambda ngram: F.pmod(F.hash(F.lit(part), ngram), F.lit(buckets)))
 
     parts = {"host": host, "path": path}
-    return F.concat(*(ngrams(field, value, length) for field, value in parts.items() for length in _NGRAM_LENGTHS))
+    hashed = [ngrams(part, value, length) for part, value in parts.items() for length in _NGRAM_LENGTHS]
+    return F.array_distinct(F.concat(F.array(F.lit(0)), *hashed))

@@ -11,7 +11,7 @@ from tests.llm.corpus import assert_runs_in_the_jvm_without_a_shuffle, prose, wi
 from tests.support import bag, rows_of
 
 LABELLED = "url string, verdict string"
-PERMISSIVE = UrlModel([0.0], -1.0)
+PERMISSIVE = UrlModel([-1.0])
 
 
 def pages(spark, *urls: str | None):
