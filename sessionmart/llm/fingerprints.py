@@ -45,16 +45,17 @@ def difference(first: ColumnOrName, second: ColumnOrName) -> Column:
     A bucket adds the number of quartiles between its two values, but 6 for opposite ends. Header steps add a few each.
     """
 
-    def numbers(offset: int, size: int) -> list[Column]:
-        parts = (F.substring(digest, 2 * offset + 1, 2 * size) for digest in (first, second))
-        return [F.conv(part, 16, 10).cast("long") for part in parts]
-
-    total = F.lit(0)
-    for offset, weight in enumerate(_HEADER_WEIGHTS):
-        a, b = numbers(offset, 1)
-        total += weight * F.abs(a - b)
-    for offset in range(_HEADER_BYTES, _HEADER_BYTES + BUCKETS // 4, 4):
-        total += _bucket_difference(*numbers(offset, 4))
+    def numbers(offsets: range) -> list[Column]:
+        def of(digest: ColumnOrName) -> Column:
+            parts = F.transform(F.lit(list(offsets)), lambda at: F.substring(digest, 2 * at + 1, 2 * offsets.step))
+            return F.transform(parts, lambda part: F.conv(part, 16, 10).cast("long"))
+
+        return [of(first), of(second)]
+
+    header_steps = F.zip_with(*numbers(range(_HEADER_BYTES)), lambda a, b: F.abs(a - b))
+    header = F.zip_with(header_steps, F.lit(list(_HEADER_WEIGHTS)), lambda steps, weight: steps * weight)
+    buckets = F.zip_with(*numbers(range(_HEADER_BYTES, _HEADER_BYTES + BUCKETS // 4, 4)), _bucket_difference)
+    total = F.aggregate(F.concat(header, buckets), F.lit(0).cast("long"), lambda so_far, part: so_far + part)
     return F.when(F.isnotnull(first) & F.isnotnull(second), F.least(total, F.lit(LARGEST_DIFFERENCE)))
 
 
