@@ -17,8 +17,8 @@ from sessionmart.session import scratch_table
 
 MAX_EPOCHS = 3
 
-# Running totals go through slices of the seeded order: these leading bits of a 64-bit draw.
-_SLICE_BITS = 14
+# Running totals go through coarse and fine slices of the seeded order: these leading bits of a 64-bit draw.
+_SLICE_BITS = (8, 18)
 
 
 def rotating_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
@@ -128,7 +128,7 @@ def _origin(source: str) -> Column:
 def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source, the draw up to which its rows are taken for the fractional epoch."""
     draws = sizes.groupBy("origin", "draw").agg(F.sum("size").alias("size"))
-    slices = [F.shiftright("draw", 64 - _SLICE_BITS)]
+    slices = [F.shiftright("draw", 64 - bits) for bits in _SLICE_BITS]
     running = with_preceding(draws, "before", F.sum, "size", keys=["origin"], order=["draw"], slices=slices)
     return (
         lookup(running, targets, ["origin"])
