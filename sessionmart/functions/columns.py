@@ -1,6 +1,6 @@
-"""Lets a function take either a column or its name, as Spark's own functions do."""
+"""Lets a function take either a column or its name, and add working columns whose names clash with none."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -8,3 +8,11 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A variant of `name` that no column of `rows` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionmart.operators.lookup import lookup
 from sessionmart.operators.merge import (
     CHANGE_FIELDS,
     apply_changes,
@@ -27,6 +26,7 @@ from sessionmart.operators.merge import (
     same_layout,
     sync_columns,
 )
+from sessionmart.operators.sieve import sift
 from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
 
@@ -124,17 +124,17 @@ class Table:
     def merge(
         self, batch: DataFrame, keys: Sequence[str], decide: Decide = changed_rows, notes: Notes | None = None
     ) -> None:
-        """Upsert the rows that `decide` makes of the stored rows with the batch's keys and of the batch.
+        """Upsert the rows that `decide` makes of the batch and of the stored rows that may have its keys.
 
-        The batch has one row per key. It creates a missing table, and an existing one takes on its layout.
+        Only those are shuffled. The batch has one row per key. It creates a missing table, and an existing one takes on
+        its layout.
         """
         last = self.adopt_layout(batch.schema)
         if not last.number:
             self._add_rows(last, batch, {}, notes)
             return
-        # Once the batch is stored Spark knows its size, and need not shuffle the table to join a small one.
         batch = scratch_table(batch, "batch")
-        matched = lookup(self._read(last), batch.select(*keys), keys, "left_semi").select(*batch.columns)
+        matched, _ = sift(self._read(last), batch, keys)
         self._add_changes(last, change_set(last.number + 1, decide(matched, batch, keys)), keys, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionmart.operators import graphs, history, merge
+from sessionmart.operators import graphs, history, merge, sieve
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.ranking import middle_values, with_ranks
@@ -54,6 +54,15 @@ def test_lookup_lets_a_hot_key_be_split_even_between_two_aggregations(spark, how
     assert "skew=true" in final_plan(regrouped(lookup(rows, sizes, ["key"], how)))
 
 
+@pytest.mark.parametrize("words", [4, sieve.SIEVE_WORDS])
+def test_the_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    rows, wanted = spark.range(2000), spark.range(0, 2000, 10)
+    passed, held_back = map(rows_of, sieve.sift(rows, wanted, ["id"]))
+    assert passed >= rows_of(wanted) and passed + held_back == rows_of(rows)
+    assert len(held_back) > 500
+
+
 def test_running_aggregates_carry_across_slices(spark):
     draw = random.Random(1)
     rows = [
