@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionmart.functions.columns import ColumnOrName, as_column
-from sessionmart.llm.batches import spare_name
+from sessionmart.functions.columns import ColumnOrName, as_column, spare_name
 from sessionmart.operators.lookup import lookup
 from sessionmart.operators.running import with_preceding
 from sessionmart.session import scratch_table

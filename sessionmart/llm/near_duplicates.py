@@ -12,12 +12,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionmart.llm.batches import map_texts, spare_name
+from sessionmart.functions.columns import spare_name
+from sessionmart.llm.batches import map_texts
 from sessionmart.llm.chosen_path import ChosenPath
 from sessionmart.llm.overlaps import exact_links
-from sessionmart.llm.sieve import sift
 from sessionmart.llm.words import shingle_sets, sketches
 from sessionmart.operators.lookup import lookup
+from sessionmart.operators.sieve import sift
 from sessionmart.session import scratch_table
 
 SHINGLE_WORDS = 5
@@ -67,7 +68,7 @@ def drop_near_duplicates(
         .where("goes OR count > 1")
     )
     surplus = scratch_table(surplus, "surplus")
-    doubtful, unique = sift(docs.withColumn(name, _identity(key, text)), surplus, name)
+    doubtful, unique = sift(docs.withColumn(name, _identity(key, text)), surplus, [name])
     kept = doubtful.dropDuplicates([name]).join(surplus.where("goes"), name, "left_anti")
     return unique.drop(name).union(kept.drop(name))
 

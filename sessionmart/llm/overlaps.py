@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from sessionmart.llm.batches import as_lists, bounds_of, chunks, map_texts, owners_of, run_starts
 from sessionmart.llm.chosen_path import merge_groups
-from sessionmart.llm.sieve import sift
 from sessionmart.llm.words import scramble, shingle_sets
 from sessionmart.operators.graphs import connected_components
 from sessionmart.operators.lookup import lookup
+from sessionmart.operators.sieve import sift
 from sessionmart.session import scratch_table
 
 # A set takes one place in a block for every so many shingles, and at least one.
@@ -59,7 +59,7 @@ def _places() -> Column:
 
 def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = scratch_table(wanted, "wanted")
-    likely, _ = sift(texts, wanted, "row")
+    likely, _ = sift(texts, wanted, ["row"])
     return likely.dropDuplicates(["row"]).join(wanted, "row")
 
 
