@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.llm.batches import as_lists, bounds_of, map_texts, owners_of, run_totals
 from sessionmart.llm.training import labelled_texts, minimise
 from sessionmart.llm.words import WORD, Words, byte_class, scramble, word_count
+from sessionmart.operators.lookup import lookup
 
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -47,6 +48,7 @@ _CONTINUATIONS = byte_class(bytes(range(0x80, 0xC0)))
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _TEMPLATE_DOCUMENTS = 3
+_AFTER_A_FIRST_SENTENCE = r"(?m)^(.{20,}?[.!?]) .{80,}"
 _LINES_PER_CHAIN = 50
 _STEPS, _RATE, _RIDGE = 80, 0.3, 1.0
 
@@ -141,14 +143,21 @@ def fit_lines(
 
     No labels of lines are needed. All lines of a bad document count as boilerplate, and so does any line that three
     unrelated documents of the sample share. Texts too short for the rules teach nothing, since their lines may be fine.
+    Each good document is also shown with its long lines cut at a sentence's end, or brevity alone would condemn a text.
     Without a labelled line, the model calls everything content.
     """
     sample = labelled_texts(docs, labels.where(F.col(label).isin(0, 1)), label, per_label, key, text)
-    sample = sample.where(word_count("text") >= FEWEST_WORDS)
-    lines = sample.select("example", "label", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    sharing = F.size(F.collect_set("example").over(Window.partitionBy(F.xxhash64("line"))))
-    marked = lines.where(F.col("line").rlike(WORD)).select(
-        "example", "number", ((F.col("label") == 0) | (sharing >= _TEMPLATE_DOCUMENTS)).cast("int").alias("mark")
+    shortened = F.when(F.col("label") == 1, F.regexp_replace("text", _AFTER_A_FIRST_SENTENCE, "$1"))
+    sample = (
+        sample.select("example", "label", F.posexplode(F.array("text", shortened)).alias("form", "text"))
+        .where(word_count("text") >= FEWEST_WORDS)
+        .withColumn("chain", F.xxhash64("example", "form"))
+    )
+    lines = sample.select("chain", "example", "label", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line", F.xxhash64("line"))
+    sharing = lines.groupBy("line").agg(F.count_distinct("example").alias("documents"))
+    marked = lookup(lines, sharing, ["line"]).selectExpr(
+        "chain", "number", f"int(label = 0 OR documents >= {_TEMPLATE_DOCUMENTS}) AS mark"
     )
 
     def describe(chunk: pa.Array) -> tuple:
@@ -158,10 +167,10 @@ def fit_lines(
 
     fields = {"number": pa.list_(pa.int32()), "features": pa.list_(pa.list_(pa.int16()))}
     described = sample.withColumns(map_texts(docs.sparkSession, "text", describe, fields))
-    table = described.select("example", F.inline(F.arrays_zip(*fields))).join(marked, ["example", "number"]).toArrow()
-    table = table.sort_by([("example", "ascending"), ("number", "ascending")])
+    table = described.select("chain", F.inline(F.arrays_zip(*fields))).join(marked, ["chain", "number"]).toArrow()
+    table = table.sort_by([("chain", "ascending"), ("number", "ascending")])
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(CUTS))
-    _, lengths = np.unique(table["example"].to_numpy(), return_counts=True)
+    _, lengths = np.unique(table["chain"].to_numpy(), return_counts=True)
     return fit_chains(features, table["mark"].to_numpy(), bounds_of(lengths))
 
 
