@@ -10,6 +10,7 @@ The Parquet table `manifest` lists the frames in order, each with the position o
 written last, and files have names of their own per attempt, so what a lost executor left behind is never read.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -18,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sessionmart.llm import packed_blocks
-from sessionmart.llm.batches import as_lists, bounds_of, chunks, prepare_workers
-from sessionmart.llm.token_ids import ID_TYPE, LONGEST_REMEMBERED_WORD, REMEMBERED_WORDS, pack_ids
+from sessionmart.llm.batches import as_lists, bounds_of, prepare_workers
+from sessionmart.llm.token_ids import ID_TYPE, WordMemory, pack_ids
 from sessionmart.operators.running import with_preceding
 from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
@@ -52,27 +54,26 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = WordMemory()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         if not self._word_by_word:
             return self._encode_each(texts.to_pylist())
-        known = self._remembered
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        split = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._encode_each([word.decode() for word in new]), strict=True))
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED_WORD:
-                del known[word]
-        return packed
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._remembered.get, distinct))
+        new = [place for place, packed in enumerate(ids) if packed is None]
+        for place, packed in zip(new, self._encode_each([distinct[place] for place in new]), strict=True):
+            ids[place] = packed
+            self._remembered.remember(distinct[place], packed)
+        return pc.binary_join(as_lists(pa.array(ids, pa.binary()).take(words.indices), split.offsets), b"").to_pylist()
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
-        """One at a time, since the library's batch calls would start a thread per core in every task."""
-        return [pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        # Spark already runs a task per core; the library would add a thread per core to each of them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [pack_ids(found.ids) for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def write_token_files(
@@ -99,7 +100,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Document]:
         for batch in batches:
-            ids = (packed + ending for chunk in chunks(batch["text"]) for packed in shared.value.encode(chunk))
+            ids = (packed + ending for packed in shared.value.encode(batch["text"].fill_null("")))
             yield from zip(batch["key"].to_pylist(), ids, strict=True)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

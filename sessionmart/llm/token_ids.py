@@ -1,4 +1,4 @@
-"""What the two tokenizing operators share: where vocabularies lie, and how ids are packed into bytes."""
+"""What the two tokenizing operators share: where vocabularies lie, and how ids are packed and remembered."""
 
 import os
 import struct
@@ -12,11 +12,22 @@ from sessionmart.llm.batches import as_lists, bounds_of
 # Packed ids are little-endian, unsigned and 32 bits wide.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many short words, about 90 MB, and then starts afresh.
-REMEMBERED_WORDS = 650_000
+# A worker remembers the ids of up to this many short words, in about 110 MB.
+REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED_WORD = 32
 
 
+class WordMemory(dict[str, bytes]):
+    """The packed ids of words seen before. When full it forgets the newest quarter, as common words turn up early."""
+
+    def remember(self, word: str, ids: bytes) -> None:
+        if len(self) >= REMEMBERED_WORDS:
+            for _ in range(REMEMBERED_WORDS // 4):
+                self.popitem()
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, or else in the folder that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
