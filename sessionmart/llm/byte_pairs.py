@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding, by a given table of merge ranks.
 
 A pattern cuts the text into pieces. Within a piece, the adjacent pair of lowest rank is merged until no pair has a
-rank. The pairs wait in a `RankQueue`, so a piece of n bytes takes about n steps, even a million letters without a space.
+rank. The pairs wait in a `RankQueue`, so a piece of n bytes takes about n steps, however long it is.
 """
 
 import base64
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.llm.batches import as_lists, bounds_of, map_texts, prepare_workers
 from sessionmart.llm.rank_queue import RankQueue
-from sessionmart.llm.token_ids import LONGEST_REMEMBERED_WORD, REMEMBERED_WORDS, id_lists, pack_ids
+from sessionmart.llm.token_ids import WordMemory, id_lists, pack_ids
 
 # The pieces of the common 50,000-token vocabularies: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ class BytePairCodec:
         self._pattern = regex.compile(pattern)
         self._ranks = ranks
         self._queue = RankQueue(len(self._tokens))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = WordMemory()
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -43,8 +43,8 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        known = self._remembered.get
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in self._pattern.findall(text)])
+        known, pieces = self._remembered.get, self._pattern.findall(text, concurrent=False)
+        return b"".join([known(piece) or self._encode_piece(piece) for piece in pieces])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if it holds anything that is not a token's id."""
@@ -56,10 +56,7 @@ class BytePairCodec:
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         ids = pack_ids([self._ranks[data]] if data in self._ranks else self._merge(data))
-        if len(piece) <= LONGEST_REMEMBERED_WORD:
-            if len(self._remembered) >= REMEMBERED_WORDS:
-                self._remembered.clear()
-            self._remembered[piece] = ids
+        self._remembered.remember(piece, ids)
         return ids
 
     def _merge(self, data: bytes) -> list[int]:

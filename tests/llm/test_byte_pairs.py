@@ -12,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionmart.llm import queries
+from sessionmart.llm import queries, token_ids
 from sessionmart.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, with_decoded, with_token_ids
 from sessionmart.llm.rank_queue import RankQueue
 from sessionmart.llm.token_ids import pack_ids, vocabulary_path
@@ -88,6 +88,14 @@ def test_unknown_ids_decode_to_null(spark, codec):
     assert [row["decoded"] for row in in_order(with_decoded(ids, codec))] == [b"a", None, None, None, b"", b""]
 
 
+def test_remembered_words_stay_bounded_and_keep_the_earliest(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 8)
+    memory = token_ids.WordMemory()
+    for word in ["x" * 33, *"abcdefghijk"]:
+        memory.remember(word, b"")
+    assert "".join(memory) == "abcdefk"
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256"):
         BytePairCodec({b"a": 0})
