@@ -4,6 +4,7 @@ Three patterns catch credentials of a known shape. Any other is betrayed by its
 long run of a character class, and stretches of high Shannon entropy are reported unless an allow-list excuses the run.
 """
 
+import codecs
 import operator
 import re
 import string
@@ -28,6 +29,8 @@ MASK = "[SECRET]"
 
 # Entropy is kept in whole millionths of a bit, so that adding and removing characters leaves no rounding drift.
 _UNITS_PER_BIT = 1_000_000
+# Each cut from a string walks there from its start. At four bytes a code point, a cut costs only its own length.
+_FIXED_WIDTH = "UTF-32"
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,13 @@ def mask_secrets(
     content = as_column(text)
 
     def rebuild(values: Column, covered: Column) -> Column:
-        def piece(value: Column, index: Column) -> Column:
+        def piece(points: Column, value: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            return F.when(value.start >= done, F.concat(content.substr(done + 1, value.start - done), F.lit(mask)))
+            return F.when(value.start >= done, F.concat(_excerpt(points, done, value.start), F.lit(mask)))
 
-        return F.concat(F.array_join(F.transform(values, piece), ""), F.substr(content, F.array_max(covered) + 1))
+        encoded = F.encode(content, _FIXED_WIDTH)
+        pieces = bind(encoded, lambda points: F.transform(values, lambda value, index: piece(points, value, index)))
+        return F.concat(F.array_join(pieces, ""), F.substr(content, F.array_max(covered) + 1))
 
     def masked(values: Column) -> Column:
         changed = bind(scan(values.end, F.greatest), lambda covered: rebuild(values, covered))
@@ -112,6 +117,12 @@ def mask_secrets(
     return bind(F.sort_array(F.transform(spans, lambda span: _named(start=span.value_start, end=span.end))), masked)
 
 
+def _excerpt(points: Column, start: Column, end: Column) -> Column:
+    """A part of a text in `_FIXED_WIDTH`. The decoder swallows one leading byte order mark, so it is given its own."""
+    part = F.substr(points, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), _FIXED_WIDTH)
+
+
 def _assignments(text: Column) -> Column:
     def span(match: Column) -> Column:
         return _span(match.start, match.end, match.end - F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)))

@@ -93,6 +93,7 @@ def test_masking_hides_values_once_and_leaves_the_rest(spark):
     cases = {
         f'é token = "{HEX_KEY}" and {RANDOM_KEY}': 'é token = "[SECRET]" and [SECRET]',
         f"{HEX_KEY} 😀 passwd:x.{HEX_KEY}.{HEX_KEY}.y end": "[SECRET] 😀 passwd:[SECRET] end",
+        f"\ufeff{HEX_KEY}\ufeff\x00{HEX_KEY}\ufeff": "\ufeff[SECRET]\ufeff\x00[SECRET]\ufeff",
         "nothing here": "nothing here",
         "": "",
         None: None,
@@ -101,6 +102,11 @@ def test_masking_hides_values_once_and_leaves_the_rest(spark):
     assert [row["text"] for row in in_order(masked)] == list(cases.values())
 
 
+def test_a_long_dump_of_credentials_is_masked_whole(spark):
+    dump = texts_table(spark, ["usér 😀 secret=abcdefgh\n" * 50_000])
+    assert dump.select(mask_secrets("text")).first()[0] == "usér 😀 secret=[SECRET]\n" * 50_000
+
+
 def test_the_sample_corpus_equals_the_patterns(spark, data_dir):
     source = str(data_dir / "sf0.01")
     result = queries.secret_spans(spark, source)
