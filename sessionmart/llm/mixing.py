@@ -18,6 +18,8 @@ MAX_EPOCHS = 3
 
 # Running totals go through coarse and fine slices of the seeded order: these leading bits of a 64-bit draw.
 _SLICE_BITS = (8, 18)
+# The first tier has the rows too large for a source's fractional epoch. Each later one starts this many times lower.
+_TIERS, _TIER_RATIO = 5, 4.0
 
 
 def rotating_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
@@ -60,11 +62,12 @@ def with_repetitions(
     """Add `copies`, how often the mix takes each row, and its source's `source_size` and `target`.
 
     Every row of a source is taken for each whole epoch that fits the target. For the fraction that is left, rows are
-    taken once more in a seeded order, up to the point nearest the target, which is thus missed by at most half a row.
+    taken once more in a seeded order. Long and short rows each give their share, the long ones first, so that short
+    ones make up for what they miss it by. The target is thus missed by at most half a row, and mostly a short one.
 
     `weights` has rows `(source, weight)`. Null is a source like any other. One without a positive weight, or without
-    any size, gets no copies. A null or negative size counts as 0. Rows of a source with equal or null keys are drawn
-    as one. The result does not depend on partitioning or row order.
+    any size, gets no copies. A null or negative size counts as 0. Rows of a source with the same size and equal or
+    null keys are drawn as one. The result does not depend on partitioning or row order.
     """
     name = spare_name(docs, "plan")
     planned = _planned(docs, name, weights, size, max_epochs, share, seed, key, source)
@@ -99,23 +102,23 @@ def _planned(
     source: str,
 ) -> DataFrame:
     """`docs` with a struct `name` of `source_size`, `target` and `copies`."""
-    draw = F.xxhash64(F.lit(seed), key)
-    sized = docs.select(_origin(source), draw.alias("draw"), F.greatest(as_column(size), F.lit(0)).alias("size"))
-    sizes = scratch_table(sized, "sizes")
+    draw, size = F.xxhash64(F.lit(seed), key), F.greatest(as_column(size), F.lit(0))
+    sizes = scratch_table(docs.select(_origin(source), draw.alias("draw"), size.alias("size")), "sizes")
     sources = (
         sizes.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
         .join(weights.groupBy(_origin("source")).agg(F.sum("weight").alias("weight")), "origin", "left")
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
-    targets = with_targets(scratch_table(sources, "sources"), max_epochs, share).withColumn(
-        "epochs", F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))")
+    targets = (
+        with_targets(scratch_table(sources, "sources"), max_epochs, share)
+        .withColumn("epochs", F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))"))
+        .withColumn("rest", F.expr("target - epochs * source_size"))
     )
-    plans = targets.join(_last_draws(sizes, targets), "origin", "left")
-    plans = scratch_table(plans, "mix").select(F.struct("*").alias(name))
+    plans = _with_last_draws(targets, sizes).select(F.struct("*").alias(name))
 
     plan = F.col(name)
-    copies = plan["epochs"] + F.when(draw <= plan["last_draw"], 1).otherwise(0)
+    copies = plan["epochs"] + F.when(draw <= plan["last_draws"][_tier(size, plan["rest"])], 1).otherwise(0)
     return docs.join(plans, _origin(source) == plan["origin"]).withColumn(name, plan.withField("copies", copies))
 
 
@@ -124,14 +127,37 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(source).alias("source")).alias("origin")
 
 
-def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the draw up to which its rows are taken for the fractional epoch."""
-    draws = sizes.groupBy("origin", "draw").agg(F.sum("size").alias("size"))
-    slices = [F.shiftright("draw", 64 - bits) for bits in _SLICE_BITS]
-    running = with_preceding(draws, "before", F.sum, "size", keys=["origin"], order=["draw"], slices=slices)
-    return (
-        lookup(running, targets, ["origin"])
-        .where("coalesce(before, 0) + size / 2 < target - epochs * source_size")
-        .groupBy("origin")
-        .agg(F.max("draw").alias("last_draw"))
+def _tier(size: ColumnOrName, rest: ColumnOrName) -> Column:
+    """A row's tier, by its size against the `rest` of its source's target. The last tier has no lower end."""
+    steps = F.floor(F.log(_TIER_RATIO, F.try_divide(rest, size))) + 1
+    return F.greatest(F.least(steps, F.lit(_TIERS - 1)), F.lit(0)).cast("int")
+
+
+def _with_last_draws(targets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A stored `targets` with `last_draws`: per tier, the draw up to which rows are taken for the fractional epoch."""
+    draws = (
+        lookup(sizes, targets.select("origin", "rest"), ["origin"])
+        .groupBy("origin", _tier("size", "rest").alias("tier"), "draw")
+        .agg(F.sum("size").alias("size"))
     )
+    slices = [F.shiftright("draw", 64 - bits) for bits in _SLICE_BITS]
+    running = with_preceding(draws, "before", F.sum, "size", keys=["origin", "tier"], order=["draw"], slices=slices)
+    running = scratch_table(running, "draws")
+    tier_sizes = F.array(*(F.expr(f"sum(IF(tier = {tier}, size, 0))") for tier in range(_TIERS)))
+    plans = targets.join(running.groupBy("origin").agg(tier_sizes.alias("tier_sizes")), "origin")
+    start = ["rest AS missing", "source_size AS unseen", "CAST(array() AS array<long>) AS last_draws"]
+    plans = scratch_table(plans.selectExpr("*", *start), "mix")
+    for tier in range(_TIERS):
+        drawn = (
+            lookup(running.where(F.col("tier") == tier), plans, ["origin"])
+            .where(f"coalesce(before, 0) + size / 2 < missing * try_divide(tier_sizes[{tier}], unseen)")
+            .groupBy("origin")
+            .agg(F.max("draw").alias("last_draw"), F.sum("size").alias("drawn"))
+        )
+        after = {
+            "missing": F.expr("missing - coalesce(drawn, 0)"),
+            "unseen": F.expr(f"unseen - tier_sizes[{tier}]"),
+            "last_draws": F.array_append("last_draws", F.col("last_draw")),
+        }
+        plans = scratch_table(plans.join(drawn, "origin", "left").withColumns(after).select(plans.columns), "mix")
+    return plans

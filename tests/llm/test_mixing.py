@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -51,6 +52,16 @@ def test_draws_meet_their_targets_whatever_the_partitioning(spark):
     assert repeated == +Counter({(row["doc_id"],): row["copies"] for row in mixed})
 
 
+def test_short_rows_make_up_for_long_ones_and_neither_are_favoured(spark):
+    sizes, sources = [3000] * 3 + [50] * 400, [f"source {number}" for number in range(12)]
+    rows = [(key, *row) for key, row in enumerate(product(sources, sizes))]
+    weights = literal_table(spark, [(source, 1.0) for source in sources], WEIGHTS)
+    mixed = in_order(mix_sources(literal_table(spark, rows, SIZED), weights, "words", share=0.4))
+    # Each target is 11,600 words.
+    expected = {(source, size): count for source in sources for size, count in [(3000, 1), (50, 172)]}
+    assert Counter((row["source"], row["words"]) for row in mixed) == expected
+
+
 def test_nulls_repeats_and_clashing_names(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", None), (2, "unweighted", 10), (3, "blank", 0)]
     docs = with_clashing_columns(literal_table(spark, rows, SIZED), "plan", "copies", "origin", "draw")
