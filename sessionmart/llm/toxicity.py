@@ -29,6 +29,7 @@ _SIEVE = (1 << 18) - 1
 
 _FIRST_BIAS = -7.0
 _STEPS, _RATE, _PENALTY = 400, 0.3, 0.1
+_DROPOUT = 0.3
 
 _SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 
@@ -168,7 +169,11 @@ def _suspect_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
 
 
 def _fit_bags(bags: pa.Table, term_count: int) -> np.ndarray:
-    """The terms' weights and then the bias that make the documents' labels likeliest under noisy-or."""
+    """The terms' weights and then the bias that make the documents' labels likeliest under noisy-or.
+
+    One common insult explains a label fully, which would leave the rarer ones beside it unlearnt. Each step therefore
+    hides a seeded share of the toxic documents' terms.
+    """
     labels, bounds = bags["label"].to_numpy(), bounds_of(bags["length"].to_numpy())
     owners, mentions = owners_of(bounds), bags["sentences"].combine_chunks()
     sentences = mentions.flatten().to_numpy() + np.repeat(bounds[:-1], mentions.value_lengths().to_numpy())
@@ -177,15 +182,16 @@ def _fit_bags(bags: pa.Table, term_count: int) -> np.ndarray:
     marked, sentences = np.unique(sentences, return_inverse=True)
     owners = owners[marked]
     plain = np.diff(bounds) - np.bincount(owners, minlength=len(labels))
+    random, hidden_share = np.random.default_rng(0), _DROPOUT * (labels[owners[sentences]] == 1)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        bias = parameters[-1]
-        logits = bias + np.bincount(sentences, parameters[terms], len(marked))
+        bias, shown = parameters[-1], random.random(len(terms)) >= hidden_share
+        logits = bias + np.bincount(sentences, parameters[terms] * shown, len(marked))
         hazards = np.bincount(owners, np.logaddexp(0, logits), len(labels)) + plain * np.logaddexp(0, bias)
         by_hazard = np.where(labels == 1, -1 / np.expm1(hazards.clip(1e-12, 50)), 1)
         by_logit = by_hazard[owners] * sigmoid(logits)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        return np.append(np.bincount(terms, by_logit[sentences], term_count) + _PENALTY, by_bias)
+        return np.append(np.bincount(terms, by_logit[sentences] * shown, term_count) + _PENALTY, by_bias)
 
     zeros = np.zeros(term_count)
     return minimise(gradient, np.append(zeros, _FIRST_BIAS), _STEPS, _RATE, floor=np.append(zeros, -np.inf))

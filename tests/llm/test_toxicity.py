@@ -37,6 +37,16 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert 1 - twice == pytest.approx((1 - once) ** 2)
 
 
+def test_an_insult_is_learnt_although_a_commoner_one_always_came_with_it(spark):
+    draw = random.Random(20)
+    texts = [f"{paragraph(draw, 3)} {insults}." for insults in ["Blorp"] * 30 + ["Blorp. Znarf"] * 10]
+    texts += [paragraph(draw, 4) for _ in range(150)]
+    labels = literal_table(spark, [(key, int(key < 40)) for key in range(len(texts))], LABELS)
+    model = fit_toxicity(texts_table(spark, texts), labels)
+    unseen = texts_table(spark, ["znarf", paragraph(draw, 4)])
+    assert [row["predicted"] for row in in_order(with_toxicity(unseen, model))] == [1, 0]
+
+
 def test_harmless_and_odd_texts_pass(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, paragraph(random.Random(18), 50)]
     rows = in_order(with_toxicity(with_clashing_columns(texts_table(spark, texts), "score", "predicted"), model))
