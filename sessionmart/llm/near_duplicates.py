@@ -44,7 +44,7 @@ def similarity_classes(
 
     `block_size` bounds the documents that one task compares, and loses no link.
     """
-    rows = _classified(docs, search, words, block_size, key, text)
+    rows = _classified(docs, search, words, block_size, key, text, counted=True)
     return rows.select(F.col("row.key").alias(key), F.col("first.key").alias("class_id"), "n_links")
 
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     """
     name = spare_name(docs, "row")
     surplus = (
-        _classified(docs, search, words, block_size, key, text)
+        _classified(docs, search, words, block_size, key, text, counted=False)
         .groupBy(F.col("row").alias(name), F.expr("row != first AS goes"))
         .count()
         .where("goes OR count > 1")
@@ -78,8 +78,10 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
 
 
-def _classified(docs: DataFrame, search: ChosenPath, words: int, block_size: int, key: str, text: str) -> DataFrame:
-    """For each document its identity `row`, that of the `first` document in its class, and `n_links`."""
+def _classified(
+    docs: DataFrame, search: ChosenPath, words: int, block_size: int, key: str, text: str, counted: bool
+) -> DataFrame:
+    """For each document its identity `row`, that of the `first` document in its class, and if `counted`, `n_links`."""
 
     def describe(chunk: pa.Array) -> tuple:
         sets = shingle_sets(chunk, words)
@@ -94,15 +96,14 @@ def _classified(docs: DataFrame, search: ChosenPath, words: int, block_size: int
     stars = search.stars(sets.select("set_id", "sketch"))
     leaders = stars.groupBy("set_id").agg(F.min("head").alias("leader"))
     members = scratch_table(leaders.join(sets, "set_id").select("set_id", "leader", "copies", "size", "row"), "members")
-    links = exact_links(members, stars, texts, search.threshold, words, block_size)
+    links = exact_links(members, stars, texts, search.threshold, words, block_size, counted)
 
     linked = scratch_table(links.join(members.select("set_id", "row"), "set_id"), "linked")
     classes = lookup(linked.drop("row"), linked.groupBy("component").agg(F.min("row").alias("first")), ["component"])
-    verdicts = sets.join(classes, "set_id", "left").selectExpr(
-        "digest", "coalesce(first, row) AS first", "copies - 1 + coalesce(linked_copies, 0) AS n_links"
-    )
+    verdicts = sets.join(classes, "set_id", "left").withColumn("first", F.coalesce("first", "row")).drop("row")
+    counts = ["coalesce(copies - 1, 0) + coalesce(linked_copies, 0) AS n_links"] if counted else []
     return lookup(rows.select("row", "digest"), verdicts, ["digest"]).selectExpr(
-        "row", "coalesce(first, row) AS first", "coalesce(n_links, 0) AS n_links"
+        "row", "coalesce(first, row) AS first", *counts
     )
 
 

@@ -6,7 +6,8 @@ sides of a tile. Any two sets can meet in one tile only, so the counts add up ho
 
 A large group of near copies would still need a number of tiles that grows with the square of its size. Those of its
 sets that lie within half the permitted distance of a common centre are certain to be linked to one another, so this
-core is not compared with itself.
+core is not compared with itself. If links need not be counted, the core is twice as wide: all sets that are linked to
+the member nearest the centre.
 """
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.arrays import bind
 from sessionmart.llm.batches import as_lists, bounds_of, chunks, map_texts, owners_of, run_starts
 from sessionmart.llm.chosen_path import merge_groups
 from sessionmart.llm.words import scramble, shingle_sets
@@ -28,14 +30,15 @@ _COLUMNS_PER_STEP = 2048
 
 
 def exact_links(
-    members: DataFrame, stars: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int
+    members: DataFrame, stars: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int, counted: bool
 ) -> DataFrame:
     """Rows `(set_id, component, linked_copies)`: a set's connected group, and the copies of the sets it is linked to.
 
     `members` is stored and has `(set_id, leader, copies, size, row)` for each set of `stars`. The leader is the lowest
     head of the set's stars, and `row` names its text in `texts`. A set without links may be left out of the result.
+    Unless links are `counted`, there is no `linked_copies`; the components are the same.
     """
-    cores = _cores(members, texts, threshold, words, block_size)
+    cores = _cores(members, texts, threshold, words, block_size, counted)
     placed = scratch_table(_place(members, cores, block_size), "blocks")
     compared = (
         _deal_to_tiles(placed, stars, texts)
@@ -48,9 +51,10 @@ def exact_links(
     # Most groups lie within one tile; only sets that were given several roots leave anything to connect.
     totals = findings.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("linked_copies").alias("linked_copies"))
     bridges = findings.join(totals.select("set_id", "node"), "set_id").selectExpr("root AS a", "node AS b")
-    return lookup(totals, connected_components(bridges), ["node"]).selectExpr(
+    links = lookup(totals, connected_components(bridges), ["node"]).selectExpr(
         "set_id", "coalesce(component, node) AS component", "linked_copies"
     )
+    return links if counted else links.drop("linked_copies")
 
 
 def _places() -> Column:
@@ -78,7 +82,9 @@ def _place(members: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
     return lookup(grouped, groups, ["group"]).withColumn("slot", F.pmod(F.xxhash64("set_id"), "blocks"))
 
 
-def _cores(members: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int) -> DataFrame:
+def _cores(
+    members: DataFrame, texts: DataFrame, threshold: float, words: int, block_size: int, counted: bool
+) -> DataFrame:
     """The ids of the sets close to their group's centre: the shingles that two of three random members have."""
 
     def as_arrays(chunk: pa.Array) -> tuple:
@@ -91,12 +97,18 @@ def _cores(members: DataFrame, texts: DataFrame, threshold: float, words: int, b
     crowded = scratch_table(crowded.withColumns(shingles).drop("text"), "crowded")
     a, b, c = (F.min_by("shingles", F.xxhash64("set_id", F.lit(draw))) for draw in range(3))
     centre = F.array_union(F.array_intersect(a, F.array_union(b, c)), F.array_intersect(b, c))
+    around = _with_similarity(crowded, crowded.groupBy("leader").agg(centre.alias("centre")))
+    if counted:
+        return around.where(F.col("similarity") > (1 + threshold) / 2).select("set_id")
+    hubs = around.groupBy("leader").agg(F.max_by("shingles", F.struct("similarity", "set_id")).alias("centre"))
+    return _with_similarity(crowded, hubs).where(F.col("similarity") >= threshold).select("set_id")
+
+
+def _with_similarity(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the Jaccard `similarity` of each set's `shingles` to the `centre` of its leader."""
     shared = F.size(F.array_intersect("shingles", "centre"))
-    return (
-        lookup(crowded, crowded.groupBy("leader").agg(centre.alias("centre")), ["leader"])
-        .where(shared / (F.col("size") + F.size("centre") - shared) > (1 + threshold) / 2)
-        .select("set_id")
-    )
+    similarity = bind(shared, lambda both: both / (F.col("size") + F.size("centre") - both))
+    return lookup(sets, centres, ["leader"]).withColumn("similarity", similarity)
 
 
 def _deal_to_tiles(placed: DataFrame, stars: DataFrame, texts: DataFrame) -> DataFrame:

@@ -57,6 +57,18 @@ def test_crowds_chains_and_shared_passages_equal_all_pairs(spark, task_limit):
     assert rows_of(found) == all_pairs(list(enumerate(texts)))
 
 
+def test_a_loose_group_keeps_one_member_and_those_linked_to_none(spark):
+    """Most copies are linked to the original but not to one another, and a chain leads away from one of them."""
+    draw = random.Random(3)
+    original = prose(draw, 200)
+    texts = [edited(draw, original, edits) for edits in [12] * 5 + [6] * 10 + [0] + [3] * 50]
+    for _ in range(4):
+        texts.append(edited(draw, texts[-1], 3))
+    kept = drop_near_duplicates(texts_table(spark, texts), ChosenPath(recall=0.9999), block_size=12)
+    firsts = {(first,) for _, first, _ in all_pairs(list(enumerate(texts)))}
+    assert rows_of(kept, "doc_id") == bag(*firsts) and 5 < len(firsts) <= 16
+
+
 def test_pairs_at_the_threshold_are_found_at_the_promised_rate_and_none_below_it(spark):
     texts = []
     for pair in range(600):
