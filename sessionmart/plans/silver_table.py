@@ -8,6 +8,7 @@ Beside its visible columns, each stored row has three of its own:
 - `_revision` is the table revision in which readers last saw the row change. Downstream tables follow it.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from sessionmart.sources.table import Notes, Table
 
 _BOOKKEEPING = ("_version", "_state", "_revision")
 _ROWS_READ = "rows_read_per_load_day"
+_STREAMED = "streamed"
 _AS_OF = "as_of"
 _MAY_BE_STALE = "may_hold_stale_rows"
 
@@ -38,6 +40,14 @@ class Changes(NamedTuple):
     after: DataFrame
 
 
+class MicroBatch(NamedTuple):
+    """A batch of a `stream` that delivers each row at `paths` under one `number` only, though perhaps repeatedly."""
+
+    stream: str
+    number: int
+    paths: list[str]
+
+
 class SilverTable:
     """One silver model in storage, filled by batch runs with `load` or by a stream with `absorb`."""
 
@@ -66,7 +76,7 @@ class SilverTable:
 
         def write() -> None:
             rows = self._candidates(raw, clock, whole_loads=True)
-            notes = {_ROWS_READ: {}, _AS_OF: str(clock.today), _MAY_BE_STALE: False}
+            notes = {_ROWS_READ: {}, _STREAMED: None, _AS_OF: str(clock.today), _MAY_BE_STALE: False}
             self.table.replace(rows.withColumn("_revision", F.lit(self.table.revision().number + 1)), notes)
 
         _, counts = in_parallel(raw.sparkSession, lambda job: job(), [write, lambda: rows_per_day(raw)])
@@ -83,14 +93,20 @@ class SilverTable:
             self.rebuild(bronze, clock)
             return
         read, present = last.notes.get(_ROWS_READ, {}), rows_per_day(bronze.read(self.model.feed))
-        days = [day for day, rows in present.items() if rows != read.get(day)]
+        streamed = self._streamed_from(bronze, last.notes.get(_STREAMED))
+        days = [day for day, rows in present.items() if rows not in (read.get(day), streamed.get(day))]
         candidates = self._candidates(bronze.read(self.model.feed, days), clock, whole_loads=True)
         self._merge(candidates, bool(days), clock, retract, {_ROWS_READ: present})
 
-    def absorb(self, raw: DataFrame, clock: Clock) -> None:
-        """Merge any raw rows, such as a micro-batch, withdrawing the ids that no longer qualify."""
-        has_news = not (self.table.exists() and raw.isEmpty())
-        self._merge(self._candidates(raw, clock, whole_loads=False), has_news, clock, retract=True, notes={})
+    def absorb(self, raw: DataFrame, clock: Clock, batch: MicroBatch) -> None:
+        """Merge a micro-batch of raw rows, withdrawing the ids that no longer qualify.
+
+        Its rows count as read, so a later `load` from the same bronze skips the days that were streamed in full.
+        """
+        last, arrived = self.table.revision(), rows_per_day(raw)
+        notes = {_STREAMED: _stream_progress(last.notes.get(_STREAMED), batch, arrived)} if arrived else {}
+        candidates = self._candidates(raw, clock, whole_loads=False)
+        self._merge(candidates, bool(arrived) or not last.number, clock, retract=True, notes=notes)
 
     def merge_report(self, since_version: int) -> DataFrame:
         """One row that counts what became of the table's keys after a version."""
@@ -103,6 +119,11 @@ class SilverTable:
             "count_if(_state != 'withdrawn') AS row_count",
         )
 
+    def _streamed_from(self, bronze: Bronze, progress: Notes | None) -> dict[str, int]:
+        """A stream's rows per load day. They say nothing about other files, or about a bronze that is cut short."""
+        applies = progress and not bronze.loaded_before and progress["paths"] == bronze.watched_paths(self.model.feed)
+        return progress["after"] if applies else {}
+
     def _candidates(self, raw: DataFrame, clock: Clock, whole_loads: bool) -> DataFrame:
         """The newest version of each id in `raw`, as it would be stored in an empty table but for its `_revision`.
 
@@ -150,6 +171,17 @@ class SilverTable:
         return latest_per_key(contenders, [self.model.key], ["_is_news"]).drop("_is_news").withColumns(due | stamped)
 
 
+def _stream_progress(last: Notes | None, batch: MicroBatch, arrived: dict[str, int]) -> Notes:
+    """The rows per load day that a stream has delivered before and after a batch. A repeated batch counts once.
+
+    Batch runs and other streams may have read the same rows, so their counts are never added to these.
+    """
+    before = {}
+    if last and last["stream"] == batch.stream and last["paths"] == batch.paths and last["number"] <= batch.number:
+        before = last["before" if last["number"] == batch.number else "after"]
+    return {**batch._asdict(), "before": before, "after": dict(Counter(before) + Counter(arrived))}
+
+
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_state != 'withdrawn'").drop(*_BOOKKEEPING)
 

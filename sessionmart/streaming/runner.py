@@ -53,3 +53,9 @@ class Pace:
 
 
 CATCH_UP = Pace()
+
+
+def current_batch(spark: SparkSession) -> tuple[str, int]:
+    """The stream's id, which survives restarts, and the number of the batch that this thread is applying."""
+    local = spark.sparkContext.getLocalProperty
+    return local("sql.streaming.queryId"), int(local("streaming.sql.batchId"))

@@ -13,12 +13,12 @@ from sessionmart.operators.lookup import lookup
 from sessionmart.plans import live_dimensions, live_kpis
 from sessionmart.plans.history import PLAN_HISTORY
 from sessionmart.plans.lineage import SILVER
-from sessionmart.plans.silver_table import SilverTable
+from sessionmart.plans.silver_table import MicroBatch, SilverTable
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.session import in_parallel, scratch_table
 from sessionmart.sources.bronze import Bronze
 from sessionmart.sources.feeds import USERS
-from sessionmart.streaming.runner import CATCH_UP, Pace
+from sessionmart.streaming.runner import CATCH_UP, Pace, current_batch
 
 PLAN_VERSIONS = "user_plan_versions"
 
@@ -57,6 +57,7 @@ def stream_tables(
     first = [follower for follower in followers if set(follower.inputs) <= set(SILVER)]
     silver_tables = [warehouse.silver(name) for name in SILVER if name in needed]
     feeds = [silver.model.feed for silver in silver_tables]
+    paths = {feed.name: bronze.watched_paths(feed) for feed in feeds}
 
     def follow(clock: Clock) -> None:
         for step in (first, [follower for follower in followers if follower not in first]):
@@ -64,9 +65,12 @@ def stream_tables(
         warehouse.refresh_views(clock)
 
     def apply(batch: DataFrame, clock: Clock) -> None:
+        stream, number = current_batch(warehouse.spark)
+
         def absorb(silver: SilverTable) -> None:
             feed = silver.model.feed
-            silver.absorb(batch.where(F.col("table_name") == feed.table).select(*feed.schema.names), clock)
+            raw = batch.where(F.col("table_name") == feed.table).select(*feed.schema.names)
+            silver.absorb(raw, clock, MicroBatch(stream, number, paths[feed.name]))
 
         in_parallel(warehouse.spark, absorb, silver_tables)
         follow(clock)

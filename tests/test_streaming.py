@@ -9,6 +9,7 @@ from sessionmart import Bronze, Landing, Warehouse
 from sessionmart.clock import REPORTING_CLOCK
 from sessionmart.plans.history import PLAN_HISTORY
 from sessionmart.plans.live_kpis import LIVE_MONTHLY_ACTIVITY, LIVE_MRR_SUMMARY, update_monthly_activity
+from sessionmart.plans.silver_table import MicroBatch
 from sessionmart.queries.specs import statement
 from sessionmart.sources.feeds import FEEDS, RECORDINGS, SUBSCRIPTIONS, USERS
 from sessionmart.sources.table import Table
@@ -92,6 +93,42 @@ def test_a_batch_run_can_take_over_from_a_stream_that_left_old_rows_unread(spark
     assert rows_of(users, "user_nk") == bag(("recent",), ("old",))
 
 
+def test_a_batch_run_reads_only_the_days_that_a_stream_left_unfinished(spark, tmp_path, monkeypatch):
+    warehouse, bronze, read, asked = Warehouse(spark), Bronze(spark, str(tmp_path)), Bronze.read, []
+    for rows in [version("a", "2026-06-01"), version("b", "2026-06-02")], [version("c", "2026-06-01")]:
+        append_feed(tmp_path, USERS, rows)
+        catch_up(warehouse, bronze, "stg_users")
+    append_feed(tmp_path, USERS, [version("d", "2026-06-02")])
+
+    def watched(source, feed, days=None):
+        asked.extend(days or [])
+        return read(source, feed, days)
+
+    monkeypatch.setattr(Bronze, "read", watched)
+    assert warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])["stg_users"].count() == 4
+    assert asked == ["2026-06-02"]
+
+
+@pytest.mark.parametrize("again", [("first", 1), ("first", 0), ("second", 2)])
+def test_a_row_streamed_twice_does_not_stand_in_for_an_unread_one(spark, tmp_path, again):
+    silver, bronze = Warehouse(spark).silver("stg_users"), Bronze(spark, str(tmp_path))
+    append_feed(tmp_path, USERS, [version("streamed", "2026-06-01")])
+    for stream, number in [("first", 1), again]:
+        silver.absorb(bronze.read(USERS), REPORTING_CLOCK, MicroBatch(stream, number, bronze.watched_paths(USERS)))
+    append_feed(tmp_path, USERS, [version("unread", "2026-06-01")])
+    silver.load(bronze, REPORTING_CLOCK, retract=True)
+    assert rows_of(silver.read(), "user_nk") == bag(("streamed",), ("unread",))
+
+
+def test_rows_streamed_from_another_folder_do_not_count_as_read(spark, tmp_path_factory):
+    warehouse, inbox, source = Warehouse(spark), tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("source")
+    append_feed(inbox, USERS, [version("streamed", "2026-06-01")])
+    append_feed(source, USERS, [version("loaded", "2026-06-01")])
+    catch_up(warehouse, Bronze(spark, str(inbox)), "stg_users")
+    users = warehouse.run(Bronze(spark, str(source)), REPORTING_CLOCK, ["stg_users"])["stg_users"]
+    assert rows_of(users, "user_nk") == bag(("streamed",), ("loaded",))
+
+
 def test_a_batch_run_and_a_stream_settle_ties_with_each_other(spark, tmp_path):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     for streamed, file, winner in [(True, "b", "b"), (False, "d", "d"), (True, "c", "d"), (False, "a", "d")]:
