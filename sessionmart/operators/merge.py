@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from sessionmart.functions.columns import ColumnOrName
 from sessionmart.functions.dates import time_literal
+from sessionmart.operators.sieve import sift
 
 # A change set's entries carry its number, whether they are rows, and whether they end the older rows of their key.
 CHANGE_FIELDS = [
@@ -68,6 +69,15 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     return rows.join(ends, F.expr(is_ended), "left_anti").drop("_change")
 
 
+def replaced_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a new change set ends. Null is a key."""
+    ends = changes.where("_replaces")
+    likely, _ = sift(stored, ends, keys)
+    ended_keys = ends.selectExpr(*(f"`{key}` AS `_ended_{key}`" for key in keys))
+    is_ended = " AND ".join(f"`{key}` <=> `_ended_{key}`" for key in keys)
+    return likely.join(ended_keys, F.expr(is_ended), "left_semi")
+
+
 def same_layout(first: StructType, second: StructType) -> bool:
     """Whether two schemas have the same names and types in the same order, whatever their nullability."""
     return first.simpleString() == second.simpleString()

@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder in place shows readers a half-written table, and loses it if the job fails. So every write
 goes to a new folder and then records, in one small file, which folders make up the new revision. A merge writes only
-the rows that change, as a change set that readers apply. `Table.compact` folds those in when asked to.
+the rows that change, as a change set, and a mask that hides the rows they replace. `Table.compact` folds those in when
+asked to.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionmart.operators.masks import MASK_SCHEMA, POSITION, mask_of, unmasked, with_position
 from sessionmart.operators.merge import (
     CHANGE_FIELDS,
     apply_changes,
     change_set,
     changed_rows,
+    replaced_rows,
     same_layout,
     sync_columns,
 )
@@ -47,7 +50,8 @@ class Revision:
     """One state of a table. Number 0 is a table that was never written.
 
     `version` is the number of the revision in which the rows last changed; new notes and compaction leave it alone.
-    `changes` are the folders of the change sets, which replace rows by `keys`.
+    `changes` are the folders of the change sets, which replace rows by `keys`. `masks` has a folder for each of them,
+    with the positions of the rows that it replaced.
     """
 
     number: int = 0
@@ -55,13 +59,19 @@ class Revision:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
+    masks: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     is_compact: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def all_folders(self) -> list[str]:
-        return [folder for folders in self.folders.values() for folder in folders] + self.changes
+        return [folder for folders in self.folders.values() for folder in folders] + self.changes + self.masks
+
+    @property
+    def lacks_masks(self) -> bool:
+        """Change sets from before masks were kept are applied by their keys, until the table is compacted."""
+        return len(self.masks) < len(self.changes)
 
 
 class Table:
@@ -138,7 +148,7 @@ class Table:
         self._add_changes(last, change_set(last.number + 1, decide(matched, batch, keys)), keys, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
-        """Put each row in place of the stored one with its key, if any, without looking at the table."""
+        """Put each row in place of the stored one with its key, if any, without comparing their values."""
         last = self.adopt_layout(rows.schema)
         if last.number:
             self._add_changes(last, change_set(last.number + 1, rows), keys, notes)
@@ -168,7 +178,7 @@ class Table:
             rows = rows.repartitionByRange(files, self._sort_by, *last.keys) if self._sort_by else rows.coalesce(files)
             added = self._write(last, rows if name == _UNPARTITIONED else rows.withColumn(_PART, F.lit(name)))
             gathered = last.folders | {name: [added[name]]}
-            self._commit(last, None, folders=gathered, changes=[], is_compact=name == _UNPARTITIONED)
+            self._commit(last, None, folders=gathered, changes=[], masks=[], is_compact=name == _UNPARTITIONED)
 
     def unused_folders(self, keep_versions: Collection[int] = ()) -> list[str]:
         """The folders that neither the newest version nor the given ones read. Ask only while nothing is writing."""
@@ -203,12 +213,26 @@ class Table:
     def _read(self, revision: Revision, partitions: Container[str] | None = None) -> DataFrame:
         if not revision.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        schema = StructType.fromJson(revision.schema)
-        wanted = [folders for name, folders in revision.folders.items() if partitions is None or name in partitions]
-        rows = self._scan([folder for folders in wanted for folder in folders], schema)
+        if not revision.changes:
+            return self._scan_base(revision, partitions)
+        if revision.lacks_masks:
+            changes = self._scan_changes(revision, revision.changes)
+            return apply_changes(self._scan_base(revision, partitions), changes, revision.keys)
+        return self._read_with_position(revision, partitions).drop(*POSITION)
+
+    def _read_with_position(self, revision: Revision, partitions: Container[str] | None = None) -> DataFrame:
+        rows = with_position(self._scan_base(revision, partitions))
         if not revision.changes:
             return rows
-        return apply_changes(rows, self._scan(revision.changes, StructType([*schema, *CHANGE_FIELDS])), revision.keys)
+        added = with_position(self._scan_changes(revision, revision.changes)).where("_is_row").select(*rows.columns)
+        return unmasked(rows.union(added), self._scan(revision.masks, MASK_SCHEMA))
+
+    def _scan_base(self, revision: Revision, partitions: Container[str] | None) -> DataFrame:
+        wanted = [folders for name, folders in revision.folders.items() if partitions is None or name in partitions]
+        return self._scan([folder for folders in wanted for folder in folders], StructType.fromJson(revision.schema))
+
+    def _scan_changes(self, revision: Revision, folders: list[str]) -> DataFrame:
+        return self._scan(folders, StructType([*StructType.fromJson(revision.schema), *CHANGE_FIELDS]))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -217,24 +241,26 @@ class Table:
         """Make the rows and the `kept` folders the next revision."""
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in self._write(last, rows).items()}
         schema = StructType([column for column in rows.schema if column.name != _PART]).jsonValue()
-        self._commit(last, notes, version=last.number + 1, schema=schema, folders=folders, changes=[], is_compact=False)
+        files = {"folders": folders, "changes": [], "masks": []}
+        self._commit(last, notes, version=last.number + 1, schema=schema, is_compact=False, **files)
 
     def _add_changes(self, last: Revision, changes: DataFrame, keys: Sequence[str], notes: Notes | None) -> None:
         """Add a change set. An empty one leaves nothing behind but the notes."""
         if last.changes and last.keys != list(keys):
             raise ValueError(f"The table at {self.path} has changes by {', '.join(last.keys)}; compact it first.")
         folder = self._write(last, changes)[_UNPARTITIONED]
-        if not self._scan([folder], StructType(CHANGE_FIELDS)).isEmpty():
-            added = [*last.changes, folder]
-            self._commit(last, notes, version=last.number + 1, changes=added, keys=list(keys), is_compact=False)
+        written = self._scan_changes(last, [folder])
+        if not written.isEmpty():
+            masks = [] if last.lacks_masks else [*last.masks, self._write_mask(last, written, keys)]
+            files = {"changes": [*last.changes, folder], "masks": masks}
+            self._commit(last, notes, version=last.number + 1, keys=list(keys), is_compact=False, **files)
             return
         self._folder(folder).remove()
         self.note(notes or {})
 
     def _write(self, last: Revision, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder, by partition if they name one. Returns each partition's folder."""
-        write = f"{last.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        _own_writes.add(write)
+        write = _new_write(last)
         writer = (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write
         if _PART not in rows.columns:
             writer.parquet(f"{self.path}/{write}")
@@ -242,6 +268,12 @@ class Table:
         writer.partitionBy(_PART).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
+    def _write_mask(self, last: Revision, changes: DataFrame, keys: Sequence[str]) -> str:
+        """Find the rows that a change set replaces, once, so that no reader has to join on keys. Returns the folder."""
+        write = _new_write(last)
+        mask_of(replaced_rows(self._read_with_position(last), changes, keys)).write.parquet(f"{self.path}/{write}")
+        return write
+
     def _commit(self, last: Revision, notes: Notes | None, **changed: Any) -> None:
         revision = replace(last, number=last.number + 1, notes=last.notes | dict(notes or {}), **changed)
         self._log.create_text(_log_name(revision.number), json.dumps(asdict(revision)))
@@ -254,5 +286,11 @@ class Table:
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")}
 
 
+def _new_write(last: Revision) -> str:
+    write = f"{last.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+    _own_writes.add(write)
+    return write
+
+
 def _log_name(number: int) -> str:
     return f"{number:08d}.json"

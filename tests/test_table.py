@@ -1,6 +1,8 @@
 """Stored tables change in one step, and write only what changes."""
 
+import json
 import random
+import shutil
 from datetime import datetime
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionmart.operators.merge import upsert
 from sessionmart.sources.seeds import literal_table
 from sessionmart.sources.table import Table
-from tests.support import bag, rows_of
+from tests.support import bag, final_plan, rows_of
 
 
 def rows(spark, *values: tuple[int, int | None, str]):
@@ -19,6 +21,10 @@ def rows(spark, *values: tuple[int, int | None, str]):
     return literal_table(spark, dated, "id int, at timestamp_ntz, value string")
 
 
+def keyed(spark, first: int, last: int, value: str):
+    return spark.range(first, last, numPartitions=2).selectExpr("md5(string(id)) AS id", f"'{value}' AS value")
+
+
 def test_a_missing_table_says_so(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert not table.exists()
@@ -122,3 +128,35 @@ def test_compacting_appends_changes_no_row(spark, tmp_path, by_value):
     table.compact()
     assert {len(folders) for folders in table.revision().folders.values()} == {1}
     assert rows_of(table.read(), "id", "value") == bag((0, "a"), (1, "a"), (2, "b"))
+
+
+def test_a_read_shuffles_nothing_although_the_merged_keys_are_too_many_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    table = Table(session, str(tmp_path))
+    table.replace(keyed(session, 0, 20_000, "old"))
+    table.merge(keyed(session, 10_000, 30_000, "new"), ["id"])
+    assert "hashpartitioning" not in final_plan(table.read())
+    assert rows_of(table.read()) == rows_of(keyed(spark, 0, 10_000, "old").union(keyed(spark, 10_000, 30_000, "new")))
+
+
+def test_a_mask_hides_its_own_row_only_also_in_a_copy_of_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "first"))
+    # One task gives its file the same name in every partition.
+    table.append(rows(spark, (1, 1, "a"), (2, 1, "b")).coalesce(1), F.col("value"))
+    table.upsert(rows(spark, (2, 1, "new")), ["id"])
+    copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "second")))
+    assert rows_of(copy.read(), "id", "value") == bag((1, "a"), (2, "new"))
+
+
+def test_change_sets_without_masks_can_be_read_merged_into_and_compacted(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(rows(spark, (1, 1, "old"), (2, 1, "old")))
+    table.upsert(rows(spark, (1, 1, "new")), ["id"])
+    unmasked = json.loads((tmp_path / "_revisions/00000002.json").read_text()) | {"number": 3}
+    del unmasked["masks"]
+    (tmp_path / "_revisions/00000003.json").write_text(json.dumps(unmasked))
+    table.merge(rows(spark, (2, 1, "newer")), ["id"])
+    assert rows_of(table.read(), "id", "value") == bag((1, "new"), (2, "newer"))
+    table.compact()
+    assert rows_of(table.read(), "id", "value") == bag((1, "new"), (2, "newer"))
