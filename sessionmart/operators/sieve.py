@@ -23,3 +23,9 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     bitmap = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
     is_set = (place == F.col(word)) & (mask.bitwiseAND(F.col(bits)) != 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def sifted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which the `rows` that cannot have a match go past the shuffle. Both sides are read twice."""
+    likely, unmatched = sift(rows, table, keys)
+    return likely.join(table, list(keys), "left").unionByName(unmatched, allowMissingColumns=True)

@@ -21,6 +21,7 @@ from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.operators.merge import sync_columns
+from sessionmart.operators.sieve import sifted_join
 from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze, rows_per_day
 from sessionmart.sources.table import Notes, Table
@@ -95,8 +96,9 @@ class SilverTable:
         read, present = last.notes.get(_ROWS_READ, {}), rows_per_day(bronze.read(self.model.feed))
         streamed = self._streamed_from(bronze, last.notes.get(_STREAMED))
         days = [day for day, rows in present.items() if rows not in (read.get(day), streamed.get(day))]
-        candidates = self._candidates(bronze.read(self.model.feed, days), clock, whole_loads=True)
-        self._merge(candidates, bool(days), clock, retract, {_ROWS_READ: present})
+        raw = bronze.read(self.model.feed, days)
+        candidates = self._candidates(raw, clock, whole_loads=True)
+        self._merge(raw, candidates, bool(days), clock, retract, {_ROWS_READ: present})
 
     def absorb(self, raw: DataFrame, clock: Clock, batch: MicroBatch) -> None:
         """Merge a micro-batch of raw rows, withdrawing the ids that no longer qualify.
@@ -106,7 +108,7 @@ class SilverTable:
         last, arrived = self.table.revision(), rows_per_day(raw)
         notes = {_STREAMED: _stream_progress(last.notes.get(_STREAMED), batch, arrived)} if arrived else {}
         candidates = self._candidates(raw, clock, whole_loads=False)
-        self._merge(candidates, bool(arrived) or not last.number, clock, retract=True, notes=notes)
+        self._merge(raw, candidates, bool(arrived) or not last.number, clock, retract=True, notes=notes)
 
     def merge_report(self, since_version: int) -> DataFrame:
         """One row that counts what became of the table's keys after a version."""
@@ -139,7 +141,9 @@ class SilverTable:
         ]
         return model.clean(newest_versions(raw, model.feed), clock, [F.expr(column) for column in bookkeeping])
 
-    def _merge(self, candidates: DataFrame, has_news: bool, clock: Clock, retract: bool, notes: Notes) -> None:
+    def _merge(
+        self, raw: DataFrame, candidates: DataFrame, has_news: bool, clock: Clock, retract: bool, notes: Notes
+    ) -> None:
         last = self.table.adopt_layout(candidates.schema)
         due = self._due_changes(last.notes, clock, retract)
         if not has_news and not due:
@@ -152,7 +156,8 @@ class SilverTable:
             return self._with_due_changes(news, due, stamps) if due else news
 
         notes = {**notes, _AS_OF: str(clock.today), _MAY_BE_STALE: bool(self.model.admits) and not retract}
-        self.table.merge(candidates.withColumns(revision), [self.model.key], decide, notes)
+        arrived = raw.select(self.model.columns[self.model.key])
+        self.table.merge(candidates.withColumns(revision), [self.model.key], decide, notes, batch_keys=arrived)
 
     def _due_changes(self, notes: Notes, clock: Clock, retract: bool) -> dict[str, Column]:
         """New values for the columns in which stored rows may be outdated although no new version of them has come."""
@@ -201,8 +206,8 @@ def _newer_rows(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], r
             WHEN old._state = 'stale' OR NOT ({unchanged}) THEN 'updated'
         END
     """
-    pairs = candidates.selectExpr(*keys, "struct(*) AS new").join(
-        stored.selectExpr(*keys, "struct(*) AS old"), list(keys), "left"
+    pairs = sifted_join(
+        candidates.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old"), keys
     )
     decided = pairs.selectExpr("*", f"{action} AS action", "action != 'stale' AS take_new")
     return decided.where("action IS NOT NULL OR new._version > old._version").selectExpr(

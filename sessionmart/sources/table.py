@@ -132,19 +132,27 @@ class Table:
         return self.revision()
 
     def merge(
-        self, batch: DataFrame, keys: Sequence[str], decide: Decide = changed_rows, notes: Notes | None = None
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        decide: Decide = changed_rows,
+        notes: Notes | None = None,
+        *,
+        batch_keys: DataFrame | None = None,
     ) -> None:
         """Upsert the rows that `decide` makes of the batch and of the stored rows that may have its keys.
 
         Only those are shuffled. The batch has one row per key. It creates a missing table, and an existing one takes on
-        its layout.
+        its layout. It is copied to the scratch space first. For a batch that is the same on every reading, give
+        `batch_keys` to spare the copy: any frame that has all of its keys.
         """
         last = self.adopt_layout(batch.schema)
         if not last.number:
             self._add_rows(last, batch, {}, notes)
             return
-        batch = scratch_table(batch, "batch")
-        matched, _ = sift(self._read(last), batch, keys)
+        if batch_keys is None:
+            batch = batch_keys = scratch_table(batch, "batch")
+        matched, _ = sift(self._read(last), batch_keys, keys)
         self._add_changes(last, change_set(last.number + 1, decide(matched, batch, keys)), keys, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:

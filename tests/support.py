@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sessionmart.plans.builds import AUDIT_COLUMNS
 from sessionmart.sources.feeds import FEEDS, Feed
@@ -93,6 +93,35 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_total(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run the frame and add up a metric over all operators of one name in its final plan."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def watch_writes(monkeypatch, operator: str, metric: str) -> list[int]:
+    """A list that gains the `plan_total` of every frame written from now on."""
+    totals, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        totals.append(plan_total(writer._df, operator, metric))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return totals
+
+
 def _bag(table: pa.Table) -> Counter:
     """Doubles are compared to twelve digits."""
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)

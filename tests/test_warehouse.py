@@ -19,7 +19,16 @@ from sessionmart.sources.feeds import RECORDINGS, USERS
 from sessionmart.sources.folders import Folder
 from sessionmart.streaming.runner import Pace
 from sessionmart.streaming.tables import stream_tables
-from tests.support import append_feed, assert_matches_sql, assert_same_rows, bag, rows_of, version, write_source
+from tests.support import (
+    append_feed,
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    rows_of,
+    version,
+    watch_writes,
+    write_source,
+)
 
 FACT_AND_SILVER = with_upstream(["fact_recording"])
 # One made-up row per feed; together they pass every check.
@@ -114,6 +123,21 @@ def test_a_run_writes_as_many_rows_as_it_changes(spark, tmp_path):
     assert warehouse.read("fact_recording").count() == 201
 
 
+def test_a_run_shuffles_and_writes_the_rows_of_new_ids_once(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, bronze = Warehouse(session), Bronze(session, str(tmp_path))
+    append_feed(tmp_path, USERS, [version(f"u{number}", "2026-01-01", email="old") for number in range(1000)])
+    warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])
+    long_text = "new" * 1000
+    append_feed(tmp_path, USERS, [version(f"u{number}", email=long_text) for number in range(990, 1990)])
+    shuffled = watch_writes(monkeypatch, "Exchange", "dataSize")
+    users = warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])["stg_users"]
+    for_rows, _for_mask = shuffled
+    assert 1000 <= for_rows / len(long_text) < 1100
+    assert rows_of(users, "email") == {("old",): 990, (long_text,): 1000}
+
+
 def test_a_load_stamped_in_the_future_hides_no_later_load(spark, tmp_path):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     for row in (version("future", "2031-01-01"), version("present", "2026-07-01T13:00")):
