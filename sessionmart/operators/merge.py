@@ -70,12 +70,12 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
 
 
 def replaced_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that a new change set ends. Null is a key."""
+    """The stored rows that a new change set ends. Null is a key. Only the sieve is broadcast, never the keys."""
     ends = changes.where("_replaces")
     likely, _ = sift(stored, ends, keys)
     ended_keys = ends.selectExpr(*(f"`{key}` AS `_ended_{key}`" for key in keys))
     is_ended = " AND ".join(f"`{key}` <=> `_ended_{key}`" for key in keys)
-    return likely.join(ended_keys, F.expr(is_ended), "left_semi")
+    return likely.join(ended_keys.hint("merge"), F.expr(is_ended), "left_semi")
 
 
 def same_layout(first: StructType, second: StructType) -> bool:

@@ -26,6 +26,9 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
 
 def sifted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which the `rows` that cannot have a match go past the shuffle. Both sides are read twice."""
+    """A left join in which the `rows` that cannot have a match go past the shuffle. Both sides are read twice.
+
+    The rows that are left are about as many as the table's, so broadcasting it would load the driver and save little.
+    """
     likely, unmatched = sift(rows, table, keys)
-    return likely.join(table, list(keys), "left").unionByName(unmatched, allowMissingColumns=True)
+    return likely.join(table.hint("merge"), list(keys), "left").unionByName(unmatched, allowMissingColumns=True)

@@ -192,6 +192,19 @@ def test_views_follow_partial_runs_streams_and_upkeep_in_every_session(spark, tm
     assert sessions_seen() == [3, 3]
 
 
+def test_a_merge_and_upkeep_broadcast_bitmaps_only(spark, tmp_path, monkeypatch):
+    warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
+    for day in ("2026-01-01", "2026-06-01"):
+        append_feed(tmp_path, USERS, [version(f"u{number}", day, email=day) for number in range(6400)])
+    warehouse.run(bronze.before(date(2026, 2, 1)), REPORTING_CLOCK, ["stg_users"])
+    monkeypatch.setattr("sessionmart.operators.sieve.SIEVE_WORDS", 16)
+    broadcast = watch_writes(monkeypatch, "BroadcastExchange", "numOutputRows")
+    warehouse.run(bronze, REPORTING_CLOCK, ["stg_users"])
+    tidy_up(warehouse)
+    assert 0 < sum(broadcast) < 300
+    assert rows_of(warehouse.read("stg_users"), "email") == {("2026-06-01",): 6400}
+
+
 def test_upkeep_changes_no_value_and_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark, str(tmp_path / "warehouse")), Bronze(spark, str(tmp_path))
     for day, event in enumerate([session_event("completed", "10:00", "01"), session_event("failed", "12:00", "05")], 1):
