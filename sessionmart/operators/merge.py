@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import AtomicType, BooleanType, IntegerType, StructField, StructType
 
 from sessionmart.functions.columns import ColumnOrName
 from sessionmart.functions.dates import time_literal
@@ -113,9 +113,16 @@ def with_change(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
 
 
 def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Identical rows pair off one to one."""
+    """One row: `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Identical rows pair off one to one.
+
+    A row's plain columns are shuffled and compared as two differently seeded 64-bit hashes. Spark's hash skips nulls,
+    so it is also told which columns are null, and nested columns are compared as they are.
+    """
     stacked = before.selectExpr("*", "false AS _is_after").unionByName(after.selectExpr("*", "true AS _is_after"))
-    tallies = stacked.groupBy(*before.columns).agg(
+    plain = [F.col(field.name) for field in before.schema if isinstance(field.dataType, AtomicType)]
+    nested = [field.name for field in before.schema if not isinstance(field.dataType, AtomicType)]
+    hashes = [F.xxhash64(F.lit(seed), *map(F.isnull, plain), *plain).alias(f"_hash_{seed}") for seed in (1, 2)]
+    tallies = stacked.groupBy(*hashes, *nested).agg(
         F.expr("count_if(NOT _is_after) AS _before"), F.expr("count_if(_is_after) AS _after")
     )
     return tallies.selectExpr(

@@ -34,6 +34,8 @@ from sessionmart.session import scratch_table
 from sessionmart.sources.folders import Folder
 
 COMPACTED_FILE_BYTES = 128 * 1024**2
+# Most of a row is hexadecimal keys, which Snappy leaves at full size and Zstandard halves.
+COMPRESSION = "zstd"
 
 _PART = "_part"
 _UNPARTITIONED = ""
@@ -269,7 +271,8 @@ class Table:
     def _write(self, last: Revision, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder, by partition if they name one. Returns each partition's folder."""
         write = _new_write(last)
-        writer = (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        writer = ordered.write.option("compression", COMPRESSION)
         if _PART not in rows.columns:
             writer.parquet(f"{self.path}/{write}")
             return {_UNPARTITIONED: write}

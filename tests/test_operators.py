@@ -17,7 +17,7 @@ from sessionmart.operators.lookup import lookup
 from sessionmart.operators.ranking import middle_values, with_ranks
 from sessionmart.operators.running import with_earlier, with_later
 from sessionmart.sources.seeds import literal_table
-from tests.support import bag, final_plan, rows_of
+from tests.support import bag, final_plan, plan_total, rows_of
 
 START = datetime(2026, 1, 1)
 
@@ -126,6 +126,21 @@ def test_upsert_replaces_whole_rows_and_deletes_nothing(spark):
     assert rows_of(merge.upsert(target, batch, ["id"])) == bag((1, "kept"), (2, None), (3, "new"))
 
 
+def test_differences_pair_off_rows_and_tell_nulls_apart_by_their_place(spark):
+    same = ("a", "b", ["x"])
+    before = [same, same, (None, None, None), ("a", None, []), ("ab", "", []), ("c", "c", [None, "x"])]
+    after = [same, (None, None, None), (None, "a", []), ("a", "b", []), ("c", "c", ["x", None])]
+    tables = (spark.createDataFrame(rows, "x string, y string, z array<string>") for rows in (before, after))
+    assert rows_of(merge.count_differences(*tables)) == bag((6, 5, 3, 4))
+
+
+def test_differences_are_counted_without_shuffling_the_text(spark):
+    texts = [f"sha2(string(id * 4 + {number}), 512) AS text_{number}" for number in range(4)]
+    counts = merge.count_differences(spark.range(1000).selectExpr(*texts), spark.range(10, 1020).selectExpr(*texts))
+    assert plan_total(counts, "Exchange", "dataSize") < 2010 * 64
+    assert rows_of(counts) == bag((1000, 1010, 20, 10))
+
+
 def test_sync_columns_adds_drops_and_retypes_in_any_letter_case(spark):
     old = literal_table(spark, [(1, date(2018, 11, 4), "x")], "ID int, Created date, legacy string")
     synced = merge.sync_columns(old, StructType.fromDDL("id bigint, plan string, created timestamp_ntz"))
