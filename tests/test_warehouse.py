@@ -24,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     bag,
+    plan_total,
     rows_of,
     version,
     watch_writes,
@@ -192,6 +193,19 @@ def test_views_follow_partial_runs_streams_and_upkeep_in_every_session(spark, tm
     assert sessions_seen() == [3, 3]
 
 
+def test_a_served_view_broadcasts_no_keys_of_merged_rows(spark, tmp_path):
+    view, recording = "kpi_user_engagement", SOUND_FEEDS["recordings"]
+    source = write_source(tmp_path, users=[SOUND_FEEDS["users"]], recordings=[recording])
+    warehouse, bronze = Warehouse(spark), Bronze(spark, source)
+    warehouse.run(bronze, REPORTING_CLOCK, with_upstream([view]))
+    warehouse.publish(REPORTING_CLOCK, [view], shared=True)
+    append_feed(tmp_path, RECORDINGS, [recording | {"raw_id": f"r{number}"} for number in range(2000)])
+    warehouse.run(bronze, REPORTING_CLOCK, FACT_AND_SILVER, retract=True)
+    sessions = spark.newSession().sql(f"SELECT lifetime_sessions FROM global_temp.{view}")
+    assert plan_total(sessions, "BroadcastExchange", "numOutputRows") < 10
+    assert rows_of(sessions) == bag((2001,))
+
+
 def test_a_merge_and_upkeep_broadcast_bitmaps_only(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     for day in ("2026-01-01", "2026-06-01"):
