@@ -17,7 +17,7 @@ from sessionmart.streaming import monitoring, tables
 from sessionmart.streaming.landing import land_delivery_folder, land_line_table
 from sessionmart.streaming.runner import Pace
 from tests import messy_feeds
-from tests.support import append_feed, append_lines, assert_matches_sql, bag, final_plan, rows_of, version
+from tests.support import append_feed, append_lines, assert_matches_sql, bag, final_plan, rows_of, version, watch_writes
 
 PACE = Pace(clock=REPORTING_CLOCK)
 
@@ -67,6 +67,20 @@ def test_a_correction_moves_a_session_and_an_emptied_month_disappears(spark, emp
     assert months_after("c", "2026-06-05") == bag(("2026-06", 1))
 
 
+def test_a_small_batch_does_not_shuffle_the_rows_of_earlier_ones(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    warehouse, bronze = Warehouse(session), Bronze(session, str(tmp_path))
+    for numbers in (range(100), range(100, 10_000)):
+        append_feed(tmp_path, RECORDINGS, [version(f"r{number}", status="completed") for number in numbers])
+        catch_up(warehouse, bronze, "fact_recording")
+    append_feed(tmp_path, RECORDINGS, [version("r700", "2026-07-01", status="failed")])
+    shuffled = watch_writes(monkeypatch, "Exchange", "shuffleRecordsWritten")
+    catch_up(warehouse, bronze, "fact_recording")
+    assert 0 < sum(shuffled) < 100
+    assert warehouse.read("fact_recording").count() == 9999
+
+
 def test_a_crash_between_silver_and_the_fact_loses_nothing(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     append_feed(tmp_path, RECORDINGS, [version("a", status="completed")])
