@@ -23,6 +23,10 @@ def mask_of(rows: DataFrame) -> DataFrame:
 
 
 def unmasked(rows: DataFrame, masks: DataFrame) -> DataFrame:
-    """The rows whose position is in none of the masks."""
-    is_masked = f"_file_id = _mask_file AND {_WORD} = _mask_word AND (_mask_bits & {_BIT}) != 0"
-    return rows.join(masks, F.expr(is_masked), "left_anti")
+    """The rows whose position is in none of the masks.
+
+    File and word are folded into one join key, and the file is checked afterwards. With two keys, every broadcast would
+    take a whole memory page of the driver, tens of megabytes, however few entries it has.
+    """
+    same_word = f"(_file_id ^ {_WORD}) = (_mask_file ^ _mask_word) AND (_file_id ^ _mask_file) = 0"
+    return rows.join(masks, F.expr(f"{same_word} AND (_mask_bits & {_BIT}) != 0"), "left_anti")

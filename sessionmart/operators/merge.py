@@ -46,7 +46,7 @@ def changed_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     """The rows of the batch that are new, or differ from the stored row with their key."""
     old = stored.select(*keys, F.struct(*batch.columns).alias("_stored"))
     is_same = F.col("_stored").eqNullSafe(F.struct(*batch.columns))
-    return batch.join(old, list(keys), "left").where(~is_same).select(*batch.columns)
+    return batch.join(old.hint("merge"), list(keys), "left").where(~is_same).select(*batch.columns)
 
 
 def change_set(number: int, rows: DataFrame, replaced_keys: DataFrame | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
 def replaced_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that a new change set ends. Null is a key. Only the sieve is broadcast, never the keys."""
     ends = changes.where("_replaces")
-    likely, _ = sift(stored, ends, keys)
+    likely, _ = sift(stored, ends, keys, ends.count())
     ended_keys = ends.selectExpr(*(f"`{key}` AS `_ended_{key}`" for key in keys))
     is_ended = " AND ".join(f"`{key}` <=> `_ended_{key}`" for key in keys)
     return likely.join(ended_keys.hint("merge"), F.expr(is_ended), "left_semi")

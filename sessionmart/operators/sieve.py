@@ -1,30 +1,45 @@
 """Keeps wide rows out of a shuffle when few of them can match."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.functions.columns import spare_name
+from sessionmart.operators.lookup import lookup
 
 # At most this many 64-bit words are broadcast. They are selective for up to some tens of millions of keys.
 SIEVE_WORDS = 1 << 20
 
+# A bitmap that is sized for its keys lets about one other key in 200 pass, and far fewer below its smallest size.
+_FEWEST_WORDS = 1 << 14
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, without a shuffle, into those whose keys may occur in `wanted` and those whose keys cannot.
 
-    Each wanted key sets one bit of a fixed-size bitmap. A fuller bitmap lets more rows pass, but never loses one. The
-    key columns must have the same types on both sides.
+    Each wanted key sets bits in one word of a bitmap. A fuller bitmap lets more rows pass, but never loses one. Given
+    the rough `count` of wanted keys, they share words, so that fewer go through the driver. The key columns must have
+    the same types on both sides.
     """
     word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
-    place, bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.xxhash64(*keys).bitwiseAND(63)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    place, mask = _place_and_mask(F.xxhash64(*keys), count)
     bitmap = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
-    is_set = (place == F.col(word)) & (mask.bitwiseAND(F.col(bits)) != 0)
+    is_set = (place == F.col(word)) & (mask.bitwiseAND(F.bitwise_not(bits)) == 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys occur in `wanted`, which has each once. Only the sieve is broadcast, never the keys."""
+    likely, _ = sift(rows, wanted, keys, wanted.count())
+    return lookup(likely, wanted.hint("merge"), keys, "left_semi")
+
+
 def sifted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which the `rows` that cannot have a match go past the shuffle. Both sides are read twice.
 
@@ -32,3 +47,15 @@ def sifted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     """
     likely, unmatched = sift(rows, table, keys)
     return likely.join(table.hint("merge"), list(keys), "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _place_and_mask(key_hash: Column, count: int | None) -> tuple[Column, Column]:
+    """A key's word and its bits there. Keys set fewer bits each once they would fill more than half of the bitmap."""
+    words, bits_per_key = SIEVE_WORDS, 1
+    if count is not None:
+        words = min(max(count // _KEYS_PER_WORD, _FEWEST_WORDS), SIEVE_WORDS)
+        bits_per_key = min(max(32 * words // max(count, 1), 1), _BITS_PER_KEY)
+    numbers = (F.shiftright(key_hash, 6 * draw).bitwiseAND(63).cast("int") for draw in range(bits_per_key))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), number) for number in numbers)
+    mask = reduce(lambda first, second: first.bitwiseOR(second), bits)
+    return F.pmod(F.shiftright(key_hash, 6 * bits_per_key), F.lit(words)), mask

@@ -1,10 +1,13 @@
-"""The dimensions kept level with silver between rebuilds, working out again only the rows that can have changed."""
+"""The dimensions kept level with silver between rebuilds, working out again only the rows that can have changed.
+
+Both sides of each join grow with the batch, so they meet on the executors and neither is broadcast.
+"""
 
 from pyspark.sql import DataFrame
 
 from sessionmart.clock import Clock
 from sessionmart.models import gold
-from sessionmart.operators.lookup import lookup
+from sessionmart.operators.sieve import matching
 from sessionmart.plans.warehouse import Warehouse
 from sessionmart.session import scratch_table
 from sessionmart.sources.table import Notes
@@ -22,7 +25,7 @@ def affected_users(warehouse: Warehouse, then: Notes) -> DataFrame:
 def user_rows(warehouse: Warehouse, users: DataFrame, versions: Notes, clock: Clock) -> DataFrame:
     """The rows of `dim_user` for some user keys, from the given versions of silver."""
     inputs = (warehouse.silver(name).read(versions[name]) for name in ACCOUNT_TABLES)
-    return gold.dim_user(*(lookup(rows, users, ["user_sk"], "left_semi") for rows in inputs), clock)
+    return gold.dim_user(*(matching(rows, users, ["user_sk"]).hint("merge") for rows in inputs), clock)
 
 
 def update_users(warehouse: Warehouse, clock: Clock) -> None:
@@ -44,8 +47,8 @@ def update_studios(warehouse: Warehouse, clock: Clock) -> None:
     elif then | now != then:
         studios = warehouse.silver("stg_studios")
         owners = scratch_table(warehouse.silver("stg_users").changes_since(then["stg_users"]).keys, "owners")
-        of_changed_owners = lookup(studios.read(), owners, ["user_sk"], "left_semi")
+        of_changed_owners = matching(studios.read(), owners, ["user_sk"])
         changed = studios.changes_since(then["stg_studios"]).after
         affected = scratch_table(changed.unionByName(of_changed_owners).distinct(), "studios")
-        users = lookup(warehouse.read("dim_user"), affected.select("user_sk").distinct(), ["user_sk"], "left_semi")
-        table.upsert(gold.dim_studio(affected, users, clock), ["studio_sk"], now)
+        users = matching(warehouse.read("dim_user"), affected.select("user_sk").distinct(), ["user_sk"])
+        table.upsert(gold.dim_studio(affected, users.hint("merge"), clock), ["studio_sk"], now)

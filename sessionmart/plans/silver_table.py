@@ -21,7 +21,7 @@ from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.operators.merge import sync_columns
-from sessionmart.operators.sieve import sifted_join
+from sessionmart.operators.sieve import matching, sifted_join
 from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze, rows_per_day
 from sessionmart.sources.table import Notes, Table
@@ -34,12 +34,16 @@ _MAY_BE_STALE = "may_hold_stale_rows"
 
 
 class Changes(NamedTuple):
-    """The `keys` that changed, and their visible rows `before` and `after`."""
+    """The `keys` that changed since the table was `earlier`, and their visible rows `before` and `after`."""
 
     keys: DataFrame
-    before: DataFrame
+    earlier: DataFrame
     after: DataFrame
 
+    @property
+    def before(self) -> DataFrame:
+        return matching(self.earlier, self.keys, self.keys.columns)
+
 
 class MicroBatch(NamedTuple):
     """A batch of a `stream` that delivers each row at `paths` under one `number` only, though perhaps repeatedly."""
@@ -65,7 +69,7 @@ class SilverTable:
         changed = self.table.read().where(f"_revision > {version}")
         keys, after = changed.select(self.model.key), _visible(changed)
         earlier = self.read(version) if version else after.where("false")
-        return Changes(keys, sync_columns(earlier, after.schema).join(keys, self.model.key, "left_semi"), after)
+        return Changes(keys, sync_columns(earlier, after.schema), after)
 
     def stale_rows(self) -> DataFrame:
         """The rows that are still shown although a rebuild would drop them."""

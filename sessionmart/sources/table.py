@@ -154,7 +154,7 @@ class Table:
             return
         if batch_keys is None:
             batch = batch_keys = scratch_table(batch, "batch")
-        matched, _ = sift(self._read(last), batch_keys, keys)
+        matched, _ = sift(self._read(last), batch_keys, keys, batch_keys.count())
         self._add_changes(last, change_set(last.number + 1, decide(matched, batch, keys)), keys, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:

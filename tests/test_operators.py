@@ -63,6 +63,15 @@ def test_the_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, wo
     assert len(held_back) > 500
 
 
+@pytest.mark.parametrize(("words", "count", "most_passed"), [(4, 200, 1500), (50, 200, 230), (50, 0, 230)])
+def test_a_sieve_sized_for_its_keys_loses_no_wanted_row(spark, monkeypatch, words, count, most_passed):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    rows, wanted = (spark.range(0, 2000, step).selectExpr("nullif(id, 0) AS id") for step in (1, 10))
+    passed, held_back = map(rows_of, sieve.sift(rows, wanted, ["id"], count))
+    assert passed >= rows_of(wanted) and passed + held_back == rows_of(rows)
+    assert len(passed) < most_passed
+
+
 def test_running_aggregates_carry_across_slices(spark):
     draw = random.Random(1)
     rows = [

@@ -11,7 +11,7 @@ from sessionmart.plans.history import PLAN_HISTORY
 from sessionmart.plans.live_kpis import LIVE_MONTHLY_ACTIVITY, LIVE_MRR_SUMMARY, update_monthly_activity
 from sessionmart.plans.silver_table import MicroBatch
 from sessionmart.queries.specs import statement
-from sessionmart.sources.feeds import FEEDS, RECORDINGS, SUBSCRIPTIONS, USERS
+from sessionmart.sources.feeds import FEEDS, RECORDINGS, STUDIOS, SUBSCRIPTIONS, USERS
 from sessionmart.sources.table import Table
 from sessionmart.streaming import monitoring, tables
 from sessionmart.streaming.landing import land_delivery_folder, land_line_table
@@ -81,6 +81,24 @@ def test_a_small_batch_does_not_shuffle_the_rows_of_earlier_ones(spark, tmp_path
     assert warehouse.read("fact_recording").count() == 9999
 
 
+def test_a_batch_reaches_the_dimensions_without_a_broadcast_of_its_keys_or_rows(spark, tmp_path, monkeypatch):
+    warehouse, bronze, ids = Warehouse(spark), Bronze(spark, str(tmp_path)), [f"u{number}" for number in range(2000)]
+
+    def deliver(day: str, price: str) -> None:
+        append_feed(tmp_path, USERS, [version(name, day, email=day) for name in ids])
+        append_feed(tmp_path, STUDIOS, [version(name, user_id=name) for name in ids])
+        append_feed(tmp_path, SUBSCRIPTIONS, [version(name, day, user_id=name, mrr_usd=price) for name in ids])
+        catch_up(warehouse, bronze, "dim_user", "dim_studio")
+
+    deliver("2026-01-01", "10")
+    monkeypatch.setattr("sessionmart.operators.sieve.SIEVE_WORDS", 16)
+    broadcast = watch_writes(monkeypatch, "BroadcastExchange", "numOutputRows")
+    deliver("2026-06-01", "20")
+    assert 0 < sum(broadcast) < len(ids) / 2
+    assert rows_of(warehouse.read("dim_user"), "email", "current_mrr_usd") == {("2026-06-01", 20): len(ids)}
+    assert rows_of(warehouse.read("dim_studio"), "owner_email") == {("2026-06-01",): len(ids)}
+
+
 def test_a_crash_between_silver_and_the_fact_loses_nothing(spark, tmp_path, monkeypatch):
     warehouse, bronze = Warehouse(spark), Bronze(spark, str(tmp_path))
     append_feed(tmp_path, RECORDINGS, [version("a", status="completed")])

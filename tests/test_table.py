@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionmart.operators.merge import upsert
 from sessionmart.sources.seeds import literal_table
 from sessionmart.sources.table import Table
-from tests.support import bag, final_plan, rows_of
+from tests.support import bag, final_plan, plan_total, rows_of, watch_writes
 
 
 def rows(spark, *values: tuple[int, int | None, str]):
@@ -140,6 +140,22 @@ def test_a_read_shuffles_nothing_although_the_merged_keys_are_too_many_to_broadc
     assert rows_of(table.read()) == rows_of(keyed(spark, 0, 10_000, "old").union(keyed(spark, 10_000, 30_000, "new")))
 
 
+def test_a_small_mask_takes_little_of_the_memory_for_broadcasts(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(rows(spark, (1, 1, "old")))
+    table.upsert(rows(spark, (1, 1, "new")), ["id"])
+    assert 0 < plan_total(table.read(), "BroadcastExchange", "dataSize") < 2 * 1024**2
+
+
+def test_a_large_merge_broadcasts_fewer_entries_than_it_has_keys(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.replace(keyed(spark, 0, 1000, "old"))
+    broadcast = watch_writes(monkeypatch, "BroadcastExchange", "numOutputRows")
+    table.merge(keyed(spark, 500, 70_500, "new"), ["id"])
+    assert 0 < max(broadcast) <= 70_000 / 4
+    assert rows_of(table.read(), "value") == {("old",): 500, ("new",): 70_000}
+
+
 def test_a_mask_hides_its_own_row_only_also_in_a_copy_of_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "first"))
     # One task gives its file the same name in every partition.
