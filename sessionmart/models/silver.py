@@ -42,6 +42,11 @@ class SilverModel:
         newest = newest_versions(raw, self.feed)
         return self.clean(newest.where(self.admits) if self.admits else newest, clock)
 
+    @property
+    def natural_key(self) -> str:
+        """The column that holds the source's own id, of which `key` is the hash. Every layout keeps both."""
+        return f"{self.key.removesuffix('_sk')}_nk"
+
     @cached_property
     def columns(self) -> Columns:
         return {name: column.alias(name) for name, column in self.define().items()}

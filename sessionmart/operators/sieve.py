@@ -40,15 +40,6 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(likely, wanted.hint("merge"), keys, "left_semi")
 
 
-def sifted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which the `rows` that cannot have a match go past the shuffle. Both sides are read twice.
-
-    The rows that are left are about as many as the table's, so broadcasting it would load the driver and save little.
-    """
-    likely, unmatched = sift(rows, table, keys)
-    return likely.join(table.hint("merge"), list(keys), "left").unionByName(unmatched, allowMissingColumns=True)
-
-
 def _place_and_mask(key_hash: Column, count: int | None) -> tuple[Column, Column]:
     """A key's word and its bits there. Keys set fewer bits each once they would fill more than half of the bitmap."""
     words, bits_per_key = SIEVE_WORDS, 1

@@ -21,7 +21,7 @@ from sessionmart.models.silver import SilverModel
 from sessionmart.models.versions import BUSINESS_TIME, newest_versions, tie_breakers
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.operators.merge import sync_columns
-from sessionmart.operators.sieve import matching, sifted_join
+from sessionmart.operators.sieve import matching
 from sessionmart.session import in_parallel
 from sessionmart.sources.bronze import Bronze, rows_per_day
 from sessionmart.sources.table import Notes, Table
@@ -156,7 +156,7 @@ class SilverTable:
         stamps = revision | {"silver_loaded_at": time_literal(clock.run_time)}
 
         def decide(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-            news = _newer_rows(stored, batch, keys, retract)
+            news = _newer_rows(stored, batch, keys, self.model.natural_key, retract)
             return self._with_due_changes(news, due, stamps) if due else news
 
         notes = {**notes, _AS_OF: str(clock.today), _MAY_BE_STALE: bool(self.model.admits) and not retract}
@@ -195,8 +195,13 @@ def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_state != 'withdrawn'").drop(*_BOOKKEEPING)
 
 
-def _newer_rows(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], retract: bool) -> DataFrame:
-    """The rows to store for the candidates that change a key's values, state or version. The others leave no trace."""
+def _newer_rows(
+    stored: DataFrame, candidates: DataFrame, keys: Sequence[str], natural_key: str, retract: bool
+) -> DataFrame:
+    """The rows to store for the candidates that change a key's values, state or version. The others leave no trace.
+
+    Choosing the candidates has left them partitioned and sorted by `natural_key`, so a join on it does not move them.
+    """
     values = [name for name in candidates.columns if name not in {*keys, *_BOOKKEEPING}]
     unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in values if name != "silver_loaded_at")
     same_times = " AND ".join(f"old._version.{time} <=> new._version.{time}" for time in ("business_time", "loaded_at"))
@@ -210,9 +215,8 @@ def _newer_rows(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], r
             WHEN old._state = 'stale' OR NOT ({unchanged}) THEN 'updated'
         END
     """
-    pairs = sifted_join(
-        candidates.selectExpr(*keys, "struct(*) AS new"), stored.selectExpr(*keys, "struct(*) AS old"), keys
-    )
+    old = stored.selectExpr(natural_key, "struct(*) AS old").hint("merge")
+    pairs = candidates.selectExpr(natural_key, *keys, "struct(*) AS new").join(old, natural_key, "left")
     decided = pairs.selectExpr("*", f"{action} AS action", "action != 'stale' AS take_new")
     return decided.where("action IS NOT NULL OR new._version > old._version").selectExpr(
         *keys,

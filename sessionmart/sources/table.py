@@ -36,6 +36,8 @@ from sessionmart.sources.folders import Folder
 COMPACTED_FILE_BYTES = 128 * 1024**2
 # Most of a row is hexadecimal keys, which Snappy leaves at full size and Zstandard halves.
 COMPRESSION = "zstd"
+# Masks up to this size are always broadcast. They cover tens of millions of rows, which a read would otherwise shuffle.
+MASK_BROADCAST_BYTES = 16 * 1024**2
 
 _PART = "_part"
 _UNPARTITIONED = ""
@@ -235,7 +237,12 @@ class Table:
         if not revision.changes:
             return rows
         added = with_position(self._scan_changes(revision, revision.changes)).where("_is_row").select(*rows.columns)
-        return unmasked(rows.union(added), self._scan(revision.masks, MASK_SCHEMA))
+        return unmasked(rows.union(added), self._scan_masks(revision))
+
+    def _scan_masks(self, revision: Revision) -> DataFrame:
+        masks = self._scan(revision.masks, MASK_SCHEMA)
+        size = sum(self._folder(folder).size() for folder in revision.masks)
+        return F.broadcast(masks) if size <= MASK_BROADCAST_BYTES else masks
 
     def _scan_base(self, revision: Revision, partitions: Container[str] | None) -> DataFrame:
         wanted = [folders for name, folders in revision.folders.items() if partitions is None or name in partitions]

@@ -81,6 +81,21 @@ def test_a_small_batch_does_not_shuffle_the_rows_of_earlier_ones(spark, tmp_path
     assert warehouse.read("fact_recording").count() == 9999
 
 
+def test_corrections_of_stored_recordings_are_shuffled_once(spark, tmp_path, monkeypatch):
+    warehouse, bronze, long_title = Warehouse(spark), Bronze(spark, str(tmp_path)), "new" * 3000
+
+    def deliver(day: str, title: str) -> None:
+        events = [version(f"r{number}", day, status="completed", session_title=title) for number in range(200)]
+        append_feed(tmp_path, RECORDINGS, events)
+        catch_up(warehouse, bronze, "fact_recording")
+
+    deliver("2026-01-01", "old")
+    shuffled = watch_writes(monkeypatch, "Exchange", "dataSize")
+    deliver("2026-06-01", long_title)
+    assert 200 <= sum(shuffled) / len(long_title) < 250
+    assert rows_of(warehouse.read("fact_recording"), "session_title") == {(long_title,): 200}
+
+
 def test_a_batch_reaches_the_dimensions_without_a_broadcast_of_its_keys_or_rows(spark, tmp_path, monkeypatch):
     warehouse, bronze, ids = Warehouse(spark), Bronze(spark, str(tmp_path)), [f"u{number}" for number in range(2000)]
 

@@ -140,6 +140,19 @@ def test_a_read_shuffles_nothing_although_the_merged_keys_are_too_many_to_broadc
     assert rows_of(table.read()) == rows_of(keyed(spark, 0, 10_000, "old").union(keyed(spark, 10_000, 30_000, "new")))
 
 
+def test_a_read_shuffles_nothing_although_the_masks_outgrow_the_broadcast_threshold(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    table = Table(session, str(tmp_path))
+    table.replace(keyed(session, 0, 2000, "old"))
+    table.upsert(keyed(session, 1000, 3000, "new"), ["id"])
+    assert "hashpartitioning" not in final_plan(table.read())
+    assert rows_of(table.read(), "value") == {("old",): 1000, ("new",): 2000}
+    monkeypatch.setattr("sessionmart.sources.table.MASK_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in final_plan(table.read())
+    assert rows_of(table.read(), "value") == {("old",): 1000, ("new",): 2000}
+
+
 def test_a_small_mask_takes_little_of_the_memory_for_broadcasts(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(rows(spark, (1, 1, "old")))
